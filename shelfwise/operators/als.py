@@ -18,26 +18,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
-from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers
+from shelfwise.operators.arrow import to_matrix, to_vectors
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.least_squares import SOLUTION_SCHEMA, solve_block, solve_shares
 from shelfwise.operators.model import FactorModel
-from shelfwise.runtime import cores, deal, materialize
+from shelfwise.runtime import cores, deal, materialize, run_together
 from shelfwise.settings import ModelSettings
 
 USER, PRODUCT = "user", "product"
 _PEER = {USER: PRODUCT, PRODUCT: USER}
 
-# Block sizes in ratings times vector length. The upper one limits the vectors that a task holds
-# to about 200 MB; below the lower one, starting another task costs more than it saves.
-_MAX_BLOCK_NUMBERS = 25_000_000
-_MIN_BLOCK_NUMBERS = 400_000
+# A block needs at most one vector per rating, which bounds what a task holds. Below the minimum,
+# starting another task costs more than it saves.
+_MAX_BLOCK_BYTES = 256 << 20
+_MIN_BLOCK_NUMBERS = 500_000
 _SWEEPS_BETWEEN_CHECKPOINTS = 5
 
 
@@ -64,37 +66,72 @@ def rating_pairs(ratings: DataFrame, *further_keys: str) -> DataFrame:
 
 
 class RatingBlocks(AbstractContextManager):
-    """Ratings laid out for repeated half-sweeps; leaving the ``with`` block frees the cache.
+    """Ratings laid out for half-sweeps. Inside a ``with`` block they stay cached between them.
 
     Vectors pass between the methods as ``(id, features, needed_in)``, where ``needed_in`` lists
-    the blocks that use them. ``width`` is the length of ``features``.
+    the blocks that use them. They have ``width`` numbers, which travel packed in ``precision``.
     """
 
-    def __init__(self, ratings: DataFrame, width: int, block_rows: int | None = None) -> None:
+    def __init__(
+        self,
+        ratings: DataFrame,
+        width: int,
+        precision: DTypeLike = np.float64,
+        block_rows: int | None = None,
+    ) -> None:
+        self._spark = ratings.sparkSession
+        self._precision = precision
         self._pairs = materialize(rating_pairs(ratings))
-        self.pair_count = self._pairs.count()
-        block_rows = block_rows or max(2, _MAX_BLOCK_NUMBERS // width)
-        worthwhile = math.ceil(self.pair_count * width / _MIN_BLOCK_NUMBERS)
-        wave = max(1, min(cores(ratings.sparkSession), worthwhile))
-        self._block_count = wave * max(1, math.ceil(self.pair_count / block_rows / wave))
-        self._sides: dict[str, DataFrame] = {}
-        self._has_split_ids: dict[str, bool] = {}
-        self._placed = self._pairs
-        for side in (USER, PRODUCT):
-            self._place(side, share_rows=block_rows // 2)
+        degrees = (
+            self._pairs.selectExpr("*", f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id)")
+            .groupBy(F.expr("col0 AS side"), F.expr("col1 AS id"))
+            .agg(
+                F.expr("count(*) AS degree"),
+                F.expr("sum(weight) AS weight"),
+                F.expr("sum(scatter) AS scatter"),
+            )
+        )
+        self._totals = degrees.selectExpr(
+            "coalesce(sum(degree) DIV 2, 0) AS pairs",
+            "sum(weight) DIV 2 AS ratings",
+            "sum(scatter) / 2 AS scatter",
+            *(f"coalesce(max(if(side = '{side}', degree, 0)), 0) AS top_{side}" for side in _PEER),
+        ).first()
+
+        block_rows = block_rows or _MAX_BLOCK_BYTES // (width * np.dtype(precision).itemsize + 64)
+        self._block_count = self._count_blocks(width, block_rows)
+        share_rows = max(1, block_rows // 2)
+        self._is_split = {side: self._totals[f"top_{side}"] > share_rows for side in _PEER}
+        if any(self._is_split.values()):
+            degrees = materialize(degrees.where(f"degree > {share_rows}"))
+        for side in _PEER:
+            self._pairs = self._with_block(side, degrees, share_rows)
+        self._sides = {side: self._dealt_by(side) for side in _PEER}
 
     @classmethod
     def covered_by(cls, side: str, ratings: DataFrame, factors: DataFrame) -> RatingBlocks:
-        """Blocks of the ratings whose id on ``side`` has a vector in ``factors``."""
+        """Blocks of the ratings whose id on ``side`` is among the ``factors``."""
         key = f"{side}_id"
         sample = factors.selectExpr("size(features) AS width").first()
         covered = lookup(ratings, factors.select(key), [key], "left_semi")
         return cls(covered, sample.width if sample else 1)
 
+    def __enter__(self) -> RatingBlocks:
+        run_together(self._spark, *(rows.persist().count for rows in self._sides.values()))
+        return self
+
     def __exit__(self, *exception) -> None:
         for rows in self._sides.values():
             rows.unpersist()
 
+    @property
+    def is_empty(self) -> bool:
+        return self._totals.pairs == 0
+
+    def rows(self, side: str) -> DataFrame:
+        """The rated pairs in the blocks of one side."""
+        return self._sides[side]
+
     def random_vectors(self, side: str, rank: int, seed: int, models: int = 1) -> DataFrame:
         """Starting vectors of about unit length that depend only on the id and the seed.
 
@@ -102,116 +139,137 @@ class RatingBlocks(AbstractContextManager):
         direction of the mean score, so a few sweeps predict much better than from a symmetric one.
         """
         uniform = numbers.uniform(seed, "id", "i")
-        vector = f"transform(sequence(1, {rank}), i -> {uniform} * sqrt(3 / {rank}))"
+        vector = f"transform(sequence(1, {rank}), i -> float({uniform} * sqrt(3 / {rank})))"
         return self._routes(side).selectExpr(
             "*", f"flatten(array_repeat({vector}, {models})) AS features"
         )
 
     def given_vectors(self, side: str, factors: DataFrame) -> DataFrame:
-        """Stored vectors of one side, which must cover all of its ids in the ratings."""
+        """A factor table of one side, which must cover all of that side's ids in the ratings."""
         return self._routes(side).join(factors.selectExpr(f"{side}_id AS id", "features"), "id")
 
     def solve(self, side: str, peers: DataFrame, reg_params: Sequence[float]) -> DataFrame:
         """One half-sweep: the best vectors of ``side`` while those of its ``peers`` stay fixed."""
+        precision = self._precision
 
         def per_block(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-            return solve_block(ratings, vectors, reg_params)
+            return solve_block(ratings, vectors, reg_params, precision)
 
         def per_split_id(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from solve_shares(shares, reg_params).to_batches()
+            yield from solve_shares(shares, reg_params, precision).to_batches()
 
         sent = peers.selectExpr("explode(needed_in) AS block", "id", "features")
         solved = (
-            self._side(side)
+            self.rows(side)
             .groupBy("task", "block")
             .cogroup(deal(sent, "block", self._block_count).groupBy("task", "block"))
             .applyInArrow(per_block, SOLUTION_SCHEMA)
         )
-        if not self._has_split_ids[side]:
+        if not self._is_split[side]:
             return solved
         solved = materialize(solved)
         summed = solved.where("partial").groupBy("id").applyInArrow(per_split_id, SOLUTION_SCHEMA)
         return solved.where("NOT partial").unionByName(summed)
 
-    def fit(self, products: DataFrame, sweeps: int, reg_params: Sequence[float]) -> FactorModel:
-        """The model after ``sweeps`` sweeps from the given product vectors."""
+    def fit(
+        self, products: DataFrame, sweeps: int, reg_params: Sequence[float]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The user and product vectors after ``sweeps`` sweeps from the given product vectors."""
         for sweep in range(1, sweeps):
             products = self.solve(PRODUCT, self.solve(USER, products, reg_params), reg_params)
             if sweep % _SWEEPS_BETWEEN_CHECKPOINTS == 0:
                 products = materialize(products)
         users = materialize(self.solve(USER, products, reg_params))
-        products = materialize(as_factors(PRODUCT, self.solve(PRODUCT, users, reg_params)))
-        return FactorModel(as_factors(USER, users), products)
+        return users, materialize(self.solve(PRODUCT, users, reg_params))
+
+    def factors(self, side: str, solved: DataFrame, *further_columns: str) -> DataFrame:
+        """Solved vectors, unpacked into the layout of a factor table."""
+        precision = self._precision
+
+        @F.arrow_udf("array<double>")
+        def unpack(features: pa.Array) -> pa.Array:
+            return to_vectors(to_matrix(features, precision).astype(np.float64))
+
+        return solved.withColumn("features", unpack("features")).selectExpr(
+            f"id AS {side}_id", "features", *further_columns
+        )
+
+    def model(self, users: DataFrame, products: DataFrame) -> FactorModel:
+        return FactorModel(self.factors(USER, users), self.factors(PRODUCT, products))
+
+    def with_predictions(
+        self, pairs: DataFrame, users: DataFrame, products: DataFrame, models: int
+    ) -> DataFrame:
+        """Add ``predictions``, one per model, to the pairs whose ids both have a solved vector."""
+        precision = self._precision
+
+        @F.arrow_udf("array<double>")
+        def dot_products(left: pa.Array, right: pa.Array) -> pa.Array:
+            terms = to_matrix(left, precision) * to_matrix(right, precision)
+            return to_vectors(terms.reshape(len(left), models, -1).sum(axis=2, dtype=np.float64))
+
+        packed = FactorModel(
+            users.selectExpr("id AS user_id", "features"),
+            products.selectExpr("id AS product_id", "features"),
+        )
+        predictions = dot_products("user_vector", "product_vector").alias("predictions")
+        return packed.with_vectors(pairs).select(*pairs.columns, predictions)
 
     def loss_and_rmse(self, solved: DataFrame) -> tuple[float, float]:
         """The loss and the training error after the half-sweep that gave ``solved``."""
-        rating_count, scatter = self._rating_count_and_scatter
-        error, penalty = solved.agg(F.sum("squared_error"), F.sum("penalty")).first()
-        return scatter + error + penalty, math.sqrt((scatter + error) / rating_count)
+        error, penalty = solved.selectExpr("sum(squared_error)", "sum(penalty)").first()
+        error += self._totals.scatter
+        return error + penalty, math.sqrt(error / self._totals.ratings)
 
-    @cached_property
-    def _rating_count_and_scatter(self) -> tuple[int, float]:
-        return tuple(self._pairs.agg(F.sum("weight"), F.sum("scatter")).first())
+    def _count_blocks(self, width: int, block_rows: int) -> int:
+        """As few blocks as fit, since each costs copies of vectors, in whole waves of tasks."""
+        worthwhile = math.ceil(self._totals.pairs * width / _MIN_BLOCK_NUMBERS)
+        wave = max(1, min(cores(self._spark), worthwhile))
+        return wave * max(1, math.ceil(self._totals.pairs / block_rows / wave))
 
-    def _place(self, side: str, share_rows: int) -> None:
+    def _with_block(self, side: str, degrees: DataFrame, share_rows: int) -> DataFrame:
         """Give every pair its block on one side. The shares of a split id take adjacent blocks."""
         key, peer_key = f"{side}_id", f"{_PEER[side]}_id"
-        shares = self._shares_of_split_ids(key, share_rows)
-        self._has_split_ids[side] = shares is not None
-        if shares is None:
-            pairs = self._placed.selectExpr("*", "1 AS shares")
+        if self._is_split[side]:
+            shares = degrees.where(f"side = '{side}'").selectExpr(
+                f"id AS {key}", f"ceil(degree / {share_rows}) AS shares"
+            )
+            pairs = lookup(self._pairs, shares, [key], "left").fillna({"shares": 1})
         else:
-            pairs = lookup(self._placed, shares, [key], "left").fillna({"shares": 1})
+            pairs = self._pairs.selectExpr("*", "1 AS shares")
         first = f"pmod(xxhash64({key}), {self._block_count})"
         share = f"pmod(xxhash64({key}, {peer_key}), shares)"
-        self._placed = pairs.selectExpr(
+        return pairs.selectExpr(
             "* EXCEPT (shares)",
             f"CAST(({first} + {share}) % {self._block_count} AS int) AS {side}_block",
             f"shares > 1 AS {side}_split",
         )
 
-    def _shares_of_split_ids(self, key: str, share_rows: int) -> DataFrame | None:
-        if self.pair_count <= share_rows:
-            return None
-        counted = self._pairs.groupBy(key).agg(F.expr(f"ceil(count(*) / {share_rows}) AS shares"))
-        shares = materialize(counted.where("shares > 1"))
-        return None if shares.isEmpty() else shares
-
-    def _side(self, side: str) -> DataFrame:
-        if side not in self._sides:
-            peer = _PEER[side]
-            rows = self._placed.selectExpr(
-                f"{side}_block AS block",
-                f"{side}_id AS id",
-                f"{side}_split AS split",
-                f"{peer}_block AS peer_block",
-                f"{peer}_id AS peer_id",
-                "CAST(weight AS double) AS weight",
-                "score",
-            )
-            dealt = deal(rows, "block", self._block_count)
-            self._sides[side] = dealt.sortWithinPartitions("task", "block").persist()
-            self._sides[side].count()
-        return self._sides[side]
+    def _dealt_by(self, side: str) -> DataFrame:
+        rows = self._pairs.selectExpr(
+            f"{side}_block AS block",
+            f"{side}_id AS id",
+            f"{side}_split AS split",
+            f"{_PEER[side]}_block AS peer_block",
+            f"{_PEER[side]}_id AS peer_id",
+            "weight",
+            "score",
+        )
+        return deal(rows, "block", self._block_count).sortWithinPartitions("task", "block")
 
     def _routes(self, side: str) -> DataFrame:
-        return self._placed.groupBy(F.expr(f"{side}_id AS id")).agg(
+        return self._pairs.groupBy(F.expr(f"{side}_id AS id")).agg(
             F.expr(f"collect_set({_PEER[side]}_block) AS needed_in")
         )
 
 
-def as_factors(side: str, vectors: DataFrame) -> DataFrame:
-    """Solved vectors in the layout of a factor table."""
-    return vectors.selectExpr(f"id AS {side}_id", "features")
-
-
 def train(
     ratings: DataFrame, settings: ModelSettings = ModelSettings(), block_rows: int | None = None
 ) -> FactorModel:
     """Fit the model to all ratings with a finite score, from a seeded random start."""
-    with RatingBlocks(ratings, settings.rank, block_rows) as blocks:
+    with RatingBlocks(ratings, settings.rank, block_rows=block_rows) as blocks:
         start = blocks.random_vectors(PRODUCT, settings.rank, settings.seed)
-        return blocks.fit(start, settings.sweeps, [settings.reg_param])
+        return blocks.model(*blocks.fit(start, settings.sweeps, [settings.reg_param]))
 
 
 def fold_in(side: str, ratings: DataFrame, peer_factors: DataFrame, reg_param: float) -> DataFrame:
@@ -220,10 +278,6 @@ def fold_in(side: str, ratings: DataFrame, peer_factors: DataFrame, reg_param: f
     Ratings of unknown peers are skipped; ``observation_count`` says how many were used.
     """
     peer = _PEER[side]
-    with RatingBlocks.covered_by(peer, ratings, peer_factors) as blocks:
-        solved = blocks.solve(side, blocks.given_vectors(peer, peer_factors), [reg_param])
-        return materialize(
-            solved.selectExpr(
-                f"id AS {side}_id", "features", "CAST(weight AS bigint) AS observation_count"
-            )
-        )
+    blocks = RatingBlocks.covered_by(peer, ratings, peer_factors)
+    solved = materialize(blocks.solve(side, blocks.given_vectors(peer, peer_factors), [reg_param]))
+    return blocks.factors(side, solved, "weight AS observation_count")

@@ -5,11 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
+Column = pa.Array | pa.ChunkedArray
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists, as one matrix row per list."""
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+
+def to_matrix(vectors: Column, precision: DTypeLike = np.float64) -> np.ndarray:
+    """A non-empty column of equally long vectors, as lists or packed, with one row per vector."""
+    if pa.types.is_nested(vectors.type):
+        numbers = np.asarray(pc.list_flatten(vectors), precision)
+    else:
+        numbers = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), precision)
+    return numbers.reshape(len(vectors), -1)
 
 
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -19,5 +26,15 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """One flat list per index of the first axis."""
-    return to_lists(matrix.ravel(), np.full(len(matrix), np.prod(matrix.shape[1:])))
+    """One list per row."""
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def to_packed(arrays: np.ndarray) -> pa.BinaryArray:
+    """The raw bytes of each index of the first axis.
+
+    Spark converts and stores a list number by number, but copies bytes in one piece.
+    """
+    buffer = pa.py_buffer(np.ascontiguousarray(arrays))
+    packed = pa.Array.from_buffers(pa.binary(arrays[0].nbytes), len(arrays), [None, buffer])
+    return packed.cast(pa.binary())

@@ -13,7 +13,9 @@ from shelfwise.functions.numbers import RANKING_DECIMALS
 from shelfwise.operators.ranking import top_k
 from shelfwise.operators.tiles import Tile, Tiling
 
-_MATCHES = "query_id bigint, target_id bigint, score double"
+MATCHES = "query_id bigint, target_id bigint, score double"
+
+_MATCHES_PER_BATCH = 4096
 
 Columns = dict[str, np.ndarray]
 
@@ -34,10 +36,15 @@ def highest_dot_products(tiling: Tiling, k: int, above: float) -> DataFrame:
     def per_tile(tile: Tile) -> Iterator[Columns]:
         for chunk, scores in tile.scores(cosine=False):
             rows, columns = _top_positions(scores, k, above)
-            yield _rescored(tile, rows + chunk.start, columns, cosine=False)
+            yield from rescored(tile, rows + chunk.start, columns, cosine=False)
+
+    return best_of_tiles(tiling.map(per_tile, MATCHES), k, above)
+
 
-    matches = tiling.map(per_tile, _MATCHES).where(f"score > {numbers.double(above)}")
-    return top_k(matches, ["query_id"], "score DESC, target_id", k)
+def best_of_tiles(matches: DataFrame, k: int, above: float) -> DataFrame:
+    """Each query's ``k`` best among the best of its tiles; ties go to the smaller id."""
+    eligible = matches.where(f"score > {numbers.double(above)}")
+    return top_k(eligible, ["query_id"], "score DESC, target_id", k)
 
 
 def highest_cosines(tiling: Tiling, k: int) -> DataFrame:
@@ -47,10 +54,10 @@ def highest_cosines(tiling: Tiling, k: int) -> DataFrame:
         for chunk, scores in tile.scores(cosine=True):
             scores[tile.query_ids[chunk, None] == tile.target_ids] = -np.inf
             rows, columns = _top_positions(scores.round(RANKING_DECIMALS), k, -np.inf)
-            yield _rescored(tile, rows + chunk.start, columns, cosine=True)
+            yield from rescored(tile, rows + chunk.start, columns, cosine=True)
 
     order = f"{numbers.ranking_value('score')} DESC, target_id"
-    return top_k(tiling.map(per_tile, _MATCHES), ["query_id"], order, k)
+    return top_k(tiling.map(per_tile, MATCHES), ["query_id"], order, k)
 
 
 def cosines_above(tiling: Tiling, threshold: float, unordered: bool = False) -> DataFrame:
@@ -62,13 +69,9 @@ def cosines_above(tiling: Tiling, threshold: float, unordered: bool = False) ->
     def per_tile(tile: Tile) -> Iterator[Columns]:
         for chunk, scores in tile.scores(cosine=True):
             rows, columns = np.nonzero((scores > threshold) & _pairs(tile, chunk, unordered))
-            yield {
-                "query_id": tile.query_ids[chunk][rows],
-                "target_id": tile.target_ids[columns],
-                "score": scores[rows, columns],
-            }
+            yield from rescored(tile, rows + chunk.start, columns, cosine=True)
 
-    return tiling.map(per_tile, _MATCHES)
+    return tiling.map(per_tile, MATCHES).where(f"score > {numbers.double(threshold)}")
 
 
 def cosine_buckets(tiling: Tiling, buckets_per_unit: int) -> DataFrame:
@@ -133,18 +136,19 @@ def _top_positions(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray
     return np.nonzero(keep)
 
 
-def _rescored(tile: Tile, rows: np.ndarray, columns: np.ndarray, cosine: bool) -> Columns:
-    """The chosen pairs, scored one by one.
+def rescored(tile: Tile, rows: np.ndarray, columns: np.ndarray, cosine: bool) -> Iterator[Columns]:
+    """The chosen pairs as matches, scored one by one.
 
-    The last bit of a matrix product depends on the shape of the tile. Scored this way, identical
-    vectors tie exactly even when they lie in different tiles.
+    The last bit of a matrix product depends on the shape of the tile. Scored this way, a result
+    does not depend on the tiling, and identical vectors tie exactly even across tiles.
     """
-    queries, targets = tile.queries[rows], tile.targets[columns]
-    scores = (queries * targets).sum(axis=1)
-    if cosine:
-        scores /= np.linalg.norm(queries, axis=1) * np.linalg.norm(targets, axis=1)
-    return {
-        "query_id": tile.query_ids[rows],
-        "target_id": tile.target_ids[columns],
-        "score": scores,
-    }
+    for start in range(0, len(rows), _MATCHES_PER_BATCH):
+        row, column = (index[start : start + _MATCHES_PER_BATCH] for index in (rows, columns))
+        scores = (tile.queries[row] * tile.targets[column]).sum(axis=1)
+        if cosine:
+            scores /= tile.query_lengths[row] * tile.target_lengths[column]
+        yield {
+            "query_id": tile.query_ids[row],
+            "target_id": tile.target_ids[column],
+            "score": scores,
+        }

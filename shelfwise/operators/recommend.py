@@ -15,8 +15,13 @@ from shelfwise.settings import LIST_LENGTH, ListSettings
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
-    """The distinct ``(user_id, product_id)`` of ``ratings``, whatever their score or time."""
-    return ratings.select("user_id", "product_id").distinct()
+    """The distinct ``(user_id, product_id)`` of ``ratings``, whatever their score or time.
+
+    Each later join would add null checks of its own. With both stated here, all uses of the pairs
+    have the same plan and share one scan and shuffle.
+    """
+    pairs = ratings.select("user_id", "product_id")
+    return pairs.where("user_id IS NOT NULL AND product_id IS NOT NULL").distinct()
 
 
 def user_top_k(

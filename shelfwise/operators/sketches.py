@@ -25,10 +25,13 @@ def approx_popular_products(ratings: DataFrame, min_share: float = 0.001) -> Dat
     """
     counters = math.ceil(3.5 / (min_share / 4))
     most_reported = math.ceil(2 / min_share)
-    summaries = ratings.groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}")).agg(
+    summary = (
         F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS summary"),
         F.expr("count(*) AS rating_count"),
     )
+    per_group = ratings.groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"))
+    # Spark cannot combine no summaries at all, so an empty one always takes part.
+    summaries = per_group.agg(*summary).drop("merge_group").union(ratings.limit(0).agg(*summary))
     merged = f"approx_top_k_combine(summary, {counters})"
     return (
         summaries.agg(

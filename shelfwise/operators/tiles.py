@@ -4,7 +4,7 @@ Queries and targets are hashed into blocks of bounded size. A tile, one block of
 matrix products inside a task, and only what survives there (a top-k, the pairs above a threshold,
 a histogram) leaves it. Nothing is broadcast or collected, so either side may be of any size.
 
-Vectors come as ``(id, features)``. With a ``cell`` column, only vectors of the same cell meet.
+Vectors come as ``(id, features)``, and any further columns travel with them.
 """
 
 from __future__ import annotations
@@ -12,34 +12,38 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.operators.arrow import to_matrix
-from shelfwise.runtime import cores, deal, materialize, run_together, spread
+from shelfwise.runtime import cores, deal, run_together
 
 BLOCK_VECTORS = 50_000
 
 _MIN_TILE_PAIRS = 250_000
 _SCORES_PER_CHUNK = 1 << 20
 _QUERY, _TARGET, _EXCLUDED = range(3)
-_TILE_KEYS = ("cell", "query_block", "target_block")
+_TILE_KEYS = ("task", "shard", "query_block", "target_block")
 
 
-@dataclass(frozen=True)
 class Tile:
     """The vectors of one tile, each side sorted by id, and the pairs that must not match."""
 
-    query_ids: np.ndarray
-    queries: np.ndarray
-    target_ids: np.ndarray
-    targets: np.ndarray
-    excluded_query_ids: np.ndarray
-    excluded_target_ids: np.ndarray
+    def __init__(self, query_rows: pa.Table, target_rows: pa.Table, excluded: pa.Table) -> None:
+        self.query_rows = query_rows
+        self.query_ids = query_rows["id"].to_numpy()
+        self.queries = to_matrix(query_rows["features"])
+        self.query_lengths = np.linalg.norm(self.queries, axis=1)
+        self.target_rows = target_rows
+        self.target_ids = target_rows["id"].to_numpy()
+        self.targets = to_matrix(target_rows["features"])
+        self.target_lengths = np.linalg.norm(self.targets, axis=1)
+        self._excluded = excluded
 
     def scores(self, cosine: bool) -> Iterator[tuple[slice, np.ndarray]]:
         """Scores of a few queries at a time against all targets; excluded pairs get -infinity.
@@ -47,26 +51,25 @@ class Tile:
         Identical targets are multiplied once, so their scores tie exactly.
         """
         distinct, column_of = _distinct_rows(self.targets)
-        lengths = np.linalg.norm(distinct, axis=1)
         excluded_rows, excluded_columns = self._excluded_positions()
         step = max(64, _SCORES_PER_CHUNK // len(self.targets))
         for start in range(0, len(self.queries), step):
             rows = slice(start, start + step)
-            scores = self.queries[rows] @ distinct.T
+            scores = (self.queries[rows] @ distinct.T).take(column_of, axis=1)
             if cosine:
-                scores /= np.outer(np.linalg.norm(self.queries[rows], axis=1), lengths)
-            scores = scores.take(column_of, axis=1)
+                scores /= np.outer(self.query_lengths[rows], self.target_lengths)
             within = slice(*np.searchsorted(excluded_rows, [start, start + step]))
             scores[excluded_rows[within] - start, excluded_columns[within]] = -np.inf
             yield rows, scores
 
     def _excluded_positions(self) -> tuple[np.ndarray, np.ndarray]:
-        known = np.isin(self.excluded_query_ids, self.query_ids)
-        known &= np.isin(self.excluded_target_ids, self.target_ids)
-        return (
-            np.searchsorted(self.query_ids, self.excluded_query_ids[known]),
-            np.searchsorted(self.target_ids, self.excluded_target_ids[known]),
-        )
+        positions = pa.table(
+            {
+                "row": pc.index_in(self._excluded["id"], self.query_rows["id"]),
+                "column": pc.index_in(self._excluded["target_id"], self.target_rows["id"]),
+            }
+        ).drop_null()
+        return positions["row"].to_numpy(), positions["column"].to_numpy()
 
 
 def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +86,6 @@ class Tiling:
     """Vectors sent to their tiles."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
 
     def map(self, function: TileFunction, schema: str) -> DataFrame:
         """The rows that ``function`` yields, column by column, for each tile with both sides."""
@@ -94,17 +96,9 @@ class Tiling:
                 rows.filter(pc.equal(rows["role"], role)) for role in (_QUERY, _TARGET, _EXCLUDED)
             )
             if len(queries) and len(targets):
-                tile = Tile(
-                    queries["id"].to_numpy(),
-                    to_matrix(queries["features"]),
-                    targets["id"].to_numpy(),
-                    to_matrix(targets["features"]),
-                    excluded["id"].to_numpy(),
-                    excluded["target_id"].to_numpy(),
-                )
-                yield from map(pa.record_batch, function(tile))
+                yield from map(pa.record_batch, function(Tile(queries, targets, excluded)))
 
-        return self.rows.groupBy(*self.keys).applyInArrow(per_tile, schema)
+        return self.rows.groupBy(*_TILE_KEYS).applyInArrow(per_tile, schema)
 
 
 def across(
@@ -123,11 +117,11 @@ def across(
     target_blocks = max(1, math.ceil(target_count / block_vectors))
     wanted = min(cores(spark), math.ceil(query_count * target_count / _MIN_TILE_PAIRS))
     query_blocks = max(query_blocks, math.ceil(wanted / target_blocks))
-    grid = ("*", "0 AS cell", f"{query_blocks} AS query_blocks", f"{target_blocks} AS target_blocks")
+    grid = ("*", "0 AS shard", f"{query_blocks} AS query_blocks", f"{target_blocks} AS target_blocks")
     rows = _to_tiles(queries.selectExpr(*grid), targets.selectExpr(*grid))
     if excluded is not None:
         pairs = excluded.selectExpr(
-            "0 AS cell",
+            "0 AS shard",
             f"{_block('query_id', query_blocks)} AS query_block",
             f"{_block('target_id', target_blocks)} AS target_block",
             f"{_EXCLUDED} AS role",
@@ -136,7 +130,7 @@ def across(
         )
         rows = rows.unionByName(pairs, allowMissingColumns=True)
     number = f"query_block * {target_blocks} + target_block"
-    return Tiling(deal(rows, number, query_blocks * target_blocks), ("task", *_TILE_KEYS))
+    return Tiling(deal(rows, number, query_blocks * target_blocks))
 
 
 def within(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
@@ -145,33 +139,48 @@ def within(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
     wanted = min(cores(vectors.sparkSession), count * count / 2 / _MIN_TILE_PAIRS)
     blocks = max(1, math.ceil(count / block_vectors), math.ceil(math.sqrt(2 * wanted)))
     placed = vectors.selectExpr(
-        "*", "0 AS cell", f"{blocks} AS query_blocks", f"{blocks} AS target_blocks"
+        "*", "0 AS shard", f"{blocks} AS query_blocks", f"{blocks} AS target_blocks"
     )
     rows = _to_tiles(placed, placed).where("query_block <= target_block")
     number = "target_block * (target_block + 1) DIV 2 + query_block"
-    return Tiling(deal(rows, number, blocks * (blocks + 1) // 2), ("task", *_TILE_KEYS))
+    return Tiling(deal(rows, number, blocks * (blocks + 1) // 2))
+
 
+def by_shard(queries: DataFrame, targets: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
+    """Tiles in which queries meet the targets of their ``shard``. A crowded shard gets many tiles.
 
-def by_cell(queries: DataFrame, targets: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
-    """Tiles in which queries meet the targets of their ``cell``. A crowded cell gets many tiles."""
-    query_blocks, target_blocks = (
-        rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_vectors}) AS {name}"))
-        for rows, name in ((queries, "query_blocks"), (targets, "target_blocks"))
+    Shards are numbered from 0, and there must be few enough of them to count in one place.
+    """
+    spark = queries.sparkSession
+    query_counts, target_counts = map(
+        dict,
+        run_together(spark, *(rows.groupBy("shard").count().collect for rows in (queries, targets))),
+    )
+    shards = range(max([0, *query_counts, *target_counts]) + 1)
+    query_size = min(block_vectors, max(1, math.ceil(sum(query_counts.values()) / cores(spark))))
+    query_blocks = [math.ceil(query_counts.get(shard, 1) / query_size) for shard in shards]
+    target_blocks = [math.ceil(target_counts.get(shard, 1) / block_vectors) for shard in shards]
+    *first_tiles, tile_count = accumulate(map(mul, query_blocks, target_blocks), initial=0)
+
+    def per_shard(values: list[int]) -> str:
+        return f"array({', '.join(map(str, values))})[shard]"
+
+    grid = (
+        f"{per_shard(query_blocks)} AS query_blocks",
+        f"{per_shard(target_blocks)} AS target_blocks",
     )
-    grid = materialize(query_blocks.join(target_blocks, "cell"))
-    rows = _to_tiles(queries.join(grid, "cell"), targets.join(grid, "cell"))
-    return Tiling(spread(rows, *_TILE_KEYS), _TILE_KEYS)
+    rows = _to_tiles(queries.selectExpr("*", *grid), targets.selectExpr("*", *grid))
+    number = f"{per_shard(first_tiles)} + query_block * {per_shard(target_blocks)} + target_block"
+    return Tiling(deal(rows, number, tile_count))
 
 
 def _to_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     def copies(vectors: DataFrame, role: int, own: str, other: str) -> DataFrame:
         return vectors.selectExpr(
-            "cell",
+            "* EXCEPT (query_blocks, target_blocks)",
             f"{_block('id', f'{own}_blocks')} AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
             f"{role} AS role",
-            "id",
-            "features",
             "CAST(NULL AS bigint) AS target_id",
         )
 

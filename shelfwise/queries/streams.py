@@ -19,7 +19,7 @@ from shelfwise.schemas import APP_LOGS, RATING_MESSAGES
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FileTopic
 from shelfwise.streaming import histories, ingest, relay, statistics
-from shelfwise.streaming.job import CATCH_UP, finish
+from shelfwise.streaming.job import CATCH_UP, follow
 from shelfwise.streaming.live import LiveRecsStream
 
 # When a consumer first starts and when it is restarted, in the recorded topic's arrival time.
@@ -165,10 +165,10 @@ def logs_to_live_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored real-time lists after the relay and the online job have consumed the log."""
     shop, location = Shop(spark, data_dir), scratch_folder(spark)
     lists = serving.live_lists(spark, f"{location}/lists", shop.read(schemas.LIVE_RECS))
-    for stream in workflows.logs_to_live_recs(
+    streams = workflows.logs_to_live_recs(
         spark, shop.topic(APP_LOGS), shop.scoring_inputs(), lists, location, pace=CATCH_UP
-    ):
-        finish(stream)
+    )
+    follow(*streams)
     return list_entries(lists)
 
 
@@ -189,8 +189,7 @@ def files_and_logs_to_live_recs(spark: SparkSession, data_dir: str) -> DataFrame
         scratch_folder(spark),
         pace=CATCH_UP,
     )
-    for stream in system.streams:
-        finish(stream)
+    follow(*system.streams)
     rows = by_kind(system.lists.read(), system.model.product_factors)
     return rows.select("kind", "id", "features", "recs")
 

@@ -70,8 +70,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ahead of a step that does much work per row.
 
     Adaptive execution sizes partitions by their bytes, and would hand such input to a few tasks.
+    The keys are reversed because Spark drops a repartition that repeats a preceding ``groupBy``.
     """
-    return rows.repartition(_task_limit(rows.sparkSession), *keys)
+    return rows.repartition(_task_limit(rows.sparkSession), *reversed(keys))
 
 
 def deal(rows: DataFrame, block_number: str, block_count: int) -> DataFrame:

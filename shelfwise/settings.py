@@ -34,11 +34,15 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class ListSettings:
-    """What enters the offline lists. Both thresholds are exclusive."""
+    """What enters the offline lists. Both thresholds are exclusive.
+
+    With ``approximate``, the jobs that publish lists search only promising parts of the catalog.
+    """
 
     list_length: int = LIST_LENGTH
     min_prediction: float = 0.0
     min_similarity: float = 0.6
+    approximate: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(list_length=self.list_length)

@@ -21,6 +21,16 @@ logger = logging.getLogger(__name__)
 
 MESSAGE_COUNTS = "message_counts"
 
+# Session settings for production: stream state has no watermark, and would outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_POLL_SECONDS = 10
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -58,22 +68,36 @@ class StreamJob(ABC):
 
     def catch_up(self, source: Topic) -> Counter[str]:
         """Process what the topic holds now, then stop and return the message counts."""
-        return finish(self.start(source, CATCH_UP))
+        return follow(self.start(source, CATCH_UP))
 
     @abstractmethod
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         """The job's work on the stream of records."""
 
 
-def finish(query: StreamingQuery) -> Counter[str]:
-    """Wait for a stream to end, and add up the message counts of the batches it remembers."""
-    query.awaitTermination()
-    counts: Counter[str] = Counter()
-    for progress in query.recentProgress:
-        if observed := progress.observedMetrics.get(MESSAGE_COUNTS):
-            counts.update(observed.asDict())
-    logger.info("stream %s ended: %s", query.id, dict(counts))
-    return counts
+def follow(*streams: StreamingQuery) -> Counter[str]:
+    """Wait for streams to end, logging each batch's message counts, and return their sum.
+
+    If one stream fails, the others are stopped and its error is raised.
+    """
+    totals: Counter[str] = Counter()
+    last_counted = dict.fromkeys(streams, -1)
+    try:
+        while last_counted:
+            for stream in list(last_counted):
+                ended = stream.awaitTermination(_POLL_SECONDS)
+                for progress in stream.recentProgress:
+                    counts = progress.observedMetrics.get(MESSAGE_COUNTS)
+                    if counts and progress.batchId > last_counted[stream]:
+                        last_counted[stream] = progress.batchId
+                        totals.update(counts.asDict())
+                        logger.info("batch %d: %s", progress.batchId, counts.asDict())
+                if ended:
+                    del last_counted[stream]
+    finally:
+        for stream in last_counted:
+            stream.stop()
+    return totals
 
 
 def counted_messages(messages: DataFrame) -> DataFrame:
