@@ -9,8 +9,8 @@ from shelfwise.operators import parsing
 from shelfwise.plans import layouts, loading, offline, serving, training, tuning, workflows
 from shelfwise.plans import statistics as rankings
 from shelfwise.settings import ListSettings, ModelSettings, ScoringSettings, TuningSettings
-from shelfwise.sources.layered import open_table
-from shelfwise.sources.tables import overwrite_table
+from shelfwise.sources.published import open_table
+from shelfwise.sources.tables import export_table
 
 _REG_PARAM = value("--reg-param", "regularisation", type=float, default=ModelSettings.reg_param)
 _TABLES = {item.name: item for item in vars(schemas).values() if isinstance(item, schemas.Table)}
@@ -54,11 +54,7 @@ def quarantine(product_lines, rating_lines, messages, output):
 )
 def store_by_month(ratings, output, zone, month):
     """Store the ratings in one folder per month."""
-    monthly = layouts.MonthlyRatings(ratings.sparkSession, output, zone)
-    if month is None:
-        monthly.replace_all(ratings)
-    else:
-        monthly.replace_month(ratings, month)
+    layouts.store_by_month(ratings, output, zone, month)
 
 
 @command(opt.RATINGS, opt.OUTPUT)
@@ -215,12 +211,12 @@ def serve(live_recs, model, ratings, products, output, settings):
     opt.SPARK,
     value("--table", "which table", choices=sorted(_TABLES), metavar="NAME"),
     value("--source", "Parquet files, or where a job published the table"),
-    value("--target", "the path to replace, if the format takes one", default=None),
+    value("--target", "a new folder, if the format is one of files", default=None),
     value("--format", "a Spark data source, such as json, jdbc or mongodb", default="parquet"),
     value("--option", "KEY=VALUE for the data source", action="append", default=[]),
 )
 def export(spark, name, source, target, data_source, assignments):
-    """Replace a table in another system with a published one."""
+    """Copy a published table to files, or replace a database table with it."""
     table = _TABLES[name]
     settings = dict(assignment.split("=", 1) for assignment in assignments)
-    overwrite_table(open_table(spark, source, table), target, table, data_source, **settings)
+    export_table(open_table(spark, source, table), target, table, data_source, **settings)

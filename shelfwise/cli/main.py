@@ -16,8 +16,9 @@ from shelfwise.cli import batch, streams
 from shelfwise.cli.options import OUTPUT, SPARK, Command, command, value
 from shelfwise.queries import lists, loading, model, realtime, similarity, statistics
 from shelfwise.queries import streams as stream_queries
+from shelfwise.session import build_session
 from shelfwise.sources.versions import Version
-from shelfwise.streaming.job import STATE_ON_DISK, follow
+from shelfwise.streaming.job import follow
 
 QUERIES = {
     name: function
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("shelfwise").setLevel(logging.INFO)
     try:
         outcome: Version | list[StreamingQuery] | None = args.command.run(
-            spark or _session(args.command.name), args
+            spark or build_session(f"shelfwise {args.command.name}"), args
         )
     except batch.Refused as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
@@ -71,11 +72,3 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif outcome:
         follow(*outcome)
     return 0
-
-
-def _session(job_name: str) -> SparkSession:
-    spark = SparkSession.builder.appName(f"shelfwise {job_name}").getOrCreate()
-    for key, default in STATE_ON_DISK.items():
-        if not spark.sparkContext.getConf().contains(key):
-            spark.conf.set(key, default)
-    return spark

@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 from shelfwise import schemas
 from shelfwise.operators.model import FactorModel
 from shelfwise.plans.serving import live_lists
-from shelfwise.sources.layered import open_table
 from shelfwise.sources.lines import read_lines
+from shelfwise.sources.published import open_table
 from shelfwise.sources.topics import topic_at
 from shelfwise.streaming.job import Pace
 

@@ -7,15 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most ids that are ever broadcast on request: a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:
-    """Join on integer ``keys`` so that adaptive execution can split a hot key of ``rows``.
+    """Join on integer ``keys``, and ``also`` a condition, so that a hot key is split among tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
+    and no later step relies on that partitioning. Neither holds next to a ``groupBy`` on the same
+    key, which is the usual place of these joins. Comparing the keys' bitwise complements finds the
+    same matches, but gives the join a partitioning of its own.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle. It would not
-    shuffle ``details`` that were just grouped by the same keys, so the keys are recomputed, which
-    hides that partitioning. Small ``details`` are still broadcast, by Spark's own size check.
+    Small ``details`` are broadcast instead, by Spark's own check of their size.
     """
-    reshuffled = details.withColumns({key: F.expr(f"{key} + 0") for key in keys})
-    return rows.join(reshuffled, list(keys), how)
+    aliases = {key: f"_matched_{key}" for key in keys}
+    equal = " AND ".join(f"~{key} = ~{alias}" for key, alias in aliases.items())
+    joined = rows.join(details.withColumnsRenamed(aliases), F.expr(f"{equal} AND {also}"), how)
+    return joined.drop(*aliases.values())

@@ -13,28 +13,52 @@ along.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers
 from shelfwise.operators import history
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import MAX_BROADCAST_KEYS, lookup
 from shelfwise.operators.ranking import first_per_key, nest, top_k
 from shelfwise.operators.recommend import rated_pairs
+from shelfwise.operators.similarity import similarity_edges
 from shelfwise.runtime import materialize, spread
 from shelfwise.schemas import HISTORY
 from shelfwise.settings import ScoringSettings
 
 REQUEST = ["user_id", "product_id"]
+MIN_EDGES_TO_FILTER = 1_000_000
 
 _FIRST_TIER_SIZE = 64
 
 
-def neighbour_table(edges: DataFrame) -> DataFrame:
-    """Store a snapshot of the edges, each with its ``place`` in its product's list, best first."""
-    order = "PARTITION BY product_id ORDER BY similarity DESC, similar_id"
-    return materialize(edges.selectExpr("*", f"row_number() OVER ({order}) AS place"))
+class Neighbours:
+    """A stored snapshot of the ``edges``, each with its ``place`` in its product's sorted list."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        order = "PARTITION BY product_id ORDER BY similarity DESC, similar_id"
+        self.edges = materialize(edges.selectExpr("*", f"row_number() OVER ({order}) AS place"))
+
+    @classmethod
+    def from_lists(cls, similarity_lists: DataFrame) -> Neighbours:
+        """The lists are shuffled once while still nested; all later steps stay within a list."""
+        return cls(similarity_edges(spread(similarity_lists, "product_id")))
+
+    def around(self, products: DataFrame, at_most: int | None) -> DataFrame:
+        """At least the edges of one column of ``products``, which has ``at_most`` that many rows.
+
+        A micro-batch names few of the products of a large snapshot. Filtering the scan by them
+        keeps the batch from shuffling all edges.
+        """
+        if at_most is None or at_most > MAX_BROADCAST_KEYS or self._edge_count < MIN_EDGES_TO_FILTER:
+            return self.edges
+        return self.edges.join(F.broadcast(products.toDF("product_id")), "product_id", "left_semi")
+
+    @cached_property
+    def _edge_count(self) -> int:
+        return self.edges.count()
 
 
 def newest_per_user(events: DataFrame) -> DataFrame:
@@ -59,15 +83,15 @@ def exclude_rated(candidates: DataFrame, rated: DataFrame) -> DataFrame:
 
     In a replay, ``rated`` has a ``first_step``, and counts only for requests from that step on.
     """
-    condition = "user_id = rater_id AND candidate_id = rated_id"
+    pair = ["user_id", "candidate_id"]
+    rated = rated.withColumnRenamed("product_id", "candidate_id")
     if "first_step" in rated.columns:
-        condition += " AND step >= first_step"
-    renamed = rated.withColumnsRenamed({"user_id": "rater_id", "product_id": "rated_id"})
-    return candidates.join(renamed, F.expr(condition), "left_anti")
+        return lookup(candidates, rated, pair, "left_anti", also="step >= first_step")
+    return candidates.join(rated, pair, "left_anti")
 
 
 def top_candidates(
-    requests: DataFrame, neighbours: DataFrame, rated: DataFrame, count: int
+    requests: DataFrame, placed_edges: DataFrame, rated: DataFrame, count: int
 ) -> DataFrame:
     """Each request's ``count`` most similar unrated neighbours, ranked from 1.
 
@@ -80,10 +104,10 @@ def top_candidates(
     tiers = lookup(requests, rated_counts, ["user_id"], "left").selectExpr(
         *requests.columns, f"explode(sequence(0, {last_tier})) AS tier"
     )
-    tiered_neighbours = neighbours.selectExpr(
+    tiered_neighbours = placed_edges.selectExpr(
         "product_id", f"{_tier('place')} AS tier", "similar_id AS candidate_id", "similarity"
     )
-    reachable = tiers.join(tiered_neighbours, ["product_id", "tier"]).drop("tier")
+    reachable = lookup(tiers, tiered_neighbours, ["product_id", "tier"]).drop("tier")
     unrated = exclude_rated(reachable, rated)
     return top_k(unrated, requests.columns, "similarity DESC, candidate_id", count)
 
@@ -101,11 +125,8 @@ def candidate_evidence(
     it is. The similarity is read from the candidate's own list, and is 0 where that has no entry.
     """
     owner = [name for name in recent.columns if name not in ("position", "product_id", "score")]
-    entry = "struct(position, product_id AS rated_id, score AS rated_score)"
-    histories = recent.groupBy(*owner).agg(F.expr(f"collect_list({entry}) AS history"))
-    pairs = lookup(candidates.drop("similarity", "rank"), histories, owner).selectExpr(
-        "* EXCEPT (history)", "inline(history)"
-    )
+    entries = recent.withColumnsRenamed({"product_id": "rated_id", "score": "rated_score"})
+    pairs = lookup(candidates.drop("similarity", "rank"), entries, owner)
     similarities = edges.selectExpr(
         "product_id AS candidate_id", "similar_id AS rated_id", "similarity"
     )
@@ -138,29 +159,38 @@ def priority_scores(evidence: DataFrame, request: Sequence[str]) -> DataFrame:
 
 
 class Scorer:
-    """The stages of scoring a set of requests against given rated products and histories."""
+    """The stages of scoring a set of requests against given rated products and histories.
+
+    A known ``request_count`` bounds the products involved, so only their edges need to be joined.
+    """
 
     def __init__(
         self,
         requests: DataFrame,
-        neighbours: DataFrame,
+        neighbours: Neighbours,
         rated: DataFrame,
         recent: DataFrame,
         settings: ScoringSettings = ScoringSettings(),
+        request_count: int | None = None,
     ) -> None:
         self._key = requests.columns
-        self._requests = spread(requests, *self._key)
+        self._requests = requests
         self._neighbours = neighbours
         self._rated = rated
         self._recent = recent
         self._settings = settings
+        self._request_count = request_count
 
     def candidates(self) -> DataFrame:
-        count = self._settings.candidate_count
-        return top_candidates(self._requests, self._neighbours, self._rated, count)
+        edges = self._neighbours.around(self._requests.select("product_id"), self._request_count)
+        requests = spread(self._requests, *self._key)
+        return top_candidates(requests, edges, self._rated, self._settings.candidate_count)
 
     def evidence(self) -> DataFrame:
-        return candidate_evidence(self.candidates(), self._recent, self._neighbours, self._settings)
+        candidates = self.candidates()
+        at_most = self._request_count and self._request_count * self._settings.candidate_count
+        edges = self._neighbours.around(candidates.select("candidate_id"), at_most)
+        return candidate_evidence(candidates, self._recent, edges, self._settings)
 
     def priorities(self) -> DataFrame:
         return priority_scores(self.evidence(), self._key)
@@ -181,7 +211,7 @@ class Scorer:
 
 def backlog_scorer(
     events: DataFrame,
-    neighbours: DataFrame,
+    neighbours: Neighbours,
     ratings: DataFrame,
     recent_lists: DataFrame,
     settings: ScoringSettings = ScoringSettings(),
@@ -201,7 +231,7 @@ def per_event(events: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def replay_lists(
-    timeline: DataFrame, neighbours: DataFrame, settings: ScoringSettings = ScoringSettings()
+    timeline: DataFrame, neighbours: Neighbours, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
     """The messages of a timeline, each with the ``recs`` that the items up to it earn."""
     messages = timeline.where("message_id IS NOT NULL")
@@ -211,26 +241,15 @@ def replay_lists(
     return Scorer(requests, neighbours, rated, recent, settings).with_lists(messages)
 
 
-def lists_from_cache(
-    events: DataFrame,
-    neighbours: DataFrame,
-    ratings: DataFrame,
-    recent_lists: DataFrame,
-    settings: ScoringSettings = ScoringSettings(),
-) -> DataFrame:
-    """Add ``recs`` to one event per user, given the ratings and cache lists of just those users."""
-    recent = history.parse_history_lists(recent_lists, settings.history_size)
-    scorer = Scorer(events.select(*REQUEST), neighbours, rated_pairs(ratings), recent, settings)
-    return scorer.with_lists(events)
-
-
 def lists_from_histories(
     recent: DataFrame,
-    neighbours: DataFrame,
+    neighbours: Neighbours,
     rated: DataFrame,
     settings: ScoringSettings = ScoringSettings(),
+    user_count: int | None = None,
 ) -> DataFrame:
     """``(user_id, recs)`` for users whose newest rating, at position 0, acts as the event."""
+    recent = recent.select(*HISTORY.columns)
     requests = recent.where("position = 0").select(*REQUEST)
-    scorer = Scorer(requests, neighbours, rated, recent.select(*HISTORY.columns), settings)
+    scorer = Scorer(requests, neighbours, rated, recent, settings, user_count)
     return scorer.with_lists(requests).drop("product_id")

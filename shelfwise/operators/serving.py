@@ -67,7 +67,7 @@ def prune_lists(lists: DataFrame, ratings: DataFrame, products: DataFrame) -> Da
 def backfill_lists(
     lists: DataFrame,
     ratings: DataFrame,
-    neighbours: DataFrame,
+    neighbours: scoring.Neighbours,
     settings: ScoringSettings = ScoringSettings(),
 ) -> DataFrame:
     """New lists for users whose list is missing or empty, from their newest stored ratings."""

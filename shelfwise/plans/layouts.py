@@ -4,51 +4,40 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.operators import evaluation, history, statistics
 from shelfwise.settings import TuningSettings
-from shelfwise.sources.tables import clustered, overwrite_table, read_table
-from shelfwise.sources.versions import Version, VersionedFolder
+from shelfwise.sources.partitioned import PartitionedTable
+from shelfwise.sources.tables import clustered
+from shelfwise.sources.versions import Version, VersionedFolder, overwrite_table
 
 logger = logging.getLogger(__name__)
 
 
 def store_by_user(ratings: DataFrame, location: str) -> Version:
     """Publish the ratings sorted by user, so that a lookup reads only the files of its users."""
-    with VersionedFolder(ratings.sparkSession, location).publish() as version:
-        version.write(schemas.RATINGS, clustered(ratings, "user_id", "product_id"))
-    return version
-
-
-class MonthlyRatings:
-    """Ratings in one folder per calendar month, so monthly work reads only the months it needs."""
-
-    def __init__(self, spark: SparkSession, path: str, zone: str = "UTC") -> None:
-        self._spark = spark
-        self._path = path
-        self._zone = zone
+    return overwrite_table(clustered(ratings, "user_id", "product_id"), location, schemas.RATINGS)
 
-    def replace_all(self, ratings: DataFrame) -> None:
-        """Rebalancing gives a quiet month one file and divides a busy one among many tasks."""
-        rows = statistics.ratings_by_month(ratings, self._zone).hint("rebalance", "year_month")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("year_month").parquet(self._path)
 
-    def replace_month(self, ratings: DataFrame, year_month: int) -> None:
-        """Rebuild one month from the ``ratings`` that fall into it, even if there are none."""
-        rows = statistics.ratings_by_month(ratings, self._zone).where(f"year_month = {year_month}")
-        month_folder = f"{self._path}/year_month={year_month}"
-        overwrite_table(rows.hint("rebalance"), month_folder, schemas.RATINGS)
+def store_by_month(
+    ratings: DataFrame, location: str, zone: str = "UTC", only_month: int | None = None
+) -> DataFrame:
+    """Publish the ratings divided by calendar month, or rebuild ``only_month`` from them.
 
-    def read(self) -> DataFrame:
-        return read_table(self._spark, self._path, schemas.RATINGS_BY_MONTH)
-
-    def register_view(self, name: str = schemas.RATINGS_BY_MONTH.name) -> DataFrame:
-        self.read().createOrReplaceTempView(name)
-        return self._spark.table(name)
+    The stored table is returned, and offered to SQL as the view ``ratings_by_month``.
+    """
+    table = PartitionedTable(ratings.sparkSession, location, schemas.RATINGS_BY_MONTH, "year_month")
+    rows = statistics.ratings_by_month(ratings, zone)
+    if only_month is None:
+        table.replace(rows)
+    else:
+        table.replace_partition(rows, only_month)
+    stored = table.read()
+    stored.createOrReplaceTempView(schemas.RATINGS_BY_MONTH.name)
+    return stored
 
 
 def store_split(
@@ -59,10 +48,9 @@ def store_split(
 ) -> Version:
     """Publish training and test rows in separate folders, so that each can be read alone."""
     split = evaluation.train_test_split(ratings, train_share, seed)
-    target = VersionedFolder(ratings.sparkSession, location)
-    with target.publish(train_share=train_share, seed=seed) as version:
-        version.write(schemas.SPLIT_RATINGS, split, partition_by=["split_name"])
-    return version
+    return overwrite_table(
+        split, location, schemas.SPLIT_RATINGS, ["split_name"], train_share=train_share, seed=seed
+    )
 
 
 def fill_recent_cache(

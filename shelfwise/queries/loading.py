@@ -10,7 +10,8 @@ from shelfwise.plans import layouts, loading
 from shelfwise.queries import sql_parts as sql
 from shelfwise.queries.shop import Shop
 from shelfwise.runtime import scratch_folder
-from shelfwise.sources import tables
+from shelfwise.sources import versions
+from shelfwise.sources.published import open_table
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +57,11 @@ STORED_SIMILARITY_LISTS_SQL = "SELECT product_id, recs FROM similarity_lists"
 
 
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exported copy of the stored ratings, after the rating file has replaced it."""
-    path = f"{scratch_folder(spark)}/ratings"
+    """A table that held the stored ratings, after the rating file has replaced them."""
+    location = scratch_folder(spark)
     for ratings in (Shop(spark, data_dir).ratings(), load_ratings(spark, data_dir)):
-        tables.overwrite_table(ratings, path, schemas.RATINGS)
-    return tables.read_table(spark, path, schemas.RATINGS)
+        versions.overwrite_table(ratings, location, schemas.RATINGS)
+    return open_table(spark, location, schemas.RATINGS)
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +143,8 @@ MERGED_RATINGS_SQL = f"""
 
 
 def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings with their UTC month, through the SQL view of a table divided by month."""
-    monthly = layouts.MonthlyRatings(spark, f"{scratch_folder(spark)}/ratings")
-    monthly.replace_all(Shop(spark, data_dir).ratings())
-    return monthly.register_view()
+    """The ratings with their UTC month, read back from a table that is divided by month."""
+    return layouts.store_by_month(Shop(spark, data_dir).ratings(), scratch_folder(spark))
 
 
 RATINGS_BY_MONTH_SQL = f"SELECT *, {sql.year_month('ts')} AS year_month FROM ratings"

@@ -62,8 +62,12 @@ EVENT_NEIGHBOURS_SQL = f"{_BACKLOG} SELECT * FROM neighbours"
 def exclude_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every message, the neighbours of its product that its user has not rated."""
     shop = Shop(spark, data_dir)
-    rated = scoring.rated_by(shop.events(), shop.ratings())
-    return scoring.exclude_rated(event_neighbors(spark, data_dir), rated)
+    events = materialize(shop.events())
+    requests = events.select(*scoring.REQUEST).distinct()
+    unrated = scoring.exclude_rated(
+        scoring.event_neighbors(requests, shop.edges()), scoring.rated_by(requests, shop.ratings())
+    )
+    return scoring.per_event(events, unrated)
 
 
 UNRATED_NEIGHBOURS_SQL = f"{_BACKLOG} SELECT * FROM unseen"

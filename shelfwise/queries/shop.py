@@ -49,8 +49,8 @@ class Shop:
     def edges(self) -> DataFrame:
         return similarity.similarity_edges(self.similarity_lists())
 
-    def neighbours(self) -> DataFrame:
-        return scoring.neighbour_table(self.edges())
+    def neighbours(self) -> scoring.Neighbours:
+        return scoring.Neighbours.from_lists(self.similarity_lists())
 
     def scoring_inputs(self) -> ScoringInputs:
         return ScoringInputs(self.similarity_lists(), self.ratings, self.recent_lists)

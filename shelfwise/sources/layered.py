@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators.ranking import first_per_key
 from shelfwise.schemas import Table
 from shelfwise.sources.files import OwnFolder
-from shelfwise.sources.tables import read_table
 from shelfwise.sources.versions import VersionedFolder
 
 
@@ -74,8 +73,7 @@ class LayeredTable:
     def _merged(self, layers: list[int]) -> DataFrame:
         if not layers:
             return self._table.of(self._spark, [])
-        paths = [(self._versions.folder(number) / self._table.name).path for number in layers]
-        rows = self._spark.read.schema(self._stored.ddl).parquet(*paths)
+        rows = self._versions.read(self._stored, layers)
         if self._keys and len(layers) > 1:
             rows = first_per_key(rows, self._keys, ", ".join([*self._newest_first, "layer DESC"]))
         return rows.drop("layer")
@@ -110,16 +108,3 @@ class LayeredTable:
             self._retired.append((now + self._retain_seconds, self._own_layers.pop(number)))
         while self._retired and self._retired[0][0] <= now:
             self._retired.pop(0)[1].remove()
-
-
-def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """Read ``table`` from plain Parquet files, or from whatever a job last published there."""
-    version = VersionedFolder(spark, location).latest()
-    if version is None:
-        return read_table(spark, location, table)
-    note = version.note
-    if "layers" not in note:
-        return version.read(table)
-    stored = Table(note["table"], **note["columns"])
-    layered = LayeredTable(spark, location, stored, note["keys"], note["newest_first"])
-    return table.conform(layered.read())

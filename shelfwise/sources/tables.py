@@ -9,7 +9,12 @@ from shelfwise.schemas import Table
 
 
 def read_table(
-    spark: SparkSession, path: str | None, table: Table, data_source: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str | list[str] | None,
+    table: Table,
+    data_source: str = "parquet",
+    /,
+    **options: str,
 ) -> DataFrame:
     """Scan a table with its declared schema.
 
@@ -19,14 +24,16 @@ def read_table(
     return reader.load(path)
 
 
-def overwrite_table(
-    rows: DataFrame, path: str | None, table: Table, data_source: str = "parquet", **options: str
+def export_table(
+    rows: DataFrame, path: str | None, table: Table, data_source: str = "parquet", /, **options: str
 ) -> None:
-    """Replace a table in place, to hand results to another system.
+    """Hand a table to another system.
 
-    The jobs themselves publish through ``VersionedFolder``, which a stop cannot damage.
+    A database table, which ``options`` name, is replaced. Files only ever go to a new ``path``.
     """
-    table.conform(rows).write.format(data_source).options(**options).mode("overwrite").save(path)
+    to_files = path is not None or "path" in map(str.lower, options)
+    writer = table.conform(rows).write.format(data_source).options(**options)
+    writer.mode("errorifexists" if to_files else "overwrite").save(path)
 
 
 def clustered(rows: DataFrame, *order: str) -> DataFrame:

@@ -91,6 +91,11 @@ class VersionedFolder:
         yield version
         (version.folder / _NOTE_FILE).write_text(json.dumps(version.note, indent=2))
 
+    def read(self, table: Table, numbers: Sequence[int]) -> DataFrame:
+        """The rows of ``table`` in one or more versions, as a single scan."""
+        paths = [(self.folder(number) / table.name).path for number in numbers]
+        return read_table(self._root.spark, paths, table)
+
     def folder(self, number: int) -> Location:
         return self._root / _folder_name(number)
 
@@ -99,5 +104,14 @@ class VersionedFolder:
         return sorted((int(name[1:]) for name in names), reverse=True)
 
 
+def overwrite_table(
+    rows: DataFrame, location: str, table: Table, partition_by: Sequence[str] = (), **note: Any
+) -> Version:
+    """Replace the one table at ``location`` by publishing a new version of it."""
+    with VersionedFolder(rows.sparkSession, location).publish(**note) as version:
+        version.write(table, rows, partition_by)
+    return version
+
+
 def _folder_name(number: int) -> str:
     return f"v{number:08d}"

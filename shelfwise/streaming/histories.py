@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise import schemas
-from shelfwise.operators import history, scoring, similarity
+from shelfwise.operators import history, scoring
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import flatten, nest, top_k
 from shelfwise.operators.recommend import rated_pairs
@@ -20,8 +20,8 @@ from shelfwise.runtime import cached, run_together
 from shelfwise.settings import ScoringSettings
 from shelfwise.sources.layered import LayeredTable
 from shelfwise.streaming.job import StreamJob, for_each_batch, rating_events
+from shelfwise.streaming.keys import BatchKeys
 from shelfwise.streaming.live import TableReader
-from shelfwise.streaming.lookups import ActiveUsers
 
 _ENTRY = "product_id, score, ts, message_id"
 _RECENT = schemas.Table(
@@ -39,7 +39,7 @@ class _RecentRatings:
         self.table = LayeredTable(spark, location, _RECENT, ["user_id"])
         self._size = size
 
-    def add(self, events: DataFrame, active: ActiveUsers, batch: str) -> None:
+    def add(self, events: DataFrame, active: BatchKeys, batch: str) -> None:
         entries = events.unionByName(
             self.entries_of(active).withColumnRenamed("rank", "kept_rank"), allowMissingColumns=True
         )
@@ -47,7 +47,7 @@ class _RecentRatings:
         newest = top_k(entries, ["user_id"], order, self._size)
         self.table.upsert(nest(newest, ["user_id"], _ENTRY), batch)
 
-    def entries_of(self, active: ActiveUsers) -> DataFrame:
+    def entries_of(self, active: BatchKeys) -> DataFrame:
         return flatten(active.rows_of(self.table.read()))
 
 
@@ -79,7 +79,7 @@ class RecentRatingsStream(StreamJob):
 
     def _add(self, events: DataFrame, batch: str) -> None:
         with cached(events):
-            if active := ActiveUsers(events.select("user_id").distinct()):
+            if active := BatchKeys(events.select("user_id").distinct()):
                 self._recent.add(events, active, batch)
 
 
@@ -112,12 +112,12 @@ class StatefulRecsStream(StreamJob):
         return self._lists.read()
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        neighbours = scoring.neighbour_table(similarity.similarity_edges(self._similarity_lists))
+        neighbours = scoring.Neighbours.from_lists(self._similarity_lists)
         return for_each_batch(rating_events(records), partial(self._update, neighbours))
 
-    def _update(self, neighbours: DataFrame, events: DataFrame, batch: str) -> None:
+    def _update(self, neighbours: scoring.Neighbours, events: DataFrame, batch: str) -> None:
         with cached(events), cached(events.select("user_id").distinct()) as users:
-            active = ActiveUsers(users)
+            active = BatchKeys(users)
             if not active:
                 return
             run_together(
@@ -127,15 +127,17 @@ class StatefulRecsStream(StreamJob):
             )
             self._rescore(active, neighbours, batch)
 
-    def _rescore(self, active: ActiveUsers, neighbours: DataFrame, batch: str) -> None:
+    def _rescore(self, active: BatchKeys, neighbours: scoring.Neighbours, batch: str) -> None:
         messages = self._messages.entries_of(active)
         newest = messages.where("rank = 1").selectExpr("user_id", "ts AS until")
-        stored = history.datable_ratings(active.rows_of(self._ratings()))
-        stored = lookup(stored, newest, ["user_id"]).where("ts <= until").drop("until")
+        stored = history.datable_ratings(active.narrow(self._ratings()))
+        stored = lookup(stored, newest, ["user_id"], "left_semi", also="ts <= until")
         rated = rated_pairs(
-            stored.unionByName(active.rows_of(self._rated.read()), allowMissingColumns=True)
+            stored.unionByName(active.narrow(self._rated.read()), allowMissingColumns=True)
         )
         items = messages.drop("rank").unionByName(stored, allowMissingColumns=True)
         with cached(history.timeline_ends(items, self._settings.history_size)) as recent:
-            lists = scoring.lists_from_histories(recent, neighbours, rated, self._settings)
+            lists = scoring.lists_from_histories(
+                recent, neighbours, rated, self._settings, user_count=len(active)
+            )
             self._lists.upsert(lists, batch)

@@ -21,14 +21,6 @@ logger = logging.getLogger(__name__)
 
 MESSAGE_COUNTS = "message_counts"
 
-# Session settings for production: stream state has no watermark, and would outgrow the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _POLL_SECONDS = 10
 
 BatchHandler = Callable[[DataFrame, str], None]

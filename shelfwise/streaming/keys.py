@@ -1,0 +1,51 @@
+"""Reading from large tables only what one batch needs, without shuffling those tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.operators.joins import MAX_BROADCAST_KEYS, lookup
+
+MAX_LISTED_KEYS = 500
+
+
+class BatchKeys:
+    """The ids that one batch touches, given as a single column of ``distinct_ids``.
+
+    A few ids become a filter that Spark pushes into the scan, which skips most of a table that is
+    sorted by them. More would touch most files anyway, and are broadcast up to a fixed number.
+    """
+
+    def __init__(self, distinct_ids: DataFrame) -> None:
+        (self._column,) = distinct_ids.columns
+        self._ids = distinct_ids
+        self._listed = [row[0] for row in distinct_ids.take(MAX_LISTED_KEYS + 1)]
+        is_listed = len(self._listed) <= MAX_LISTED_KEYS
+        self._count = len(self._listed) if is_listed else distinct_ids.count()
+
+    def __len__(self) -> int:
+        return self._count
+
+    def narrow(
+        self, table: DataFrame, column: str | None = None, key_of: Callable[[str], str] = str
+    ) -> DataFrame:
+        """At least the rows with these ids, for a table that is about to be joined to the batch.
+
+        If ``column`` does not hold plain ids, ``key_of`` gives the SQL for an id's key in it.
+        """
+        column = column or self._column
+        if self._count <= MAX_LISTED_KEYS:
+            return table.where(f"{column} IN ({', '.join(key_of(f'{n}L') for n in self._listed)})")
+        if self._count <= MAX_BROADCAST_KEYS:
+            keys = self._ids.selectExpr(f"{key_of(self._column)} AS {column}")
+            return table.join(F.broadcast(keys), column, "left_semi")
+        return table
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows with these ids."""
+        if self._count <= MAX_BROADCAST_KEYS:
+            return self.narrow(table)
+        return lookup(table, self._ids, [self._column], "left_semi")

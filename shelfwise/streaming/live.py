@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.operators import scoring, similarity
+from shelfwise.operators import history, scoring
+from shelfwise.operators.recommend import rated_pairs
 from shelfwise.runtime import cached
 from shelfwise.settings import ScoringSettings
 from shelfwise.sources.layered import LayeredTable
 from shelfwise.streaming.job import StreamJob, for_each_batch, rating_events
-from shelfwise.streaming.lookups import ActiveUsers
+from shelfwise.streaming.keys import BatchKeys
 
 TableReader = Callable[[], DataFrame]
 
@@ -51,18 +52,22 @@ class LiveRecsStream(StreamJob):
         self._settings = settings
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        edges = similarity.similarity_edges(self._inputs.similarity_lists)
-        score = partial(self._score, scoring.neighbour_table(edges))
-        return for_each_batch(rating_events(records), score)
+        neighbours = scoring.Neighbours.from_lists(self._inputs.similarity_lists)
+        return for_each_batch(rating_events(records), partial(self._score, neighbours))
 
-    def _score(self, neighbours: DataFrame, events: DataFrame, batch: str) -> None:
+    def _score(self, neighbours: scoring.Neighbours, events: DataFrame, batch: str) -> None:
         with cached(scoring.newest_per_user(events)) as newest:
-            active = ActiveUsers(newest)
-            if not active:
+            users = BatchKeys(newest.select("user_id"))
+            if not users:
                 return
-            ratings = active.rows_of(self._inputs.ratings())
-            recent_lists = active.lists_of(self._inputs.recent_lists())
-            lists = scoring.lists_from_cache(
-                newest, neighbours, ratings, recent_lists, self._settings
+            cache = users.narrow(self._inputs.recent_lists(), "list_key", history.cache_key)
+            scorer = scoring.Scorer(
+                requests=newest.select(*scoring.REQUEST),
+                neighbours=neighbours,
+                rated=rated_pairs(users.narrow(self._inputs.ratings())),
+                recent=history.parse_history_lists(cache, self._settings.history_size),
+                settings=self._settings,
+                request_count=len(users),
             )
-            self._lists.upsert(lists.withColumn("snapshot", F.lit(self._inputs.snapshot)), batch)
+            lists = scorer.with_lists(newest).withColumn("snapshot", F.lit(self._inputs.snapshot))
+            self._lists.upsert(lists, batch)

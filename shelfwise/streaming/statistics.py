@@ -18,7 +18,7 @@ from shelfwise.runtime import cached
 from shelfwise.settings import LIST_LENGTH
 from shelfwise.sources.layered import LayeredTable
 from shelfwise.streaming.job import StreamJob, for_each_batch, for_each_update, rating_events
-from shelfwise.streaming.lookups import ActiveUsers
+from shelfwise.streaming.keys import BatchKeys
 
 _TRENDING = schemas.Table(
     "trending_products",
@@ -118,11 +118,14 @@ class ModelErrorStream(StreamJob):
 
     def _add(self, events: DataFrame, batch: str) -> None:
         with cached(events):
-            active = ActiveUsers(events.select("user_id").distinct())
-            if not active:
+            users, products = (
+                BatchKeys(events.select(key).distinct()) for key in ("user_id", "product_id")
+            )
+            if not users:
                 return
-            users = active.rows_of(self._model.user_factors)
-            model = FactorModel(users, self._model.product_factors)
+            model = FactorModel(
+                users.narrow(self._model.user_factors), products.narrow(self._model.product_factors)
+            )
             added = evaluation.hourly_errors(events, model).selectExpr("*", "true AS touched")
             _, *measures = _HOURLY_ERRORS.columns
             sums = (

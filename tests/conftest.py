@@ -2,24 +2,25 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from shelfwise.session import build_session
 from tests import odd_shop as odd_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Far from UTC, so that any dependence on the session's zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .getOrCreate()
+    session = build_session(
+        "shelfwise tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            # Far from UTC, so that any dependence on the session's zone shows.
+            "spark.sql.session.timeZone": "Pacific/Chatham",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

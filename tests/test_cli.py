@@ -9,7 +9,7 @@ from shelfwise import schemas
 from shelfwise.cli.main import main
 from shelfwise.operators.ranking import flatten
 from shelfwise.queries import realtime, statistics
-from shelfwise.sources.layered import open_table
+from shelfwise.sources.published import open_table
 from tests.support import assert_matches_sql, rows_of
 
 

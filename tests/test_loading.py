@@ -2,7 +2,7 @@
 
 from shelfwise import schemas
 from shelfwise.plans import layouts, loading
-from shelfwise.sources.layered import open_table
+from shelfwise.sources.published import open_table
 from tests.support import frame, lines, rows_of
 
 CATALOG = ["10^Kettle^1^X^url^kitchen^steel"]

@@ -14,7 +14,7 @@ def list_for_product_one(spark, edges, entries, rated=(), settings=ScoringSettin
     events = frame(spark, schemas.RATING_EVENTS, [(1, 9, 1, 5.0, 0)])
     scorer = scoring.backlog_scorer(
         events,
-        scoring.neighbour_table(frame(spark, EDGES, edges)),
+        scoring.Neighbours(frame(spark, EDGES, edges)),
         frame(spark, schemas.RATINGS, [(9, product, None, None) for product in rated]),
         frame(spark, schemas.RECENT_LISTS, [("userId:9", entries)]),
         settings,

@@ -12,7 +12,7 @@ from shelfwise.plans import training, tuning, workflows
 from shelfwise.queries import model as queries
 from shelfwise.queries.shop import Shop
 from shelfwise.settings import ModelSettings, TuningSettings
-from shelfwise.sources.layered import open_table
+from shelfwise.sources.published import open_table
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, vectors_by_kind, vectors_of
 from tests.support import Stopped, assert_same_rows, frame, rows_of, stop
