@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,15 @@ from pyspark.sql import functions as F
 from shelfwise.functions import numbers
 from shelfwise.operators.arrow import to_matrix, to_vectors
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.least_squares import SOLUTION_SCHEMA, solve_block, solve_shares
+from shelfwise.operators.least_squares import (
+    BLOCK_SCHEMA,
+    SOLUTION_SCHEMA,
+    prepare_block,
+    solve_block,
+    solve_shares,
+)
 from shelfwise.operators.model import FactorModel
-from shelfwise.runtime import cores, deal, materialize, run_together
+from shelfwise.runtime import cores, deal, materialize, run_together, spread
 from shelfwise.settings import ModelSettings
 
 USER, PRODUCT = "user", "product"
@@ -40,6 +47,7 @@ _PEER = {USER: PRODUCT, PRODUCT: USER}
 # starting another task costs more than it saves.
 _MAX_BLOCK_BYTES = 256 << 20
 _MIN_BLOCK_NUMBERS = 500_000
+_SAMPLED_ROWS_PER_SHARE = 200
 _SWEEPS_BETWEEN_CHECKPOINTS = 5
 
 
@@ -81,32 +89,16 @@ class RatingBlocks(AbstractContextManager):
     ) -> None:
         self._spark = ratings.sparkSession
         self._precision = precision
-        self._pairs = materialize(rating_pairs(ratings))
-        degrees = (
-            self._pairs.selectExpr("*", f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id)")
-            .groupBy(F.expr("col0 AS side"), F.expr("col1 AS id"))
-            .agg(
-                F.expr("count(*) AS degree"),
-                F.expr("sum(weight) AS weight"),
-                F.expr("sum(scatter) AS scatter"),
-            )
-        )
-        self._totals = degrees.selectExpr(
-            "coalesce(sum(degree) DIV 2, 0) AS pairs",
-            "sum(weight) DIV 2 AS ratings",
-            "sum(scatter) / 2 AS scatter",
-            *(f"coalesce(max(if(side = '{side}', degree, 0)), 0) AS top_{side}" for side in _PEER),
-        ).first()
+        self._pairs = placed = materialize(rating_pairs(ratings))
+        self._pair_count = self._pairs.count()
 
         block_rows = block_rows or _MAX_BLOCK_BYTES // (width * np.dtype(precision).itemsize + 64)
         self._block_count = self._count_blocks(width, block_rows)
-        share_rows = max(1, block_rows // 2)
-        self._is_split = {side: self._totals[f"top_{side}"] > share_rows for side in _PEER}
-        if any(self._is_split.values()):
-            degrees = materialize(degrees.where(f"degree > {share_rows}"))
+        shares = self._shares_of_hot_ids(share_rows=max(1, block_rows // 2))
+        self._split_sides = set(shares)
         for side in _PEER:
-            self._pairs = self._with_block(side, degrees, share_rows)
-        self._sides = {side: self._dealt_by(side) for side in _PEER}
+            placed = self._with_block(placed, side, shares.get(side))
+        self._sides = {side: self._blocks_by(placed, side) for side in _PEER}
 
     @classmethod
     def covered_by(cls, side: str, ratings: DataFrame, factors: DataFrame) -> RatingBlocks:
@@ -126,10 +118,10 @@ class RatingBlocks(AbstractContextManager):
 
     @property
     def is_empty(self) -> bool:
-        return self._totals.pairs == 0
+        return self._pair_count == 0
 
-    def rows(self, side: str) -> DataFrame:
-        """The rated pairs in the blocks of one side."""
+    def blocks(self, side: str) -> DataFrame:
+        """One row per ``block`` of a side, with the ``peer_ids`` whose vectors it needs."""
         return self._sides[side]
 
     def random_vectors(self, side: str, rank: int, seed: int, models: int = 1) -> DataFrame:
@@ -140,7 +132,7 @@ class RatingBlocks(AbstractContextManager):
         """
         uniform = numbers.uniform(seed, "id", "i")
         vector = f"transform(sequence(1, {rank}), i -> float({uniform} * sqrt(3 / {rank})))"
-        return self._routes(side).selectExpr(
+        return spread(self._routes(side), "id", "needed_in").selectExpr(
             "*", f"flatten(array_repeat({vector}, {models})) AS features"
         )
 
@@ -160,12 +152,12 @@ class RatingBlocks(AbstractContextManager):
 
         sent = peers.selectExpr("explode(needed_in) AS block", "id", "features")
         solved = (
-            self.rows(side)
-            .groupBy("task", "block")
-            .cogroup(deal(sent, "block", self._block_count).groupBy("task", "block"))
+            self.blocks(side)
+            .groupBy("block", "task")
+            .cogroup(deal(sent, "block", self._block_count).groupBy("block", "task"))
             .applyInArrow(per_block, SOLUTION_SCHEMA)
         )
-        if not self._is_split[side]:
+        if side not in self._split_sides:
             return solved
         solved = materialize(solved)
         summed = solved.where("partial").groupBy("id").applyInArrow(per_split_id, SOLUTION_SCHEMA)
@@ -218,25 +210,45 @@ class RatingBlocks(AbstractContextManager):
     def loss_and_rmse(self, solved: DataFrame) -> tuple[float, float]:
         """The loss and the training error after the half-sweep that gave ``solved``."""
         error, penalty = solved.selectExpr("sum(squared_error)", "sum(penalty)").first()
-        error += self._totals.scatter
-        return error + penalty, math.sqrt(error / self._totals.ratings)
+        rating_count, scatter = self._rating_count_and_scatter
+        return scatter + error + penalty, math.sqrt((scatter + error) / rating_count)
+
+    @cached_property
+    def _rating_count_and_scatter(self) -> tuple[int, float]:
+        return self._pairs.selectExpr("sum(weight)", "sum(scatter)").first()
 
     def _count_blocks(self, width: int, block_rows: int) -> int:
         """As few blocks as fit, since each costs copies of vectors, in whole waves of tasks."""
-        worthwhile = math.ceil(self._totals.pairs * width / _MIN_BLOCK_NUMBERS)
+        worthwhile = math.ceil(self._pair_count * width / _MIN_BLOCK_NUMBERS)
         wave = max(1, min(cores(self._spark), worthwhile))
-        return wave * max(1, math.ceil(self._totals.pairs / block_rows / wave))
+        return wave * max(1, math.ceil(self._pair_count / block_rows / wave))
+
+    def _shares_of_hot_ids(self, share_rows: int) -> dict[str, DataFrame]:
+        """For each side that has any, the ids to divide and their number of ``shares``.
+
+        The result is exact with any number of shares, so a sample of the pairs can set it.
+        """
+        rate = min(1.0, _SAMPLED_ROWS_PER_SHARE / share_rows)
+        hot = (
+            self._pairs.where(f"{numbers.uniform(0, 'user_id', 'product_id')} < {numbers.double(rate)}")
+            .selectExpr(f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id) AS (side, id)")
+            .groupBy("side", "id")
+            .agg(F.expr(f"ceil(count(*) / {round(rate * share_rows)}) AS shares"))
+            .where("shares > 1")
+        )
+        if self._pair_count <= share_rows or hot.isEmpty():
+            return {}
+        hot = materialize(hot)
+        by_side = {side: hot.where(f"side = '{side}'").drop("side") for side in _PEER}
+        return {side: ids for side, ids in by_side.items() if not ids.isEmpty()}
 
-    def _with_block(self, side: str, degrees: DataFrame, share_rows: int) -> DataFrame:
+    def _with_block(self, pairs: DataFrame, side: str, shares: DataFrame | None) -> DataFrame:
         """Give every pair its block on one side. The shares of a split id take adjacent blocks."""
         key, peer_key = f"{side}_id", f"{_PEER[side]}_id"
-        if self._is_split[side]:
-            shares = degrees.where(f"side = '{side}'").selectExpr(
-                f"id AS {key}", f"ceil(degree / {share_rows}) AS shares"
-            )
-            pairs = lookup(self._pairs, shares, [key], "left").fillna({"shares": 1})
+        if shares is None:
+            pairs = pairs.selectExpr("*", "1 AS shares")
         else:
-            pairs = self._pairs.selectExpr("*", "1 AS shares")
+            pairs = lookup(pairs, shares.toDF(key, "shares"), [key], "left").fillna({"shares": 1})
         first = f"pmod(xxhash64({key}), {self._block_count})"
         share = f"pmod(xxhash64({key}, {peer_key}), shares)"
         return pairs.selectExpr(
@@ -245,8 +257,8 @@ class RatingBlocks(AbstractContextManager):
             f"shares > 1 AS {side}_split",
         )
 
-    def _dealt_by(self, side: str) -> DataFrame:
-        rows = self._pairs.selectExpr(
+    def _blocks_by(self, placed: DataFrame, side: str) -> DataFrame:
+        rows = placed.selectExpr(
             f"{side}_block AS block",
             f"{side}_id AS id",
             f"{side}_split AS split",
@@ -255,11 +267,15 @@ class RatingBlocks(AbstractContextManager):
             "weight",
             "score",
         )
-        return deal(rows, "block", self._block_count).sortWithinPartitions("task", "block")
+        grouped = deal(rows, "block", self._block_count).groupBy("block", "task")
+        return deal(grouped.applyInArrow(prepare_block, BLOCK_SCHEMA), "block", self._block_count)
 
     def _routes(self, side: str) -> DataFrame:
-        return self._pairs.groupBy(F.expr(f"{side}_id AS id")).agg(
-            F.expr(f"collect_set({_PEER[side]}_block) AS needed_in")
+        return (
+            self.blocks(_PEER[side])
+            .selectExpr("block", "explode(peer_ids) AS id")
+            .groupBy("id")
+            .agg(F.expr("collect_list(block) AS needed_in"))
         )
 
 

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most ids that are ever broadcast on request: a hash table of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def lookup(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers
-from shelfwise.functions.numbers import RANKING_DECIMALS
 from shelfwise.operators.ranking import top_k
-from shelfwise.operators.tiles import Tile, Tiling
+from shelfwise.operators.screening import best_matches, close_pairs, cosine_counts, score_ranges
+from shelfwise.operators.tiles import Tiling
 
-MATCHES = "query_id bigint, target_id bigint, score double"
-
-_MATCHES_PER_BATCH = 4096
-
-Columns = dict[str, np.ndarray]
+_MATCHES = "query_id bigint, target_id bigint, score double"
 
 
 def as_vectors(factors: DataFrame, key: str) -> DataFrame:
@@ -31,33 +27,15 @@ def with_direction(vectors: DataFrame) -> DataFrame:
 
 
 def highest_dot_products(tiling: Tiling, k: int, above: float) -> DataFrame:
-    """Each query's ``k`` best targets among those that score strictly ``above`` a threshold."""
-
-    def per_tile(tile: Tile) -> Iterator[Columns]:
-        for chunk, scores in tile.scores(cosine=False):
-            rows, columns = _top_positions(scores, k, above)
-            yield from rescored(tile, rows + chunk.start, columns, cosine=False)
-
-    return best_of_tiles(tiling.map(per_tile, MATCHES), k, above)
-
-
-def best_of_tiles(matches: DataFrame, k: int, above: float) -> DataFrame:
-    """Each query's ``k`` best among the best of its tiles; ties go to the smaller id."""
-    eligible = matches.where(f"score > {numbers.double(above)}")
-    return top_k(eligible, ["query_id"], "score DESC, target_id", k)
+    """Each query's ``k`` best targets that score strictly ``above``; ties go to the smaller id."""
+    per_tile = tiling.map(partial(best_matches, k=k, cosine=False, above=above), _MATCHES)
+    return top_k(per_tile, ["query_id"], "score DESC, target_id", k)
 
 
 def highest_cosines(tiling: Tiling, k: int) -> DataFrame:
     """Each query's ``k`` most similar targets, apart from the one with its own id."""
-
-    def per_tile(tile: Tile) -> Iterator[Columns]:
-        for chunk, scores in tile.scores(cosine=True):
-            scores[tile.query_ids[chunk, None] == tile.target_ids] = -np.inf
-            rows, columns = _top_positions(scores.round(RANKING_DECIMALS), k, -np.inf)
-            yield from rescored(tile, rows + chunk.start, columns, cosine=True)
-
-    order = f"{numbers.ranking_value('score')} DESC, target_id"
-    return top_k(tiling.map(per_tile, MATCHES), ["query_id"], order, k)
+    per_tile = tiling.map(partial(best_matches, k=k, cosine=True, above=-math.inf), _MATCHES)
+    return top_k(per_tile, ["query_id"], f"{numbers.ranking_value('score')} DESC, target_id", k)
 
 
 def cosines_above(tiling: Tiling, threshold: float, unordered: bool = False) -> DataFrame:
@@ -65,47 +43,21 @@ def cosines_above(tiling: Tiling, threshold: float, unordered: bool = False) ->
 
     ``unordered`` is for the tiles of one set against itself, and gives each pair once.
     """
-
-    def per_tile(tile: Tile) -> Iterator[Columns]:
-        for chunk, scores in tile.scores(cosine=True):
-            rows, columns = np.nonzero((scores > threshold) & _pairs(tile, chunk, unordered))
-            yield from rescored(tile, rows + chunk.start, columns, cosine=True)
-
-    return tiling.map(per_tile, MATCHES).where(f"score > {numbers.double(threshold)}")
+    return tiling.map(partial(close_pairs, threshold=threshold, unordered=unordered), _MATCHES)
 
 
 def cosine_buckets(tiling: Tiling, buckets_per_unit: int) -> DataFrame:
     """How many unordered pairs of one set fall into each cosine ``bucket``."""
-
-    def per_tile(tile: Tile) -> Iterator[Columns]:
-        counts = np.zeros(2 * buckets_per_unit, np.int64)
-        for chunk, scores in tile.scores(cosine=True):
-            scaled = (scores[_pairs(tile, chunk, True)] * buckets_per_unit).round(RANKING_DECIMALS)
-            slots = (np.floor(scaled).astype(np.int64) + buckets_per_unit).clip(0, len(counts) - 1)
-            counts += np.bincount(slots, minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield {"bucket": (used - buckets_per_unit).astype(np.int32), "pair_count": counts[used]}
-
-    per_tile_counts = tiling.map(per_tile, "bucket int, pair_count bigint")
-    return per_tile_counts.groupBy("bucket").agg(F.expr("sum(pair_count) AS pair_count"))
+    count = partial(cosine_counts, buckets_per_unit=buckets_per_unit)
+    per_tile = tiling.map(count, "bucket int, pair_count bigint")
+    return per_tile.groupBy("bucket").agg(F.expr("sum(pair_count) AS pair_count"))
 
 
 def dot_product_ranges(tiling: Tiling, above: float) -> DataFrame:
     """Per query: how many targets there are, how many score ``above``, and the extreme scores."""
-
-    def per_tile(tile: Tile) -> Iterator[Columns]:
-        for chunk, scores in tile.scores(cosine=False):
-            yield {
-                "query_id": tile.query_ids[chunk],
-                "scored": np.full(len(scores), scores.shape[1]),
-                "above": (scores > above).sum(axis=1),
-                "lowest": scores.min(axis=1),
-                "highest": scores.max(axis=1),
-            }
-
     schema = "query_id bigint, scored bigint, above bigint, lowest double, highest double"
     return (
-        tiling.map(per_tile, schema)
+        tiling.map(partial(score_ranges, above=above), schema)
         .groupBy("query_id")
         .agg(
             F.expr("sum(scored) AS scored"),
@@ -114,41 +66,3 @@ def dot_product_ranges(tiling: Tiling, above: float) -> DataFrame:
             F.expr("max(highest) AS highest"),
         )
     )
-
-
-def _pairs(tile: Tile, chunk: slice, unordered: bool) -> np.ndarray:
-    """Which scores belong to a pair. A diagonal tile holds each unordered pair twice."""
-    if unordered and tile.query_ids[0] == tile.target_ids[0]:
-        return tile.query_ids[chunk, None] < tile.target_ids
-    return tile.query_ids[chunk, None] != tile.target_ids
-
-
-def _top_positions(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores of each row that exceed ``above``; ties go to the first columns."""
-    keep = scores > above
-    if scores.shape[1] > k:
-        cutoff = np.partition(scores, -k, axis=1)[:, [-k]]
-        keep &= scores >= cutoff
-        surplus = np.count_nonzero(keep, axis=1) - k
-        for row in np.flatnonzero(surplus > 0):
-            tied = np.flatnonzero(scores[row] == cutoff[row])
-            keep[row, tied[-surplus[row] :]] = False
-    return np.nonzero(keep)
-
-
-def rescored(tile: Tile, rows: np.ndarray, columns: np.ndarray, cosine: bool) -> Iterator[Columns]:
-    """The chosen pairs as matches, scored one by one.
-
-    The last bit of a matrix product depends on the shape of the tile. Scored this way, a result
-    does not depend on the tiling, and identical vectors tie exactly even across tiles.
-    """
-    for start in range(0, len(rows), _MATCHES_PER_BATCH):
-        row, column = (index[start : start + _MATCHES_PER_BATCH] for index in (rows, columns))
-        scores = (tile.queries[row] * tile.targets[column]).sum(axis=1)
-        if cosine:
-            scores /= tile.query_lengths[row] * tile.target_lengths[column]
-        yield {
-            "query_id": tile.query_ids[row],
-            "target_id": tile.target_ids[column],
-            "score": scores,
-        }

@@ -60,7 +60,7 @@ def _best_predictions(
     (_, owner), (_, entry) = owners, entries
     excluded = None
     if without is not None:
-        excluded = rated_pairs(without).selectExpr(f"{owner} AS query_id", f"{entry} AS target_id")
+        excluded = without.selectExpr(f"{owner} AS query_id", f"{entry} AS target_id")
     tiling = tiles.across(
         matching.as_vectors(*owners), matching.as_vectors(*entries), excluded, block_vectors
     )
@@ -87,33 +87,34 @@ def user_product_grid(model: FactorModel, settings: ListSettings = ListSettings(
     )
 
 
-def popular_unseen(
-    users: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH, page_size: int = 1024
-) -> DataFrame:
+def popular_unseen(users: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each of the distinct ``users``, the ``k`` most rated products that they have not rated.
 
     Someone who rated ``n`` products finds them within the first ``n + k`` places of the ranking.
-    That stretch is searched in pages, so the work is linear in the ratings, and a user who rated
-    most of the catalog is spread over many tasks.
+    That stretch is searched in pages of 64 places, with a bit for each rated one. The work is thus
+    linear in the ratings, and a user who rated most of the catalog is spread over many tasks.
     """
     counts = rating_counts(ratings).selectExpr("*", "-rating_count AS by_count")
-    ranking = numbered(counts, ["by_count", "product_id"], "place").drop("by_count")
-    rated = rated_pairs(ratings)
-    depths = users.join(rating_counts(rated, "user_id"), "user_id", "left").selectExpr(
-        "user_id", f"coalesce(rating_count, 0) + {k} AS depth"
+    ranking = numbered(counts, ["by_count", "product_id"], "number").selectExpr(
+        "product_id", "rating_count", "number - 1 AS place"
     )
-    pages = depths.selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {page_size})) AS page")
     taken = (
-        lookup(rated, ranking, ["product_id"])
-        .groupBy("user_id", F.expr(f"(place - 1) DIV {page_size} AS page"))
-        .agg(F.expr("collect_list(place) AS taken"))
+        lookup(ratings, ranking, ["product_id"])
+        .selectExpr("user_id", "place DIV 64 AS page", "shiftleft(1L, int(place % 64)) AS bit")
+        .where("user_id IS NOT NULL AND page IS NOT NULL")
+        .groupBy("user_id", "page")
+        .agg(F.expr("bit_or(bit) AS taken"))
+    )
+    rated_counts = taken.groupBy("user_id").agg(F.expr("sum(bit_count(taken)) AS rated_count"))
+    pages = users.join(rated_counts, "user_id", "left").selectExpr(
+        "user_id", f"explode(sequence(0, (coalesce(rated_count, 0) + {k - 1}) DIV 64)) AS page"
     )
-    places = f"sequence(page * {page_size} + 1, least(depth, (page + 1) * {page_size}))"
-    first_free = f"slice(array_except({places}, coalesce(taken, array())), 1, {k})"
     free = (
         spread(pages, "user_id", "page")
         .join(taken, ["user_id", "page"], "left")
-        .selectExpr("user_id", f"explode({first_free}) AS place")
+        .selectExpr("*", "~coalesce(taken, 0) AS free", "explode(sequence(0, 63)) AS slot")
+        .where(f"getbit(free, slot) = 1 AND bit_count(shiftleft(free, 63 - slot)) <= {k}")
+        .selectExpr("user_id", "page * 64 + slot AS place")
     )
     return lookup(top_k(free, ["user_id"], "place", k), ranking, ["place"]).select(
         "user_id", "rank", "product_id", "rating_count"

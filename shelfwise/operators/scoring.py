@@ -6,59 +6,28 @@
    where ``high`` and ``low`` count the high and the other scores and are at least 1.
 
 Everything is a join on whole batches; nothing is looked up per event. A *request* is a distinct row
-with a ``user_id`` and the rated ``product_id``. Any further columns identify it and are carried
-along.
+with a ``user_id`` and the rated ``product_id``. Any further columns identify it, and every stage
+carries them along.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers
 from shelfwise.operators import history
-from shelfwise.operators.joins import MAX_BROADCAST_KEYS, lookup
+from shelfwise.operators.joins import lookup
+from shelfwise.operators.neighbours import Neighbours, bucket, tier
 from shelfwise.operators.ranking import first_per_key, nest, top_k
 from shelfwise.operators.recommend import rated_pairs
-from shelfwise.operators.similarity import similarity_edges
-from shelfwise.runtime import materialize, spread
+from shelfwise.runtime import spread
 from shelfwise.schemas import HISTORY
 from shelfwise.settings import ScoringSettings
 
 REQUEST = ["user_id", "product_id"]
-MIN_EDGES_TO_FILTER = 1_000_000
-
-_FIRST_TIER_SIZE = 64
-
-
-class Neighbours:
-    """A stored snapshot of the ``edges``, each with its ``place`` in its product's sorted list."""
-
-    def __init__(self, edges: DataFrame) -> None:
-        order = "PARTITION BY product_id ORDER BY similarity DESC, similar_id"
-        self.edges = materialize(edges.selectExpr("*", f"row_number() OVER ({order}) AS place"))
-
-    @classmethod
-    def from_lists(cls, similarity_lists: DataFrame) -> Neighbours:
-        """The lists are shuffled once while still nested; all later steps stay within a list."""
-        return cls(similarity_edges(spread(similarity_lists, "product_id")))
-
-    def around(self, products: DataFrame, at_most: int | None) -> DataFrame:
-        """At least the edges of one column of ``products``, which has ``at_most`` that many rows.
-
-        A micro-batch names few of the products of a large snapshot. Filtering the scan by them
-        keeps the batch from shuffling all edges.
-        """
-        if at_most is None or at_most > MAX_BROADCAST_KEYS or self._edge_count < MIN_EDGES_TO_FILTER:
-            return self.edges
-        return self.edges.join(F.broadcast(products.toDF("product_id")), "product_id", "left_semi")
-
-    @cached_property
-    def _edge_count(self) -> int:
-        return self.edges.count()
 
 
 def newest_per_user(events: DataFrame) -> DataFrame:
@@ -91,61 +60,57 @@ def exclude_rated(candidates: DataFrame, rated: DataFrame) -> DataFrame:
 
 
 def top_candidates(
-    requests: DataFrame, placed_edges: DataFrame, rated: DataFrame, count: int
+    requests: DataFrame, ranked: DataFrame, rated: DataFrame, settings: ScoringSettings
 ) -> DataFrame:
-    """Each request's ``count`` most similar unrated neighbours, ranked from 1.
+    """Each request's most similar unrated neighbours, ranked from 1, from ``Neighbours.ranked``.
 
-    A user who rated ``n`` products finds them within the first ``n + count`` places of the list.
-    Places are joined in tiers of doubling size, so a request reads at most twice that many,
-    however long the list of a popular product is.
+    For 20 candidates, a user who rated ``n`` products needs only the first ``n + 20`` places of a
+    list. Joining tier by tier reads about twice that at most, however long the list is.
     """
+    count = settings.candidate_count
     rated_counts = rated.groupBy("user_id").agg(F.expr("count(*) AS rated_count"))
-    last_tier = _tier(f"coalesce(rated_count, 0) + {count}")
+    last_tier = tier(f"coalesce(rated_count, 0) + {count}")
     tiers = lookup(requests, rated_counts, ["user_id"], "left").selectExpr(
         *requests.columns, f"explode(sequence(0, {last_tier})) AS tier"
     )
-    tiered_neighbours = placed_edges.selectExpr(
-        "product_id", f"{_tier('place')} AS tier", "similar_id AS candidate_id", "similarity"
-    )
-    reachable = lookup(tiers, tiered_neighbours, ["product_id", "tier"]).drop("tier")
-    unrated = exclude_rated(reachable, rated)
+    reachable = lookup(spread(tiers, *requests.columns), ranked, ["product_id", "tier"])
+    unrated = exclude_rated(reachable.drop("tier"), rated)
     return top_k(unrated, requests.columns, "similarity DESC, candidate_id", count)
 
 
-def _tier(place: str) -> str:
-    return f"(length(bin(({place} - 1) DIV {_FIRST_TIER_SIZE} + 1)) - 1)"
-
-
 def candidate_evidence(
-    candidates: DataFrame, recent: DataFrame, edges: DataFrame, settings: ScoringSettings
+    candidates: DataFrame, recent: DataFrame, neighbours: Neighbours, settings: ScoringSettings
 ) -> DataFrame:
     """One row per candidate and recent rating whose product is similar enough to the candidate.
 
     ``recent`` holds ``position``, ``product_id`` and ``score``; its other columns say whose history
     it is. The similarity is read from the candidate's own list, and is 0 where that has no entry.
+    Histories and lists meet as an array and a map, so their pairs are never shuffled.
     """
-    owner = [name for name in recent.columns if name not in ("position", "product_id", "score")]
-    entries = recent.withColumnsRenamed({"product_id": "rated_id", "score": "rated_score"})
-    pairs = lookup(candidates.drop("similarity", "rank"), entries, owner)
-    similarities = edges.selectExpr(
-        "product_id AS candidate_id", "similar_id AS rated_id", "similarity"
-    )
-    how = "inner" if settings.min_evidence_similarity > 0 else "left"
+    owner = _other_columns(recent, "position", "product_id", "score")
+    entry = "struct(position, product_id AS rated_id, score AS rated_score)"
+    histories = recent.groupBy(
+        *owner, F.expr(f"{bucket('product_id', neighbours.bucket_count)} AS bucket")
+    ).agg(F.expr(f"collect_list({entry}) AS history"))
+    with_history = lookup(candidates.drop("similarity", "rank"), histories, owner)
+    lists = neighbours.by_id.withColumnRenamed("product_id", "candidate_id")
     return (
-        pairs.join(similarities, ["candidate_id", "rated_id"], how)
+        lookup(with_history, lists, ["candidate_id", "bucket"], "left")
+        .selectExpr("* EXCEPT (bucket, history)", "inline(history)")
         .selectExpr(
-            "* EXCEPT (similarity)",
-            "coalesce(similarity, 0D) AS similarity",
+            "* EXCEPT (similarities)",
+            "coalesce(try_element_at(similarities, rated_id), 0D) AS similarity",
             f"rated_score > {numbers.double(settings.high_score)} AS is_high",
         )
         .where(f"similarity >= {numbers.double(settings.min_evidence_similarity)}")
     )
 
 
-def priority_scores(evidence: DataFrame, request: Sequence[str]) -> DataFrame:
+def priority_scores(evidence: DataFrame) -> DataFrame:
     """Per request and candidate with evidence: ``high_count``, ``low_count`` and ``score``."""
+    per_rating = ("position", "rated_id", "rated_score", "similarity", "is_high")
     return (
-        evidence.groupBy(*request, "candidate_id")
+        evidence.groupBy(*_other_columns(evidence, *per_rating))
         .agg(
             F.expr("count_if(is_high) AS high_count"),
             F.expr("count_if(NOT is_high) AS low_count"),
@@ -158,55 +123,46 @@ def priority_scores(evidence: DataFrame, request: Sequence[str]) -> DataFrame:
     )
 
 
-class Scorer:
-    """The stages of scoring a set of requests against given rated products and histories.
+def with_lists(rows: DataFrame, priorities: DataFrame, with_counts: bool = False) -> DataFrame:
+    """Add ``recs``, best first and possibly empty, to ``rows`` that each name a request."""
+    request = _other_columns(priorities, "candidate_id", "high_count", "low_count", "score")
+    counts = "high_count, low_count, " if with_counts else ""
+    lists = nest(
+        priorities,
+        request,
+        fields=f"candidate_id AS product_id, {counts}score",
+        order=f"-{numbers.ranking_value('score')}, candidate_id",
+    )
+    return lookup(rows, lists, request, "left").selectExpr(
+        *rows.columns, "coalesce(recs, array()) AS recs"
+    )
 
-    A known ``request_count`` bounds the products involved, so only their edges need to be joined.
-    """
 
-    def __init__(
-        self,
-        requests: DataFrame,
-        neighbours: Neighbours,
-        rated: DataFrame,
-        recent: DataFrame,
-        settings: ScoringSettings = ScoringSettings(),
-        request_count: int | None = None,
-    ) -> None:
-        self._key = requests.columns
-        self._requests = requests
-        self._neighbours = neighbours
-        self._rated = rated
-        self._recent = recent
-        self._settings = settings
-        self._request_count = request_count
+def _other_columns(rows: DataFrame, *names: str) -> list[str]:
+    return [name for name in rows.columns if name not in names]
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """All stages for a set of requests, against given rated products and histories."""
+
+    requests: DataFrame
+    neighbours: Neighbours
+    rated: DataFrame
+    recent: DataFrame
+    settings: ScoringSettings = ScoringSettings()
 
     def candidates(self) -> DataFrame:
-        edges = self._neighbours.around(self._requests.select("product_id"), self._request_count)
-        requests = spread(self._requests, *self._key)
-        return top_candidates(requests, edges, self._rated, self._settings.candidate_count)
+        return top_candidates(self.requests, self.neighbours.ranked, self.rated, self.settings)
 
     def evidence(self) -> DataFrame:
-        candidates = self.candidates()
-        at_most = self._request_count and self._request_count * self._settings.candidate_count
-        edges = self._neighbours.around(candidates.select("candidate_id"), at_most)
-        return candidate_evidence(candidates, self._recent, edges, self._settings)
+        return candidate_evidence(self.candidates(), self.recent, self.neighbours, self.settings)
 
     def priorities(self) -> DataFrame:
-        return priority_scores(self.evidence(), self._key)
+        return priority_scores(self.evidence())
 
     def with_lists(self, rows: DataFrame, with_counts: bool = False) -> DataFrame:
-        """Add ``recs``, best first and possibly empty, to ``rows`` that each name a request."""
-        counts = "high_count, low_count, " if with_counts else ""
-        lists = nest(
-            self.priorities(),
-            self._key,
-            fields=f"candidate_id AS product_id, {counts}score",
-            order=f"-{numbers.ranking_value('score')}, candidate_id",
-        )
-        return lookup(rows, lists, self._key, "left").selectExpr(
-            *rows.columns, "coalesce(recs, array()) AS recs"
-        )
+        return with_lists(rows, self.priorities(), with_counts)
 
 
 def backlog_scorer(
@@ -246,10 +202,9 @@ def lists_from_histories(
     neighbours: Neighbours,
     rated: DataFrame,
     settings: ScoringSettings = ScoringSettings(),
-    user_count: int | None = None,
 ) -> DataFrame:
     """``(user_id, recs)`` for users whose newest rating, at position 0, acts as the event."""
     recent = recent.select(*HISTORY.columns)
     requests = recent.where("position = 0").select(*REQUEST)
-    scorer = Scorer(requests, neighbours, rated, recent, settings, user_count)
+    scorer = Scorer(requests, neighbours, rated, recent, settings)
     return scorer.with_lists(requests).drop("product_id")

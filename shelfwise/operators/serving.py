@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import catalog, history, scoring
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.model import FactorModel
+from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.ranking import flatten, nest
 from shelfwise.operators.recommend import user_top_k
 from shelfwise.operators.statistics import most_rated
@@ -67,7 +68,7 @@ def prune_lists(lists: DataFrame, ratings: DataFrame, products: DataFrame) -> Da
 def backfill_lists(
     lists: DataFrame,
     ratings: DataFrame,
-    neighbours: scoring.Neighbours,
+    neighbours: Neighbours,
     settings: ScoringSettings = ScoringSettings(),
 ) -> DataFrame:
     """New lists for users whose list is missing or empty, from their newest stored ratings."""

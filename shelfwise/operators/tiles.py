@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.operators.arrow import to_matrix
 from shelfwise.runtime import cores, deal, run_together
@@ -26,59 +27,65 @@ from shelfwise.runtime import cores, deal, run_together
 BLOCK_VECTORS = 50_000
 
 _MIN_TILE_PAIRS = 250_000
-_SCORES_PER_CHUNK = 1 << 20
+_EXCLUSIONS_PER_TILE = 2_000_000
 _QUERY, _TARGET, _EXCLUDED = range(3)
-_TILE_KEYS = ("task", "shard", "query_block", "target_block")
+
+
+class Vectors:
+    """One side of a tile, sorted by id."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows.sort_by("id")
+        self.ids = self.rows["id"].to_numpy()
+        self.matrix = to_matrix(self.rows["features"])
+        self.lengths = np.linalg.norm(self.matrix, axis=1)
+
+    def __len__(self) -> int:
+        return len(self.ids)
 
 
 class Tile:
-    """The vectors of one tile, each side sorted by id, and the pairs that must not match."""
-
-    def __init__(self, query_rows: pa.Table, target_rows: pa.Table, excluded: pa.Table) -> None:
-        self.query_rows = query_rows
-        self.query_ids = query_rows["id"].to_numpy()
-        self.queries = to_matrix(query_rows["features"])
-        self.query_lengths = np.linalg.norm(self.queries, axis=1)
-        self.target_rows = target_rows
-        self.target_ids = target_rows["id"].to_numpy()
-        self.targets = to_matrix(target_rows["features"])
-        self.target_lengths = np.linalg.norm(self.targets, axis=1)
-        self._excluded = excluded
-
-    def scores(self, cosine: bool) -> Iterator[tuple[slice, np.ndarray]]:
-        """Scores of a few queries at a time against all targets; excluded pairs get -infinity.
-
-        Identical targets are multiplied once, so their scores tie exactly.
-        """
-        distinct, column_of = _distinct_rows(self.targets)
-        excluded_rows, excluded_columns = self._excluded_positions()
-        step = max(64, _SCORES_PER_CHUNK // len(self.targets))
-        for start in range(0, len(self.queries), step):
-            rows = slice(start, start + step)
-            scores = (self.queries[rows] @ distinct.T).take(column_of, axis=1)
-            if cosine:
-                scores /= np.outer(self.query_lengths[rows], self.target_lengths)
-            within = slice(*np.searchsorted(excluded_rows, [start, start + step]))
-            scores[excluded_rows[within] - start, excluded_columns[within]] = -np.inf
-            yield rows, scores
-
-    def _excluded_positions(self) -> tuple[np.ndarray, np.ndarray]:
-        positions = pa.table(
-            {
-                "row": pc.index_in(self._excluded["id"], self.query_rows["id"]),
-                "column": pc.index_in(self._excluded["target_id"], self.target_rows["id"]),
-            }
-        ).drop_null()
-        return positions["row"].to_numpy(), positions["column"].to_numpy()
-
-
-def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    as_bytes = matrix.view(f"V{matrix[0].nbytes}").ravel()
-    _, first, inverse = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return matrix[first], inverse
-
-
-TileFunction = Callable[[Tile], Iterator[dict[str, np.ndarray]]]
+    """Queries and targets that meet in one task: the rows and columns of a matrix of scores.
+
+    That matrix is only ever computed in patches, each small enough for the processor's cache.
+    """
+
+    rows_per_chunk = 192
+    columns_per_patch = 1024
+
+    def __init__(self, queries: pa.Table, targets: pa.Table, excluded: pa.Table) -> None:
+        self.queries = Vectors(queries)
+        self.targets = Vectors(targets)
+        lists = excluded["excluded_ids"]
+        owners = excluded["id"].take(pc.list_parent_indices(lists))
+        positions = {
+            "row": pc.index_in(owners, self.queries.rows["id"]),
+            "column": pc.index_in(pc.list_flatten(lists), self.targets.rows["id"]),
+        }
+        known = pa.table(positions).drop_null().sort_by("row")
+        self._excluded = known["row"].to_numpy(), known["column"].to_numpy()
+
+    def chunks(self) -> list[np.ndarray]:
+        """All rows, in runs that are worked through one after the other."""
+        return _runs(len(self.queries), self.rows_per_chunk)
+
+    def patches(self, chunk: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sorted rows and columns that together cover what the ``chunk`` is compared with."""
+        for columns in _runs(len(self.targets), self.columns_per_patch):
+            yield chunk, columns
+
+    def excluded(self, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and columns of the pairs in the ``chunk`` that must not match."""
+        rows, columns = self._excluded
+        within = slice(*np.searchsorted(rows, [chunk[0], chunk[-1] + 1]))
+        return rows[within], columns[within]
+
+
+def _runs(count: int, length: int) -> list[np.ndarray]:
+    return np.split(np.arange(count), range(length, count, length))
+
+
+Columns = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -86,19 +93,21 @@ class Tiling:
     """Vectors sent to their tiles."""
 
     rows: DataFrame
+    tile_type: type[Tile] = Tile
 
-    def map(self, function: TileFunction, schema: str) -> DataFrame:
+    def map(self, function: Callable[[Tile], Iterator[Columns]], schema: str) -> DataFrame:
         """The rows that ``function`` yields, column by column, for each tile with both sides."""
+        tile_type = self.tile_type
 
         def per_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(list(batches)).sort_by("id")
+            rows = pa.Table.from_batches(list(batches))
             queries, targets, excluded = (
                 rows.filter(pc.equal(rows["role"], role)) for role in (_QUERY, _TARGET, _EXCLUDED)
             )
             if len(queries) and len(targets):
-                yield from map(pa.record_batch, function(Tile(queries, targets, excluded)))
+                yield from map(pa.record_batch, function(tile_type(queries, targets, excluded)))
 
-        return self.rows.groupBy(*_TILE_KEYS).applyInArrow(per_tile, schema)
+        return self.rows.groupBy("tile", "task").applyInArrow(per_tile, schema)
 
 
 def across(
@@ -112,25 +121,29 @@ def across(
     Each ``excluded`` row, ``(query_id, target_id)``, travels only to the tile where the two meet.
     """
     spark = queries.sparkSession
-    query_count, target_count = run_together(spark, queries.count, targets.count)
+    query_count, target_count, excluded_count = run_together(
+        spark, queries.count, targets.count, lambda: 0 if excluded is None else excluded.count()
+    )
     query_blocks = max(1, math.ceil(query_count / block_vectors))
     target_blocks = max(1, math.ceil(target_count / block_vectors))
-    wanted = min(cores(spark), math.ceil(query_count * target_count / _MIN_TILE_PAIRS))
-    query_blocks = max(query_blocks, math.ceil(wanted / target_blocks))
-    grid = ("*", "0 AS shard", f"{query_blocks} AS query_blocks", f"{target_blocks} AS target_blocks")
+    worthwhile = min(cores(spark), query_count * target_count / _MIN_TILE_PAIRS)
+    min_tiles = max(worthwhile, excluded_count / _EXCLUSIONS_PER_TILE)
+    query_blocks = max(query_blocks, math.ceil(min_tiles / target_blocks))
+    grid = ("*", f"{query_blocks} AS query_blocks", f"{target_blocks} AS target_blocks")
     rows = _to_tiles(queries.selectExpr(*grid), targets.selectExpr(*grid))
     if excluded is not None:
-        pairs = excluded.selectExpr(
-            "0 AS shard",
-            f"{_block('query_id', query_blocks)} AS query_block",
-            f"{_block('target_id', target_blocks)} AS target_block",
-            f"{_EXCLUDED} AS role",
-            "query_id AS id",
-            "target_id",
+        lists = excluded.groupBy(
+            F.expr("query_id AS id"), F.expr(f"{_block('target_id', target_blocks)} AS target_block")
+        ).agg(F.expr("collect_set(target_id) AS excluded_ids"))
+        rows = rows.unionByName(
+            lists.selectExpr(
+                "*",
+                f"{_block('id', query_blocks)} AS query_block",
+                f"{_EXCLUDED} AS role",
+                "array() AS features",
+            )
         )
-        rows = rows.unionByName(pairs, allowMissingColumns=True)
-    number = f"query_block * {target_blocks} + target_block"
-    return Tiling(deal(rows, number, query_blocks * target_blocks))
+    return _dealt(rows, f"query_block * {target_blocks} + target_block", query_blocks * target_blocks)
 
 
 def within(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
@@ -138,12 +151,10 @@ def within(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
     count = vectors.count()
     wanted = min(cores(vectors.sparkSession), count * count / 2 / _MIN_TILE_PAIRS)
     blocks = max(1, math.ceil(count / block_vectors), math.ceil(math.sqrt(2 * wanted)))
-    placed = vectors.selectExpr(
-        "*", "0 AS shard", f"{blocks} AS query_blocks", f"{blocks} AS target_blocks"
-    )
+    placed = vectors.selectExpr("*", f"{blocks} AS query_blocks", f"{blocks} AS target_blocks")
     rows = _to_tiles(placed, placed).where("query_block <= target_block")
     number = "target_block * (target_block + 1) DIV 2 + query_block"
-    return Tiling(deal(rows, number, blocks * (blocks + 1) // 2))
+    return _dealt(rows, number, blocks * (blocks + 1) // 2)
 
 
 def by_shard(queries: DataFrame, targets: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
@@ -171,17 +182,19 @@ def by_shard(queries: DataFrame, targets: DataFrame, block_vectors: int = BLOCK_
     )
     rows = _to_tiles(queries.selectExpr("*", *grid), targets.selectExpr("*", *grid))
     number = f"{per_shard(first_tiles)} + query_block * {per_shard(target_blocks)} + target_block"
-    return Tiling(deal(rows, number, tile_count))
+    return _dealt(rows, number, tile_count)
 
 
 def _to_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Unused lists are empty and not null, since Spark converts runs of null lists very slowly."""
+
     def copies(vectors: DataFrame, role: int, own: str, other: str) -> DataFrame:
         return vectors.selectExpr(
             "* EXCEPT (query_blocks, target_blocks)",
             f"{_block('id', f'{own}_blocks')} AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
             f"{role} AS role",
-            "CAST(NULL AS bigint) AS target_id",
+            "CAST(array() AS array<bigint>) AS excluded_ids",
         )
 
     return copies(queries, _QUERY, "query", "target").unionByName(
@@ -191,3 +204,8 @@ def _to_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _block(key: str, blocks: int | str) -> str:
     return f"pmod(xxhash64({key}), {blocks})"
+
+
+def _dealt(rows: DataFrame, tile_number: str, tile_count: int) -> Tiling:
+    numbered = rows.selectExpr("* EXCEPT (query_block, target_block)", f"{tile_number} AS tile")
+    return Tiling(deal(numbered, "tile", tile_count))

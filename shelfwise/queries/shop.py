@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import schemas
-from shelfwise.operators import parsing, scoring, similarity
+from shelfwise.operators import parsing, similarity
 from shelfwise.operators.model import FactorModel
+from shelfwise.operators.neighbours import Neighbours
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FileTopic
 from shelfwise.streaming.live import ScoringInputs
@@ -49,8 +50,8 @@ class Shop:
     def edges(self) -> DataFrame:
         return similarity.similarity_edges(self.similarity_lists())
 
-    def neighbours(self) -> scoring.Neighbours:
-        return scoring.Neighbours.from_lists(self.similarity_lists())
+    def neighbours(self) -> Neighbours:
+        return Neighbours.from_lists(self.similarity_lists())
 
     def scoring_inputs(self) -> ScoringInputs:
         return ScoringInputs(self.similarity_lists(), self.ratings, self.recent_lists)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise import schemas
-from shelfwise.operators import history, scoring
+from shelfwise.operators import history
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.ranking import flatten, nest, top_k
 from shelfwise.operators.recommend import rated_pairs
 from shelfwise.runtime import cached, run_together
@@ -22,6 +23,7 @@ from shelfwise.sources.layered import LayeredTable
 from shelfwise.streaming.job import StreamJob, for_each_batch, rating_events
 from shelfwise.streaming.keys import BatchKeys
 from shelfwise.streaming.live import TableReader
+from shelfwise.streaming.scorer import scored_batch
 
 _ENTRY = "product_id, score, ts, message_id"
 _RECENT = schemas.Table(
@@ -112,10 +114,10 @@ class StatefulRecsStream(StreamJob):
         return self._lists.read()
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        neighbours = scoring.Neighbours.from_lists(self._similarity_lists)
+        neighbours = Neighbours.from_lists(self._similarity_lists)
         return for_each_batch(rating_events(records), partial(self._update, neighbours))
 
-    def _update(self, neighbours: scoring.Neighbours, events: DataFrame, batch: str) -> None:
+    def _update(self, neighbours: Neighbours, events: DataFrame, batch: str) -> None:
         with cached(events), cached(events.select("user_id").distinct()) as users:
             active = BatchKeys(users)
             if not active:
@@ -127,7 +129,7 @@ class StatefulRecsStream(StreamJob):
             )
             self._rescore(active, neighbours, batch)
 
-    def _rescore(self, active: BatchKeys, neighbours: scoring.Neighbours, batch: str) -> None:
+    def _rescore(self, active: BatchKeys, neighbours: Neighbours, batch: str) -> None:
         messages = self._messages.entries_of(active)
         newest = messages.where("rank = 1").selectExpr("user_id", "ts AS until")
         stored = history.datable_ratings(active.narrow(self._ratings()))
@@ -137,7 +139,6 @@ class StatefulRecsStream(StreamJob):
         )
         items = messages.drop("rank").unionByName(stored, allowMissingColumns=True)
         with cached(history.timeline_ends(items, self._settings.history_size)) as recent:
-            lists = scoring.lists_from_histories(
-                recent, neighbours, rated, self._settings, user_count=len(active)
-            )
-            self._lists.upsert(lists, batch)
+            events = recent.where("position = 0")
+            with scored_batch(events, neighbours, rated, recent, self._settings) as lists:
+                self._lists.upsert(lists, batch)

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import MAX_BROADCAST_KEYS, lookup
+from shelfwise.operators.joins import lookup
 
 MAX_LISTED_KEYS = 500
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 class BatchKeys:
@@ -38,7 +39,8 @@ class BatchKeys:
         """
         column = column or self._column
         if self._count <= MAX_LISTED_KEYS:
-            return table.where(f"{column} IN ({', '.join(key_of(f'{n}L') for n in self._listed)})")
+            keys = ", ".join(key_of(f"{listed}L") for listed in self._listed)
+            return table.where(f"{column} IN ({keys})" if keys else "false")
         if self._count <= MAX_BROADCAST_KEYS:
             keys = self._ids.selectExpr(f"{key_of(self._column)} AS {column}")
             return table.join(F.broadcast(keys), column, "left_semi")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators import history, scoring
+from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.recommend import rated_pairs
 from shelfwise.runtime import cached
 from shelfwise.settings import ScoringSettings
 from shelfwise.sources.layered import LayeredTable
 from shelfwise.streaming.job import StreamJob, for_each_batch, rating_events
 from shelfwise.streaming.keys import BatchKeys
+from shelfwise.streaming.scorer import scored_batch
 
 TableReader = Callable[[], DataFrame]
 
@@ -52,22 +54,16 @@ class LiveRecsStream(StreamJob):
         self._settings = settings
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        neighbours = scoring.Neighbours.from_lists(self._inputs.similarity_lists)
+        neighbours = Neighbours.from_lists(self._inputs.similarity_lists)
         return for_each_batch(rating_events(records), partial(self._score, neighbours))
 
-    def _score(self, neighbours: scoring.Neighbours, events: DataFrame, batch: str) -> None:
+    def _score(self, neighbours: Neighbours, events: DataFrame, batch: str) -> None:
         with cached(scoring.newest_per_user(events)) as newest:
             users = BatchKeys(newest.select("user_id"))
             if not users:
                 return
             cache = users.narrow(self._inputs.recent_lists(), "list_key", history.cache_key)
-            scorer = scoring.Scorer(
-                requests=newest.select(*scoring.REQUEST),
-                neighbours=neighbours,
-                rated=rated_pairs(users.narrow(self._inputs.ratings())),
-                recent=history.parse_history_lists(cache, self._settings.history_size),
-                settings=self._settings,
-                request_count=len(users),
-            )
-            lists = scorer.with_lists(newest).withColumn("snapshot", F.lit(self._inputs.snapshot))
-            self._lists.upsert(lists, batch)
+            recent = history.parse_history_lists(cache, self._settings.history_size)
+            rated = rated_pairs(users.narrow(self._inputs.ratings()))
+            with scored_batch(newest, neighbours, rated, recent, self._settings) as lists:
+                self._lists.upsert(lists.withColumn("snapshot", F.lit(self._inputs.snapshot)), batch)

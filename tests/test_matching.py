@@ -90,10 +90,18 @@ def test_cosine_results_do_not_depend_on_the_tiling(shop):
     assert {row.bucket: row.pair_count for row in histogram} == buckets
 
 
-def test_popular_unseen_products_do_not_depend_on_the_page_size(shop):
-    users = shop.ratings().select("user_id").distinct()
-    in_small_pages = recommend.popular_unseen(users, shop.ratings(), page_size=3)
-    assert rows_of(in_small_pages) == rows_of(recommend.popular_unseen(users, shop.ratings()))
+def test_popular_unseen_products_are_found_deep_in_the_ranking(spark):
+    gaps = [0, 63, 64, 127, 128, 299]
+    rated = {1: range(300), 2: set(range(300)) - set(gaps), 3: gaps}
+    rows = [(user, product, None, None) for user, products in rated.items() for product in products]
+    users = spark.range(1, 5).toDF("user_id")
+    result = recommend.popular_unseen(users, frame(spark, schemas.RATINGS, rows))
+    expected = {2: gaps, 3: range(1, 21), 4: range(20)}
+    assert rows_of(result) == [
+        (user, rank, product, 2)
+        for user, products in expected.items()
+        for rank, product in enumerate(products, start=1)
+    ]
 
 
 def test_the_offline_job_publishes_the_lists_of_its_own_vectors(spark, odd_shop):

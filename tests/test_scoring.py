@@ -2,6 +2,8 @@ import pytest
 
 from shelfwise import schemas
 from shelfwise.operators import history, scoring
+from shelfwise.operators.neighbours import Neighbours
+from shelfwise.operators.similarity import similarity_lists
 from shelfwise.plans import serving
 from shelfwise.queries import realtime
 from shelfwise.queries.shop import Shop
@@ -14,7 +16,7 @@ def list_for_product_one(spark, edges, entries, rated=(), settings=ScoringSettin
     events = frame(spark, schemas.RATING_EVENTS, [(1, 9, 1, 5.0, 0)])
     scorer = scoring.backlog_scorer(
         events,
-        scoring.Neighbours(frame(spark, EDGES, edges)),
+        Neighbours.from_lists(similarity_lists(frame(spark, EDGES, edges))),
         frame(spark, schemas.RATINGS, [(9, product, None, None) for product in rated]),
         frame(spark, schemas.RECENT_LISTS, [("userId:9", entries)]),
         settings,

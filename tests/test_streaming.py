@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwise import schemas
-from shelfwise.operators import scoring
 from shelfwise.operators.ranking import flatten
 from shelfwise.plans import serving, workflows
 from shelfwise.queries import loading, realtime, streams
@@ -125,12 +124,11 @@ def test_shuffled_deliveries_restarts_and_a_replay_change_nothing(
 
 @pytest.mark.parametrize("broadcast_limit", [10, 1000])
 @pytest.mark.parametrize("make_job", [online_recs, stateful_recs])
-def test_large_batches_and_large_snapshots_give_the_same_lists(
+def test_large_batches_give_the_same_lists(
     spark, odd_shop, location, monkeypatch, make_job, broadcast_limit
 ):
     monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 3)
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
-    monkeypatch.setattr(scoring, "MIN_EDGES_TO_FILTER", 0)
     shop = Shop(spark, odd_shop)
     job, read = make_job(spark, shop, location)
     job.catch_up(shop.topic(RATING_MESSAGES))
@@ -141,7 +139,7 @@ def test_a_stop_between_histories_and_lists_doubles_no_message(spark, odd_shop,
     shop = Shop(spark, odd_shop)
     job, read = stateful_recs(spark, shop, location)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(scoring, "lists_from_histories", stop)
+        patch.setattr(histories, "scored_batch", stop)
         job.catch_up(shop.topic(RATING_MESSAGES))
     job.catch_up(shop.topic(RATING_MESSAGES))
     assert_matches_sql(read(), streams.NEWEST_REPLAYED_LISTS_SQL, odd_shop)

@@ -61,7 +61,7 @@ def test_no_block_holds_all_ratings_of_a_bestseller(spark):
         "id AS user_id", "if(id % 3 = 0, -1, id % 500) AS product_id", "4D AS score"
     )
     blocks = als.RatingBlocks(ratings, width=4, block_rows=1000)
-    assert max(row[1] for row in blocks.rows(als.PRODUCT).groupBy("block").count().collect()) < 2000
+    assert max(len(row.peer_ids) for row in blocks.blocks(als.PRODUCT).collect()) < 2000
 
 
 def test_training_stops_at_the_first_sweep_that_gains_little(spark, odd_shop, warm_start):
