@@ -10,7 +10,8 @@ from shelfwise.plans import layouts, loading, offline, serving, training, tuning
 from shelfwise.plans import statistics as rankings
 from shelfwise.settings import ListSettings, ModelSettings, ScoringSettings, TuningSettings
 from shelfwise.sources.published import open_table
-from shelfwise.sources.tables import export_table
+from shelfwise.sources.tables import ExternalTable
+from shelfwise.sources.versions import overwrite_table
 
 _REG_PARAM = value("--reg-param", "regularisation", type=float, default=ModelSettings.reg_param)
 _TABLES = {item.name: item for item in vars(schemas).values() if isinstance(item, schemas.Table)}
@@ -90,7 +91,7 @@ def files_to_statistics(rating_lines, output, zone, run_id):
 @command(
     opt.RATINGS,
     opt.OUTPUT,
-    value("--train-share", "share of training rows", type=float, default=TuningSettings.train_share),
+    value("--train-share", "share for training", type=float, default=TuningSettings.train_share),
     value("--seed", "seed of the split", type=int, default=TuningSettings.seed),
 )
 def split(ratings, output, train_share, seed):
@@ -152,7 +153,8 @@ def tune(ratings, output, settings, run_id):
 @command(opt.RATINGS, opt.OUTPUT, settings_of(ModelSettings), settings_of(ListSettings), opt.RUN_ID)
 def offline_recs(ratings, output, model_settings, list_settings, run_id):
     """Train the model, then rebuild the user lists and the similarity lists."""
-    return workflows.offline_recs(ratings, output, model_settings, list_settings, run_id=run_id).lists
+    built = workflows.offline_recs(ratings, output, model_settings, list_settings, run_id=run_id)
+    return built.lists
 
 
 @command(
@@ -207,16 +209,30 @@ def serve(live_recs, model, ratings, products, output, settings):
     return serving.publish_served_lists(live_recs, model, ratings, products, output, settings)
 
 
-@command(
-    opt.SPARK,
-    value("--table", "which table", choices=sorted(_TABLES), metavar="NAME"),
-    value("--source", "Parquet files, or where a job published the table"),
-    value("--target", "a new folder, if the format is one of files", default=None),
-    value("--format", "a Spark data source, such as json, jdbc or mongodb", default="parquet"),
+def _external_table(name, data_source, path, settings, fields):
+    def assigned(assignments):
+        return dict(assignment.split("=", 1) for assignment in assignments)
+
+    return ExternalTable(_TABLES[name], data_source, path, assigned(settings), assigned(fields))
+
+
+_EXTERNAL_TABLE = opt.combined(
+    _external_table,
+    value("--table", "one of: %(choices)s", choices=sorted(_TABLES), metavar="NAME"),
+    value("--format", "a Spark data source, such as json, jdbc or mongodb"),
+    value("--path", "the folder, if the format is one of files", default=None),
     value("--option", "KEY=VALUE for the data source", action="append", default=[]),
+    value("--field", "OURS=THEIRS for a field with another name", action="append", default=[]),
 )
-def export(spark, name, source, target, data_source, assignments):
-    """Copy a published table to files, or replace a database table with it."""
-    table = _TABLES[name]
-    settings = dict(assignment.split("=", 1) for assignment in assignments)
-    export_table(open_table(spark, source, table), target, table, data_source, **settings)
+
+
+@command(opt.SPARK, _EXTERNAL_TABLE, opt.OUTPUT)
+def import_table(spark, external, output):
+    """Publish a table of another system for the jobs to read."""
+    return overwrite_table(external.read(spark), output, external.table)
+
+
+@command(opt.SPARK, value("--source", "where a job published the table"), _EXTERNAL_TABLE)
+def export_table(spark, source, external):
+    """Copy a published table to new files, or replace a database table with it."""
+    external.write(open_table(spark, source, external.table))

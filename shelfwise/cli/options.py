@@ -113,7 +113,7 @@ def source(schema: schemas.Table, start: str = "earliest") -> Option:
 
 
 def _topic_help(schema: schemas.Table) -> str:
-    return f"the {schema.name} topic: a folder, or kafka://<brokers>/<name>"
+    return f"the {schema.name} topic: a Parquet folder, text:<folder> or kafka://<brokers>/<name>"
 
 
 def settings_of(kind: type) -> Option:

@@ -13,6 +13,7 @@ from shelfwise.streaming.relay import LogRelay, RelayHealthStream
 
 _LOGS = opt.source(schemas.APP_LOGS)
 _MESSAGES = opt.source(schemas.RATING_MESSAGES)
+_TARGET = opt.topic("--target", schemas.RATING_MESSAGES)
 _RELAY_TOPIC = opt.topic("--messages", schemas.RATING_MESSAGES, default=None)
 _MARKER = value("--marker", "the text that precedes a rating in a log line", default=RATING_MARKER)
 _CURRENT_RATINGS = opt.table_reader("--ratings", schemas.RATINGS)
@@ -27,7 +28,7 @@ _SCORING_INPUTS = opt.combined(
 _SCORING = settings_of(ScoringSettings)
 
 
-@command(opt.SPARK, opt.OUTPUT, _LOGS, opt.PACE, opt.topic("--target", schemas.RATING_MESSAGES), _MARKER)
+@command(opt.SPARK, opt.OUTPUT, _LOGS, opt.PACE, _TARGET, _MARKER)
 def relay(spark, output, logs, pace, target, marker):
     """Publish the ratings in the application log to the rating topic."""
     return [LogRelay(spark, output, target, marker).start(logs, pace)]

@@ -229,8 +229,9 @@ class RatingBlocks(AbstractContextManager):
         The result is exact with any number of shares, so a sample of the pairs can set it.
         """
         rate = min(1.0, _SAMPLED_ROWS_PER_SHARE / share_rows)
+        draw = numbers.uniform(0, "user_id", "product_id")
         hot = (
-            self._pairs.where(f"{numbers.uniform(0, 'user_id', 'product_id')} < {numbers.double(rate)}")
+            self._pairs.where(f"{draw} < {numbers.double(rate)}")
             .selectExpr(f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id) AS (side, id)")
             .groupBy("side", "id")
             .agg(F.expr(f"ceil(count(*) / {round(rate * share_rows)}) AS shares"))

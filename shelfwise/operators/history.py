@@ -33,7 +33,7 @@ def with_cache_user(recent_lists: DataFrame) -> DataFrame:
 
 
 def cache_entries(recent_lists: DataFrame, size: int | None = None) -> DataFrame:
-    """The parsed entries of users' cache lists, malformed ones included, or their first ``size``."""
+    """All entries of users' cache lists, or the first ``size`` of each, parsed but unfiltered."""
     entries = "entries" if size is None else f"slice(entries, 1, {size})"
     return parsing.parse_cache_entries(
         with_cache_user(recent_lists)
@@ -95,7 +95,7 @@ def event_histories(timeline: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
     """For each message, the last ``size`` timeline items up to and including itself."""
     wanted = (
         spread(timeline.where("message_id IS NOT NULL"), "message_id")
-        .selectExpr("message_id", "user_id", "step", f"explode(sequence(0, {size - 1})) AS position")
+        .selectExpr("*", f"explode(sequence(0, {size - 1})) AS position")
         .selectExpr("message_id", "user_id", "position", "step - position AS step")
     )
     return wanted.join(timeline.drop("message_id"), ["step", "user_id"]).select(

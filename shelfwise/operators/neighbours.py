@@ -13,6 +13,7 @@ from shelfwise.runtime import materialize, run_together, spread
 
 _FIRST_TIER_SIZE = 64
 _ENTRIES_PER_BUCKET = 128
+_MIN_ENTRIES_PER_TASK = 35_000
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,24 @@ class Neighbours:
     ranked: DataFrame
     by_id: DataFrame
     bucket_count: int
+    entry_count: int
 
     @classmethod
     def from_lists(cls, similarity_lists: DataFrame) -> Neighbours:
         """The lists are shuffled while still nested; all later steps stay within one list."""
-        edges = similarity_edges(spread(similarity_lists, "product_id"))
-        ranked, (by_id, bucket_count) = run_together(
-            similarity_lists.sparkSession,
-            lambda: _ranked(edges),
-            lambda: _by_id(edges, similarity_lists),
+        # A product is a candidate about as often as its list is long, so lengths weigh themselves.
+        entry_count, typical_length = similarity_lists.selectExpr(
+            "coalesce(sum(size(recs)), 0)", "try_divide(sum(pow(size(recs), 2)), sum(size(recs)))"
+        ).first()
+        bucket_count = math.ceil((typical_length or 1) / _ENTRIES_PER_BUCKET)
+        tasks = 1 + entry_count // _MIN_ENTRIES_PER_TASK
+        edges = similarity_edges(spread(similarity_lists, "product_id", max_tasks=tasks))
+        ranked, by_id = run_together(
+            edges.sparkSession,
+            lambda: materialize(_ranked(edges)),
+            lambda: materialize(_by_id(edges, bucket_count)),
         )
-        return cls(ranked, by_id, bucket_count)
+        return cls(ranked, by_id, bucket_count, entry_count)
 
 
 def tier(place: str) -> str:
@@ -54,18 +62,13 @@ def bucket(product_id: str, bucket_count: int) -> str:
 
 def _ranked(edges: DataFrame) -> DataFrame:
     place = "row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_id)"
-    return materialize(
-        edges.selectExpr(
-            "product_id", f"{tier(place)} AS tier", "similar_id AS candidate_id", "similarity"
-        )
+    return edges.selectExpr(
+        "product_id", f"{tier(place)} AS tier", "similar_id AS candidate_id", "similarity"
     )
 
 
-def _by_id(edges: DataFrame, lists: DataFrame) -> tuple[DataFrame, int]:
-    """A product is a candidate about as often as its list is long, so lengths weigh themselves."""
-    (length,) = lists.selectExpr("try_divide(sum(pow(size(recs), 2)), sum(size(recs)))").first()
-    bucket_count = math.ceil((length or 1) / _ENTRIES_PER_BUCKET)
-    maps = edges.groupBy("product_id", F.expr(f"{bucket('similar_id', bucket_count)} AS bucket")).agg(
+def _by_id(edges: DataFrame, bucket_count: int) -> DataFrame:
+    in_bucket = F.expr(f"{bucket('similar_id', bucket_count)} AS bucket")
+    return edges.groupBy("product_id", in_bucket).agg(
         F.expr("map_from_entries(collect_list(struct(similar_id, similarity))) AS similarities")
     )
-    return materialize(maps), bucket_count

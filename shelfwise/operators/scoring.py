@@ -60,7 +60,11 @@ def exclude_rated(candidates: DataFrame, rated: DataFrame) -> DataFrame:
 
 
 def top_candidates(
-    requests: DataFrame, ranked: DataFrame, rated: DataFrame, settings: ScoringSettings
+    requests: DataFrame,
+    ranked: DataFrame,
+    rated: DataFrame,
+    settings: ScoringSettings,
+    max_tasks: int | None = None,
 ) -> DataFrame:
     """Each request's most similar unrated neighbours, ranked from 1, from ``Neighbours.ranked``.
 
@@ -73,8 +77,8 @@ def top_candidates(
     tiers = lookup(requests, rated_counts, ["user_id"], "left").selectExpr(
         *requests.columns, f"explode(sequence(0, {last_tier})) AS tier"
     )
-    reachable = lookup(spread(tiers, *requests.columns), ranked, ["product_id", "tier"])
-    unrated = exclude_rated(reachable.drop("tier"), rated)
+    tiers = spread(tiers, *requests.columns, max_tasks=max_tasks)
+    unrated = exclude_rated(lookup(tiers, ranked, ["product_id", "tier"]).drop("tier"), rated)
     return top_k(unrated, requests.columns, "similarity DESC, candidate_id", count)
 
 

@@ -123,8 +123,8 @@ class _Screen:
             scores, own = self._scores(rows, columns), rows - chunk[0]
             if len(excluded_rows):
                 hit = np.isin(excluded_columns, columns)
-                at = rows.searchsorted(excluded_rows[hit]), columns.searchsorted(excluded_columns[hit])
-                scores[at] = -np.inf
+                hit_rows = rows.searchsorted(excluded_rows[hit])
+                scores[hit_rows, columns.searchsorted(excluded_columns[hit])] = -np.inf
             slot_bests[own] = bests = _with_slot_maxima(slot_bests[own], scores)
             bests.partition(-k, axis=1)
             cutoffs[own] = np.maximum(cutoffs[own], bests[:, -k] - self._margin)
@@ -163,11 +163,17 @@ def _exact_scores(tile: Tile, rows: np.ndarray, columns: np.ndarray, cosine: boo
         batch = slice(start, start + _PAIRS_PER_BATCH)
         terms = tile.queries.matrix[rows[batch]] * tile.targets.matrix[columns[batch]]
         scores[batch] = terms.sum(axis=1)
-    return scores / (tile.queries.lengths[rows] * tile.targets.lengths[columns]) if cosine else scores
+    if cosine:
+        scores /= tile.queries.lengths[rows] * tile.targets.lengths[columns]
+    return scores
 
 
 def _matches(tile: Tile, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> Columns:
-    return {"query_id": tile.queries.ids[rows], "target_id": tile.targets.ids[columns], "score": scores}
+    return {
+        "query_id": tile.queries.ids[rows],
+        "target_id": tile.targets.ids[columns],
+        "score": scores,
+    }
 
 
 def _earlier_copies(matrix: np.ndarray) -> np.ndarray:

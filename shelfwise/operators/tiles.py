@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.arrow import to_matrix
-from shelfwise.runtime import cores, deal, run_together
+from shelfwise.runtime import cores, deal, run_together, spread
 
 BLOCK_VECTORS = 50_000
 
 _MIN_TILE_PAIRS = 250_000
 _EXCLUSIONS_PER_TILE = 2_000_000
+_MAX_COPIES_WHILE_READING = 16
 _QUERY, _TARGET, _EXCLUDED = range(3)
 
 
@@ -129,53 +130,45 @@ def across(
     worthwhile = min(cores(spark), query_count * target_count / _MIN_TILE_PAIRS)
     min_tiles = max(worthwhile, excluded_count / _EXCLUSIONS_PER_TILE)
     query_blocks = max(query_blocks, math.ceil(min_tiles / target_blocks))
-    grid = ("*", f"{query_blocks} AS query_blocks", f"{target_blocks} AS target_blocks")
-    rows = _to_tiles(queries.selectExpr(*grid), targets.selectExpr(*grid))
+    rows = _to_tiles(
+        _on_grid(queries, query_blocks, target_blocks, copies=target_blocks),
+        _on_grid(targets, query_blocks, target_blocks, copies=query_blocks),
+    )
     if excluded is not None:
-        lists = excluded.groupBy(
-            F.expr("query_id AS id"), F.expr(f"{_block('target_id', target_blocks)} AS target_block")
-        ).agg(F.expr("collect_set(target_id) AS excluded_ids"))
-        rows = rows.unionByName(
-            lists.selectExpr(
-                "*",
-                f"{_block('id', query_blocks)} AS query_block",
-                f"{_EXCLUDED} AS role",
-                "array() AS features",
-            )
-        )
-    return _dealt(rows, f"query_block * {target_blocks} + target_block", query_blocks * target_blocks)
+        rows = rows.unionByName(_exclusion_lists(excluded, query_blocks, target_blocks))
+    number = f"query_block * {target_blocks} + target_block"
+    return _dealt(rows, number, query_blocks * target_blocks)
 
 
 def within(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
     """The tiles on and above the diagonal of a set against itself, which is half the work."""
     count = vectors.count()
-    wanted = min(cores(vectors.sparkSession), count * count / 2 / _MIN_TILE_PAIRS)
-    blocks = max(1, math.ceil(count / block_vectors), math.ceil(math.sqrt(2 * wanted)))
-    placed = vectors.selectExpr("*", f"{blocks} AS query_blocks", f"{blocks} AS target_blocks")
+    worthwhile = min(cores(vectors.sparkSession), count * count / 2 / _MIN_TILE_PAIRS)
+    blocks = max(1, math.ceil(count / block_vectors), math.ceil(math.sqrt(2 * worthwhile)))
+    placed = _on_grid(vectors, blocks, blocks, copies=blocks)
     rows = _to_tiles(placed, placed).where("query_block <= target_block")
     number = "target_block * (target_block + 1) DIV 2 + query_block"
     return _dealt(rows, number, blocks * (blocks + 1) // 2)
 
 
-def by_shard(queries: DataFrame, targets: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Tiling:
-    """Tiles in which queries meet the targets of their ``shard``. A crowded shard gets many tiles.
-
-    Shards are numbered from 0, and there must be few enough of them to count in one place.
-    """
+def by_shard(
+    queries: DataFrame, targets: DataFrame, shard_count: int, block_vectors: int = BLOCK_VECTORS
+) -> Tiling:
+    """Tiles in which queries meet the targets of their ``shard``. A crowded shard gets many."""
     spark = queries.sparkSession
-    query_counts, target_counts = map(
-        dict,
-        run_together(spark, *(rows.groupBy("shard").count().collect for rows in (queries, targets))),
-    )
-    shards = range(max([0, *query_counts, *target_counts]) + 1)
-    query_size = min(block_vectors, max(1, math.ceil(sum(query_counts.values()) / cores(spark))))
-    query_blocks = [math.ceil(query_counts.get(shard, 1) / query_size) for shard in shards]
-    target_blocks = [math.ceil(target_counts.get(shard, 1) / block_vectors) for shard in shards]
-    *first_tiles, tile_count = accumulate(map(mul, query_blocks, target_blocks), initial=0)
+
+    def sizes(vectors: DataFrame) -> list[int]:
+        counts = dict(vectors.groupBy("shard").count().collect())
+        return [counts.get(shard, 1) for shard in range(shard_count)]
 
     def per_shard(values: list[int]) -> str:
         return f"array({', '.join(map(str, values))})[shard]"
 
+    query_sizes, target_sizes = run_together(spark, lambda: sizes(queries), lambda: sizes(targets))
+    queries_per_block = min(block_vectors, math.ceil(sum(query_sizes) / cores(spark)))
+    query_blocks = [math.ceil(size / queries_per_block) for size in query_sizes]
+    target_blocks = [math.ceil(size / block_vectors) for size in target_sizes]
+    *first_tiles, tile_count = accumulate(map(mul, query_blocks, target_blocks), initial=0)
     grid = (
         f"{per_shard(query_blocks)} AS query_blocks",
         f"{per_shard(target_blocks)} AS target_blocks",
@@ -185,6 +178,30 @@ def by_shard(queries: DataFrame, targets: DataFrame, block_vectors: int = BLOCK_
     return _dealt(rows, number, tile_count)
 
 
+def _on_grid(vectors: DataFrame, query_blocks: int, target_blocks: int, copies: int) -> DataFrame:
+    """The few tasks that read a table should not be the ones to write its many ``copies``."""
+    if copies > _MAX_COPIES_WHILE_READING:
+        vectors = spread(vectors, "id")
+    return vectors.selectExpr(
+        "*", f"{query_blocks} AS query_blocks", f"{target_blocks} AS target_blocks"
+    )
+
+
+def _exclusion_lists(excluded: DataFrame, query_blocks: int, target_blocks: int) -> DataFrame:
+    """One list per query and block of targets, so even a bestseller's lists are short."""
+    return (
+        excluded.selectExpr("*", f"{_block('target_id', target_blocks)} AS target_block")
+        .groupBy(F.expr("query_id AS id"), "target_block")
+        .agg(F.expr("collect_set(target_id) AS excluded_ids"))
+        .selectExpr(
+            "*",
+            f"{_block('id', query_blocks)} AS query_block",
+            f"{_EXCLUDED} AS role",
+            "array() AS features",
+        )
+    )
+
+
 def _to_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Unused lists are empty and not null, since Spark converts runs of null lists very slowly."""
 

@@ -123,7 +123,8 @@ MALFORMED_RECORDS_SQL = f"""
         SELECT 'product_lines' AS source, line_id AS record_id, reason, line AS raw
         FROM ({sql.PARSED_PRODUCT_LINES})
         UNION ALL SELECT 'rating_lines', line_id, reason, line FROM ({sql.PARSED_RATING_LINES})
-        UNION ALL SELECT 'rating_messages', message_id, reason, payload FROM ({sql.PARSED_MESSAGES}))
+        UNION ALL SELECT 'rating_messages', message_id, reason, payload
+        FROM ({sql.PARSED_MESSAGES}))
     WHERE reason IS NOT NULL"""
 
 

@@ -45,7 +45,8 @@ def log_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_relay_stream(spark, data_dir).withColumnRenamed("message_id", "log_id")
 
 
-RELAYED_LOGS_SQL = f"SELECT message_id AS log_id, message_key, payload FROM ({RELAYED_MESSAGES_SQL})"
+RELAYED_LOGS_SQL = f"""
+    SELECT message_id AS log_id, message_key, payload FROM ({RELAYED_MESSAGES_SQL})"""
 
 
 def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +98,7 @@ def start_from_latest_stream(
 
 
 CONSUMED_MESSAGES_SQL = f"""
-    SELECT message_id, CASE WHEN arrived_at < TIMESTAMPTZ '{RESTART}' THEN 1 ELSE 2 END AS run_number,
-           payload
+    SELECT message_id, if(arrived_at < TIMESTAMPTZ '{RESTART}', 1, 2) AS run_number, payload
     FROM rating_messages WHERE arrived_at >= TIMESTAMPTZ '{FIRST_START}'"""
 
 
@@ -116,7 +116,8 @@ def dedupe_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-DISTINCT_RATINGS_SQL = f"WITH {sql.EVENTS} SELECT DISTINCT user_id, product_id, score, ts FROM events"
+DISTINCT_RATINGS_SQL = f"""
+    WITH {sql.EVENTS} SELECT DISTINCT user_id, product_id, score, ts FROM events"""
 
 
 def recent_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +210,9 @@ NEWEST_REPLAYED_LISTS_SQL = f"""
     SELECT user_id, rank, product_id, score FROM ranked"""
 
 
-def similarity_swap_restart(spark: SparkSession, data_dir: str, restart: str = RESTART) -> DataFrame:
+def similarity_swap_restart(
+    spark: SparkSession, data_dir: str, restart: str = RESTART
+) -> DataFrame:
     """The real-time lists when the online job is moved to the stored model at ``restart``.
 
     ``snapshot`` says whether a list was scored with the ``old`` or the ``new`` similarities.

@@ -66,13 +66,14 @@ def _task_limit(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFrame:
     """Hash-partition ahead of a step that does much work per row.
 
     Adaptive execution sizes partitions by their bytes, and would hand such input to a few tasks.
     The keys are reversed because Spark drops a repartition that repeats a preceding ``groupBy``.
     """
-    return rows.repartition(_task_limit(rows.sparkSession), *reversed(keys))
+    tasks = _task_limit(rows.sparkSession)
+    return rows.repartition(min(tasks, max_tasks or tasks), *reversed(keys))
 
 
 def deal(rows: DataFrame, block_number: str, block_count: int) -> DataFrame:

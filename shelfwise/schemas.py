@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +28,15 @@ class Table:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         )
 
+    def renamed(self, field_names: dict[str, str]) -> Table:
+        """The same table with other names for some of its columns and nested fields."""
+
+        def in_type(kind: str) -> str:
+            return re.sub(r"\w+(?=:)", lambda name: field_names.get(name[0], name[0]), kind)
+
+        columns = self.columns.items()
+        return Table(self.name, **{field_names.get(c, c): in_type(kind) for c, kind in columns})
+
     def of(self, spark: SparkSession, rows: list[dict[str, Any]]) -> DataFrame:
         """A few rows, such as a job's report, as a DataFrame of this table."""
         schema = StructType.fromDDL(self.ddl)

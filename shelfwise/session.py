@@ -21,12 +21,18 @@ _QUICK_PLANNING = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Lets adaptive execution shrink a small cached batch, and join without sorting where that fits.
+_MORE_ADAPTIVE = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The cluster itself comes from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(name).config(map=_QUICK_PLANNING | (settings or {}))
     spark = builder.getOrCreate()
-    for key, value in STATE_ON_DISK.items():
+    for key, value in (STATE_ON_DISK | _MORE_ADAPTIVE).items():
         if not spark.sparkContext.getConf().contains(key):
             spark.conf.set(key, value)
     return spark

@@ -1,39 +1,45 @@
-"""Typed reads and writes of whole tables in any format that Spark has a data source for."""
+"""Typed scans of Parquet, exchange with any other Spark data source, and sorted layouts."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schemas import Table
 
 
-def read_table(
-    spark: SparkSession,
-    path: str | list[str] | None,
-    table: Table,
-    data_source: str = "parquet",
-    /,
-    **options: str,
-) -> DataFrame:
-    """Scan a table with its declared schema.
-
-    A source that is addressed by options alone, such as a document store, takes no ``path``.
-    """
-    reader = spark.read.format(data_source).options(**options).schema(table.ddl)
-    return reader.load(path)
+def read_table(spark: SparkSession, path: str | list[str], table: Table) -> DataFrame:
+    """Scan Parquet files with the table's declared schema."""
+    return spark.read.schema(table.ddl).load(path, "parquet")
 
 
-def export_table(
-    rows: DataFrame, path: str | None, table: Table, data_source: str = "parquet", /, **options: str
-) -> None:
-    """Hand a table to another system.
+@dataclass(frozen=True)
+class ExternalTable:
+    """A table as another system holds it: in files at ``path``, or where ``options`` point.
 
-    A database table, which ``options`` name, is replaced. Files only ever go to a new ``path``.
+    ``field_names`` maps our names, nested ones included, to those that the other system uses.
     """
-    to_files = path is not None or "path" in map(str.lower, options)
-    writer = table.conform(rows).write.format(data_source).options(**options)
-    writer.mode("errorifexists" if to_files else "overwrite").save(path)
+
+    table: Table
+    data_source: str
+    path: str | None = None
+    options: dict[str, str] = field(default_factory=dict)
+    field_names: dict[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        theirs = self.table.renamed(self.field_names)
+        rows = spark.read.options(**self.options).load(self.path, self.data_source, theirs.ddl)
+        return self.table.conform(theirs.conform(rows).toDF(*self.table.columns))
+
+    def write(self, rows: DataFrame) -> None:
+        """A database table is replaced. Files only ever go to a new folder."""
+        theirs = self.table.renamed(self.field_names)
+        renamed = theirs.conform(self.table.conform(rows).toDF(*theirs.columns))
+        to_files = self.path is not None or "path" in map(str.lower, self.options)
+        mode = "errorifexists" if to_files else "overwrite"
+        renamed.write.options(**self.options).save(self.path, self.data_source, mode)
 
 
 def clustered(rows: DataFrame, *order: str) -> DataFrame:

@@ -6,10 +6,10 @@ A topic's table starts with the record's id and ``arrived_at``, and ends with it
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from shelfwise.schemas import Table
 from shelfwise.sources.files import Location
@@ -30,6 +30,8 @@ class FileTopic:
     With ``from_latest``, a subscriber that has no stored position skips what is already there.
     """
 
+    file_format: ClassVar[str] = "parquet"
+
     path: str
     table: Table
     from_latest: bool = False
@@ -44,11 +46,11 @@ class FileTopic:
         return self._stream(spark, maxFilesPerTrigger=self.max_files_per_batch)
 
     def publish(self, records: DataFrame) -> DataStreamWriter:
-        return self.table.conform(records).writeStream.format("parquet").option("path", self.path)
+        return self._stored(records).writeStream.format(self.file_format).option("path", self.path)
 
     def send(self, records: DataFrame) -> None:
         """Append a table of records, to replay or resend them. No stream may publish here."""
-        self.table.conform(records).write.mode("append").parquet(self.path)
+        self._stored(records).write.save(self.path, self.file_format, "append")
 
     def _skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
         """Record the present files as consumed, without opening any of them."""
@@ -61,7 +63,37 @@ class FileTopic:
             # The file source rejects a single file, but takes a pattern that matches only it.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        return spark.readStream.schema(self.table.ddl).options(**options).parquet(path)
+        return self._load(spark.readStream.options(**options), path)
+
+    def _load(self, reader: DataStreamReader, path: str) -> DataFrame:
+        return reader.schema(self.table.ddl).parquet(path)
+
+    def _stored(self, records: DataFrame) -> DataFrame:
+        return self.table.conform(records)
+
+
+class TextTopic(FileTopic):
+    """A folder that fills with finished UTF-8 files of one record per line, such as rotated logs.
+
+    Lines carry no ids. A record's id is a hash of its file and text, which is the same on a replay
+    but says nothing about order, and it arrives when its file was last written.
+    """
+
+    file_format = "text"
+
+    def _load(self, reader: DataStreamReader, path: str) -> DataFrame:
+        record_id, *_, text = self.table.columns
+        records = reader.text(path).selectExpr(
+            f"xxhash64(_metadata.file_name, value) AS {record_id}",
+            "_metadata.file_modification_time AS arrived_at",
+            "NULL AS message_key",
+            f"make_valid_utf8(value) AS {text}",
+        )
+        return self.table.conform(records)
+
+    def _stored(self, records: DataFrame) -> DataFrame:
+        *_, text = self.table.columns
+        return records.selectExpr(rf"regexp_replace({text}, r'[\r\n]', ' ')")
 
 
 @dataclass(frozen=True)
@@ -104,7 +136,9 @@ class KafkaTopic:
 
 
 def topic_at(address: str, table: Table, from_latest: bool = False) -> Topic:
-    """The topic at ``kafka://<brokers>/<name>``, or else in the folder ``address``."""
+    """The topic at ``kafka://<brokers>/<name>``, ``text:<folder>`` or a folder of Parquet."""
+    if address.startswith("text:"):
+        return TextTopic(address.removeprefix("text:"), table, from_latest)
     if address.startswith("kafka://"):
         brokers, _, name = address.removeprefix("kafka://").partition("/")
         return KafkaTopic(brokers, name, table, from_latest)

@@ -64,7 +64,7 @@ class RecentRatingsStream(StreamJob):
         self._recent = _RecentRatings(spark, f"{location}/lists", size)
 
     def start_from(self, recent_lists: DataFrame) -> None:
-        """Begin with a cache dump, unless there are lists already. Messages go before its entries."""
+        """Begin with a cache dump, unless there are lists already. Messages count as newer."""
         entries = history.parse_history_lists(recent_lists, self._size).selectExpr(
             "*", "CAST(NULL AS bigint) AS ts", "CAST(NULL AS bigint) AS message_id"
         )
@@ -140,5 +140,6 @@ class StatefulRecsStream(StreamJob):
         items = messages.drop("rank").unionByName(stored, allowMissingColumns=True)
         with cached(history.timeline_ends(items, self._settings.history_size)) as recent:
             events = recent.where("position = 0")
-            with scored_batch(events, neighbours, rated, recent, self._settings) as lists:
+            scored = scored_batch(events, len(active), neighbours, rated, recent, self._settings)
+            with scored as lists:
                 self._lists.upsert(lists, batch)

@@ -65,5 +65,7 @@ class LiveRecsStream(StreamJob):
             cache = users.narrow(self._inputs.recent_lists(), "list_key", history.cache_key)
             recent = history.parse_history_lists(cache, self._settings.history_size)
             rated = rated_pairs(users.narrow(self._inputs.ratings()))
-            with scored_batch(newest, neighbours, rated, recent, self._settings) as lists:
-                self._lists.upsert(lists.withColumn("snapshot", F.lit(self._inputs.snapshot)), batch)
+            events = newest.withColumn("snapshot", F.lit(self._inputs.snapshot))
+            scored = scored_batch(events, len(users), neighbours, rated, recent, self._settings)
+            with scored as lists:
+                self._lists.upsert(lists, batch)

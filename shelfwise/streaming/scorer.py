@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,15 @@ from shelfwise.settings import ScoringSettings
 from shelfwise.streaming.keys import BatchKeys
 
 
+SMALL_SNAPSHOT_ENTRIES = 250_000
+
+_MIN_EVENTS_PER_TASK = 500
+
+
 @contextmanager
 def scored_batch(
     events: DataFrame,
+    event_count: int,
     neighbours: Neighbours,
     rated: DataFrame,
     recent: DataFrame,
@@ -25,16 +31,24 @@ def scored_batch(
 ) -> Iterator[DataFrame]:
     """One event per user, each with its ``recs``, to be written inside the ``with`` block.
 
-    The snapshot is filtered first by the rated products and then by their candidates, so it is
-    scanned but never shuffled or broadcast whole.
+    Unless the snapshot is small, it is filtered first by the rated products and then by their
+    candidates, so that it is scanned but never shuffled or broadcast whole.
     """
     requests = events.select(*scoring.REQUEST)
-    ranked = BatchKeys(requests.select("product_id").distinct()).narrow(neighbours.ranked)
-    with (
-        cached(rated),
-        cached(scoring.top_candidates(requests, ranked, rated, settings)) as candidates,
-    ):
-        needed = BatchKeys(candidates.selectExpr("candidate_id AS product_id").distinct())
-        nearby = replace(neighbours, by_id=needed.narrow(neighbours.by_id))
-        evidence = scoring.candidate_evidence(candidates, recent, nearby, settings)
+    is_large = neighbours.entry_count > SMALL_SNAPSHOT_ENTRIES
+    tasks = 1 + event_count // _MIN_EVENTS_PER_TASK
+    with cached(rated), ExitStack() as caches:
+        ranked = neighbours.ranked
+        if is_large:
+            ranked = _lists_of(requests, "product_id", ranked)
+        candidates = scoring.top_candidates(requests, ranked, rated, settings, tasks)
+        if is_large:
+            caches.enter_context(cached(candidates))
+            by_id = _lists_of(candidates, "candidate_id", neighbours.by_id)
+            neighbours = replace(neighbours, by_id=by_id)
+        evidence = scoring.candidate_evidence(candidates, recent, neighbours, settings)
         yield scoring.with_lists(events, scoring.priority_scores(evidence))
+
+
+def _lists_of(rows: DataFrame, column: str, lists: DataFrame) -> DataFrame:
+    return BatchKeys(rows.select(column).distinct()).narrow(lists, "product_id")

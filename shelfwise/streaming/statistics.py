@@ -80,7 +80,7 @@ class TrendingStream(StreamJob):
         return for_each_update(counts, self._update_windows)
 
     def _update_windows(self, changed: DataFrame, batch: str) -> None:
-        """Counts only grow, so a window's leaders are its old ones or products that just changed."""
+        """Counts only grow, so a window's leaders are its old ones or among the changed."""
         with cached(self._leaders(changed)) as challengers:
             touched = challengers.where("rank = 1").select("window_start")
             incumbents = flatten(self._windows.read().join(touched, "window_start", "left_semi"))

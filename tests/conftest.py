@@ -43,7 +43,8 @@ def odd_shop(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty_shop"), dict.fromkeys(odd_tables.tables(), []))
+    no_rows = dict.fromkeys(odd_tables.tables(), [])
+    return write_tables(tmp_path_factory.mktemp("empty_shop"), no_rows)
 
 
 @pytest.fixture

@@ -48,7 +48,7 @@ def test_from_text_files_to_the_served_table(spark, run, files, tmp_path):
         f"serve --live-recs {out}/live {model} --ratings {out}/loaded --products {out}/loaded"
         f" --output {out}/served --list-length 2"
     )
-    run(f"export --table served_recs --source {out}/served --target {out}/json --format json")
+    run(f"export-table --table served_recs --source {out}/served --path {out}/json --format json")
 
     served = spark.read.json(f"{out}/json").collect()
     assert sorted(row.user_id for row in served) == list(range(9))

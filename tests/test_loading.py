@@ -26,11 +26,17 @@ def test_a_load_replaces_the_tables_and_quarantines_bad_lines(spark, location):
 
 
 def test_one_bad_line_keeps_both_earlier_tables_in_a_strict_load(spark, location):
-    passed = loading.load_strictly(lines(spark, CATALOG), lines(spark, ["1,10,5,100"]), location)
-    assert rows_of(passed) == [("product_lines", 1, 0, None, True), ("rating_lines", 1, 0, None, True)]
+    def load(*files):
+        return rows_of(loading.load_strictly(*(lines(spark, file) for file in files), location))
 
-    refused = loading.load_strictly(lines(spark, ["9^New^^^^^"]), lines(spark, ["9,9,9,9", ""]), location)
-    assert rows_of(refused) == [("product_lines", 1, 0, None, False), ("rating_lines", 2, 1, 2, False)]
+    assert load(CATALOG, ["1,10,5,100"]) == [
+        ("product_lines", 1, 0, None, True),
+        ("rating_lines", 1, 0, None, True),
+    ]
+    assert load(["9^New^^^^^"], ["9,9,9,9", ""]) == [
+        ("product_lines", 1, 0, None, False),
+        ("rating_lines", 2, 1, 2, False),
+    ]
     assert open_table(spark, location, schemas.PRODUCTS).first().name == "Kettle"
     assert rows_of(open_table(spark, location, schemas.RATINGS)) == [(1, 10, 5.0, 100)]
 

@@ -57,14 +57,14 @@ def test_thresholds_are_exclusive_and_zero_vectors_match_nothing(spark):
     assert rows_of(user_recs) == [(1, [(3, 4.0), (2, 3.0), (1, 1.0)])]
 
 
-@pytest.mark.parametrize("k", [3, 20])
-def test_unrated_top_products_do_not_depend_on_the_tiling(shop, k):
+@pytest.mark.parametrize("k, block_vectors", [(3, SMALL_BLOCKS), (20, SMALL_BLOCKS), (20, 4)])
+def test_unrated_top_products_do_not_depend_on_the_tiling(shop, k, block_vectors):
     model, rated = shop.model(), {row[:2] for row in shop.ratings().collect()}
     products, expected = vectors_of(model.product_factors), []
     for user, vector in vectors_of(model.user_factors).items():
         unrated = {key: other for key, other in products.items() if (user, key) not in rated}
         expected += [(user, n, *entry) for n, entry in enumerate(user_list(vector, unrated, k), 1)]
-    result = recommend.user_top_k(model, ListSettings(k), shop.ratings(), SMALL_BLOCKS)
+    result = recommend.user_top_k(model, ListSettings(k), shop.ratings(), block_vectors)
     assert_same_rows(result.collect(), expected)
 
 
@@ -145,7 +145,8 @@ def random_vectors(kind, count, seed):
     rng = np.random.default_rng(seed)
     vectors = rng.normal(size=(count, 12 if kind == "unstructured" else 50))
     if kind in ("clustered", "copies"):
-        vectors = 0.7 * vectors + np.random.default_rng(0).normal(size=(40, 50))[rng.integers(40, size=count)]
+        centres = np.random.default_rng(0).normal(size=(40, 50))
+        vectors = 0.7 * vectors + centres[rng.integers(40, size=count)]
     if kind == "copies":
         vectors[::3] = vectors[0]
     if kind == "sparse":
@@ -161,7 +162,7 @@ def factor_table(spark, table, vectors):
 def assert_nearly_all_pairs(found, exact):
     found, exact = ({(a, b): value for a, b, value in rows} for rows in (found, exact))
     strong = {pair for pair, cosine in exact.items() if cosine > 0.8}
-    assert all(abs(value - exact[a, b]) < 1e-12 and found[b, a] == value for (a, b), value in found.items())
+    assert all(value == exact[a, b] == found[b, a] for (a, b), value in found.items())
     assert len(found) >= 0.9 * len(exact)
     assert len(strong & found.keys()) >= 0.98 * len(strong)
 
@@ -204,5 +205,6 @@ def test_the_approximate_queries_keep_their_bounds(spark, request, shop_name):
         similarity_queries.similar_pairs(spark, data_dir).collect(),
     )
     assert_nearly_best_lists(
-        lists.approx_user_recs(spark, data_dir).collect(), lists.user_top_k(spark, data_dir).collect()
+        lists.approx_user_recs(spark, data_dir).collect(),
+        lists.user_top_k(spark, data_dir).collect(),
     )

@@ -73,7 +73,8 @@ def test_randomly_damaged_lines_are_read_as_the_format_says(spark, ansi):
 
 def test_a_log_payload_ends_at_the_second_marker(spark):
     marker = "it's ${a} .*\\:"
-    logs = [f"INFO {marker} 1|2 ", "INFO", marker.upper() + "x", f"{marker}a\nb{marker}c", marker, None]
+    logs = [f"INFO {marker} 1|2 ", "INFO", marker.upper() + "x", f"{marker}a\nb{marker}c"]
+    logs += [marker, None]
     table = frame(spark, schemas.APP_LOGS, [(n, None, line) for n, line in enumerate(logs)])
     assert rows_of(parsing.extract_rating_logs(table, marker).drop("arrived_at")) == [
         (0, "logProcessor", "1|2"),
@@ -92,7 +93,10 @@ def test_text_files_are_numbered_in_order_across_splits(spark, tmp_path):
     first, second = [f"a{n}é" for n in range(40)], ["", *(f"b{n}" * 9 for n in range(300))]
     (tmp_path / "1.txt").write_text("\r\n".join(first), encoding="utf-8")
     (tmp_path / "2.txt").write_text("\n".join(second) + "\n", encoding="utf-8")
-    small_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with session_settings(spark, small_splits):
         numbered = rows_of(read_lines(spark, str(tmp_path)))
     assert numbered == list(enumerate(first + second, start=1))

@@ -62,7 +62,8 @@ def test_scoring_scans_the_ratings_once_and_only_their_ids(spark, shop):
 
 
 def test_a_top_k_is_cut_before_the_shuffle(shop):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(history.recent_ratings(shop.ratings())))
+    plan = final_plan(history.recent_ratings(shop.ratings()))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_counting_ratings_reads_only_the_product_column(shop):

@@ -10,7 +10,8 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def test_numbers_run_on_across_partitions(spark):
     rng = random.Random(2)
-    rows = [(rng.randrange(5), rng.randrange(50), 1.0, 0) for _ in range(900)] + [(2, 7, 1.0, 0)] * 450
+    rows = [(rng.randrange(5), rng.randrange(50), 1.0, 0) for _ in range(900)]
+    rows += [(2, 7, 1.0, 0)] * 450
     rng.shuffle(rows)
     with session_settings(spark, KEEP_PARTITIONS):
         result = numbered(frame(spark, schemas.RATINGS, rows), ["user_id", "product_id"], "number")

@@ -13,7 +13,8 @@ def hostile_vectors(rng, count, base):
     """Lengths over many magnitudes, exact copies, and near copies below single precision."""
     vectors = base[rng.integers(len(base), size=count)]
     noise = rng.choice([0, 1e-8, 1e-6, 1], size=(count, 1)) * rng.normal(size=vectors.shape)
-    return (vectors + noise) * 10.0 ** (rng.integers(-30, 30) + rng.choice([0, 0, 0, -3], (count, 1)))
+    magnitudes = rng.integers(-30, 30) + rng.choice([0, 0, 0, -3], (count, 1))
+    return (vectors + noise) * 10.0**magnitudes
 
 
 def tile_of(queries, targets, excluded):
@@ -44,10 +45,11 @@ def matches(batches):
 def test_the_best_matches_are_those_of_a_full_sort(seed, cosine):
     rng = np.random.default_rng(seed)
     base = rng.normal(size=(rng.choice([2, 30]), rng.choice([2, 50, 250])))
-    queries, targets = hostile_vectors(rng, 40, base), hostile_vectors(rng, rng.choice([3, 700]), base)
+    queries = hostile_vectors(rng, 40, base)
+    targets = hostile_vectors(rng, rng.choice([3, 700]), base)
     if not cosine:
         queries[0] = targets[0] = 0
-    excluded = rng.random((len(queries), len(targets))) < rng.choice([0, 0.1, 0.99], (40, 1)) * (seed % 2)
+    excluded = rng.random((40, len(targets))) < rng.choice([0, 0.1, 0.99], (40, 1)) * (seed % 2)
     k, above = rng.choice([1, 20, 200]), rng.choice([0.0, -np.inf, -0.5, 0.5])
     tile = tile_of(queries, targets, excluded)
 
@@ -64,7 +66,8 @@ def test_the_best_matches_are_those_of_a_full_sort(seed, cosine):
 def test_pairs_at_the_very_threshold_are_decided_in_double_precision(seed):
     rng = np.random.default_rng(seed)
     base = np.array([[1.0, 0.0], [3.0, 4.0]])
-    tile = tile_of(hostile_vectors(rng, 40, base), hostile_vectors(rng, 400, base), np.zeros((40, 0)))
+    queries, targets = hostile_vectors(rng, 40, base), hostile_vectors(rng, 400, base)
+    tile = tile_of(queries, targets, excluded=np.zeros((40, 400)))
     scores = all_scores(tile, cosine=True)
     expected = [(r, tile.targets.ids[c], scores[r, c]) for r, c in np.argwhere(scores > 0.6)]
     assert matches(screening.close_pairs(tile, 0.6, unordered=False)) == expected

@@ -13,14 +13,13 @@ from shelfwise.plans import serving, workflows
 from shelfwise.queries import loading, realtime, streams
 from shelfwise.queries.shop import Shop
 from shelfwise.schemas import APP_LOGS, RATING_MESSAGES
-from shelfwise.session import STATE_ON_DISK
 from shelfwise.sources.layered import LayeredTable
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FileTopic, KafkaTopic, topic_at
-from shelfwise.streaming import histories, ingest, keys, relay, statistics
+from shelfwise.streaming import histories, ingest, keys, relay, scorer, statistics
 from shelfwise.streaming.job import Pace
 from shelfwise.streaming.live import LiveRecsStream, ScoringInputs
-from tests.support import assert_matches_sql, frame, rows_of, session_settings, stop
+from tests.support import assert_matches_sql, frame, rows_of, stop
 
 NOON = datetime(2024, 2, 1, 12, tzinfo=timezone.utc)
 
@@ -124,18 +123,21 @@ def test_shuffled_deliveries_restarts_and_a_replay_change_nothing(
 
 @pytest.mark.parametrize("broadcast_limit", [10, 1000])
 @pytest.mark.parametrize("make_job", [online_recs, stateful_recs])
-def test_large_batches_give_the_same_lists(
+def test_large_batches_and_snapshots_give_the_same_lists(
     spark, odd_shop, location, monkeypatch, make_job, broadcast_limit
 ):
     monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 3)
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(scorer, "SMALL_SNAPSHOT_ENTRIES", 0)
     shop = Shop(spark, odd_shop)
     job, read = make_job(spark, shop, location)
     job.catch_up(shop.topic(RATING_MESSAGES))
     assert_matches_sql(read(), JOBS[make_job][1], odd_shop)
 
 
-def test_a_stop_between_histories_and_lists_doubles_no_message(spark, odd_shop, location, monkeypatch):
+def test_a_stop_between_histories_and_lists_doubles_no_message(
+    spark, odd_shop, location, monkeypatch
+):
     shop = Shop(spark, odd_shop)
     job, read = stateful_recs(spark, shop, location)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
@@ -211,23 +213,34 @@ def test_a_stored_position_overrides_starting_from_the_latest(spark, tmp_path, l
     assert rows_of(job.read()) == [(1, 1, "a"), (2, 2, "b")]
 
 
-def test_repeats_are_recognised_from_state_kept_on_disk(spark, tmp_path, location):
+def test_repeats_are_compared_as_numbers_across_restarts(spark, tmp_path, location):
     topic = FileTopic(f"{tmp_path}/topic", RATING_MESSAGES)
-    with session_settings(spark, STATE_ON_DISK):
-        for delivery in ([(1, "1|2|0|4"), (2, "01|2|-0.0|4")], [(3, " 1|2|0.0|4|x"), (4, "1|2|0|3")]):
-            topic.send(messages(spark, *delivery))
-            job = ingest.DeduplicationStream(spark, location)
-            job.catch_up(topic)
+    for delivery in (["1|2|0|4", "01|2|-0.0|4"], [" 1|2|0.0|4|x", "1|2|0|3"]):
+        topic.send(messages(spark, *enumerate(delivery)))
+        job = ingest.DeduplicationStream(spark, location)
+        job.catch_up(topic)
     assert rows_of(job.read()) == [(1, 2, 0.0, 3), (1, 2, 0.0, 4)]
 
 
+def test_plain_log_files_can_feed_the_relay(spark, tmp_path, location):
+    (tmp_path / "logs").mkdir()
+    rating = b"INFO \xff PRODUCT_RATING_PREFIX:1|2|3|4\n"
+    (tmp_path / "logs" / "app.log.1").write_bytes(rating + b"INFO page view\n" + rating)
+    relayed = topic_at(f"text:{tmp_path}/messages", RATING_MESSAGES)
+    logs = topic_at(f"text:{tmp_path}/logs", APP_LOGS)
+    relay.LogRelay(spark, f"{tmp_path}/relay", relayed).catch_up(logs)
+    job = ingest.RatingIngestStream(spark, location)
+    job.catch_up(relayed)
+    assert rows_of(job.ratings.read().drop("message_id")) == [(1, 2, 3.0, 4)] * 2
+
+
 def test_kafka_rows_become_records_and_back(spark):
     topic = topic_at("kafka://a:9092,b:9092/ratings", RATING_MESSAGES)
     assert topic == KafkaTopic("a:9092,b:9092", "ratings", RATING_MESSAGES)
     consumed = spark.createDataFrame(
-        [(b"k", "1|2|é".encode(), 0, 1, NOON), (None, b"\xff", 1, 0, NOON), (None, None, 1, 1, NOON)],
+        [(b"k", "é".encode(), 0, 1, NOON), (None, b"\xff", 1, 0, NOON), (None, None, 1, 1, NOON)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
     records = topic.decode(consumed)
     assert [row.message_id for row in records.collect()] == [65536, 1, 65537]
-    assert topic.encode(records).collect() == [("k", "1|2|é"), (None, "\ufffd"), (None, None)]
+    assert topic.encode(records).collect() == [("k", "é"), (None, "\ufffd"), (None, None)]

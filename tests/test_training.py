@@ -1,4 +1,5 @@
 import math
+import time
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -56,6 +57,17 @@ def test_dividing_hot_ids_among_blocks_changes_neither_vectors_nor_loss(spark, s
     assert rmse == pytest.approx(brute_force.rmse(rows, users, products))
 
 
+def test_losing_the_cached_blocks_between_sweeps_changes_nothing(spark, shop, warm_start):
+    factors = shop.model().product_factors
+    with als.RatingBlocks.covered_by(als.PRODUCT, shop.ratings(), factors) as blocks:
+        _, halfway = blocks.fit(blocks.given_vectors(als.PRODUCT, factors), 1, [0.01])
+        for held_by_executors in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held_by_executors.unpersist(True)
+        model = blocks.model(*blocks.fit(halfway, 1, [0.01]))
+    *_, (_, products) = islice(brute_force.sweeps(*warm_start, 0.01), 2)
+    assert_same_vectors(vectors_of(model.product_factors), products)
+
+
 def test_no_block_holds_all_ratings_of_a_bestseller(spark):
     ratings = spark.range(30_000).selectExpr(
         "id AS user_id", "if(id % 3 = 0, -1, id % 500) AS product_id", "4D AS score"
@@ -67,8 +79,9 @@ def test_no_block_holds_all_ratings_of_a_bestseller(spark):
 def test_training_stops_at_the_first_sweep_that_gains_little(spark, odd_shop, warm_start):
     rows, expected = warm_start[0], []
     for sweep, model in enumerate(islice(brute_force.sweeps(*warm_start, 0.01), 30), start=1):
-        expected.append((sweep, brute_force.loss(rows, *model, 0.01), brute_force.rmse(rows, *model)))
-        if sweep > 1 and expected[-1][1] >= 0.99 * expected[-2][1]:
+        loss = brute_force.loss(rows, *model, 0.01)
+        expected.append((sweep, loss, brute_force.rmse(rows, *model)))
+        if sweep > 1 and loss >= 0.99 * expected[-2][1]:
             break
     assert_same_rows(queries.als_until_converged(spark, odd_shop).collect(), expected)
 
@@ -82,10 +95,11 @@ def test_a_restart_resumes_after_the_last_finished_sweep(
         factors = shop.model().product_factors
         return training.continue_training(shop.ratings(), factors, location, rule, run_id="night")
 
+    def stop_midway(rule, losses):
+        return len(losses) == finished_sweeps and stop()
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(
-            training.StoppingRule, "is_met", lambda _, losses: len(losses) == finished_sweeps and stop()
-        )
+        patch.setattr(training.StoppingRule, "is_met", stop_midway)
         run()
     measured, measure = [], als.RatingBlocks.loss_and_rmse
     monkeypatch.setattr(
@@ -130,14 +144,15 @@ def test_folding_in_users_refits_only_those_with_messages(spark, odd_shop, shop)
     assert {row.user_id for row in result.where("refreshed").collect()} == refitted.keys()
 
 
-def test_folding_in_products_adds_vectors_and_finds_their_neighbours(spark, odd_shop, shop, location):
+def test_folding_in_products_adds_vectors_and_finds_neighbours(spark, odd_shop, shop, location):
     users, known = vectors_of(shop.model().user_factors), vectors_of(shop.model().product_factors)
     rows = brute_force.triples(shop.ratings().collect() + [r[1:] for r in shop.events().collect()])
     usable = [row for row in rows if row[0] in users and row[1] not in known]
-    added, counts = brute_force.best_products(usable, users, 0.01), Counter(row[1] for row in usable)
+    added = brute_force.best_products(usable, users, 0.01)
+    counts = Counter(row[1] for row in usable)
     expected = []
     for product, vector in added.items():
-        cosines = {key: brute_force.cosine(vector, other) for key, other in known.items() if other.any()}
+        cosines = {key: brute_force.cosine(vector, known[key]) for key in known if known[key].any()}
         for rank, entry in enumerate(brute_force.ranked(cosines, 20), start=1):
             expected.append((product, rank, counts[product], *entry))
 
@@ -193,7 +208,8 @@ def test_the_split_is_even_and_independent_of_partitioning(spark, data_root):
 
     sides = defaultdict(list)
     for user, product, score, ts, side in stored.distinct().collect():
-        for group in ("all", f"user {user}", f"product {product}", f"score {score}", ts and ts >> 21):
+        month = None if ts is None else time.gmtime(ts)[:2]
+        for group in ("all", f"user {user}", f"product {product}", f"score {score}", month):
             sides[group].append(side == "test")
     assert all(abs(np.mean(tests) - 0.2) <= 3 / math.sqrt(len(tests)) for tests in sides.values())
 
