@@ -7,47 +7,32 @@ Netflix Prize", 2008). A sweep minimises it exactly for all users, then for all
 ``pyspark.ml`` fits the same model, but takes only 32-bit ids, cannot start from stored vectors,
 and solves a bestseller in one task. Here a half-sweep is one cogroup:
 
-* Ratings are cut into blocks once by user and once by product, and stay cached in place.
+* The blocks of ratings stay cached in place.
 * Only vectors are shuffled, each once to every block that uses it.
-* An id with too many ratings for one block is divided among several. Each yields a small Gram
-  matrix, and their sum gives exactly the same vector.
+* Each share of a divided id yields a small Gram matrix, and their sum gives the exact vector.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers
 from shelfwise.operators.arrow import to_matrix, to_vectors
+from shelfwise.operators.blocks import PEER, PRODUCT, USER, RatingBlocks
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.least_squares import (
-    BLOCK_SCHEMA,
-    SOLUTION_SCHEMA,
-    prepare_block,
-    solve_block,
-    solve_shares,
-)
+from shelfwise.operators.least_squares import SOLUTION_SCHEMA, solve_block, solve_shares
 from shelfwise.operators.model import FactorModel
-from shelfwise.runtime import cores, deal, materialize, run_together, spread
+from shelfwise.runtime import deal, materialize
 from shelfwise.settings import ModelSettings
 
-USER, PRODUCT = "user", "product"
-_PEER = {USER: PRODUCT, PRODUCT: USER}
-
-# A block needs at most one vector per rating, which bounds what a task holds. Below the minimum,
-# starting another task costs more than it saves.
-_MAX_BLOCK_BYTES = 256 << 20
-_MIN_BLOCK_NUMBERS = 500_000
-_SAMPLED_ROWS_PER_SHARE = 200
 _SWEEPS_BETWEEN_CHECKPOINTS = 5
 
 
@@ -56,75 +41,51 @@ def training_triples(ratings: DataFrame) -> DataFrame:
     return ratings.where(numbers.is_finite("score")).select("user_id", "product_id", "score")
 
 
-def rating_pairs(ratings: DataFrame, *further_keys: str) -> DataFrame:
-    """One row per rated pair: its number of finite scores, their mean and their scatter.
+def train(
+    ratings: DataFrame, settings: ModelSettings = ModelSettings(), block_rows: int | None = None
+) -> FactorModel:
+    """Fit the model to all ratings with a finite score, from a seeded random start."""
+    with RatingBlocks(ratings, vector_bytes(settings.rank), block_rows) as blocks:
+        solver = Solver(blocks, [settings.reg_param])
+        start = solver.random_vectors(PRODUCT, settings.rank, settings.seed)
+        return solver.model(*solver.fit(start, settings.sweeps))
+
 
-    A pair's squared error is ``scatter + weight * (score - prediction)²``, so repeats can be
-    reduced to this before any other shuffle without changing a fit or its error.
+def fold_in(side: str, ratings: DataFrame, peer_factors: DataFrame, reg_param: float) -> DataFrame:
+    """Fit the vectors of one side to ``ratings`` while the other side stays as it is.
+
+    Ratings of unknown peers are skipped; ``observation_count`` says how many were used.
     """
-    return (
-        ratings.where(numbers.is_finite("score"))
-        .groupBy("user_id", "product_id", *further_keys)
-        .agg(
-            F.expr("count(*) AS weight"),
-            F.expr("avg(score) AS score"),
-            F.expr("count(*) * var_pop(score) AS scatter"),
-        )
-    )
+    solver = Solver(blocks_covered_by(PEER[side], ratings, peer_factors), [reg_param])
+    solved = materialize(solver.solve(side, solver.given_vectors(PEER[side], peer_factors)))
+    return solver.factors(side, solved, "weight AS observation_count")
 
 
-class RatingBlocks(AbstractContextManager):
-    """Ratings laid out for half-sweeps. Inside a ``with`` block they stay cached between them.
+def blocks_covered_by(side: str, ratings: DataFrame, factors: DataFrame) -> RatingBlocks:
+    """Blocks of the ratings whose id on ``side`` has a vector among the ``factors``."""
+    key = f"{side}_id"
+    sample = factors.selectExpr("size(features) AS rank").first()
+    covered = lookup(ratings, factors.select(key), [key], "left_semi")
+    return RatingBlocks(covered, vector_bytes(sample.rank if sample else 1))
 
-    Vectors pass between the methods as ``(id, features, needed_in)``, where ``needed_in`` lists
-    the blocks that use them. They have ``width`` numbers, which travel packed in ``precision``.
+
+def vector_bytes(rank: int, models: int = 1, precision: str = "float64") -> int:
+    return rank * models * np.dtype(precision).itemsize
+
+
+@dataclass(frozen=True)
+class Solver:
+    """Half-sweeps over ``blocks``, for one model per value of ``reg_params`` in the same pass.
+
+    Vectors pass between the methods as ``(id, features, needed_in)``. Once solved, ``features``
+    holds the vectors of all models, packed into bytes in the given ``precision``.
     """
 
-    def __init__(
-        self,
-        ratings: DataFrame,
-        width: int,
-        precision: DTypeLike = np.float64,
-        block_rows: int | None = None,
-    ) -> None:
-        self._spark = ratings.sparkSession
-        self._precision = precision
-        self._pairs = placed = materialize(rating_pairs(ratings))
-        self._pair_count = self._pairs.count()
-
-        block_rows = block_rows or _MAX_BLOCK_BYTES // (width * np.dtype(precision).itemsize + 64)
-        self._block_count = self._count_blocks(width, block_rows)
-        shares = self._shares_of_hot_ids(share_rows=max(1, block_rows // 2))
-        self._split_sides = set(shares)
-        for side in _PEER:
-            placed = self._with_block(placed, side, shares.get(side))
-        self._sides = {side: self._blocks_by(placed, side) for side in _PEER}
-
-    @classmethod
-    def covered_by(cls, side: str, ratings: DataFrame, factors: DataFrame) -> RatingBlocks:
-        """Blocks of the ratings whose id on ``side`` is among the ``factors``."""
-        key = f"{side}_id"
-        sample = factors.selectExpr("size(features) AS width").first()
-        covered = lookup(ratings, factors.select(key), [key], "left_semi")
-        return cls(covered, sample.width if sample else 1)
-
-    def __enter__(self) -> RatingBlocks:
-        run_together(self._spark, *(rows.persist().count for rows in self._sides.values()))
-        return self
-
-    def __exit__(self, *exception) -> None:
-        for rows in self._sides.values():
-            rows.unpersist()
-
-    @property
-    def is_empty(self) -> bool:
-        return self._pair_count == 0
-
-    def blocks(self, side: str) -> DataFrame:
-        """One row per ``block`` of a side, with the ``peer_ids`` whose vectors it needs."""
-        return self._sides[side]
-
-    def random_vectors(self, side: str, rank: int, seed: int, models: int = 1) -> DataFrame:
+    blocks: RatingBlocks
+    reg_params: Sequence[float]
+    precision: str = "float64"
+
+    def random_vectors(self, side: str, rank: int, seed: int) -> DataFrame:
         """Starting vectors of about unit length that depend only on the id and the seed.
 
         Their numbers are positive. Scores are not centred, and such a start already holds the
@@ -132,51 +93,54 @@ class RatingBlocks(AbstractContextManager):
         """
         uniform = numbers.uniform(seed, "id", "i")
         vector = f"transform(sequence(1, {rank}), i -> float({uniform} * sqrt(3 / {rank})))"
-        return spread(self._routes(side), "id", "needed_in").selectExpr(
-            "*", f"flatten(array_repeat({vector}, {models})) AS features"
+        for_each_model = f"flatten(array_repeat({vector}, {len(self.reg_params)}))"
+        return deal(self.blocks.routes(side), "hash(id)", self.blocks.block_count).selectExpr(
+            "id", "needed_in", f"{for_each_model} AS features"
         )
 
     def given_vectors(self, side: str, factors: DataFrame) -> DataFrame:
-        """A factor table of one side, which must cover all of that side's ids in the ratings."""
-        return self._routes(side).join(factors.selectExpr(f"{side}_id AS id", "features"), "id")
+        """A factor table of one side, which must cover all of that side's ids in the blocks."""
+        vectors = factors.selectExpr(f"{side}_id AS id", "features")
+        return self.blocks.routes(side).join(vectors, "id")
 
-    def solve(self, side: str, peers: DataFrame, reg_params: Sequence[float]) -> DataFrame:
+    def solve(self, side: str, peers: DataFrame) -> DataFrame:
         """One half-sweep: the best vectors of ``side`` while those of its ``peers`` stay fixed."""
-        precision = self._precision
+        reg_params, precision = self.reg_params, self.precision
 
-        def per_block(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-            return solve_block(ratings, vectors, reg_params, precision)
+        def per_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
+            return solve_block(block, vectors, reg_params, precision)
 
         def per_split_id(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from solve_shares(shares, reg_params, precision).to_batches()
 
         sent = peers.selectExpr("explode(needed_in) AS block", "id", "features")
         solved = (
-            self.blocks(side)
+            self.blocks.of(side)
             .groupBy("block", "task")
-            .cogroup(deal(sent, "block", self._block_count).groupBy("block", "task"))
+            .cogroup(deal(sent, "block", self.blocks.block_count).groupBy("block", "task"))
             .applyInArrow(per_block, SOLUTION_SCHEMA)
         )
-        if side not in self._split_sides:
+        if not self.blocks.has_split_ids(side):
             return solved
         solved = materialize(solved)
         summed = solved.where("partial").groupBy("id").applyInArrow(per_split_id, SOLUTION_SCHEMA)
         return solved.where("NOT partial").unionByName(summed)
 
-    def fit(
-        self, products: DataFrame, sweeps: int, reg_params: Sequence[float]
-    ) -> tuple[DataFrame, DataFrame]:
+    def fit(self, products: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
         """The user and product vectors after ``sweeps`` sweeps from the given product vectors."""
         for sweep in range(1, sweeps):
-            products = self.solve(PRODUCT, self.solve(USER, products, reg_params), reg_params)
+            products = self.solve(PRODUCT, self.solve(USER, products))
             if sweep % _SWEEPS_BETWEEN_CHECKPOINTS == 0:
                 products = materialize(products)
-        users = materialize(self.solve(USER, products, reg_params))
-        return users, materialize(self.solve(PRODUCT, users, reg_params))
+        users = materialize(self.solve(USER, products))
+        return users, materialize(self.solve(PRODUCT, users))
+
+    def model(self, users: DataFrame, products: DataFrame) -> FactorModel:
+        return FactorModel(self.factors(USER, users), self.factors(PRODUCT, products))
 
     def factors(self, side: str, solved: DataFrame, *further_columns: str) -> DataFrame:
         """Solved vectors, unpacked into the layout of a factor table."""
-        precision = self._precision
+        precision = self.precision
 
         @F.arrow_udf("array<double>")
         def unpack(features: pa.Array) -> pa.Array:
@@ -186,19 +150,15 @@ class RatingBlocks(AbstractContextManager):
             f"id AS {side}_id", "features", *further_columns
         )
 
-    def model(self, users: DataFrame, products: DataFrame) -> FactorModel:
-        return FactorModel(self.factors(USER, users), self.factors(PRODUCT, products))
-
-    def with_predictions(
-        self, pairs: DataFrame, users: DataFrame, products: DataFrame, models: int
-    ) -> DataFrame:
+    def predict(self, pairs: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
         """Add ``predictions``, one per model, to the pairs whose ids both have a solved vector."""
-        precision = self._precision
+        models, precision = len(self.reg_params), self.precision
 
         @F.arrow_udf("array<double>")
         def dot_products(left: pa.Array, right: pa.Array) -> pa.Array:
-            terms = to_matrix(left, precision) * to_matrix(right, precision)
-            return to_vectors(terms.reshape(len(left), models, -1).sum(axis=2, dtype=np.float64))
+            shape = (len(left), models, -1)
+            left, right = (to_matrix(side, precision).reshape(shape) for side in (left, right))
+            return to_vectors(np.vecdot(left, right).astype(np.float64))
 
         packed = FactorModel(
             users.selectExpr("id AS user_id", "features"),
@@ -208,93 +168,11 @@ class RatingBlocks(AbstractContextManager):
         return packed.with_vectors(pairs).select(*pairs.columns, predictions)
 
     def loss_and_rmse(self, solved: DataFrame) -> tuple[float, float]:
-        """The loss and the training error after the half-sweep that gave ``solved``."""
+        """A single model's loss and training error after the half-sweep that gave ``solved``."""
         error, penalty = solved.selectExpr("sum(squared_error)", "sum(penalty)").first()
         rating_count, scatter = self._rating_count_and_scatter
         return scatter + error + penalty, math.sqrt((scatter + error) / rating_count)
 
     @cached_property
     def _rating_count_and_scatter(self) -> tuple[int, float]:
-        return self._pairs.selectExpr("sum(weight)", "sum(scatter)").first()
-
-    def _count_blocks(self, width: int, block_rows: int) -> int:
-        """As few blocks as fit, since each costs copies of vectors, in whole waves of tasks."""
-        worthwhile = math.ceil(self._pair_count * width / _MIN_BLOCK_NUMBERS)
-        wave = max(1, min(cores(self._spark), worthwhile))
-        return wave * max(1, math.ceil(self._pair_count / block_rows / wave))
-
-    def _shares_of_hot_ids(self, share_rows: int) -> dict[str, DataFrame]:
-        """For each side that has any, the ids to divide and their number of ``shares``.
-
-        The result is exact with any number of shares, so a sample of the pairs can set it.
-        """
-        rate = min(1.0, _SAMPLED_ROWS_PER_SHARE / share_rows)
-        draw = numbers.uniform(0, "user_id", "product_id")
-        hot = (
-            self._pairs.where(f"{draw} < {numbers.double(rate)}")
-            .selectExpr(f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id) AS (side, id)")
-            .groupBy("side", "id")
-            .agg(F.expr(f"ceil(count(*) / {round(rate * share_rows)}) AS shares"))
-            .where("shares > 1")
-        )
-        if self._pair_count <= share_rows or hot.isEmpty():
-            return {}
-        hot = materialize(hot)
-        by_side = {side: hot.where(f"side = '{side}'").drop("side") for side in _PEER}
-        return {side: ids for side, ids in by_side.items() if not ids.isEmpty()}
-
-    def _with_block(self, pairs: DataFrame, side: str, shares: DataFrame | None) -> DataFrame:
-        """Give every pair its block on one side. The shares of a split id take adjacent blocks."""
-        key, peer_key = f"{side}_id", f"{_PEER[side]}_id"
-        if shares is None:
-            pairs = pairs.selectExpr("*", "1 AS shares")
-        else:
-            pairs = lookup(pairs, shares.toDF(key, "shares"), [key], "left").fillna({"shares": 1})
-        first = f"pmod(xxhash64({key}), {self._block_count})"
-        share = f"pmod(xxhash64({key}, {peer_key}), shares)"
-        return pairs.selectExpr(
-            "* EXCEPT (shares)",
-            f"CAST(({first} + {share}) % {self._block_count} AS int) AS {side}_block",
-            f"shares > 1 AS {side}_split",
-        )
-
-    def _blocks_by(self, placed: DataFrame, side: str) -> DataFrame:
-        rows = placed.selectExpr(
-            f"{side}_block AS block",
-            f"{side}_id AS id",
-            f"{side}_split AS split",
-            f"{_PEER[side]}_block AS peer_block",
-            f"{_PEER[side]}_id AS peer_id",
-            "weight",
-            "score",
-        )
-        grouped = deal(rows, "block", self._block_count).groupBy("block", "task")
-        return deal(grouped.applyInArrow(prepare_block, BLOCK_SCHEMA), "block", self._block_count)
-
-    def _routes(self, side: str) -> DataFrame:
-        return (
-            self.blocks(_PEER[side])
-            .selectExpr("block", "explode(peer_ids) AS id")
-            .groupBy("id")
-            .agg(F.expr("collect_list(block) AS needed_in"))
-        )
-
-
-def train(
-    ratings: DataFrame, settings: ModelSettings = ModelSettings(), block_rows: int | None = None
-) -> FactorModel:
-    """Fit the model to all ratings with a finite score, from a seeded random start."""
-    with RatingBlocks(ratings, settings.rank, block_rows=block_rows) as blocks:
-        start = blocks.random_vectors(PRODUCT, settings.rank, settings.seed)
-        return blocks.model(*blocks.fit(start, settings.sweeps, [settings.reg_param]))
-
-
-def fold_in(side: str, ratings: DataFrame, peer_factors: DataFrame, reg_param: float) -> DataFrame:
-    """Fit the vectors of one side to ``ratings`` while the other side stays as it is.
-
-    Ratings of unknown peers are skipped; ``observation_count`` says how many were used.
-    """
-    peer = _PEER[side]
-    blocks = RatingBlocks.covered_by(peer, ratings, peer_factors)
-    solved = materialize(blocks.solve(side, blocks.given_vectors(peer, peer_factors), [reg_param]))
-    return blocks.factors(side, solved, "weight AS observation_count")
+        return self.blocks.pairs.selectExpr("sum(weight)", "sum(scatter)").first()

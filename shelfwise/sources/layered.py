@@ -7,7 +7,7 @@ table: its layers. Reading is a union of the layers that keeps the winning row o
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,8 @@ from shelfwise.schemas import Table
 from shelfwise.sources.files import OwnFolder
 from shelfwise.sources.versions import VersionedFolder
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class LayeredTable:
     """A table that changes by upserts on ``keys``, or only grows if it has none.
@@ -46,10 +48,13 @@ class LayeredTable:
         self._own_layers: dict[int, OwnFolder] = {}
         self._retired: list[tuple[float, OwnFolder]] = []
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later changes do not affect the DataFrame."""
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        """The table as it stands now; later changes do not affect the DataFrame.
+
+        ``only`` selects keys before the layers are merged, so that no other rows are shuffled.
+        """
         latest = self._versions.latest()
-        return self._merged(latest.note["layers"] if latest else [])
+        return self._merged(latest.note["layers"] if latest else [], only)
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that does not exist yet; an existing one is left as it is."""
@@ -70,10 +75,12 @@ class LayeredTable:
         if len(layers) > self._max_layers:
             self._merge_small_layers(layers, batch)
 
-    def _merged(self, layers: list[int]) -> DataFrame:
+    def _merged(self, layers: list[int], only: KeyFilter | None = None) -> DataFrame:
         if not layers:
             return self._table.of(self._spark, [])
         rows = self._versions.read(self._stored, layers)
+        if only is not None:
+            rows = only(rows)
         if self._keys and len(layers) > 1:
             rows = first_per_key(rows, self._keys, ", ".join([*self._newest_first, "layer DESC"]))
         return rows.drop("layer")

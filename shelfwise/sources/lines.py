@@ -12,14 +12,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line)`` of a UTF-8 file, folder or glob, numbered from 1 in file-name order.
 
     The numbers say where a quarantined line stands and which listing of a product is the last.
-    Spark reads splits in any order, so a first pass counts the lines of each split. Only that
-    summary, one row per split, is sorted; the lines themselves are not.
+    How Spark cuts files into splits depends on the executors present, so the lines are stored
+    with their split first. Only a summary of one row per split is sorted; the lines are not.
     """
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS scan_id",
-        "value AS line",
+    lines = materialize(
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS scan_id",
+            "value AS line",
+        )
     )
     offsets = (
         lines.groupBy("file", "split_start")

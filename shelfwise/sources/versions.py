@@ -89,6 +89,8 @@ class VersionedFolder:
         number = max(self._numbers(), default=0) + 1
         version = Version(number, OwnFolder(self._root, _folder_name(number)), note)
         yield version
+        if self.folder(number + 1).exists():
+            raise RuntimeError(f"another job has begun to publish at {self._root.path}")
         (version.folder / _NOTE_FILE).write_text(json.dumps(version.note, indent=2))
 
     def read(self, table: Table, numbers: Sequence[int]) -> DataFrame:

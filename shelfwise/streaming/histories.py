@@ -50,7 +50,7 @@ class _RecentRatings:
         self.table.upsert(nest(newest, ["user_id"], _ENTRY), batch)
 
     def entries_of(self, active: BatchKeys) -> DataFrame:
-        return flatten(active.rows_of(self.table.read()))
+        return flatten(self.table.read(only=active.rows_of))
 
 
 class RecentRatingsStream(StreamJob):
@@ -135,7 +135,7 @@ class StatefulRecsStream(StreamJob):
         stored = history.datable_ratings(active.narrow(self._ratings()))
         stored = lookup(stored, newest, ["user_id"], "left_semi", also="ts <= until")
         rated = rated_pairs(
-            stored.unionByName(active.narrow(self._rated.read()), allowMissingColumns=True)
+            stored.unionByName(self._rated.read(only=active.narrow), allowMissingColumns=True)
         )
         items = messages.drop("rank").unionByName(stored, allowMissingColumns=True)
         with cached(history.timeline_ends(items, self._settings.history_size)) as recent:

@@ -83,9 +83,9 @@ class TrendingStream(StreamJob):
         """Counts only grow, so a window's leaders are its old ones or among the changed."""
         with cached(self._leaders(changed)) as challengers:
             touched = challengers.where("rank = 1").select("window_start")
-            incumbents = flatten(self._windows.read().join(touched, "window_start", "left_semi"))
+            incumbents = self._windows.read(lambda rows: rows.join(touched, "window_start", "semi"))
             counts = (
-                challengers.unionByName(incumbents)
+                challengers.unionByName(flatten(incumbents))
                 .groupBy("window_start", "product_id")
                 .agg(F.expr("max(rating_count) AS rating_count"))
             )

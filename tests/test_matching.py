@@ -208,3 +208,13 @@ def test_the_approximate_queries_keep_their_bounds(spark, request, shop_name):
         lists.approx_user_recs(spark, data_dir).collect(),
         lists.user_top_k(spark, data_dir).collect(),
     )
+
+
+@pytest.mark.parametrize("vectors", [[[1.0, 2.0]], [[1.0, 2.0], [-1.0, -2.0]] * 3], ids=len)
+def test_the_approximate_searches_cope_with_a_degenerate_catalog(spark, vectors):
+    products = factor_table(spark, schemas.PRODUCT_FACTORS, np.array(vectors))
+    model = FactorModel(products.toDF("user_id", "features"), products)
+    pairs = approximate.approx_similar_pairs(products)
+    assert rows_of(pairs) == rows_of(similarity.similar_pairs(products))
+    found = approximate.approx_user_top_k(model)
+    assert_nearly_best_lists(found.collect(), recommend.user_top_k(model).collect())

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
-from shelfwise.operators import evaluation, history, recommend, scoring, serving, statistics
+from shelfwise import schemas
+from shelfwise.operators import als, evaluation, history, recommend, scoring, serving, statistics
+from shelfwise.operators.blocks import PRODUCT, USER, RatingBlocks
 from shelfwise.operators.joins import lookup
 from shelfwise.queries.shop import Shop
+from shelfwise.runtime import materialize
+from shelfwise.sources.layered import LayeredTable
 from shelfwise.streaming.keys import BatchKeys
 from tests.support import final_plan, session_settings
 
@@ -76,3 +80,22 @@ def test_a_small_batch_becomes_a_filter_in_the_scan(spark, shop):
     assert "PushedFilters: [In(user_id" in final_plan(users.narrow(shop.ratings()))
     cache = users.narrow(shop.recent_lists(), "list_key", history.cache_key)
     assert "PushedFilters: [In(list_key" in final_plan(cache)
+
+
+def test_a_large_batch_filters_a_layered_table_before_its_shuffle(spark, shop, location):
+    table = LayeredTable(spark, location, schemas.LIVE_RECS, ["user_id"])
+    for _ in range(2):
+        table.upsert(shop.read(schemas.LIVE_RECS))
+    users = shop.ratings().select("user_id").union(spark.range(1000)).distinct()
+    plan = final_plan(table.read(only=BatchKeys(users).rows_of))
+    assert re.search("Window .*Exchange hashpartitioning.*BroadcastHashJoin", plan, re.DOTALL)
+
+
+def test_a_half_sweep_shuffles_vectors_but_not_ratings(shop):
+    with RatingBlocks(shop.ratings(), als.vector_bytes(4), block_rows=500) as blocks:
+        solver = als.Solver(blocks, [0.1])
+        products = materialize(solver.random_vectors(PRODUCT, rank=4, seed=1))
+        plan = final_plan(solver.solve(USER, products))
+    above_the_cached_ratings = plan.split("InMemoryTableScan")[0]
+    assert "FlatMapCoGroupsInArrow" in above_the_cached_ratings
+    assert "Exchange" not in above_the_cached_ratings

@@ -8,6 +8,7 @@ import pytest
 
 from shelfwise import schemas
 from shelfwise.operators import als, evaluation
+from shelfwise.operators.blocks import PRODUCT, RatingBlocks
 from shelfwise.operators.model import FactorModel
 from shelfwise.plans import training, tuning, workflows
 from shelfwise.queries import model as queries
@@ -46,11 +47,11 @@ def test_dividing_hot_ids_among_blocks_changes_neither_vectors_nor_loss(spark, s
     rows, start = warm_start
     users, products = next(brute_force.sweeps(rows, start, 0.01))
     ratings = frame(spark, schemas.RATINGS, [(*row, 0) for row in rows])
-    with als.RatingBlocks(ratings, width=50, block_rows=24) as blocks:
-        given = blocks.given_vectors(als.PRODUCT, shop.model().product_factors)
-        solved = blocks.fit(given, 1, [0.01])
-        model = blocks.model(*solved)
-        loss, rmse = blocks.loss_and_rmse(solved[1])
+    with RatingBlocks(ratings, als.vector_bytes(50), block_rows=24) as blocks:
+        solver = als.Solver(blocks, [0.01])
+        solved = solver.fit(solver.given_vectors(PRODUCT, shop.model().product_factors), 1)
+        model = solver.model(*solved)
+        loss, rmse = solver.loss_and_rmse(solved[1])
     assert_same_vectors(vectors_of(model.user_factors), users)
     assert_same_vectors(vectors_of(model.product_factors), products)
     assert loss == pytest.approx(brute_force.loss(rows, users, products, 0.01))
@@ -59,11 +60,12 @@ def test_dividing_hot_ids_among_blocks_changes_neither_vectors_nor_loss(spark, s
 
 def test_losing_the_cached_blocks_between_sweeps_changes_nothing(spark, shop, warm_start):
     factors = shop.model().product_factors
-    with als.RatingBlocks.covered_by(als.PRODUCT, shop.ratings(), factors) as blocks:
-        _, halfway = blocks.fit(blocks.given_vectors(als.PRODUCT, factors), 1, [0.01])
+    with als.blocks_covered_by(PRODUCT, shop.ratings(), factors) as blocks:
+        solver = als.Solver(blocks, [0.01])
+        _, halfway = solver.fit(solver.given_vectors(PRODUCT, factors), 1)
         for held_by_executors in spark.sparkContext._jsc.getPersistentRDDs().values():
             held_by_executors.unpersist(True)
-        model = blocks.model(*blocks.fit(halfway, 1, [0.01]))
+        model = solver.model(*solver.fit(halfway, 1))
     *_, (_, products) = islice(brute_force.sweeps(*warm_start, 0.01), 2)
     assert_same_vectors(vectors_of(model.product_factors), products)
 
@@ -72,8 +74,8 @@ def test_no_block_holds_all_ratings_of_a_bestseller(spark):
     ratings = spark.range(30_000).selectExpr(
         "id AS user_id", "if(id % 3 = 0, -1, id % 500) AS product_id", "4D AS score"
     )
-    blocks = als.RatingBlocks(ratings, width=4, block_rows=1000)
-    assert max(len(row.peer_ids) for row in blocks.blocks(als.PRODUCT).collect()) < 2000
+    blocks = RatingBlocks(ratings, als.vector_bytes(4), block_rows=1000)
+    assert max(len(row.peer_ids) for row in blocks.of(PRODUCT).collect()) < 2000
 
 
 def test_training_stops_at_the_first_sweep_that_gains_little(spark, odd_shop, warm_start):
@@ -101,9 +103,9 @@ def test_a_restart_resumes_after_the_last_finished_sweep(
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(training.StoppingRule, "is_met", stop_midway)
         run()
-    measured, measure = [], als.RatingBlocks.loss_and_rmse
+    measured, measure = [], als.Solver.loss_and_rmse
     monkeypatch.setattr(
-        als.RatingBlocks, "loss_and_rmse", lambda *args: measured.append(1) or measure(*args)
+        als.Solver, "loss_and_rmse", lambda *args: measured.append(1) or measure(*args)
     )
     model = training.load_model(run())
 
@@ -124,6 +126,13 @@ def test_a_trained_model_minimises_the_loss_and_fits_the_sample(spark, sample_sh
     assert_same_vectors(vectors_of(queries.item_factors(spark, sample_shop)), products)
 
 
+def test_an_absurd_score_leaves_all_vectors_finite(spark):
+    rows = [(user, product, 4.0, 0) for user in range(3) for product in range(3)]
+    rows += [(9, product, 1.7e12, 0) for product in range(5, 9)]
+    model = als.train(frame(spark, schemas.RATINGS, rows + [(8, *row[1:]) for row in rows[9:]]))
+    assert np.isfinite(list(vectors_of(model.product_factors).values())).all()
+
+
 def test_the_seed_alone_decides_the_model(shop, location):
     published = training.train_model(shop.ratings(), location, SMALL_MODEL)
     reloaded = vectors_of(training.load_model(published).user_factors)
@@ -224,9 +233,9 @@ def test_each_trial_equals_a_fit_of_its_own_on_the_training_rows(shop, location)
     tuned = tuning.tune(shop.ratings(), location, SMALL_GRID)
     trials = sorted(tuned.read(schemas.TRIALS).collect())
     assert [row[:3] for row in trials] == [(1, 2, 1.0), (2, 2, 0.05), (3, 30, 1.0), (4, 30, 0.05)]
-    blocks = als.RatingBlocks(training_rows, width=1)
+    single = als.Solver(RatingBlocks(training_rows, als.vector_bytes(30)), [1.0])
     for trial in trials:
-        start = vectors_of(blocks.random_vectors(als.PRODUCT, trial.model_rank, SMALL_GRID.seed))
+        start = vectors_of(single.random_vectors(PRODUCT, trial.model_rank, SMALL_GRID.seed))
         *_, (users, products) = islice(brute_force.sweeps(train, start, trial.reg_param), 2)
         warm = [row for row in test if row[0] in users and row[1] in products]
         predictions = {(u, p): users[u] @ products[p] for u, p, _ in warm}
@@ -255,13 +264,13 @@ def test_the_earlier_trial_wins_a_tie_and_no_error_comes_last(spark):
 
 def test_a_restarted_refresh_fits_only_the_unfinished_trials(shop, location, monkeypatch):
     rating_lines = shop.read(schemas.RATING_LINES)
-    started, stopping, start = [], {30}, als.RatingBlocks.random_vectors
+    started, stopping, start = [], {30}, als.Solver.random_vectors
 
-    def watched_start(blocks, side, rank, seed, models=1):
-        started.append((rank, models))
-        return stop() if rank in stopping else start(blocks, side, rank, seed, models)
+    def watched_start(solver, side, rank, seed):
+        started.append((rank, len(solver.reg_params)))
+        return stop() if rank in stopping else start(solver, side, rank, seed)
 
-    monkeypatch.setattr(als.RatingBlocks, "random_vectors", watched_start)
+    monkeypatch.setattr(als.Solver, "random_vectors", watched_start)
     with pytest.raises(Stopped):
         workflows.tuned_offline_refresh(rating_lines, location, SMALL_GRID, run_id="night")
     started.clear()
