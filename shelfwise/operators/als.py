@@ -45,8 +45,9 @@ def train(
     ratings: DataFrame, settings: ModelSettings = ModelSettings(), block_rows: int | None = None
 ) -> FactorModel:
     """Fit the model to all ratings with a finite score, from a seeded random start."""
-    with RatingBlocks(ratings, vector_bytes(settings.rank), block_rows) as blocks:
-        solver = Solver(blocks, [settings.reg_param])
+    precision = "float32" if settings.single_precision else "float64"
+    with RatingBlocks(ratings, vector_bytes(settings.rank, 1, precision), block_rows) as blocks:
+        solver = Solver(blocks, [settings.reg_param], precision)
         start = solver.random_vectors(PRODUCT, settings.rank, settings.seed)
         return solver.model(*solver.fit(start, settings.sweeps))
 

@@ -21,12 +21,13 @@ def _require_positive(**values: float) -> None:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the factor model is trained."""
+    """How the factor model is trained. ``single_precision`` halves the shuffle of each sweep."""
 
     rank: int = 50
     sweeps: int = 5
     reg_param: float = 0.01
     seed: int = 42
+    single_precision: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(rank=self.rank, sweeps=self.sweeps, reg_param=self.reg_param)

@@ -149,7 +149,9 @@ def random_vectors(kind, count, seed):
         vectors = 0.7 * vectors + centres[rng.integers(40, size=count)]
     if kind == "copies":
         vectors[::3] = vectors[0]
-    if kind == "sparse":
+    if kind == "mixed":
+        vectors[300:] = 0.7 * vectors[300:] + rng.normal(size=50)
+    if kind in ("sparse", "mixed"):
         vectors[:30] = vectors[30:60] + 0.8 * rng.normal(size=(30, 50))
     vectors[-1] = 0
     return vectors * rng.uniform(0.5, 2, size=(count, 1))
@@ -178,7 +180,7 @@ def assert_nearly_best_lists(found, exact):
     assert sum(row.score >= cutoffs[row.user_id] for row in found) >= 0.9 * len(exact)
 
 
-@pytest.mark.parametrize("kind", ["clustered", "unstructured", "copies", "sparse"])
+@pytest.mark.parametrize("kind", ["clustered", "unstructured", "copies", "sparse", "mixed"])
 def test_the_approximate_search_finds_nearly_all_similar_pairs(spark, kind):
     factors = factor_table(spark, schemas.PRODUCT_FACTORS, random_vectors(kind, 900, seed=1))
     found = approximate.approx_similar_pairs(factors, sample_size=200, block_vectors=250)

@@ -1,6 +1,7 @@
 import math
 import time
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import islice
 
 import numpy as np
@@ -138,7 +139,9 @@ def test_the_seed_alone_decides_the_model(shop, location):
     reloaded = vectors_of(training.load_model(published).user_factors)
     reshuffled = als.train(shop.ratings().repartition(5), SMALL_MODEL, block_rows=200)
     assert_same_vectors(vectors_of(reshuffled.user_factors), reloaded)
-    assert published.note["settings"] == {"rank": 4, "sweeps": 2, "reg_param": 0.1, "seed": 42}
+    assert ModelSettings(**published.note["settings"]) == SMALL_MODEL
+    halved = als.train(shop.ratings(), replace(SMALL_MODEL, single_precision=True), block_rows=60)
+    assert_same_vectors(vectors_of(halved.user_factors), reloaded, tolerance=1e-4)
 
 
 def test_folding_in_users_refits_only_those_with_messages(spark, odd_shop, shop):
