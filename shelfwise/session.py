@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Stream state has no watermark, so it belongs on disk and not on the heap.
-STATE_ON_DISK = {
+from shelfwise.streaming.keys import MAX_LISTED_KEYS
+
+# Each of these applies unless the user has chosen otherwise.
+_DEFAULTS = {
+    # Stream state has no watermark, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # For a longer list of ids, Parquet checks only their overall range and skips next to nothing.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
+    # Adaptive execution may shrink a small cached batch, and join without sorting where that fits.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # Sweeps and micro-batches build the same plans again and again. These settings keep their compiled
@@ -21,18 +29,13 @@ _QUICK_PLANNING = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# Lets adaptive execution shrink a small cached batch, and join without sorting where that fits.
-_MORE_ADAPTIVE = {
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
-
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The cluster itself comes from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(name).config(map=_QUICK_PLANNING | (settings or {}))
     spark = builder.getOrCreate()
-    for key, value in (STATE_ON_DISK | _MORE_ADAPTIVE).items():
-        if not spark.sparkContext.getConf().contains(key):
+    chosen = spark.sparkContext.getConf()
+    for key, value in _DEFAULTS.items():
+        if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark

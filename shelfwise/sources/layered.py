@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,13 @@ from shelfwise.sources.versions import VersionedFolder
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
+_LARGE_LAYER_BYTES = 4 << 30
+
+
+class _Layer(NamedTuple):
+    version: int
+    size: int
+
 
 class LayeredTable:
     """A table that changes by upserts on ``keys``, or only grows if it has none.
@@ -53,8 +62,8 @@ class LayeredTable:
 
         ``only`` selects keys before the layers are merged, so that no other rows are shuffled.
         """
-        latest = self._versions.latest()
-        return self._merged(latest.note["layers"] if latest else [], only)
+        layers, _ = self._state()
+        return self._merged(layers, only)
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that does not exist yet; an existing one is left as it is."""
@@ -66,26 +75,31 @@ class LayeredTable:
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows``, one per key. Repeating the last labelled ``batch`` does nothing."""
-        latest = self._versions.latest()
-        layers, last_batch = (latest.note["layers"], latest.note["batch"]) if latest else ([], None)
+        layers, last_batch = self._state()
         if batch is not None and batch == last_batch:
             return
         batch = batch or last_batch
         layers = self._publish(rows, layers, batch)
-        if len(layers) > self._max_layers:
-            self._merge_small_layers(layers, batch)
+        if count := self._layers_to_merge(layers):
+            self._publish(self._merged(layers[-count:]), layers[:-count], batch)
+
+    def _state(self) -> tuple[list[_Layer], str | None]:
+        latest = self._versions.latest()
+        if latest is None:
+            return [], None
+        return [_Layer(**layer) for layer in latest.note["layers"]], latest.note["batch"]
 
-    def _merged(self, layers: list[int], only: KeyFilter | None = None) -> DataFrame:
+    def _merged(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
         if not layers:
             return self._table.of(self._spark, [])
-        rows = self._versions.read(self._stored, layers)
+        rows = self._versions.read(self._stored, [layer.version for layer in layers])
         if only is not None:
             rows = only(rows)
         if self._keys and len(layers) > 1:
             rows = first_per_key(rows, self._keys, ", ".join([*self._newest_first, "layer DESC"]))
         return rows.drop("layer")
 
-    def _publish(self, rows: DataFrame, on_top_of: list[int], batch: str | None) -> list[int]:
+    def _publish(self, rows: DataFrame, on_top_of: list[_Layer], batch: str | None) -> list[_Layer]:
         if self._keys:
             rows = rows.sortWithinPartitions(*self._keys)
         with self._versions.publish(
@@ -96,22 +110,30 @@ class LayeredTable:
             batch=batch,
         ) as version:
             version.write(self._stored, rows.selectExpr("*", f"{version.number} AS layer"))
-            version.note["layers"] = layers = [*on_top_of, version.number]
+            layers = [*on_top_of, _Layer(version.number, version.folder.size())]
+            version.note["layers"] = [layer._asdict() for layer in layers]
         self._own_layers[version.number] = version.folder
-        self._retire_all_but(layers)
+        self._retire_all_but({layer.version for layer in layers})
         return layers
 
-    def _merge_small_layers(self, layers: list[int], batch: str | None) -> None:
-        """An older layer joins the merge only once the newer ones have half its size together."""
-        sizes = [self._versions.folder(number).size() for number in layers]
-        first = len(layers) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        self._publish(self._merged(layers[first:]), layers[:first], batch)
+    def _layers_to_merge(self, layers: list[_Layer]) -> int:
+        """How many of the newest layers. An older one joins once they have half its size together.
 
-    def _retire_all_but(self, layers: list[int]) -> None:
+        Without keys, merging only saves files, so large layers are left alone for good.
+        """
+        sizes = [layer.size for layer in reversed(layers)]
+        if not self._keys:
+            sizes = list(takewhile(lambda size: size < _LARGE_LAYER_BYTES, sizes))
+        if len(sizes) <= self._max_layers:
+            return 0
+        count = 2
+        while count < len(sizes) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return count
+
+    def _retire_all_but(self, in_use: set[int]) -> None:
         now = time.monotonic()
-        for number in self._own_layers.keys() - set(layers):
+        for number in self._own_layers.keys() - in_use:
             self._retired.append((now + self._retain_seconds, self._own_layers.pop(number)))
         while self._retired and self._retired[0][0] <= now:
             self._retired.pop(0)[1].remove()

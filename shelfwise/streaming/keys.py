@@ -16,8 +16,9 @@ MAX_BROADCAST_KEYS = 2_000_000
 class BatchKeys:
     """The ids that one batch touches, given as a single column of ``distinct_ids``.
 
-    A few ids become a filter that Spark pushes into the scan, which skips most of a table that is
-    sorted by them. More would touch most files anyway, and are broadcast up to a fixed number.
+    A few ids become a filter that Spark pushes into the scan, which then skips the other parts of
+    a table that is sorted by them. More ids are broadcast, up to a fixed number, and filter a full
+    scan. Beyond that, the batch is large enough to be worth an ordinary join.
     """
 
     def __init__(self, distinct_ids: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwise import schemas
@@ -75,9 +77,16 @@ def test_counting_ratings_reads_only_the_product_column(shop):
     assert "ReadSchema: struct<product_id:bigint>" in final_plan(counts)
 
 
-def test_a_small_batch_becomes_a_filter_in_the_scan(spark, shop):
-    users = BatchKeys(spark.range(3).toDF("user_id"))
-    assert "PushedFilters: [In(user_id" in final_plan(users.narrow(shop.ratings()))
+def test_a_small_batch_reads_only_the_row_groups_of_its_users(spark, shop, tmp_path):
+    path = str(tmp_path / "sorted.parquet")
+    table = pa.table({"user_id": range(100_000)})
+    pq.write_table(table, path, row_group_size=100, use_dictionary=False)
+    users = BatchKeys(spark.range(0, 100_000, 2000).toDF("user_id"))
+
+    found = users.narrow(spark.read.parquet(path))
+    assert len(found.collect()) == 50
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 50 * 100
     cache = users.narrow(shop.recent_lists(), "list_key", history.cache_key)
     assert "PushedFilters: [In(list_key" in final_plan(cache)
 
