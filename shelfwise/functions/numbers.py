@@ -22,8 +22,14 @@ def finite_or_null(value: str) -> str:
 
 
 def ranking_value(value: str) -> str:
-    """The value without its last digits, which depend on the order in which Spark added it up."""
-    return f"round({value}, {RANKING_DECIMALS})"
+    """The value without its last digits, which depend on the order in which Spark added it up.
+
+    Spark's ``round`` takes every double through decimal text, which is slow. Large values have no
+    such digits to lose.
+    """
+    scale = f"1e{RANKING_DECIMALS}"
+    rounded = f"sign({value}) * floor(abs({value}) * {scale} + 0.5D) / {scale}"
+    return f"if(abs({value}) < 1e9, {rounded}, {value})"
 
 
 def dot(left: str, right: str) -> str:

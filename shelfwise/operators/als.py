@@ -105,7 +105,11 @@ class Solver:
         return self.blocks.routes(side).join(vectors, "id")
 
     def solve(self, side: str, peers: DataFrame) -> DataFrame:
-        """One half-sweep: the best vectors of ``side`` while those of its ``peers`` stay fixed."""
+        """One half-sweep: the best vectors of ``side`` while those of its ``peers`` stay fixed.
+
+        A large one is stored at once, so that only its own shuffle is on disk, and is all that a
+        lost executor can cost. Small ones are left to be chained into one query.
+        """
         reg_params, precision = self.reg_params, self.precision
 
         def per_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -122,7 +126,7 @@ class Solver:
             .applyInArrow(per_block, SOLUTION_SCHEMA)
         )
         if not self.blocks.has_split_ids(side):
-            return solved
+            return materialize(solved) if self.blocks.is_large else solved
         solved = materialize(solved)
         summed = solved.where("partial").groupBy("id").applyInArrow(per_split_id, SOLUTION_SCHEMA)
         return solved.where("NOT partial").unionByName(summed)

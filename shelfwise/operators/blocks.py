@@ -7,7 +7,7 @@ ratings for one block is divided into shares that go to different blocks.
 from __future__ import annotations
 
 import math
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import numbers
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.least_squares import BLOCK_SCHEMA, prepare_block
-from shelfwise.runtime import cores, deal, materialize, run_together
+from shelfwise.runtime import cached, cores, deal, materialize, prompt_shuffle_cleanup, run_together
 
 USER, PRODUCT = "user", "product"
 PEER = {USER: PRODUCT, PRODUCT: USER}
@@ -52,6 +52,7 @@ class RatingBlocks(AbstractContextManager):
         self, ratings: DataFrame, vector_bytes: int, block_rows: int | None = None
     ) -> None:
         self._spark = ratings.sparkSession
+        self._held = ExitStack()
         self.pairs = materialize(rating_pairs(ratings))
         self.pair_count = self.pairs.count()
 
@@ -63,12 +64,20 @@ class RatingBlocks(AbstractContextManager):
         self._sides = {side: self._blocks_by(placed, side) for side in PEER}
 
     def __enter__(self) -> RatingBlocks:
-        run_together(self._spark, *(blocks.persist().count for blocks in self._sides.values()))
+        with ExitStack() as held:
+            sides = [held.enter_context(cached(blocks)) for blocks in self._sides.values()]
+            run_together(self._spark, *(blocks.count for blocks in sides))
+            held.enter_context(prompt_shuffle_cleanup(self._spark))
+            self._held = held.pop_all()
         return self
 
     def __exit__(self, *exception) -> None:
-        for blocks in self._sides.values():
-            blocks.unpersist()
+        self._held.close()
+
+    @property
+    def is_large(self) -> bool:
+        """Whether a half-sweep takes several waves of tasks, so that its fixed costs are small."""
+        return self.block_count > cores(self._spark)
 
     def of(self, side: str) -> DataFrame:
         """One row per ``block`` of a side, with the ``peer_ids`` whose vectors it needs."""

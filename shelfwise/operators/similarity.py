@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shelfwise.functions import numbers
 from shelfwise.operators import matching, tiles
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.ranking import nest
 from shelfwise.settings import LIST_LENGTH, ListSettings
 
 MIN_SIMILARITY = ListSettings.min_similarity
@@ -46,9 +45,8 @@ def both_directions(matches: DataFrame) -> DataFrame:
 
 def rounded(edges: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Edges without the last digits of their similarity, so that equal cosines tie exactly."""
-    return edges.withColumn("similarity", F.expr(numbers.ranking_value("similarity"))).where(
-        f"similarity > {numbers.double(min_similarity)}"
-    )
+    shortened = edges.withColumn("similarity", F.expr(numbers.ranking_value("similarity")))
+    return shortened.where(f"similarity > {numbers.double(min_similarity)}")
 
 
 def nearest_products(
@@ -90,8 +88,9 @@ def product_pair_cosine(pairs: DataFrame, product_factors: DataFrame) -> DataFra
 
 def similarity_lists(edges: DataFrame) -> DataFrame:
     """One uncapped list per product that has edges, by descending similarity, then id."""
-    fields = "similar_id AS product_id, similarity AS score"
-    return nest(edges, ["product_id"], fields, order="-similarity, similar_id")
+    ascending = "sort_array(collect_list(struct(-similarity AS negated, similar_id)))"
+    recs = f"transform({ascending}, x -> struct(x.similar_id AS product_id, -x.negated AS score))"
+    return edges.groupBy("product_id").agg(F.expr(f"{recs} AS recs"))
 
 
 def similarity_edges(lists: DataFrame) -> DataFrame:
