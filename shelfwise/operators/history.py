@@ -98,7 +98,8 @@ def event_histories(timeline: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {size - 1})) AS position")
         .selectExpr("message_id", "user_id", "position", "step - position AS step")
     )
-    return wanted.join(timeline.drop("message_id"), ["step", "user_id"]).select(
+    # Spark's size estimate overlooks the explode, so without the hint it may broadcast ``wanted``.
+    return wanted.join(timeline.drop("message_id").hint("merge"), ["step", "user_id"]).select(
         "message_id", "position", "user_id", "product_id", "score", "ts"
     )
 

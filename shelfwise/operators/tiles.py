@@ -125,11 +125,14 @@ def across(
     query_count, target_count, excluded_count = run_together(
         spark, queries.count, targets.count, lambda: 0 if excluded is None else excluded.count()
     )
-    query_blocks = max(1, math.ceil(query_count / block_vectors))
+    worthwhile_tiles = min(cores(spark), query_count * target_count // _MIN_TILE_PAIRS)
     target_blocks = max(1, math.ceil(target_count / block_vectors))
-    worthwhile = min(cores(spark), query_count * target_count / _MIN_TILE_PAIRS)
-    min_tiles = max(worthwhile, excluded_count / _EXCLUSIONS_PER_TILE)
-    query_blocks = max(query_blocks, math.ceil(min_tiles / target_blocks))
+    query_blocks = max(
+        1,
+        math.ceil(query_count / block_vectors),
+        math.ceil(excluded_count / _EXCLUSIONS_PER_TILE / target_blocks),
+        worthwhile_tiles // target_blocks,
+    )
     rows = _to_tiles(
         _on_grid(queries, query_blocks, target_blocks, copies=target_blocks),
         _on_grid(targets, query_blocks, target_blocks, copies=query_blocks),

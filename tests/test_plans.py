@@ -67,6 +67,11 @@ def test_scoring_scans_the_ratings_once_and_only_their_ids(spark, shop):
     assert scans == ["struct<user_id:bigint,product_id:bigint>"]
 
 
+def test_exploded_messages_are_never_broadcast(shop):
+    timeline = history.timelines(shop.events(), shop.ratings())
+    assert "Broadcast" not in final_plan(history.event_histories(timeline))
+
+
 def test_a_top_k_is_cut_before_the_shuffle(shop):
     plan = final_plan(history.recent_ratings(shop.ratings()))
     assert re.search("WindowGroupLimit.*Partial", plan)
