@@ -13,13 +13,14 @@ from shelfwise.plans import serving, workflows
 from shelfwise.queries import loading, realtime, streams
 from shelfwise.queries.shop import Shop
 from shelfwise.schemas import APP_LOGS, RATING_MESSAGES
+from shelfwise.settings import ModelSettings
 from shelfwise.sources.layered import LayeredTable
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FileTopic, KafkaTopic, topic_at
 from shelfwise.streaming import histories, ingest, keys, relay, scorer, statistics
-from shelfwise.streaming.job import Pace
+from shelfwise.streaming.job import CATCH_UP, Pace, follow
 from shelfwise.streaming.live import LiveRecsStream, ScoringInputs
-from tests.support import assert_matches_sql, frame, rows_of, stop
+from tests.support import Stopped, assert_matches_sql, frame, rows_of, stop
 
 NOON = datetime(2024, 2, 1, 12, tzinfo=timezone.utc)
 
@@ -203,6 +204,33 @@ def test_relay_and_online_job_run_side_by_side(spark, odd_shop, location):
     assert_matches_sql(realtime.list_entries(lists), streams.LISTS_FROM_LOGS_SQL, odd_shop)
 
 
+def test_the_whole_system_restarts_without_reloading_or_retraining(
+    spark, odd_shop, location, monkeypatch
+):
+    shop = Shop(spark, odd_shop)
+
+    def bring_up():
+        return workflows.files_and_logs_to_live_recs(
+            shop.read(schemas.RATING_LINES),
+            shop.topic(APP_LOGS),
+            shop.recent_lists,
+            location,
+            model_settings=ModelSettings(rank=3, sweeps=1),
+            pace=CATCH_UP,
+            run_id="first day",
+        )
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(LiveRecsStream, "start", stop)
+        bring_up()
+    versions_before = set(Path(location).glob("*/v*"))
+    system = bring_up()
+    follow(*system.streams)
+    new_versions = set(Path(location).glob("*/v*")) - versions_before
+    assert {version.parent.name for version in new_versions} == {"live_recs"}
+    assert not system.lists.read().where("size(recs) > 0").isEmpty()
+
+
 def test_a_stored_position_overrides_starting_from_the_latest(spark, tmp_path, location):
     topic = FileTopic(f"{tmp_path}/topic", RATING_MESSAGES)
     job = ingest.MessageArchiveStream(spark, location)
