@@ -8,6 +8,7 @@ others of blame. A long text therefore cannot dilute an insult, and the model ca
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.learning import Adam, SampleBound, sigmoid, training_sample
+from shelfwise.llm.minhash import SIGNATURE, MinHash
 from shelfwise.llm.texts import (
     ALPHANUMERIC,
     SPACE,
@@ -32,6 +34,7 @@ from shelfwise.llm.texts import (
     with_findings,
 )
 from shelfwise.operators.arrow import to_lists
+from shelfwise.runtime import materialize
 
 THRESHOLD = 0.5
 SAMPLE = SampleBound(documents=20_000, text_bytes=64 << 20)
@@ -39,10 +42,9 @@ MAX_TERMS = 20_000
 
 _FINDINGS = "toxicity double, offending array<struct<start long, end long, score double>>"
 _STEM_BYTES = (4, 6)
-# A term enters the model if it multiplies the odds of the label by this much, with a G statistic
-# that chance reaches about once in a thousand terms.
-_MIN_ODDS_RATIO, _MIN_G = 3, 10.8
-_STEPS, _RATE, _SPARSITY = 400, 0.3, 0.5
+_MAX_USES_PER_DOCUMENT = 4
+_MIN_RATIO = 3
+_STEPS, _RATE, _PRIOR_PRECISION = 400, 0.3, 0.1
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def fit_toxicity(
     encode = partial(_encode, HashIndex(hashes))
     bags = with_findings(sample, encode, "n_sentences long, marked array<array<int>>")
     bags = bags.drop("text").where("n_sentences > 0").toArrow().sort_by("draw")
-    weights, bias = _maximise_likelihood(bags, telling["log_odds"].to_numpy()[order])
+    weights, bias = _maximise_likelihood(bags, telling["log_ratio"].to_numpy()[order])
     used = weights > 0
     return ToxicityModel(hashes[order][used], weights[used], bias)
 
@@ -130,50 +132,59 @@ class _Sentences:
         return sentences[found], numbers
 
 
+def _independent(sample: DataFrame) -> DataFrame:
+    """Thin out a bounded sample's similar texts, whose rare words would all seem telling."""
+    rough = MinHash(shingle_words=3, threshold=0.5, samples=32, miss_rate=0.02)
+    buckets = with_findings(sample, rough.sign, SIGNATURE).selectExpr(
+        "draw", "label", "explode(bands) AS bucket"
+    )
+    firsts = buckets.selectExpr("draw", "min(draw) OVER (PARTITION BY label, bucket) AS first")
+    echoes = firsts.where("first < draw").select("draw").distinct()
+    return sample.join(F.broadcast(echoes), "draw", "left_anti")
+
+
 def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
-    """The terms whose presence speaks most surely for label 1, with their log odds ratio."""
-    sizes = dict(sample.groupBy("label").count().collect())
-    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    counts = (
-        sample.mapInArrow(_count_terms, "term long, documents long, toxic long")
+    """The terms that are surely more frequent under label 1, with the log of how many times.
+
+    The bar for the G statistic rises with the number of terms, so that chance lifts about one over.
+    """
+    counts = materialize(
+        _independent(sample)
+        .mapInArrow(_count_terms, "term long, uses long, toxic_uses long, toxic_documents long")
         .groupBy("term")
-        .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic_uses", "toxic_documents")))
     )
-    in_toxic, in_clean = F.col("toxic"), F.col("documents") - F.col("toxic")
-    share = F.col("documents") / max(toxic + clean, 1)
-    observed_and_expected = [
-        (in_toxic, toxic * share),
-        (in_clean, clean * share),
-        (toxic - in_toxic, toxic * (1 - share)),
-        (clean - in_clean, clean * (1 - share)),
-    ]
+    terms, share = counts.selectExpr("count(*)", "sum(toxic_uses) / sum(uses)").first()
+    toxic, clean = F.col("toxic_uses"), F.col("uses") - F.col("toxic_uses")
+    shares = (share or 0.0, 1 - (share or 0.0))
     g = 2 * sum(
-        F.zeroifnull(seen * F.ln(F.try_divide(seen, expected)))
-        for seen, expected in observed_and_expected
+        F.zeroifnull(seen * F.ln(F.try_divide(seen, F.col("uses") * expected)))
+        for seen, expected in zip((toxic, clean), shares)
     )
-    odds = (in_toxic + 0.5) / (in_clean + 0.5) * (clean - in_clean + 0.5) / (toxic - in_toxic + 0.5)
+    ratio = F.try_divide((toxic + shares[0]) * shares[1], (clean + shares[1]) * shares[0])
+    is_sure = (g >= 2 * math.log(terms + 1) - 3) & (F.col("toxic_documents") > 1)
     return (
-        counts.select("term", g.alias("g"), F.ln(odds).alias("log_odds"))
-        .where((F.col("g") >= _MIN_G) & (F.col("log_odds") >= float(np.log(_MIN_ODDS_RATIO))))
+        counts.where(is_sure & (ratio >= _MIN_RATIO))
+        .select("term", g.alias("g"), F.ln(ratio).alias("log_ratio"))
         .orderBy(F.desc("g"), "term")
         .limit(max_terms)
     )
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk of texts: in how many documents, and how many toxic ones, each term occurs."""
+    """The counts of each chunk of texts. One document adds only a few uses of a term."""
     for batch in batches:
-        for chunk in chunks(batch["text"], 4 << 20):
+        for chunk in chunks(batch["text"], 2 << 20):
             sentences = _Sentences(batch["text"][chunk])
             sentence, hashes = sentences.terms()
-            rows = sentences.rows[sentence]
-            labels = batch["label"][chunk].to_numpy()
-            seen = pa.table({"term": hashes.view(np.int64), "row": rows, "label": labels[rows]})
-            once = seen.group_by(seen.column_names, use_threads=False).aggregate([])
-            counts = once.group_by("term", use_threads=False).aggregate(
-                [("row", "count"), ("label", "sum")]
-            )
-            yield from counts.rename_columns(["term", "documents", "toxic"]).to_batches()
+            seen = pa.table({"term": hashes.view(np.int64), "row": sentences.rows[sentence]})
+            seen = seen.group_by(["term", "row"], use_threads=False).aggregate([([], "count_all")])
+            uses = np.minimum(seen["count_all"].to_numpy(), _MAX_USES_PER_DOCUMENT)
+            is_toxic = batch["label"][chunk].to_numpy()[seen["row"].to_numpy()]
+            added = {"uses": uses, "toxic_uses": uses * is_toxic, "toxic_documents": is_toxic}
+            by_term = pa.table({"term": seen["term"], **added}).group_by("term", use_threads=False)
+            sums = by_term.aggregate([(name, "sum") for name in added])
+            yield from sums.rename_columns(["term", *added]).to_batches()
 
 
 def _encode(index: HashIndex, texts: pa.Array) -> pa.StructArray:
@@ -188,11 +199,12 @@ def _encode(index: HashIndex, texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _maximise_likelihood(bags: pa.Table, log_odds: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights under an L1 penalty that is lighter for the more telling terms.
+def _maximise_likelihood(bags: pa.Table, log_ratio: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights, under a normal prior around the terms' log ratios.
 
     With ``hazard = -log P(clean)``, the sum of its sentences' softplus, a clean document's loss is
-    ``hazard`` and a toxic one's ``-log(1 - exp(-hazard))``.
+    ``hazard`` and a toxic one's ``-log(1 - exp(-hazard))``. A prior around zero would forget every
+    insult that the sample shows only in the company of another.
     """
     marked = bags["marked"].combine_chunks()
     n_marked = marked.value_lengths().to_numpy()
@@ -201,8 +213,7 @@ def _maximise_likelihood(bags: pa.Table, log_odds: np.ndarray) -> tuple[np.ndarr
     unmarked = bags["n_sentences"].to_numpy() - n_marked
     is_toxic = bags["label"].to_numpy() == 1
 
-    weights, bias = log_odds.copy(), np.full(1, -7.0)
-    penalty = _SPARSITY * log_odds.max() / log_odds
+    weights, bias = log_ratio.copy(), np.full(1, -7.0)
     optimiser = Adam({"weights": weights, "bias": bias})
     for step in range(_STEPS):
         logits = bias + np.bincount(sentence, weights[term], len(document))
@@ -210,8 +221,9 @@ def _maximise_likelihood(bags: pa.Table, log_odds: np.ndarray) -> tuple[np.ndarr
         hazard += unmarked * np.logaddexp(0, bias)
         by_hazard = np.where(is_toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1.0)
         by_logit = by_hazard[document] * sigmoid(logits)
+        by_prior = _PRIOR_PRECISION * (weights - log_ratio)
         gradients = {
-            "weights": np.bincount(term, by_logit[sentence], len(weights)) + penalty,
+            "weights": np.bincount(term, by_logit[sentence], len(weights)) + by_prior,
             "bias": by_logit.sum() + sigmoid(bias) * (by_hazard * unmarked).sum(),
         }
         optimiser.step(gradients, _RATE * (1 - step / _STEPS))
