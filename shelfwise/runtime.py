@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,9 +20,13 @@ T = TypeVar("T")
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return _own_scratch_folder(spark).path
+
+
+def _own_scratch_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(Location(spark, _checkpoint_root(spark)), f"shelfwise-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -29,9 +34,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+    temporary = Location(spark, Path(tempfile.gettempdir()).as_uri())
+    folder = OwnFolder(temporary, f"shelfwise-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
@@ -41,10 +49,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor, has no lineage, and has a known size from which
     Spark decides whether it is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().store(rows)
+
+
+class Scratch(AbstractContextManager):
+    """Scratch tables that a long job frees as it goes. Leaving a ``with`` block frees them all."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the result can be read only until it is freed."""
+        spark = rows.sparkSession
+        folder = _own_scratch_folder(spark)
+        self._folders.append(folder)
+        rows.write.parquet(f"{folder.path}/rows")
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def free(self) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+    def __exit__(self, *exception) -> None:
+        self.free()
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -50,14 +52,32 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file. It appears whole or not at all."""
-        pending = Location(self.spark, f"{self.path}.pending")._hadoop_path
-        stream = self._file_system.create(pending)
+        pending = Location(self.spark, f"{self.path}.pending")
+        pending.overwrite_text(text)
+        pending._rename_to(self)
+
+    def overwrite_text(self, text: str) -> None:
+        """Set this file's content. A reader may meanwhile find it incomplete."""
+        stream = self._file_system.create(self._hadoop_path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(pending, self._hadoop_path):
-            raise OSError(f"could not create {self.path}")
+
+    def add_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write(path)`` make the subfolder ``name``, unless it exists. It appears whole."""
+        if (self / name).exists():
+            return
+        pending = OwnFolder(self, f".pending-{uuid.uuid4().hex}")
+        try:
+            write((pending / name).path)
+            (pending / name)._rename_to(self / name)
+        finally:
+            pending.remove()
+
+    def _rename_to(self, target: Location) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not create {target.path}")
 
     @cached_property
     def _hadoop_path(self):
@@ -79,6 +99,7 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.runtime import materialize
+from shelfwise.runtime import Scratch
+
+SPLIT = ("_metadata.file_path AS file", "_metadata.file_block_start AS split_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line)`` of a UTF-8 file, folder or glob, numbered from 1 in file-name order.
 
     The numbers say where a quarantined line stands and which listing of a product is the last.
+    """
+    scanned = spark.read.text(path).selectExpr(*SPLIT, "value AS line")
+    return number_lines(scanned, ["file", "split_start"], Scratch()).select("line_id", "line")
+
+
+def number_lines(scanned: DataFrame, split_order: list[str], scratch: Scratch) -> DataFrame:
+    """Add ``line_id`` to lines straight from a scan, whose splits sort by ``split_order``.
+
     How Spark cuts files into splits depends on the executors present, so the lines are stored
     with their split first. Only a summary of one row per split is sorted; the lines are not.
     """
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS scan_id",
-            "value AS line",
-        )
-    )
+    lines = scratch.store(scanned.selectExpr("*", "monotonically_increasing_id() AS scan_id"))
+    lines_so_far = f"sum(line_count) OVER (ORDER BY {', '.join(split_order)})"
     offsets = (
-        lines.groupBy("file", "split_start")
+        lines.groupBy(*split_order)
         .agg(F.expr("max(scan_id) AS last_scan_id"), F.expr("count(*) AS line_count"))
-        .selectExpr(
-            "file",
-            "split_start",
-            "sum(line_count) OVER (ORDER BY file, split_start) - last_scan_id AS shift",
-        )
+        .selectExpr(*split_order, f"{lines_so_far} - last_scan_id AS shift")
     )
-    return lines.join(materialize(offsets), ["file", "split_start"], "left").selectExpr(
-        "scan_id + shift AS line_id", "line"
+    return lines.join(scratch.store(offsets), split_order, "left").selectExpr(
+        *scanned.columns, "scan_id + shift AS line_id"
     )

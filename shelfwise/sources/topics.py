@@ -5,14 +5,23 @@ A topic's table starts with the record's id and ``arrived_at``, and ends with it
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from shelfwise.runtime import Scratch
 from shelfwise.schemas import Table
 from shelfwise.sources.files import Location
+from shelfwise.sources.lines import SPLIT, number_lines
+
+# Spark would otherwise skip, silently, any file that is a week older than the newest one.
+_ANY_FILE_AGE = "365000d"
+_ROTATED_BY_NUMBER = r"\.\d{1,3}(\.(log|txt))?(\.(gz|bz2|zst))?$"
+_LINE_BITS = 36
 
 
 class Topic(Protocol):
@@ -27,6 +36,8 @@ class Topic(Protocol):
 class FileTopic:
     """A folder that fills with Parquet files. Each record is published exactly once.
 
+    A file is consumed once, however old it is when it appears. It is known by its path alone, so
+    it must appear complete and never be renamed, changed or replaced.
     With ``from_latest``, a subscriber that has no stored position skips what is already there.
     """
 
@@ -63,7 +74,7 @@ class FileTopic:
             # The file source rejects a single file, but takes a pattern that matches only it.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        return self._load(spark.readStream.options(**options), path)
+        return self._load(spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **options), path)
 
     def _load(self, reader: DataStreamReader, path: str) -> DataFrame:
         return reader.schema(self.table.ddl).parquet(path)
@@ -73,23 +84,53 @@ class FileTopic:
 
 
 class TextTopic(FileTopic):
-    """A folder that fills with finished UTF-8 files of one record per line, such as rotated logs.
+    """A folder that fills with finished UTF-8 files of one record per line, such as dated logs.
 
-    Lines carry no ids. A record's id is a hash of its file and text, which is the same on a replay
-    but says nothing about order, and it arrives when its file was last written.
+    Lines carry no ids, so a subscriber's ``intake`` first numbers them into a spool beside its
+    checkpoint: batch by batch, and within a batch by file time, file name and position. A record
+    arrives when its file was last written. Names such as ``app.log.1`` stop the intake with an
+    error, because numbered rotation gives them to other contents later.
     """
 
     file_format = "text"
 
+    def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The records that the ``intake`` has numbered."""
+        super().subscribe(spark, f"{checkpoint}/intake")
+        return FileTopic(f"{checkpoint}/spool/batch-*", self.table).subscribe(spark, checkpoint)
+
+    def intake(
+        self, spark: SparkSession, checkpoint: str, then: Callable[[], object] = lambda: None
+    ) -> DataStreamWriter:
+        """A writer that spools each batch of new files exactly once, and ``then`` calls back."""
+
+        def spool(lines: DataFrame, batch_id: int) -> None:
+            folder = Location(spark, checkpoint) / "spool"
+            folder.add_once(f"batch-{batch_id}", partial(self._write_numbered, lines, batch_id))
+            then()
+
+        writer = super().subscribe(spark, f"{checkpoint}/intake").writeStream.foreachBatch(spool)
+        return writer.option("checkpointLocation", f"{checkpoint}/intake")
+
     def _load(self, reader: DataStreamReader, path: str) -> DataFrame:
-        record_id, *_, text = self.table.columns
-        records = reader.text(path).selectExpr(
-            f"xxhash64(_metadata.file_name, value) AS {record_id}",
+        refusal = "concat(_metadata.file_path, ' is rotated by number; use names with a date')"
+        is_rotated = f"_metadata.file_name RLIKE r'{_ROTATED_BY_NUMBER}'"
+        return reader.text(path).selectExpr(
+            *SPLIT,
             "_metadata.file_modification_time AS arrived_at",
-            "NULL AS message_key",
-            f"make_valid_utf8(value) AS {text}",
+            f"if({is_rotated}, raise_error({refusal}), make_valid_utf8(value)) AS value",
         )
-        return self.table.conform(records)
+
+    def _write_numbered(self, lines: DataFrame, batch_id: int, path: str) -> None:
+        record_id, *_, text = self.table.columns
+        with Scratch() as scratch:
+            records = number_lines(lines, ["arrived_at", "file", "split_start"], scratch).selectExpr(
+                f"{batch_id << _LINE_BITS}L + line_id AS {record_id}",
+                "arrived_at",
+                "NULL AS message_key",
+                f"value AS {text}",
+            )
+            self.table.conform(records).write.parquet(path)
 
     def _stored(self, records: DataFrame) -> DataFrame:
         *_, text = self.table.columns

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfwise import schemas
 from shelfwise.operators import parsing
 from shelfwise.runtime import cached
-from shelfwise.sources.topics import Topic
+from shelfwise.sources.topics import TextTopic, Topic
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,11 @@ class Pace:
     interval: str = "2 seconds"
     until_caught_up: bool = False
 
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self.until_caught_up:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=self.interval).start()
+
 
 CATCH_UP = Pace(until_caught_up=True)
 
@@ -51,12 +56,18 @@ class StreamJob(ABC):
 
     def start(self, source: Topic, pace: Pace = Pace()) -> StreamingQuery:
         """Start, or resume from the stored position."""
-        writer = self._writer(self.subscribe(source))
+        writer = self._writer(self.subscribe(source)).option("checkpointLocation", self._checkpoint)
+        if not isinstance(source, TextTopic):
+            return pace.start(writer)
+        CATCH_UP.start(source.intake(self.spark, self._checkpoint)).awaitTermination()
         if pace.until_caught_up:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=pace.interval)
-        return writer.start(checkpointLocation=self._checkpoint)
+            return pace.start(writer)
+
+        def consume_spool() -> None:
+            follow(CATCH_UP.start(writer))
+
+        consume_spool()
+        return pace.start(source.intake(self.spark, self._checkpoint, then=consume_spool))
 
     def catch_up(self, source: Topic) -> Counter[str]:
         """Process what the topic holds now, then stop and return the message counts."""
@@ -114,6 +125,11 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(labelled)
 
 
+def batch_number(label: str) -> int:
+    """The place of a labelled batch in its stream, counted from 1."""
+    return int(label.rpartition("-")[2]) + 1
+
+
 def for_each_update(aggregates: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """``for_each_batch`` over the rows of a streaming aggregate that each batch changed."""
 

@@ -1,5 +1,7 @@
 """Streams must not depend on arrival order, batch boundaries, restarts or replayed batches."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
@@ -92,9 +94,9 @@ JOBS = {
 }
 
 
-def forget_last_commit(location):
+def forget_last_commit(location, checkpoint="checkpoint"):
     """As if the job had died after writing a batch and before recording that it did."""
-    commits = Path(location, "checkpoint", "commits")
+    commits = Path(location, checkpoint, "commits")
     last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
     for path in (last, commits / f".{last.name}.crc"):
         path.unlink(missing_ok=True)
@@ -253,13 +255,57 @@ def test_repeats_are_compared_as_numbers_across_restarts(spark, tmp_path, locati
 def test_plain_log_files_can_feed_the_relay(spark, tmp_path, location):
     (tmp_path / "logs").mkdir()
     rating = b"INFO \xff PRODUCT_RATING_PREFIX:1|2|3|4\n"
-    (tmp_path / "logs" / "app.log.1").write_bytes(rating + b"INFO page view\n" + rating)
+    (tmp_path / "logs" / "app.log.2024-02-01").write_bytes(rating + b"INFO page view\n" + rating)
     relayed = topic_at(f"text:{tmp_path}/messages", RATING_MESSAGES)
     logs = topic_at(f"text:{tmp_path}/logs", APP_LOGS)
     relay.LogRelay(spark, f"{tmp_path}/relay", relayed).catch_up(logs)
     job = ingest.RatingIngestStream(spark, location)
     job.catch_up(relayed)
-    assert rows_of(job.ratings.read().drop("message_id")) == [(1, 2, 3.0, 4)] * 2
+    assert rows_of(job.ratings.read()) == [(1, 1, 2, 3.0, 4), (2, 1, 2, 3.0, 4)]
+
+
+def test_a_month_old_file_that_arrives_after_a_restart_is_consumed_once(spark, tmp_path, location):
+    topic = FileTopic(f"{tmp_path}/topic", RATING_MESSAGES)
+    topic.send(messages(spark, (1, "new")))
+    ingest.MessageArchiveStream(spark, location).catch_up(topic)
+    earlier_files, month_ago = set(Path(topic.path).iterdir()), time.time() - 30 * 86_400
+    topic.send(messages(spark, (2, "old")))
+    for path in set(Path(topic.path).iterdir()) - earlier_files:
+        os.utime(path, (month_ago, month_ago))
+    for _ in range(2):
+        job = ingest.MessageArchiveStream(spark, location)
+        job.catch_up(topic)
+    assert rows_of(job.read()) == [(1, 1, "new"), (2, 2, "old")]
+
+
+def test_the_later_of_text_lines_in_one_second_wins_also_on_a_replay(spark, tmp_path, location):
+    def deliver(name, products):
+        (tmp_path / name).write_text("".join(f"5|{product}|4|100\n" for product in products))
+        (tmp_path / name).rename(tmp_path / "topic" / name)
+
+    (tmp_path / "topic").mkdir()
+    topic = topic_at(f"text:{tmp_path}/topic", RATING_MESSAGES, from_latest=True)
+    job = histories.RecentRatingsStream(spark, location)
+    deliver("backlog", [99])
+    stream = job.start(topic, Pace("100 milliseconds"))
+    try:
+        deliver("z", [3, 1, 1, 2])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    forget_last_commit(location, "checkpoint/intake")
+    deliver("a", [9, 8])
+    job.catch_up(topic)
+    assert [product for _, _, product, _ in rows_of(job.read())] == [8, 9, 2, 1, 1, 3]
+
+
+def test_logs_that_are_rotated_by_number_are_refused(spark, tmp_path, location):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "app.log.1").write_text("PRODUCT_RATING_PREFIX:1|2|3|4")
+    job = relay.RelayHealthStream(spark, location)
+    with pytest.raises(StreamingQueryException, match="app.log.1 is rotated by number"):
+        job.catch_up(topic_at(f"text:{tmp_path}/logs", APP_LOGS))
+    assert job.read().isEmpty()
 
 
 def test_kafka_rows_become_records_and_back(spark):
