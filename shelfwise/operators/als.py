@@ -14,6 +14,7 @@ and solves a bestseller in one task. Here a half-sweep is one cogroup:
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,10 @@ from shelfwise.operators.blocks import PEER, PRODUCT, USER, RatingBlocks
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.least_squares import SOLUTION_SCHEMA, solve_block, solve_shares
 from shelfwise.operators.model import FactorModel
-from shelfwise.runtime import deal, materialize
+from shelfwise.runtime import Scratch, deal
 from shelfwise.settings import ModelSettings
 
-_SWEEPS_BETWEEN_CHECKPOINTS = 5
+logger = logging.getLogger(__name__)
 
 
 def training_triples(ratings: DataFrame) -> DataFrame:
@@ -57,8 +59,9 @@ def fold_in(side: str, ratings: DataFrame, peer_factors: DataFrame, reg_param: f
 
     Ratings of unknown peers are skipped; ``observation_count`` says how many were used.
     """
-    solver = Solver(blocks_covered_by(PEER[side], ratings, peer_factors), [reg_param])
-    solved = materialize(solver.solve(side, solver.given_vectors(PEER[side], peer_factors)))
+    with blocks_covered_by(PEER[side], ratings, peer_factors) as blocks:
+        solver = Solver(blocks, [reg_param])
+        solved = solver.solve(side, solver.given_vectors(PEER[side], peer_factors))
     return solver.factors(side, solved, "weight AS observation_count")
 
 
@@ -95,50 +98,68 @@ class Solver:
         uniform = numbers.uniform(seed, "id", "i")
         vector = f"transform(sequence(1, {rank}), i -> float({uniform} * sqrt(3 / {rank})))"
         for_each_model = f"flatten(array_repeat({vector}, {len(self.reg_params)}))"
-        return deal(self.blocks.routes(side), "hash(id)", self.blocks.block_count).selectExpr(
-            "id", "needed_in", f"{for_each_model} AS features"
-        )
+        routes = deal(self.blocks.routes(side), "hash(id)", self.blocks.block_counts[side])
+        return routes.selectExpr("id", "needed_in", f"{for_each_model} AS features")
 
     def given_vectors(self, side: str, factors: DataFrame) -> DataFrame:
         """A factor table of one side, which must cover all of that side's ids in the blocks."""
         vectors = factors.selectExpr(f"{side}_id AS id", "features")
         return self.blocks.routes(side).join(vectors, "id")
 
-    def solve(self, side: str, peers: DataFrame) -> DataFrame:
+    def solve(self, side: str, peers: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """One half-sweep: the best vectors of ``side`` while those of its ``peers`` stay fixed.
 
-        A large one is stored at once, so that only its own shuffle is on disk, and is all that a
-        lost executor can cost. Small ones are left to be chained into one query.
+        It is stored at once, so that only its own shuffle is on disk, and is all that a lost
+        executor can cost.
         """
-        reg_params, precision = self.reg_params, self.precision
-
-        def per_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
-            return solve_block(block, vectors, reg_params, precision)
+        reg_params, precision, raised = self.reg_params, self.precision, self._raised_ridges
 
         def per_split_id(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from solve_shares(shares, reg_params, precision).to_batches()
+            yield from _tally(solve_shares(shares, reg_params, precision), raised).to_batches()
+
+        raised_before = raised.value
+        solved = (scratch or Scratch()).store(self.solve_blocks(side, peers))
+        if count := raised.value - raised_before:
+            logger.warning("extreme scores forced a higher regularisation on %d vectors", count)
+        if not self.blocks.has_split_ids(side):
+            return solved
+        summed = solved.where("partial").groupBy("id").applyInArrow(per_split_id, SOLUTION_SCHEMA)
+        return solved.where("NOT partial").unionByName(summed)
+
+    def solve_blocks(self, side: str, peers: DataFrame) -> DataFrame:
+        """The cogroup of a half-sweep, which leaves each divided id as its ``partial`` shares."""
+        reg_params, precision, raised = self.reg_params, self.precision, self._raised_ridges
+
+        def per_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
+            return _tally(solve_block(block, vectors, reg_params, precision), raised)
 
         sent = peers.selectExpr("explode(needed_in) AS block", "id", "features")
-        solved = (
+        return (
             self.blocks.of(side)
             .groupBy("block", "task")
-            .cogroup(deal(sent, "block", self.blocks.block_count).groupBy("block", "task"))
+            .cogroup(deal(sent, "block", self.blocks.block_counts[side]).groupBy("block", "task"))
             .applyInArrow(per_block, SOLUTION_SCHEMA)
         )
-        if not self.blocks.has_split_ids(side):
-            return materialize(solved) if self.blocks.is_large else solved
-        solved = materialize(solved)
-        summed = solved.where("partial").groupBy("id").applyInArrow(per_split_id, SOLUTION_SCHEMA)
-        return solved.where("NOT partial").unionByName(summed)
 
     def fit(self, products: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
-        """The user and product vectors after ``sweeps`` sweeps from the given product vectors."""
-        for sweep in range(1, sweeps):
-            products = self.solve(PRODUCT, self.solve(USER, products))
-            if sweep % _SWEEPS_BETWEEN_CHECKPOINTS == 0:
-                products = materialize(products)
-        users = materialize(self.solve(USER, products))
-        return users, materialize(self.solve(PRODUCT, users))
+        """The user and product vectors after ``sweeps`` sweeps from the given product vectors.
+
+        A side's vectors are freed once the other side has been solved from them and stored.
+        """
+        vectors, stored = {PRODUCT: products}, {USER: Scratch(), PRODUCT: Scratch()}
+        for side in (USER, PRODUCT) * sweeps:
+            stored[side].free()
+            vectors[side] = self.solve(side, vectors[PEER[side]], stored[side])
+        return vectors[USER], vectors[PRODUCT]
+
+    @property
+    def raised_ridges(self) -> int:
+        """How many systems so far were solvable only with more than their regularisation."""
+        return self._raised_ridges.value
+
+    @cached_property
+    def _raised_ridges(self) -> Accumulator:
+        return self.blocks.pairs.sparkSession.sparkContext.accumulator(0)
 
     def model(self, users: DataFrame, products: DataFrame) -> FactorModel:
         return FactorModel(self.factors(USER, users), self.factors(PRODUCT, products))
@@ -181,3 +202,8 @@ class Solver:
     @cached_property
     def _rating_count_and_scatter(self) -> tuple[int, float]:
         return self.blocks.pairs.selectExpr("sum(weight)", "sum(scatter)").first()
+
+
+def _tally(solutions: pa.Table, raised: Accumulator) -> pa.Table:
+    raised.add(int(solutions["raised_ridges"].to_numpy().sum()))
+    return solutions.drop_columns("raised_ridges")

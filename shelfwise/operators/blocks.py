@@ -20,12 +20,13 @@ from shelfwise.runtime import cached, cores, deal, materialize, prompt_shuffle_c
 USER, PRODUCT = "user", "product"
 PEER = {USER: PRODUCT, PRODUCT: USER}
 
-# A block needs at most one vector per rating, which bounds what a task holds. Below the minimum,
-# starting another task costs more than it saves.
+# What a task may hold in ratings and vectors. Below the minimum, starting another task costs more
+# than it saves.
 _MAX_BLOCK_BYTES = 256 << 20
 _MIN_BLOCK_BYTES = 4 << 20
 _BYTES_PER_RATING = 64
 _SAMPLED_ROWS_PER_SHARE = 200
+_BOTH_IDS = f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id) AS (side, id)"
 
 
 def rating_pairs(ratings: DataFrame, *further_keys: str) -> DataFrame:
@@ -54,12 +55,13 @@ class RatingBlocks(AbstractContextManager):
         self._spark = ratings.sparkSession
         self._held = ExitStack()
         self.pairs = materialize(rating_pairs(ratings))
-        self.pair_count = self.pairs.count()
+        self._degrees = self._degree_classes()
+        self.pair_count = sum(pairs for _, pairs in self._degrees[USER])
 
-        row_bytes = vector_bytes + _BYTES_PER_RATING
-        block_rows = block_rows or _MAX_BLOCK_BYTES // row_bytes
-        self.block_count = self._count_blocks(row_bytes, block_rows)
-        self._shares = self._shares_of_hot_ids(share_rows=max(1, block_rows // 2))
+        self.block_counts = {s: self._count_blocks(s, vector_bytes, block_rows) for s in PEER}
+        # All peers of one id are distinct, so each of a share's ratings brings its own vector.
+        unshared_rows = block_rows or _MAX_BLOCK_BYTES // (vector_bytes + _BYTES_PER_RATING)
+        self._shares = self._shares_of_hot_ids(share_rows=max(1, unshared_rows // 2))
         placed = self._with_block(self._with_block(self.pairs, USER), PRODUCT)
         self._sides = {side: self._blocks_by(placed, side) for side in PEER}
 
@@ -74,11 +76,6 @@ class RatingBlocks(AbstractContextManager):
     def __exit__(self, *exception) -> None:
         self._held.close()
 
-    @property
-    def is_large(self) -> bool:
-        """Whether a half-sweep takes several waves of tasks, so that its fixed costs are small."""
-        return self.block_count > cores(self._spark)
-
     def of(self, side: str) -> DataFrame:
         """One row per ``block`` of a side, with the ``peer_ids`` whose vectors it needs."""
         return self._sides[side]
@@ -95,29 +92,59 @@ class RatingBlocks(AbstractContextManager):
             .agg(F.expr("collect_list(block) AS needed_in"))
         )
 
-    def _count_blocks(self, row_bytes: int, block_rows: int) -> int:
-        """As few blocks as fit, since each costs copies of vectors, in whole waves of tasks."""
-        worthwhile = math.ceil(self.pair_count * row_bytes / _MIN_BLOCK_BYTES)
-        wave = max(1, min(cores(self._spark), worthwhile))
-        return wave * max(1, math.ceil(self.pair_count / block_rows / wave))
+    def _degree_classes(self) -> dict[str, list[tuple[int, int]]]:
+        """Per side, the numbers of ids and of their pairs, for each doubling of an id's pairs."""
+        classes = (
+            self.pairs.selectExpr(_BOTH_IDS)
+            .groupBy("side", "id")
+            .count()
+            .groupBy("side", F.expr("floor(log2(count))"))
+            .agg(F.expr("count(*) AS ids"), F.expr("sum(count) AS pairs"))
+            .collect()
+        )
+        return {side: [(c.ids, c.pairs) for c in classes if c.side == side] for side in PEER}
+
+    def _count_blocks(self, side: str, vector_bytes: int, block_rows: int | None) -> int:
+        """As few blocks as fit, since each costs copies of vectors, in whole waves of tasks.
+
+        A block holds each distinct peer once. A peer with ``n`` ratings is missing from one of
+        ``count`` blocks with probability ``(1 - 1 / count) ** n``.
+        """
+
+        def fits(count: int) -> bool:
+            if block_rows:
+                return self.pair_count <= count * block_rows
+            peers = sum(
+                ids * (1 - (1 - 1 / count) ** (pairs / ids))
+                for ids, pairs in self._degrees[PEER[side]]
+            )
+            own = sum(ids for ids, _ in self._degrees[side]) / count
+            ratings = self.pair_count / count
+            return (peers + own) * vector_bytes + ratings * _BYTES_PER_RATING <= _MAX_BLOCK_BYTES
+
+        work = self.pair_count * (vector_bytes + _BYTES_PER_RATING)
+        count = wave = max(1, min(cores(self._spark), math.ceil(work / _MIN_BLOCK_BYTES)))
+        while not fits(count):
+            count += wave * math.ceil(count / wave / 16)
+        return count
 
     def _shares_of_hot_ids(self, share_rows: int) -> dict[str, DataFrame]:
         """For each side that has any, the ids to divide and their number of ``shares``.
 
         The result is exact with any number of shares, so a sample of the pairs can set it.
         """
+        mean_degrees = (pairs / ids for side in PEER for ids, pairs in self._degrees[side])
+        if 2 * max(mean_degrees, default=0) <= share_rows:
+            return {}
         rate = min(1.0, _SAMPLED_ROWS_PER_SHARE / share_rows)
         draw = numbers.uniform(0, "user_id", "product_id")
-        hot = (
+        hot = materialize(
             self.pairs.where(f"{draw} < {numbers.double(rate)}")
-            .selectExpr(f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id) AS (side, id)")
+            .selectExpr(_BOTH_IDS)
             .groupBy("side", "id")
             .agg(F.expr(f"ceil(count(*) / {round(rate * share_rows)}) AS shares"))
             .where("shares > 1")
         )
-        if self.pair_count <= share_rows or hot.isEmpty():
-            return {}
-        hot = materialize(hot)
         by_side = {side: hot.where(f"side = '{side}'").drop("side") for side in PEER}
         return {side: ids for side, ids in by_side.items() if not ids.isEmpty()}
 
@@ -129,11 +156,12 @@ class RatingBlocks(AbstractContextManager):
             pairs = lookup(pairs, shares, [key], "left").fillna({"shares": 1})
         else:
             pairs = pairs.selectExpr("*", "1 AS shares")
-        first = f"pmod(xxhash64({key}), {self.block_count})"
+        count = self.block_counts[side]
+        first = f"pmod(xxhash64({key}), {count})"
         share = f"pmod(xxhash64({key}, {peer_key}), shares)"
         return pairs.selectExpr(
             "* EXCEPT (shares)",
-            f"CAST(({first} + {share}) % {self.block_count} AS int) AS {side}_block",
+            f"CAST(({first} + {share}) % {count} AS int) AS {side}_block",
             f"shares > 1 AS {side}_split",
         )
 
@@ -147,5 +175,6 @@ class RatingBlocks(AbstractContextManager):
             "weight",
             "score",
         )
-        grouped = deal(rows, "block", self.block_count).groupBy("block", "task")
-        return deal(grouped.applyInArrow(prepare_block, BLOCK_SCHEMA), "block", self.block_count)
+        count = self.block_counts[side]
+        grouped = deal(rows, "block", count).groupBy("block", "task")
+        return deal(grouped.applyInArrow(prepare_block, BLOCK_SCHEMA), "block", count)
