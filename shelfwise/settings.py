@@ -38,15 +38,19 @@ class ListSettings:
     """What enters the offline lists. Both thresholds are exclusive.
 
     With ``approximate``, the jobs that publish lists search only promising parts of the catalog.
+    How many is measured on a sample, which misleads with a probability of ``recall_risk``.
     """
 
     list_length: int = LIST_LENGTH
     min_prediction: float = 0.0
     min_similarity: float = 0.6
     approximate: bool = False
+    recall_risk: float = 1e-6
 
     def __post_init__(self) -> None:
         _require_positive(list_length=self.list_length)
+        if not 0 < self.recall_risk < 1:
+            raise ValueError(f"recall_risk must lie between 0 and 1, not {self.recall_risk}")
 
 
 @dataclass(frozen=True)
