@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.operators import als, evaluation
 from shelfwise.operators import model as models
-from shelfwise.plans import layouts, training, tuning
+from shelfwise.plans import layouts, promotion, training, tuning
 from shelfwise.queries import sql_parts as sql
 from shelfwise.queries.shop import Shop
 from shelfwise.runtime import scratch_folder
 from shelfwise.sources.versions import Version
 
 BACKTEST_CUTOFF = 1_698_796_800  # 2023-11-01 00:00 UTC
+PROMOTION_CUTOFF = 1_706_832_000  # 2024-02-02 00:00 UTC
 
 
 def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,24 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vectors(training.train_model(Shop(spark, data_dir).ratings(), scratch_folder(spark)))
 
 
+def model_promotion_job(
+    spark: SparkSession, data_dir: str, cutoff: int = PROMOTION_CUTOFF
+) -> DataFrame:
+    """A retrained model's vectors, its error beside the stored model's, and whether it won."""
+    shop, location = Shop(spark, data_dir), scratch_folder(spark)
+    candidate = promotion.promote_if_better(
+        shop.ratings(),
+        shop.read(schemas.RATING_MESSAGES),
+        cutoff,
+        shop.model(),
+        f"{location}/candidates",
+        f"{location}/serving",
+    )
+    kinds = {"test_rows": "long", "old_rmse": "double", "new_rmse": "double", "promoted": "boolean"}
+    decision = {name: F.lit(candidate.note[name]).cast(kind) for name, kind in kinds.items()}
+    return _vectors(candidate).withColumns(decision)
+
+
 def item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product vectors of a model trained on the stored ratings."""
     return als.train(Shop(spark, data_dir).ratings()).product_factors

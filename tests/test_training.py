@@ -3,17 +3,20 @@ import time
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import islice
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from shelfwise import schemas
 from shelfwise.operators import als, evaluation
-from shelfwise.operators.blocks import PRODUCT, RatingBlocks
+from shelfwise.operators.blocks import PRODUCT, USER, RatingBlocks
 from shelfwise.operators.model import FactorModel
-from shelfwise.plans import training, tuning, workflows
+from shelfwise.plans import promotion, training, tuning, workflows
 from shelfwise.queries import model as queries
 from shelfwise.queries.shop import Shop
+from shelfwise.runtime import scratch_folder
 from shelfwise.settings import ModelSettings, TuningSettings
 from shelfwise.sources.published import open_table
 from tests import brute_force
@@ -134,6 +137,70 @@ def test_an_absurd_score_leaves_all_vectors_finite(spark):
     assert np.isfinite(list(vectors_of(model.product_factors).values())).all()
 
 
+@pytest.mark.parametrize("length, raised", [(1e3, 0), (1e9, 1)])
+def test_single_precision_keeps_the_regularisation_or_says_so(spark, length, raised):
+    peers = np.random.default_rng(0).random((8, 20), np.float32).astype(np.float64) / 4
+    peers[0] = np.float32(length / 4)
+    rows = [(1, product, 5000.0 if product == 0 else 3.0) for product in range(8)]
+    ratings = frame(spark, schemas.RATINGS, [(*row, 0) for row in rows])
+    solver = als.Solver(RatingBlocks(ratings, als.vector_bytes(20)), [0.001], "float32")
+    factors = frame(spark, schemas.PRODUCT_FACTORS, enumerate(peers.tolist()))
+    users = solver.factors(USER, solver.solve(USER, solver.given_vectors(PRODUCT, factors)))
+    assert solver.raised_ridges == raised
+    if not raised:
+        expected = brute_force.best_users(rows, peers, 0.001)
+        assert_same_vectors(vectors_of(users), expected, tolerance=1e-5)
+
+
+def test_the_number_of_stored_half_sweeps_stays_constant(spark, shop, monkeypatch):
+    scratch_root = Path(urlparse(scratch_folder(spark)).path).parent
+    stored, solve = [], als.Solver.solve
+
+    def counting(*arguments):
+        solved = solve(*arguments)
+        stored.append(len(list(scratch_root.iterdir())))
+        return solved
+
+    monkeypatch.setattr(als.Solver, "solve", counting)
+    als.train(shop.ratings(), replace(SMALL_MODEL, sweeps=3))
+    assert stored == [stored[0]] + [stored[0] + 1] * 5
+
+
+def test_blocks_that_share_few_peers_are_few(spark):
+    ratings = spark.range(60_000).selectExpr("id DIV 60 user_id", "id % 60 product_id", "4D score")
+    counts = RatingBlocks(ratings, vector_bytes=1 << 20).block_counts
+    assert counts[USER] <= max(12, spark.sparkContext.defaultParallelism) and counts[PRODUCT] > 200
+
+
+def test_only_a_better_model_is_served_and_a_rejection_changes_nothing(spark, shop, tmp_path):
+    events = shop.events().drop("message_id").collect()
+    cutoff = sorted(event.ts for event in events)[len(events) // 2]
+
+    def challenge(old_model, settings):
+        inputs = (shop.ratings(), shop.read(schemas.RATING_MESSAGES), cutoff, old_model)
+        return promotion.promote_if_better(*inputs, f"{tmp_path}/new", f"{tmp_path}/live", settings)
+
+    inflated = shop.model().user_factors.selectExpr("user_id", "array_repeat(99D, 50) AS features")
+    first = challenge(replace(shop.model(), user_factors=inflated), SMALL_MODEL)
+    model = training.load_model(first)
+    users, products = vectors_of(model.user_factors), vectors_of(model.product_factors)
+    old_users, old_products = vectors_of(inflated), vectors_of(shop.model().product_factors)
+    tested = [
+        (u, p, score)
+        for u, p, score, ts in events
+        if ts >= cutoff and u in users.keys() & old_users and p in products.keys() & old_products
+    ]
+    predictions = {(u, p): users[u] @ products[p] for u, p, _ in tested}
+    assert first.note["promoted"] and first.note["test_rows"] == len(tested)
+    error = brute_force.pair_weighted_rmse(tested, predictions)
+    assert first.note["new_rmse"] == pytest.approx(error)
+
+    assert not challenge(model, replace(SMALL_MODEL, reg_param=1e6)).note["promoted"]
+    served = open_table(spark, f"{tmp_path}/live", schemas.USER_FACTORS)
+    assert_same_vectors(vectors_of(served), users)
+    assert not open_table(spark, f"{tmp_path}/live", schemas.USER_RECS).isEmpty()
+
+
 def test_the_seed_alone_decides_the_model(shop, location):
     published = training.train_model(shop.ratings(), location, SMALL_MODEL)
     reloaded = vectors_of(training.load_model(published).user_factors)
