@@ -8,12 +8,13 @@ from shelfwise.cli.options import command, settings_of, value
 from shelfwise.operators import parsing
 from shelfwise.plans import layouts, loading, offline, serving, training, tuning, workflows
 from shelfwise.plans import statistics as rankings
+from shelfwise.plans.promotion import promote_if_better
 from shelfwise.settings import ListSettings, ModelSettings, ScoringSettings, TuningSettings
 from shelfwise.sources.published import open_table
-from shelfwise.sources.tables import ExternalTable
 from shelfwise.sources.versions import overwrite_table
 
 _REG_PARAM = value("--reg-param", "regularisation", type=float, default=ModelSettings.reg_param)
+_CUTOFF = value("--cutoff", "the first epoch second that is held out", type=int)
 _TABLES = {item.name: item for item in vars(schemas).values() if isinstance(item, schemas.Table)}
 
 
@@ -58,6 +59,12 @@ def store_by_month(ratings, output, zone, month):
     layouts.store_by_month(ratings, output, zone, month)
 
 
+@command(opt.RATINGS, opt.OUTPUT)
+def store_for_lookup(ratings, output):
+    """Store the ratings so that the online job opens only the files of each batch's users."""
+    layouts.store_for_lookup(ratings, output)
+
+
 @command(opt.RATINGS, opt.OUTPUT)
 def fill_recent_cache(ratings, output):
     """Publish each user's newest ratings in the form of the recent-ratings cache."""
@@ -133,15 +140,25 @@ def fold_in_products(messages, ratings, model, output, reg_param):
     training.fold_in_new_products(events, ratings, model, output, reg_param)
 
 
+@command(opt.RATINGS, _CUTOFF, opt.OUTPUT, settings_of(ModelSettings))
+def backtest(ratings, cutoff, output, settings):
+    """Train on earlier ratings, predict the later ones and report the error."""
+    return training.backtest(ratings, cutoff, output, settings)
+
+
 @command(
     opt.RATINGS,
-    value("--cutoff", "the first epoch second that is held out", type=int),
+    opt.MESSAGES,
+    _CUTOFF,
+    opt.MODEL,
     opt.OUTPUT,
+    value("--serving", "the folder of the serving model and its lists"),
     settings_of(ModelSettings),
+    settings_of(ListSettings),
 )
-def backtest(ratings, cutoff, output, settings):
-    """Train on earlier ratings, predict the later ones and report the error."""
-    return training.backtest(ratings, cutoff, output, settings)
+def promote(*arguments):
+    """Retrain, and serve the new model only if it predicts the latest messages better."""
+    return promote_if_better(*arguments)
 
 
 @command(opt.RATINGS, opt.OUTPUT, settings_of(TuningSettings), opt.RUN_ID)
@@ -209,21 +226,8 @@ def serve(live_recs, model, ratings, products, output, settings):
     return serving.publish_served_lists(live_recs, model, ratings, products, output, settings)
 
 
-def _external_table(name, data_source, path, settings, fields):
-    def assigned(assignments):
-        return dict(assignment.split("=", 1) for assignment in assignments)
-
-    return ExternalTable(_TABLES[name], data_source, path, assigned(settings), assigned(fields))
-
-
-_EXTERNAL_TABLE = opt.combined(
-    _external_table,
-    value("--table", "one of: %(choices)s", choices=sorted(_TABLES), metavar="NAME"),
-    value("--format", "a Spark data source, such as json, jdbc or mongodb"),
-    value("--path", "the folder, if the format is one of files", default=None),
-    value("--option", "KEY=VALUE for the data source", action="append", default=[]),
-    value("--field", "OURS=THEIRS for a field with another name", action="append", default=[]),
-)
+_TABLE_NAME = value("--table", "one of: %(choices)s", choices=sorted(_TABLES), metavar="NAME")
+_EXTERNAL_TABLE = opt.external_table(opt.combined(_TABLES.get, _TABLE_NAME))
 
 
 @command(opt.SPARK, _EXTERNAL_TABLE, opt.OUTPUT)

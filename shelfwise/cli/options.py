@@ -14,7 +14,8 @@ from shelfwise import schemas
 from shelfwise.operators.model import FactorModel
 from shelfwise.plans.serving import live_lists
 from shelfwise.sources.lines import read_lines
-from shelfwise.sources.published import open_table
+from shelfwise.sources.published import follow_table, open_table
+from shelfwise.sources.tables import ExternalTable
 from shelfwise.sources.topics import topic_at
 from shelfwise.streaming.job import Pace
 
@@ -72,10 +73,25 @@ def table(flag: str, schema: schemas.Table, **settings: Any) -> Option:
     return _opened(flag, _table_help(schema), partial(open_table, table=schema), **settings)
 
 
-def table_reader(flag: str, schema: schemas.Table) -> Option:
-    """A function that reads a stored table as it stands when called."""
-    return _opened(
-        flag, _table_help(schema), lambda spark, path: partial(open_table, spark, path, schema)
+def changing_table(flag: str, schema: schemas.Table) -> Option:
+    """A stored table that a stream reads anew for each batch."""
+    return _opened(flag, _table_help(schema), partial(follow_table, table=schema))
+
+
+def external_table(schema: Option, **format_settings: Any) -> Option:
+    """A table of another system, or None if its format is optional and not given."""
+
+    def build(table, data_source, path, *assignments):
+        options, fields = (dict(item.split("=", 1) for item in items) for items in assignments)
+        return data_source and ExternalTable(table, data_source, path, options, fields)
+
+    return combined(
+        build,
+        schema,
+        value("--format", "a Spark data source, such as json, jdbc or mongodb", **format_settings),
+        value("--path", "the folder, if the format is one of files", default=None),
+        value("--option", "KEY=VALUE for the data source", action="append", default=[]),
+        value("--field", "OURS=THEIRS for a field with another name", action="append", default=[]),
     )
 
 

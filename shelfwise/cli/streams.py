@@ -8,7 +8,9 @@ from shelfwise.cli.options import command, settings_of, value
 from shelfwise.plans import workflows
 from shelfwise.settings import RATING_MARKER, ListSettings, ModelSettings, ScoringSettings
 from shelfwise.streaming import histories, ingest, statistics
-from shelfwise.streaming.live import LiveRecsStream, ScoringInputs
+from shelfwise.streaming.live import ExportingLiveRecsStream, LiveRecsStream, ScoringInputs
+from shelfwise.streaming.lookups import LookupReportStream
+from shelfwise.streaming.loop import LiveLoop
 from shelfwise.streaming.relay import LogRelay, RelayHealthStream
 
 _LOGS = opt.source(schemas.APP_LOGS)
@@ -16,8 +18,8 @@ _MESSAGES = opt.source(schemas.RATING_MESSAGES)
 _TARGET = opt.topic("--target", schemas.RATING_MESSAGES)
 _RELAY_TOPIC = opt.topic("--messages", schemas.RATING_MESSAGES, default=None)
 _MARKER = value("--marker", "the text that precedes a rating in a log line", default=RATING_MARKER)
-_CURRENT_RATINGS = opt.table_reader("--ratings", schemas.RATINGS)
-_CURRENT_RECENT_LISTS = opt.table_reader("--recent-lists", schemas.RECENT_LISTS)
+_CURRENT_RATINGS = opt.changing_table("--ratings", schemas.RATINGS)
+_CURRENT_RECENT_LISTS = opt.changing_table("--recent-lists", schemas.RECENT_LISTS)
 _SCORING_INPUTS = opt.combined(
     ScoringInputs,
     opt.SIMILARITY_LISTS,
@@ -48,10 +50,39 @@ def relay_health(spark, output, logs, pace, marker):
     opt.LIVE_LISTS,
     _SCORING_INPUTS,
     _SCORING,
+    opt.external_table(opt.combined(lambda: schemas.LIST_CHANGES), default=None),
 )
-def online(spark, output, messages, pace, lists, inputs, settings):
-    """Replace a user's real-time list for each rating that arrives."""
-    return [LiveRecsStream(spark, output, lists, inputs, settings).start(messages, pace)]
+def online(spark, output, messages, pace, lists, inputs, settings, target):
+    """Replace a user's real-time list for each rating; with --format, send the changes there."""
+    if target is None:
+        job = LiveRecsStream(spark, output, lists, inputs, settings)
+    else:
+        job = ExportingLiveRecsStream(spark, output, lists, inputs, target, settings)
+    return [job.start(messages, pace)]
+
+
+@command(
+    opt.SPARK,
+    opt.OUTPUT,
+    _MESSAGES,
+    opt.PACE,
+    opt.LIVE_LISTS,
+    opt.SIMILARITY_LISTS,
+    opt.table("--initial-ratings", schemas.RATINGS),
+    opt.table("--initial-lists", schemas.RECENT_LISTS),
+    _SCORING,
+)
+def live_loop(spark, output, messages, pace, lists, similarities, ratings, recent_lists, settings):
+    """Store each rating, add it to its user's history, and refresh that user's real-time list."""
+    job = LiveLoop(spark, output, lists, similarities, settings)
+    job.start_from(ratings, recent_lists)
+    return [job.start(messages, pace)]
+
+
+@command(opt.SPARK, opt.OUTPUT, _MESSAGES, opt.PACE, _SCORING_INPUTS, _SCORING)
+def report_lookups(spark, output, messages, pace, inputs, settings):
+    """Record what the online job finds for each rating, and why a list comes out empty."""
+    return [LookupReportStream(spark, output, inputs, settings).start(messages, pace)]
 
 
 @command(

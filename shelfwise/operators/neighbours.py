@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.similarity import similarity_edges
-from shelfwise.runtime import materialize, run_together, spread
+from shelfwise.runtime import run_together, scratch_folder, spread
+from shelfwise.sources import keyed
 
 _FIRST_TIER_SIZE = 64
 _ENTRIES_PER_BUCKET = 128
@@ -25,12 +26,13 @@ class Neighbours:
 
     ``by_id`` has rows ``(product_id, bucket, similarities)`` with a map from id to similarity. The
     number of buckets follows the typical length of a list; short lists need only one.
+
+    Both are stored for lookup by product, and are read through ``sources.keyed``.
     """
 
     ranked: DataFrame
     by_id: DataFrame
     bucket_count: int
-    entry_count: int
 
     @classmethod
     def from_lists(cls, similarity_lists: DataFrame) -> Neighbours:
@@ -44,10 +46,10 @@ class Neighbours:
         edges = similarity_edges(spread(similarity_lists, "product_id", max_tasks=tasks))
         ranked, by_id = run_together(
             edges.sparkSession,
-            lambda: materialize(_ranked(edges)),
-            lambda: materialize(_by_id(edges, bucket_count)),
+            lambda: _stored(_ranked(edges), entry_count),
+            lambda: _stored(_by_id(edges, bucket_count), entry_count),
         )
-        return cls(ranked, by_id, bucket_count, entry_count)
+        return cls(ranked, by_id, bucket_count)
 
 
 def tier(place: str) -> str:
@@ -60,6 +62,12 @@ def bucket(product_id: str, bucket_count: int) -> str:
     return f"pmod(hash({product_id}), {bucket_count})"
 
 
+def _stored(rows: DataFrame, entry_count: int) -> DataFrame:
+    path, folders = f"{scratch_folder(rows.sparkSession)}/rows", keyed.bucket_count(entry_count)
+    keyed.write_keyed(rows, path, "product_id", folders)
+    return keyed.read_keyed(rows.sparkSession, [path], rows.schema, folders)
+
+
 def _ranked(edges: DataFrame) -> DataFrame:
     place = "row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_id)"
     return edges.selectExpr(

@@ -23,9 +23,10 @@ from shelfwise.operators.joins import lookup
 from shelfwise.operators.neighbours import Neighbours, bucket, tier
 from shelfwise.operators.ranking import first_per_key, nest, top_k
 from shelfwise.operators.recommend import rated_pairs
-from shelfwise.runtime import spread
+from shelfwise.runtime import materialize, spread
 from shelfwise.schemas import HISTORY
 from shelfwise.settings import ScoringSettings
+from shelfwise.sources.keyed import all_rows
 
 REQUEST = ["user_id", "product_id"]
 
@@ -44,7 +45,7 @@ def rated_by(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 def event_neighbors(requests: DataFrame, edges: DataFrame) -> DataFrame:
     """Every neighbour of each request's product, as ``candidate_id`` with its ``similarity``."""
     neighbours = edges.selectExpr("product_id", "similar_id AS candidate_id", "similarity")
-    return lookup(requests, neighbours, ["product_id"])
+    return lookup(requests, materialize(neighbours), ["product_id"])
 
 
 def exclude_rated(candidates: DataFrame, rated: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def top_candidates(
         *requests.columns, f"explode(sequence(0, {last_tier})) AS tier"
     )
     tiers = spread(tiers, *requests.columns, max_tasks=max_tasks)
-    unrated = exclude_rated(lookup(tiers, ranked, ["product_id", "tier"]).drop("tier"), rated)
+    neighbours = lookup(tiers, all_rows(ranked), ["product_id", "tier"]).drop("tier")
+    unrated = exclude_rated(neighbours, rated)
     return top_k(unrated, requests.columns, "similarity DESC, candidate_id", count)
 
 
@@ -97,7 +99,7 @@ def candidate_evidence(
         *owner, F.expr(f"{bucket('product_id', neighbours.bucket_count)} AS bucket")
     ).agg(F.expr(f"collect_list({entry}) AS history"))
     with_history = lookup(candidates.drop("similarity", "rank"), histories, owner)
-    lists = neighbours.by_id.withColumnRenamed("product_id", "candidate_id")
+    lists = all_rows(neighbours.by_id).withColumnRenamed("product_id", "candidate_id")
     return (
         lookup(with_history, lists, ["candidate_id", "bucket"], "left")
         .selectExpr("* EXCEPT (bucket, history)", "inline(history)")
@@ -179,9 +181,10 @@ def backlog_scorer(
     """Score events against the stored ratings and the recent-ratings cache as they are now.
 
     The result depends only on user and product, so events that share both are scored once.
+    Spark would take the parsed histories for as small as their lists, so they are stored first.
     """
     requests = events.select(*REQUEST).distinct()
-    recent = history.parse_history_lists(recent_lists, settings.history_size)
+    recent = materialize(history.parse_history_lists(recent_lists, settings.history_size))
     return Scorer(requests, neighbours, rated_by(requests, ratings), recent, settings)
 
 

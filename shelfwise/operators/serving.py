@@ -10,10 +10,11 @@ from shelfwise.operators.joins import lookup
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.ranking import flatten, nest
-from shelfwise.operators.recommend import user_top_k
-from shelfwise.operators.statistics import most_rated
+from shelfwise.operators.recommend import rated_pairs, user_top_k
+from shelfwise.operators.statistics import most_rated, rating_counts
 from shelfwise.runtime import materialize
 from shelfwise.settings import ListSettings, ScoringSettings
+from shelfwise.sources.keyed import Keys
 
 _SHOWN = "product_id, score, name, image_url"
 
@@ -45,6 +46,36 @@ def served_lists(
     )
 
 
+def product_exposure(
+    live_recs: DataFrame,
+    model: FactorModel,
+    ratings: DataFrame,
+    settings: ListSettings = ListSettings(),
+) -> DataFrame:
+    """Per known product: on how many users' model and real-time lists it stands, and unrated."""
+    modelled = user_top_k(model, settings).selectExpr("user_id", "product_id", "false AS is_live")
+    live = live_recs.selectExpr("user_id", "explode(recs.product_id) AS product_id", "true")
+    shown = (
+        modelled.union(live.where("product_id IS NOT NULL"))
+        .groupBy("user_id", "product_id")
+        .agg(F.expr("bool_or(NOT is_live) AS by_model"), F.expr("bool_or(is_live) AS by_live"))
+    )
+    rated = rated_pairs(ratings).selectExpr("*", "true AS is_rated")
+    reach = (
+        shown.join(rated, ["user_id", "product_id"], "left")
+        .groupBy("product_id")
+        .agg(
+            F.expr("count_if(by_model) AS model_users"),
+            F.expr("count_if(by_live) AS live_users"),
+            F.expr("count(*) AS reached_users"),
+            F.expr("count_if(is_rated IS NULL) AS unrated_users"),
+        )
+    )
+    with_vector = model.product_factors.select("product_id")
+    known = rating_counts(ratings).join(with_vector, "product_id", "full")
+    return known.join(reach, "product_id", "full").fillna(0)
+
+
 def known_users(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The distinct ``user_id`` of several tables."""
     users = first.select("user_id")
@@ -84,8 +115,10 @@ def rated_products(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Repeats are counted per product first, so the longest list is bounded by the catalog.
     """
+    users = materialize(users)
     per_user = (
-        lookup(ratings, users, ["user_id"], "left_semi")
+        Keys(users)
+        .rows_of(ratings)
         .groupBy("user_id", "product_id")
         .agg(F.expr("count(*) AS rating_count"))
         .groupBy("user_id")

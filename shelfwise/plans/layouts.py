@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.operators import evaluation, history, statistics
 from shelfwise.settings import TuningSettings
+from shelfwise.sources.layered import LayeredTable
 from shelfwise.sources.partitioned import PartitionedTable
 from shelfwise.sources.tables import clustered
 from shelfwise.sources.versions import Version, VersionedFolder, overwrite_table
@@ -22,6 +23,13 @@ def store_by_user(ratings: DataFrame, location: str) -> Version:
     return overwrite_table(clustered(ratings, "user_id", "product_id"), location, schemas.RATINGS)
 
 
+def store_for_lookup(ratings: DataFrame, location: str) -> LayeredTable:
+    """Publish the ratings in folders by user, so that a lookup does not even open other files."""
+    table = LayeredTable(ratings.sparkSession, location, schemas.RATINGS)
+    table.replace(ratings)
+    return table
+
+
 def store_by_month(
     ratings: DataFrame, location: str, zone: str = "UTC", only_month: int | None = None
 ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +18,19 @@ from shelfwise.queries.realtime import list_entries
 from shelfwise.queries.shop import Shop
 from shelfwise.runtime import scratch_folder
 from shelfwise.schemas import APP_LOGS, RATING_MESSAGES
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.files import Location
+from shelfwise.sources.tables import ExternalTable, read_table
 from shelfwise.sources.topics import FileTopic
 from shelfwise.streaming import histories, ingest, relay, statistics
 from shelfwise.streaming.job import CATCH_UP, follow
-from shelfwise.streaming.live import LiveRecsStream
+from shelfwise.streaming.live import ExportingLiveRecsStream, LiveRecsStream
+from shelfwise.streaming.lookups import LookupReportStream
+from shelfwise.streaming.loop import LiveLoop
 
 # When a consumer first starts and when it is restarted, in the recorded topic's arrival time.
 FIRST_START = "2024-02-01 00:00:00+00:00"
 RESTART = "2024-02-02 00:00:00+00:00"
+DELIVERY_BOUNDARIES = ("2024-01-31 00:00:00+00:00", FIRST_START, RESTART)
 
 
 def log_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +168,85 @@ NEWEST_LISTS_SQL = f"""
     SELECT user_id, rank, product_id, score FROM ranked"""
 
 
+def live_loop_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real-time lists when each message first joins the stored ratings and the histories."""
+    shop, location = Shop(spark, data_dir), scratch_folder(spark)
+    lists = serving.live_lists(spark, f"{location}/lists", shop.read(schemas.LIVE_RECS))
+    job = LiveLoop(spark, location, lists, shop.similarity_lists())
+    job.start_from(shop.ratings(), shop.recent_lists())
+    job.catch_up(shop.topic(RATING_MESSAGES))
+    return list_entries(lists)
+
+
+LOOPED_LISTS_SQL = f"""
+    WITH current_histories AS ({CURRENT_HISTORIES_SQL}),
+    {sql.EVENTS}, {sql.EDGES}, {sql.NEWEST_REQUESTS}, {sql.LIVE_ENTRIES},
+    history AS (SELECT message_id, h.* FROM requests JOIN current_histories h USING (user_id)),
+    seen AS (
+        SELECT DISTINCT requests.message_id, rated.product_id
+        FROM requests JOIN (FROM ratings UNION ALL BY NAME FROM events) rated USING (user_id)),
+    {sql.SCORING}
+    {sql.UPDATED_LIVE_LISTS}"""
+
+
+def export_live_recs_stream(
+    spark: SparkSession, data_dir: str, boundaries: Sequence[str] = DELIVERY_BOUNDARIES
+) -> DataFrame:
+    """What a store of JSON files receives when the topic arrives in one batch per period."""
+    shop, location = Shop(spark, data_dir), scratch_folder(spark)
+    topic = FileTopic(f"{location}/topic", RATING_MESSAGES, max_files_per_batch=2**31 - 1)
+    target = ExternalTable(schemas.LIST_CHANGES, "json", f"{location}/target")
+    Location(spark, target.path).make_folder()
+    lists = serving.live_lists(spark, f"{location}/lists", shop.read(schemas.LIVE_RECS))
+    job = ExportingLiveRecsStream(spark, location, lists, shop.scoring_inputs(), target)
+    for since, before in pairwise([None, *boundaries, None]):
+        topic.send(_arrived(shop.read(RATING_MESSAGES), since, before))
+        job.catch_up(topic)
+    return flatten(target.read(spark)).select(
+        "delivery", "user_id", "rank", "message_id", "change_type", "product_id", "score"
+    )
+
+
+_PASSED_BOUNDARIES = (f"(arrived_at >= TIMESTAMPTZ '{at}')::INTEGER" for at in DELIVERY_BOUNDARIES)
+
+SENT_LISTS_SQL = f"""
+    WITH {sql.EVENTS}, {sql.EDGES},
+    requests AS (
+        SELECT * FROM (SELECT *, 1 + {" + ".join(_PASSED_BOUNDARIES)} AS delivery FROM events)
+        QUALIFY [ts, message_id] = max([ts, message_id]) OVER (
+            PARTITION BY user_id ORDER BY delivery)),
+    {sql.AS_OF_NOW}, {sql.SCORING}
+    SELECT delivery, r.user_id, rank, message_id,
+           if(delivery > min(delivery) OVER (PARTITION BY r.user_id)
+              OR r.user_id IN (SELECT user_id FROM live_recs), 'replace', 'insert') AS change_type,
+           ranked.product_id, ranked.score
+    FROM requests r JOIN ranked USING (message_id)"""
+
+
+def online_lookups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every message, the sizes of what is looked up for it, and why its list is empty."""
+    shop = Shop(spark, data_dir)
+    job = LookupReportStream(spark, scratch_folder(spark), shop.scoring_inputs())
+    job.catch_up(shop.topic(RATING_MESSAGES))
+    return job.read()
+
+
+LOOKUP_COUNTS_SQL = f"""
+    WITH {sql.EVENTS}, {sql.EDGES}, {sql.ALL_REQUESTS}, {sql.AS_OF_NOW}, {sql.SCORING},
+    counts AS (
+        SELECT message_id, user_id, product_id,
+               (SELECT count(*) FROM seen WHERE message_id = r.message_id) AS rated_count,
+               (SELECT count(*) FROM history WHERE message_id = r.message_id) AS history_count,
+               (SELECT count(*) FROM neighbours WHERE message_id = r.message_id) AS neighbour_count,
+               (SELECT count(*) FROM unseen WHERE message_id = r.message_id) AS unseen_count,
+               (SELECT count(*) FROM priorities WHERE message_id = r.message_id) AS list_length
+        FROM requests r)
+    SELECT *, CASE WHEN list_length = 0 THEN CASE 0 WHEN neighbour_count THEN 'no_neighbours'
+                   WHEN unseen_count THEN 'all_rated' WHEN history_count THEN 'no_history'
+                   ELSE 'no_evidence' END END AS empty_reason
+    FROM counts"""
+
+
 def logs_to_live_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored real-time lists after the relay and the online job have consumed the log."""
     shop, location = Shop(spark, data_dir), scratch_folder(spark)

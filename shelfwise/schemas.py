@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 
 class Table:
-    """A table's name and its columns, in order, with their SQL types."""
+    """A table's name, the column by which it is looked up, if any, and its typed columns."""
 
-    def __init__(self, name: str, /, **columns: str) -> None:
+    def __init__(self, name: str, lookup_key: str | None = None, /, **columns: str) -> None:
         self.name = name
+        self.lookup_key = lookup_key
         self.columns = columns
 
     @property
@@ -57,7 +58,7 @@ RATING_MESSAGES = Table(
     message_key="string",
     payload="string",
 )
-RECENT_LISTS = Table("recent_lists", list_key="string", entries="array<string>")
+RECENT_LISTS = Table("recent_lists", "list_key", list_key="string", entries="array<string>")
 
 # Loaded tables. A product may be listed several times; its greatest line_id is the current one.
 PRODUCTS = Table(
@@ -69,10 +70,13 @@ PRODUCTS = Table(
     tags="string",
     line_id="bigint",
 )
-RATINGS = Table("ratings", user_id="bigint", product_id="bigint", score="double", ts="bigint")
+RATINGS = Table(
+    "ratings", "user_id", user_id="bigint", product_id="bigint", score="double", ts="bigint"
+)
+RATED_PRODUCTS = Table("rated_products", "user_id", user_id="bigint", product_id="bigint")
 RATINGS_BY_PRODUCT = Table("ratings_by_product", **RATINGS.columns)
 RATINGS_BY_MONTH = Table("ratings_by_month", **RATINGS.columns, year_month="int")
-MERGED_RATINGS = Table("merged_ratings", **RATINGS.columns, origin="string")
+MERGED_RATINGS = Table("merged_ratings", "user_id", **RATINGS.columns, origin="string")
 SPLIT_RATINGS = Table("split_ratings", **RATINGS.columns, split_name="string")
 RATING_EVENTS = Table("rating_events", message_id="bigint", **RATINGS.columns)
 HISTORY = Table("history", user_id="bigint", position="int", product_id="bigint", score="double")
@@ -121,6 +125,14 @@ SIMILARITY_CHANGES = Table(
     new_similarity="double",
 )
 LIVE_RECS = Table("live_recs", user_id="bigint", recs=RECS)
+LIST_CHANGES = Table(
+    "list_changes",
+    delivery="int",
+    user_id="bigint",
+    message_id="bigint",
+    change_type="string",
+    recs=RECS,
+)
 SERVED_RECS = Table(
     "served_recs",
     user_id="bigint",

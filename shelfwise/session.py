@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shelfwise.streaming.keys import MAX_LISTED_KEYS
+from shelfwise.sources.keyed import KEYS_PER_FILTER
 
 # Each of these applies unless the user has chosen otherwise.
 _DEFAULTS = {
@@ -14,7 +14,7 @@ _DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # For a longer list of ids, Parquet checks only their overall range and skips next to nothing.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_FILTER),
     # Adaptive execution may shrink a small cached batch, and join without sorting where that fits.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwise.operators.ranking import first_per_key
 from shelfwise.schemas import Table
+from shelfwise.sources import keyed
 from shelfwise.sources.files import OwnFolder
-from shelfwise.sources.versions import VersionedFolder
+from shelfwise.sources.versions import ConcurrentPublication, VersionedFolder
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +29,12 @@ _LARGE_LAYER_BYTES = 4 << 30
 class _Layer(NamedTuple):
     version: int
     size: int
+    buckets: int = 1
+
+
+class _State(NamedTuple):
+    layers: list[_Layer]
+    batch: str | None
 
 
 class LayeredTable:
@@ -34,6 +43,8 @@ class LayeredTable:
     The row written last wins, unless the SQL sort order ``newest_first`` says otherwise. Beyond
     ``max_layers``, the small recent layers are merged. Merged layers that this object wrote itself
     are removed ``retain_seconds`` later, when their readers have finished.
+
+    A change is refused if another writer has changed the table since it was read for that change.
     """
 
     def __init__(
@@ -47,74 +58,113 @@ class LayeredTable:
         retain_seconds: float = 3600,
     ) -> None:
         self._spark = spark
+        self._location = location
         self._versions = VersionedFolder(spark, location)
         self._table = table
         self._stored = Table(table.name, **table.columns, layer="bigint")
         self._keys = list(keys)
+        self._lookup_key = table.lookup_key or next(iter(keys), None)
         self._newest_first = list(newest_first)
         self._max_layers = max_layers
         self._retain_seconds = retain_seconds
         self._own_layers: dict[int, OwnFolder] = {}
         self._retired: list[tuple[float, OwnFolder]] = []
+        self._divided_scans: dict[_Layer, DataFrame] = {}
 
-    def read(self, only: KeyFilter | None = None) -> DataFrame:
+    def read(self, only: KeyFilter = keyed.all_rows) -> DataFrame:
         """The table as it stands now; later changes do not affect the DataFrame.
 
-        ``only`` selects keys before the layers are merged, so that no other rows are shuffled.
+        ``only`` selects keys before the layers are merged, so that no other rows are read.
         """
-        layers, _ = self._state()
-        return self._merged(layers, only)
+        return self._merged(self._state().layers, only)
+
+    def has_taken(self, batch: str) -> bool:
+        """Whether ``batch`` labels the last labelled change."""
+        return self._state().batch == batch
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that does not exist yet; an existing one is left as it is."""
-        if self._versions.latest() is None:
-            self.replace(rows)
+        if not (state := self._state()).layers:
+            self._publish(rows, state, [], None, sized_like=rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._publish(rows, on_top_of=[], batch=None)
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Replace all rows by ones that do not come from this table."""
+        self._publish(rows, self._state(), [], batch, sized_like=rows)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all rows by what ``change`` makes of them."""
+        state = self._state()
+        rows = self._merged(state.layers)
+        self._publish(change(rows), state, [], None, sized_like=rows)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows``, one per key. Repeating the last labelled ``batch`` does nothing."""
-        layers, last_batch = self._state()
-        if batch is not None and batch == last_batch:
+        state = self._state()
+        if batch is not None and batch == state.batch:
             return
-        batch = batch or last_batch
-        layers = self._publish(rows, layers, batch)
-        if count := self._layers_to_merge(layers):
-            self._publish(self._merged(layers[-count:]), layers[:-count], batch)
+        state = self._publish(rows, state, state.layers, batch)
+        if count := self._layers_to_merge(state.layers):
+            merged = self._merged(state.layers[-count:])
+            self._publish(merged, state, state.layers[:-count], batch, sized_like=merged)
 
-    def _state(self) -> tuple[list[_Layer], str | None]:
+    def _state(self) -> _State:
         latest = self._versions.latest()
         if latest is None:
-            return [], None
-        return [_Layer(**layer) for layer in latest.note["layers"]], latest.note["batch"]
+            return _State([], None)
+        return _State([_Layer(**layer) for layer in latest.note["layers"]], latest.note["batch"])
 
-    def _merged(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
+    def _merged(self, layers: list[_Layer], only: KeyFilter = keyed.all_rows) -> DataFrame:
         if not layers:
             return self._table.of(self._spark, [])
-        rows = self._versions.read(self._stored, [layer.version for layer in layers])
-        if only is not None:
-            rows = only(rows)
+        # A layer never changes, so the many folders of a divided one are listed only once.
+        known = self._divided_scans
+        self._divided_scans = divided = {
+            layer: known[layer] if layer in known else self._scan([layer])
+            for layer in layers
+            if layer.buckets > 1
+        }
+        undivided = [layer for layer in layers if layer.buckets == 1]
+        scans = [*divided.values(), *([self._scan(undivided)] if undivided else [])]
+        rows = reduce(DataFrame.unionByName, map(only, scans))
         if self._keys and len(layers) > 1:
             rows = first_per_key(rows, self._keys, ", ".join([*self._newest_first, "layer DESC"]))
         return rows.drop("layer")
 
-    def _publish(self, rows: DataFrame, on_top_of: list[_Layer], batch: str | None) -> list[_Layer]:
-        if self._keys:
-            rows = rows.sortWithinPartitions(*self._keys)
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        paths = [(self._versions.folder(layer.version) / self._table.name).path for layer in layers]
+        schema = StructType.fromDDL(self._stored.ddl)
+        return keyed.read_keyed(self._spark, paths, schema, layers[0].buckets)
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        seen: _State,
+        on_top_of: list[_Layer],
+        batch: str | None,
+        sized_like: DataFrame | None = None,
+    ) -> _State:
+        """A layer that may be large names rows of its size, by which it is divided for lookups."""
+        is_divided = sized_like is not None and self._table.lookup_key is not None
+        buckets = keyed.bucket_count(sized_like.count()) if is_divided else 1
         with self._versions.publish(
             table=self._table.name,
             columns=self._table.columns,
             keys=self._keys,
             newest_first=self._newest_first,
-            batch=batch,
+            batch=batch or seen.batch,
         ) as version:
-            version.write(self._stored, rows.selectExpr("*", f"{version.number} AS layer"))
-            layers = [*on_top_of, _Layer(version.number, version.folder.size())]
+            rows = self._stored.conform(rows.selectExpr("*", f"{version.number} AS layer"))
+            if self._lookup_key is None:
+                version.write(self._stored, rows)
+            else:
+                keyed.write_keyed(rows, version.path(self._stored), self._lookup_key, buckets)
+            if self._state() != seen:
+                raise ConcurrentPublication(self._location)
+            layers = [*on_top_of, _Layer(version.number, version.folder.size(), buckets)]
             version.note["layers"] = [layer._asdict() for layer in layers]
         self._own_layers[version.number] = version.folder
         self._retire_all_but({layer.version for layer in layers})
-        return layers
+        return _State(layers, version.note["batch"])
 
     def _layers_to_merge(self, layers: list[_Layer]) -> int:
         """How many of the newest layers. An older one joins once they have half its size together.

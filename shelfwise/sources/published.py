@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schemas import Table
-from shelfwise.sources.layered import LayeredTable
+from shelfwise.sources.keyed import all_rows
+from shelfwise.sources.layered import KeyFilter, LayeredTable
 from shelfwise.sources.partitioned import PartitionedTable
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.versions import VersionedFolder
 
+ChangingTable = LayeredTable | Callable[[], DataFrame]
+
 
 def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read ``table`` from plain Parquet files, or from whatever a job last published there."""
     version = VersionedFolder(spark, location).latest()
     if version is None:
         return read_table(spark, location, table)
-    note = version.note
-    if "columns" not in note:
+    if "columns" not in version.note:
         return version.read(table)
+    return table.conform(_described(spark, location, version.note).read())
+
+
+def follow_table(spark: SparkSession, location: str, table: Table) -> ChangingTable:
+    """Like ``open_table``, for a stream that wants the current rows in each batch."""
+    version = VersionedFolder(spark, location).latest()
+    if version and "layers" in version.note:
+        return _described(spark, location, version.note)
+    return partial(open_table, spark, location, table)
+
+
+def read_current(table: ChangingTable, only: KeyFilter = all_rows) -> DataFrame:
+    """The rows that the table holds now, or those of them that ``only`` selects by key."""
+    return table.read(only) if isinstance(table, LayeredTable) else only(table())
+
+
+def _described(
+    spark: SparkSession, location: str, note: dict[str, Any]
+) -> LayeredTable | PartitionedTable:
     stored = Table(note["table"], **note["columns"])
     if "layers" in note:
-        rows = LayeredTable(spark, location, stored, note["keys"], note["newest_first"]).read()
-    else:
-        rows = PartitionedTable(spark, location, stored, note["partition_column"]).read()
-    return table.conform(rows)
+        return LayeredTable(spark, location, stored, note["keys"], note["newest_first"])
+    return PartitionedTable(spark, location, stored, note["partition_column"])

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schemas import Table
+from shelfwise.sources.files import Location
 
 
 def read_table(spark: SparkSession, path: str | list[str], table: Table) -> DataFrame:
@@ -35,11 +37,29 @@ class ExternalTable:
 
     def write(self, rows: DataFrame) -> None:
         """A database table is replaced. Files only ever go to a new folder."""
+        mode = "overwrite" if self._folder is None else "errorifexists"
+        self._save(rows, mode, self._folder)
+
+    def send(self, rows: DataFrame, delivery: str) -> None:
+        """Add rows. Files go to the subfolder ``delivery`` once, however often they are sent.
+
+        A database gets them appended, so a repeat is harmless only if it upserts by key.
+        """
+        if self._folder is None:
+            self._save(rows, "append", None)
+        else:
+            folder = Location(rows.sparkSession, self._folder)
+            folder.add_once(delivery, partial(self._save, rows, "errorifexists"))
+
+    @property
+    def _folder(self) -> str | None:
+        return self.path or {key.lower(): value for key, value in self.options.items()}.get("path")
+
+    def _save(self, rows: DataFrame, mode: str, path: str | None) -> None:
         theirs = self.table.renamed(self.field_names)
         renamed = theirs.conform(self.table.conform(rows).toDF(*theirs.columns))
-        to_files = self.path is not None or "path" in map(str.lower, self.options)
-        mode = "errorifexists" if to_files else "overwrite"
-        renamed.write.options(**self.options).save(self.path, self.data_source, mode)
+        options = {key: value for key, value in self.options.items() if key.lower() != "path"}
+        renamed.write.options(**options).save(path, self.data_source, mode)
 
 
 def clustered(rows: DataFrame, *order: str) -> DataFrame:

@@ -124,7 +124,8 @@ class TextTopic(FileTopic):
     def _write_numbered(self, lines: DataFrame, batch_id: int, path: str) -> None:
         record_id, *_, text = self.table.columns
         with Scratch() as scratch:
-            records = number_lines(lines, ["arrived_at", "file", "split_start"], scratch).selectExpr(
+            numbered = number_lines(lines, ["arrived_at", "file", "split_start"], scratch)
+            records = numbered.selectExpr(
                 f"{batch_id << _LINE_BITS}L + line_id AS {record_id}",
                 "arrived_at",
                 "NULL AS message_key",

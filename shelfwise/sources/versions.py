@@ -5,8 +5,9 @@ highest version that has a note, so all tables of a version appear at once or no
 
     <location>/v00000007/<table>/part-*.parquet
     <location>/v00000007/_published.json
+    <location>/_newest                       where to start looking, instead of listing all folders
 
-Earlier versions stay readable. One job at a time may publish to a location.
+Earlier versions stay readable. Of two jobs that publish to a location at once, one is refused.
 """
 
 from __future__ import annotations
@@ -19,14 +20,25 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.runtime import run_together
 from shelfwise.schemas import Table
 from shelfwise.sources.files import Location, OwnFolder
+from shelfwise.sources.keyed import page_options
 from shelfwise.sources.tables import read_table
 
 _NOTE_FILE = "_published.json"
+_HINT_FILE = "_newest"
+_FOLDER_NAME = re.compile(r"v\d{8,}")
+
+
+class ConcurrentPublication(RuntimeError):
+    """Another job has published at the same location meanwhile. This one has changed nothing."""
+
+    def __init__(self, location: str) -> None:
+        super().__init__(f"another job has begun to publish at {location}")
 
 
 @dataclass(frozen=True)
@@ -49,7 +61,8 @@ class Version:
         return read_table(self.folder.spark, self.path(table), table)
 
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        table.conform(rows).write.parquet(self.path(table), partitionBy=list(partition_by))
+        writer = table.conform(rows).write.options(**page_options(table.lookup_key))
+        writer.parquet(self.path(table), partitionBy=list(partition_by))
 
     def write_all(self, tables: dict[Table, DataFrame]) -> None:
         run_together(self.folder.spark, *(partial(self.write, *item) for item in tables.items()))
@@ -86,12 +99,13 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **note: Any) -> Iterator[Version]:
         """Open a new version for writing; it becomes visible if the block ends without error."""
-        number = max(self._numbers(), default=0) + 1
+        number = next(self._numbers(), 0) + 1
         version = Version(number, OwnFolder(self._root, _folder_name(number)), note)
         yield version
         if self.folder(number + 1).exists():
-            raise RuntimeError(f"another job has begun to publish at {self._root.path}")
+            raise ConcurrentPublication(self._root.path)
         (version.folder / _NOTE_FILE).write_text(json.dumps(version.note, indent=2))
+        (self._root / _HINT_FILE).overwrite_text(_folder_name(number))
 
     def read(self, table: Table, numbers: Sequence[int]) -> DataFrame:
         """The rows of ``table`` in one or more versions, as a single scan."""
@@ -101,9 +115,24 @@ class VersionedFolder:
     def folder(self, number: int) -> Location:
         return self._root / _folder_name(number)
 
-    def _numbers(self) -> list[int]:
-        names = (name for name in self._root.names() if re.fullmatch(r"v\d{8,}", name))
-        return sorted((int(name[1:]) for name in names), reverse=True)
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all folders, descending. Those from the hint on cost no listing."""
+        hinted = self._hint()
+        if hinted:
+            newest = hinted
+            while self.folder(newest + 1).exists():
+                newest += 1
+            yield from range(newest, hinted - 1, -1)
+        listed = (int(name[1:]) for name in self._root.names() if _FOLDER_NAME.fullmatch(name))
+        yield from sorted((n for n in listed if not hinted or n < hinted), reverse=True)
+
+    def _hint(self) -> int | None:
+        """A recently published number, unless the file is missing or just being rewritten."""
+        try:
+            name = (self._root / _HINT_FILE).read_text()
+        except Py4JJavaError:
+            return None
+        return int(name[1:]) if _FOLDER_NAME.fullmatch(name) else None
 
 
 def overwrite_table(

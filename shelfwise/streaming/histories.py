@@ -9,70 +9,104 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise import schemas
 from shelfwise.operators import history
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.neighbours import Neighbours
-from shelfwise.operators.ranking import flatten, nest, top_k
+from shelfwise.operators.ranking import collect_sorted, top_k
 from shelfwise.operators.recommend import rated_pairs
 from shelfwise.runtime import cached, run_together
 from shelfwise.settings import ScoringSettings
+from shelfwise.sources.keyed import Keys
 from shelfwise.sources.layered import LayeredTable
+from shelfwise.sources.published import ChangingTable, read_current
 from shelfwise.streaming.job import StreamJob, for_each_batch, rating_events
-from shelfwise.streaming.keys import BatchKeys
-from shelfwise.streaming.live import TableReader
+from shelfwise.streaming.live import cached_lists_of
 from shelfwise.streaming.scorer import scored_batch
 
-_ENTRY = "product_id, score, ts, message_id"
-_RECENT = schemas.Table(
-    "recent_ratings",
-    user_id="bigint",
-    recs="array<struct<product_id: bigint, score: double, ts: bigint, message_id: bigint>>",
+_TIMED_LISTS = schemas.Table(
+    schemas.RECENT_LISTS.name,
+    schemas.RECENT_LISTS.lookup_key,
+    **schemas.RECENT_LISTS.columns,
+    messages="array<struct<ts: bigint, message_id: bigint>>",
 )
-_RATED = schemas.Table("rated_products", user_id="bigint", product_id="bigint")
 
 
-class _RecentRatings:
-    """At most ``size`` entries per user, newest first. Entries without a time come last."""
+class RecentCache:
+    """At most ``size`` entries per user, newest first, in the form that the online job reads.
+
+    Beside each entry stands the message that it came from. Entries without one come last.
+    """
 
     def __init__(self, spark: SparkSession, location: str, size: int) -> None:
-        self.table = LayeredTable(spark, location, _RECENT, ["user_id"])
+        self.table = LayeredTable(spark, location, _TIMED_LISTS, ["list_key"])
         self._size = size
 
-    def add(self, events: DataFrame, active: BatchKeys, batch: str) -> None:
+    def start_from(self, recent_lists: DataFrame) -> None:
+        """Begin with a cache dump, unless there are lists already. Messages count as newer."""
+        entries = history.parse_history_lists(recent_lists, self._size).selectExpr(
+            "*", "position AS rank", "bigint(NULL) AS ts", "bigint(NULL) AS message_id"
+        )
+        self.table.start_from(_to_lists(entries))
+
+    def add(self, events: DataFrame, active: Keys, batch: str) -> None:
         entries = events.unionByName(
             self.entries_of(active).withColumnRenamed("rank", "kept_rank"), allowMissingColumns=True
         )
         order = "ts DESC NULLS LAST, message_id DESC, kept_rank"
-        newest = top_k(entries, ["user_id"], order, self._size)
-        self.table.upsert(nest(newest, ["user_id"], _ENTRY), batch)
+        self.table.upsert(_to_lists(top_k(entries, ["user_id"], order, self._size)), batch)
+
+    def entries(self) -> DataFrame:
+        """One row per entry, ranked from 1."""
+        return _to_entries(self.table.read())
+
+    def entries_of(self, active: Keys) -> DataFrame:
+        return _to_entries(cached_lists_of(active, self.table))
 
-    def entries_of(self, active: BatchKeys) -> DataFrame:
-        return flatten(self.table.read(only=active.rows_of))
+
+def _to_lists(entries: DataFrame) -> DataFrame:
+    item = "struct(concat_ws(':', product_id, score) AS entry, struct(ts, message_id) AS message)"
+    return (
+        entries.groupBy("user_id")
+        .agg(F.expr(f"{collect_sorted(item, 'rank')} AS items"))
+        .selectExpr(history.cache_key("user_id"), "items.entry", "items.message")
+        .toDF(*_TIMED_LISTS.columns)
+    )
+
+
+def _to_entries(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("*", "posexplode(entries) AS (place, entry)").selectExpr(
+        "bigint(split_part(list_key, ':', -1)) AS user_id",
+        "place + 1 AS rank",
+        "bigint(split_part(entry, ':', 1)) AS product_id",
+        "double(split_part(entry, ':', 2)) AS score",
+        "messages[place].ts AS ts",
+        "messages[place].message_id AS message_id",
+    )
 
 
 class RecentRatingsStream(StreamJob):
-    """Keeps each user's newest ratings current. A late message takes its place by time."""
+    """Keeps each user's newest ratings current. A late message takes its place by time.
+
+    The online job can read ``<location>/lists`` as its recent lists while this one runs.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, size: int = history.HISTORY_SIZE
     ) -> None:
         super().__init__(spark, location)
-        self._size = size
-        self._recent = _RecentRatings(spark, f"{location}/lists", size)
+        self._recent = RecentCache(spark, f"{location}/lists", size)
 
     def start_from(self, recent_lists: DataFrame) -> None:
         """Begin with a cache dump, unless there are lists already. Messages count as newer."""
-        entries = history.parse_history_lists(recent_lists, self._size).selectExpr(
-            "*", "CAST(NULL AS bigint) AS ts", "CAST(NULL AS bigint) AS message_id"
-        )
-        self._recent.table.start_from(nest(entries, ["user_id"], _ENTRY, order="position"))
+        self._recent.start_from(recent_lists)
 
     def read(self) -> DataFrame:
         """History rows, with ``position`` from 0 for the newest."""
-        return flatten(self._recent.table.read()).selectExpr(
+        return self._recent.entries().selectExpr(
             "user_id", "rank - 1 AS position", "product_id", "score"
         )
 
@@ -81,7 +115,7 @@ class RecentRatingsStream(StreamJob):
 
     def _add(self, events: DataFrame, batch: str) -> None:
         with cached(events):
-            if active := BatchKeys(events.select("user_id").distinct()):
+            if active := Keys(events.select("user_id").distinct()):
                 self._recent.add(events, active, batch)
 
 
@@ -98,15 +132,17 @@ class StatefulRecsStream(StreamJob):
         spark: SparkSession,
         location: str,
         similarity_lists: DataFrame,
-        ratings: TableReader,
+        ratings: ChangingTable,
         settings: ScoringSettings = ScoringSettings(),
     ) -> None:
         super().__init__(spark, location)
         self._similarity_lists = similarity_lists
         self._ratings = ratings
         self._settings = settings
-        self._messages = _RecentRatings(spark, f"{location}/histories", settings.history_size)
-        self._rated = LayeredTable(spark, f"{location}/rated", _RATED, list(_RATED.columns))
+        self._messages = RecentCache(spark, f"{location}/histories", settings.history_size)
+        self._rated = LayeredTable(
+            spark, f"{location}/rated", schemas.RATED_PRODUCTS, ["user_id", "product_id"]
+        )
         self._lists = LayeredTable(spark, f"{location}/lists", schemas.LIVE_RECS, ["user_id"])
 
     def read(self) -> DataFrame:
@@ -119,7 +155,7 @@ class StatefulRecsStream(StreamJob):
 
     def _update(self, neighbours: Neighbours, events: DataFrame, batch: str) -> None:
         with cached(events), cached(events.select("user_id").distinct()) as users:
-            active = BatchKeys(users)
+            active = Keys(users)
             if not active:
                 return
             run_together(
@@ -129,13 +165,13 @@ class StatefulRecsStream(StreamJob):
             )
             self._rescore(active, neighbours, batch)
 
-    def _rescore(self, active: BatchKeys, neighbours: Neighbours, batch: str) -> None:
+    def _rescore(self, active: Keys, neighbours: Neighbours, batch: str) -> None:
         messages = self._messages.entries_of(active)
         newest = messages.where("rank = 1").selectExpr("user_id", "ts AS until")
-        stored = history.datable_ratings(active.narrow(self._ratings()))
+        stored = history.datable_ratings(read_current(self._ratings, active.rows_of))
         stored = lookup(stored, newest, ["user_id"], "left_semi", also="ts <= until")
         rated = rated_pairs(
-            stored.unionByName(self._rated.read(only=active.narrow), allowMissingColumns=True)
+            stored.unionByName(self._rated.read(only=active.rows_of), allowMissingColumns=True)
         )
         items = messages.drop("rank").unionByName(stored, allowMissingColumns=True)
         with cached(history.timeline_ends(items, self._settings.history_size)) as recent:

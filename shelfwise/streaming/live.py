@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfwise import schemas
 from shelfwise.operators import history, scoring
 from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.recommend import rated_pairs
 from shelfwise.runtime import cached
-from shelfwise.settings import ScoringSettings
+from shelfwise.settings import CACHE_KEY_PREFIX, ScoringSettings
+from shelfwise.sources.keyed import Keys
 from shelfwise.sources.layered import LayeredTable
-from shelfwise.streaming.job import StreamJob, for_each_batch, rating_events
-from shelfwise.streaming.keys import BatchKeys
+from shelfwise.sources.published import ChangingTable, read_current
+from shelfwise.sources.tables import ExternalTable
+from shelfwise.streaming.job import StreamJob, batch_number, for_each_batch, rating_events
 from shelfwise.streaming.scorer import scored_batch
 
-TableReader = Callable[[], DataFrame]
+_OUTBOX = schemas.Table("outbox", **schemas.LIST_CHANGES.columns, ts="bigint", snapshot="string")
+
+
+def cached_lists_of(users: Keys, recent_lists: ChangingTable) -> DataFrame:
+    """These users' rows of the recent-ratings cache."""
+    by_key = partial(users.rows_of, column="list_key", prefix=CACHE_KEY_PREFIX)
+    return read_current(recent_lists, by_key)
 
 
 @dataclass(frozen=True)
@@ -28,14 +37,36 @@ class ScoringInputs:
     """What the real-time lists are scored against.
 
     The similarities are read once per run, and ``snapshot`` names them in every list that they
-    score. The two readers are called for each batch, so it sees those tables as they stand then.
+    score. The two other tables are read by key for each batch, as they stand then.
     """
 
     similarity_lists: DataFrame
-    ratings: TableReader
-    recent_lists: TableReader
+    ratings: ChangingTable
+    recent_lists: ChangingTable
     snapshot: str | None = None
 
+    @cached_property
+    def neighbours(self) -> Neighbours:
+        return Neighbours.from_lists(self.similarity_lists)
+
+    def load_similarities(self) -> Neighbours:
+        """Take the snapshot now, so that the first batch does not wait for it."""
+        return self.neighbours
+
+    def rated_by(self, users: Keys) -> DataFrame:
+        return rated_pairs(read_current(self.ratings, users.rows_of))
+
+    def histories_of(self, users: Keys, size: int) -> DataFrame:
+        return history.parse_history_lists(cached_lists_of(users, self.recent_lists), size)
+
+    def scored(
+        self, events: DataFrame, users: Keys, settings: ScoringSettings
+    ) -> AbstractContextManager[DataFrame]:
+        """One event of each of the ``users`` with its list, to be written inside the block."""
+        events = events.withColumn("snapshot", F.lit(self.snapshot))
+        rated, recent = self.rated_by(users), self.histories_of(users, settings.history_size)
+        return scored_batch(events, len(users), self.neighbours, rated, recent, settings)
+
 
 class LiveRecsStream(StreamJob):
     """Replaces a user's entry in ``lists`` for each rating, even if the new list is empty."""
@@ -54,18 +85,51 @@ class LiveRecsStream(StreamJob):
         self._settings = settings
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        neighbours = Neighbours.from_lists(self._inputs.similarity_lists)
-        return for_each_batch(rating_events(records), partial(self._score, neighbours))
+        self._inputs.load_similarities()
+        return for_each_batch(rating_events(records), self._score)
 
-    def _score(self, neighbours: Neighbours, events: DataFrame, batch: str) -> None:
+    def _score(self, events: DataFrame, batch: str) -> None:
         with cached(scoring.newest_per_user(events)) as newest:
-            users = BatchKeys(newest.select("user_id"))
-            if not users:
-                return
-            cache = users.narrow(self._inputs.recent_lists(), "list_key", history.cache_key)
-            recent = history.parse_history_lists(cache, self._settings.history_size)
-            rated = rated_pairs(users.narrow(self._inputs.ratings()))
-            events = newest.withColumn("snapshot", F.lit(self._inputs.snapshot))
-            scored = scored_batch(events, len(users), neighbours, rated, recent, self._settings)
-            with scored as lists:
-                self._lists.upsert(lists, batch)
+            if users := Keys(newest.select("user_id")):
+                self._store(newest, users, batch)
+
+    def _store(self, newest: DataFrame, users: Keys, batch: str) -> None:
+        with self._inputs.scored(newest, users, self._settings) as lists:
+            self._lists.upsert(lists, batch)
+
+
+class ExportingLiveRecsStream(LiveRecsStream):
+    """Also sends the lists that each batch wrote to ``target``, as ``schemas.LIST_CHANGES``.
+
+    A batch's changes are first fixed in an outbox, and both stored and sent from there. After a
+    stop at any point, the replay therefore completes the same changes instead of finding none.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        lists: LayeredTable,
+        inputs: ScoringInputs,
+        target: ExternalTable,
+        settings: ScoringSettings = ScoringSettings(),
+    ) -> None:
+        super().__init__(spark, location, lists, inputs, settings)
+        self._target = target
+        self._outbox = LayeredTable(spark, f"{location}/outbox", _OUTBOX, retain_seconds=0)
+
+    def _store(self, newest: DataFrame, users: Keys, batch: str) -> None:
+        if not self._outbox.has_taken(batch):
+            stored = self._lists.read(only=users.rows_of).selectExpr(
+                "user_id", "struct(ts, message_id) AS answered"
+            )
+            with self._inputs.scored(newest, users, self._settings) as lists:
+                changes = (
+                    lists.join(stored, "user_id", "left")
+                    .where("answered.ts IS NULL OR struct(ts, message_id) > answered")
+                    .withColumn("change_type", F.expr("if(answered IS NULL, 'insert', 'replace')"))
+                    .withColumn("delivery", F.lit(batch_number(batch)))
+                )
+                self._outbox.replace(changes, batch)
+        self._lists.upsert(self._outbox.read(), batch)
+        self._target.send(self._outbox.read(), f"batch={batch}")

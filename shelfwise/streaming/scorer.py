@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,7 @@ from shelfwise.operators import scoring
 from shelfwise.operators.neighbours import Neighbours
 from shelfwise.runtime import cached
 from shelfwise.settings import ScoringSettings
-from shelfwise.streaming.keys import BatchKeys
-
-
-SMALL_SNAPSHOT_ENTRIES = 250_000
+from shelfwise.sources.keyed import Keys
 
 _MIN_EVENTS_PER_TASK = 500
 
@@ -29,26 +26,21 @@ def scored_batch(
     recent: DataFrame,
     settings: ScoringSettings,
 ) -> Iterator[DataFrame]:
-    """One event per user, each with its ``recs``, to be written inside the ``with`` block.
+    """Events of distinct user and product with their ``recs``, to be written inside the block.
 
-    Unless the snapshot is small, it is filtered first by the rated products and then by their
-    candidates, so that it is scanned but never shuffled or broadcast whole.
+    The snapshot is read by key, first for the rated products and then for their candidates.
     """
     requests = events.select(*scoring.REQUEST)
-    is_large = neighbours.entry_count > SMALL_SNAPSHOT_ENTRIES
+    ranked = lists_of(requests, "product_id", neighbours.ranked)
     tasks = 1 + event_count // _MIN_EVENTS_PER_TASK
-    with cached(rated), ExitStack() as caches:
-        ranked = neighbours.ranked
-        if is_large:
-            ranked = _lists_of(requests, "product_id", ranked)
-        candidates = scoring.top_candidates(requests, ranked, rated, settings, tasks)
-        if is_large:
-            caches.enter_context(cached(candidates))
-            by_id = _lists_of(candidates, "candidate_id", neighbours.by_id)
-            neighbours = replace(neighbours, by_id=by_id)
-        evidence = scoring.candidate_evidence(candidates, recent, neighbours, settings)
+    with cached(scoring.top_candidates(requests, ranked, rated, settings, tasks)) as candidates:
+        by_id = lists_of(candidates, "candidate_id", neighbours.by_id)
+        evidence = scoring.candidate_evidence(
+            candidates, recent, replace(neighbours, by_id=by_id), settings
+        )
         yield scoring.with_lists(events, scoring.priority_scores(evidence))
 
 
-def _lists_of(rows: DataFrame, column: str, lists: DataFrame) -> DataFrame:
-    return BatchKeys(rows.select(column).distinct()).narrow(lists, "product_id")
+def lists_of(rows: DataFrame, column: str, lists: DataFrame) -> DataFrame:
+    """The part of a snapshot's table that belongs to the products in a column of ``rows``."""
+    return Keys(rows.select(column).distinct()).rows_of(lists, "product_id")

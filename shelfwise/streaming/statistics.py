@@ -16,9 +16,9 @@ from shelfwise.operators.model import FactorModel
 from shelfwise.operators.ranking import flatten, nest
 from shelfwise.runtime import cached
 from shelfwise.settings import LIST_LENGTH
+from shelfwise.sources.keyed import Keys
 from shelfwise.sources.layered import LayeredTable
 from shelfwise.streaming.job import StreamJob, for_each_batch, for_each_update, rating_events
-from shelfwise.streaming.keys import BatchKeys
 
 _TRENDING = schemas.Table(
     "trending_products",
@@ -119,12 +119,13 @@ class ModelErrorStream(StreamJob):
     def _add(self, events: DataFrame, batch: str) -> None:
         with cached(events):
             users, products = (
-                BatchKeys(events.select(key).distinct()) for key in ("user_id", "product_id")
+                Keys(events.select(key).distinct()) for key in ("user_id", "product_id")
             )
             if not users:
                 return
             model = FactorModel(
-                users.narrow(self._model.user_factors), products.narrow(self._model.product_factors)
+                users.rows_of(self._model.user_factors),
+                products.rows_of(self._model.product_factors),
             )
             added = evaluation.hourly_errors(events, model).selectExpr("*", "true AS touched")
             _, *measures = _HOURLY_ERRORS.columns

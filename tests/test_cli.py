@@ -10,7 +10,7 @@ from shelfwise.cli.main import main
 from shelfwise.operators.ranking import flatten
 from shelfwise.queries import realtime, statistics
 from shelfwise.sources.published import open_table
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, write_tables
 
 
 @pytest.fixture
@@ -88,6 +88,28 @@ def test_the_online_job_skips_the_backlog_unless_told_otherwise(spark, run, odd_
     assert_matches_sql(flatten(lists), realtime.LIVE_LISTS_SQL, odd_shop)
 
 
+def test_a_streamed_rating_changes_a_later_list_which_reaches_the_sink(spark, run, tmp_path):
+    similar = [(1, [(2, 0.88), (3, 0.9)]), (2, [(1, 0.88), (4, 0.9)]), (3, [(1, 0.9)])]
+    out = write_tables(tmp_path, {schemas.SIMILARITY_LISTS: similar, schemas.RATINGS: []})
+    topic = f"--source text:{out}/topic --start earliest --until-caught-up"
+    (tmp_path / "topic").mkdir()
+    for day, messages in enumerate(["7|1|5|10\n8|9|5|10", "7|4|5|20\n7|1|5|21"]):
+        (tmp_path / "topic" / f"day-{day}").write_text(messages)
+        run(f"recent-ratings {topic} --output {out}/recent")
+        run(
+            f"online {topic} --output {out}/online --live-recs {out}/live"
+            f" --similarity-lists {out}/similarity_lists.parquet --ratings {out}/ratings.parquet"
+            f" --recent-lists {out}/recent/lists"
+            f" --format orc --option path={out}/sink --field user_id=userId"
+        )
+    sent = spark.read.orc(f"{out}/sink")
+    assert rows_of(sent.select("delivery", "userId", "change_type", "recs.product_id")) == [
+        (1, 7, "insert", [3, 2]),
+        (1, 8, "insert", []),
+        (2, 7, "replace", [2, 3]),
+    ]
+
+
 def test_a_query_can_be_run_by_name(spark, run, odd_shop, location):
     run(f"query --name average_scores --data-dir {odd_shop} --output {location}")
     assert_matches_sql(spark.read.parquet(location), statistics.AVERAGE_SCORES_SQL, odd_shop)

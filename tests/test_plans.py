@@ -10,10 +10,14 @@ from shelfwise import schemas
 from shelfwise.operators import als, evaluation, history, recommend, scoring, serving, statistics
 from shelfwise.operators.blocks import PRODUCT, USER, RatingBlocks
 from shelfwise.operators.joins import lookup
+from shelfwise.plans import layouts
 from shelfwise.queries.shop import Shop
 from shelfwise.runtime import materialize
+from shelfwise.sources import keyed
+from shelfwise.sources.keyed import Keys
 from shelfwise.sources.layered import LayeredTable
-from shelfwise.streaming.keys import BatchKeys
+from shelfwise.streaming.live import ScoringInputs
+from shelfwise.streaming.scorer import lists_of
 from tests.support import final_plan, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -86,22 +90,68 @@ def test_a_small_batch_reads_only_the_row_groups_of_its_users(spark, shop, tmp_p
     path = str(tmp_path / "sorted.parquet")
     table = pa.table({"user_id": range(100_000)})
     pq.write_table(table, path, row_group_size=100, use_dictionary=False)
-    users = BatchKeys(spark.range(0, 100_000, 2000).toDF("user_id"))
+    users = Keys(spark.range(0, 100_000, 2000).toDF("user_id"))
 
-    found = users.narrow(spark.read.parquet(path))
+    found = users.rows_of(spark.read.parquet(path))
     assert len(found.collect()) == 50
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 50 * 100
-    cache = users.narrow(shop.recent_lists(), "list_key", history.cache_key)
+    cache = users.rows_of(shop.recent_lists(), "list_key", "userId:")
     assert "PushedFilters: [In(list_key" in final_plan(cache)
 
 
+def scanned(spark, build):
+    """The rows and the files that the scans of a query read."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = build()
+        assert result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n).metrics() for n in range(leaves.size())]
+    scans = [metrics for metrics in scans if metrics.contains("numFiles")]
+    names = ("numOutputRows", "numFiles")
+    return [sum(scan.apply(name).value() for scan in scans) for name in names]
+
+
+def test_a_batch_of_600_users_reads_a_small_share_of_each_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 200_000)
+    size = 1_500_000
+    ids = spark.range(size)
+    ratings = layouts.store_for_lookup(
+        ids.selectExpr("id AS user_id", "id AS product_id", "4 AS score", "0 AS ts"),
+        f"{tmp_path}/ratings",
+    )
+    recent = LayeredTable(spark, f"{tmp_path}/recent", schemas.RECENT_LISTS, ["list_key"])
+    recent.start_from(ids.selectExpr("'userId:' || id AS list_key", "array('1:4') AS entries"))
+    similar = ids.selectExpr("id AS product_id", "array(struct(-id product_id, 1D score)) AS recs")
+    inputs = ScoringInputs(similar, ratings, recent)
+    snapshot = inputs.load_similarities()
+
+    for count, most_files in ((600, 8), (1, 1)):
+        batch = spark.range(7, size, size // count).toDF("user_id")
+        for build in (
+            lambda: inputs.rated_by(Keys(batch)),
+            lambda: inputs.histories_of(Keys(batch), 21),
+            lambda: lists_of(batch, "user_id", snapshot.ranked),
+            lambda: lists_of(batch, "user_id", snapshot.by_id),
+        ):
+            rows, files = scanned(spark, build)
+            assert count <= rows <= 200 * count < size / 10 and files <= most_files
+
+
+def test_looking_up_one_user_skips_most_of_the_sorted_ratings(spark, shop, location):
+    stored = layouts.store_by_user(shop.ratings(), location).read(schemas.RATINGS)
+    user = stored.selectExpr("max(user_id) AS user_id")
+    rows, _ = scanned(spark, lambda: serving.rated_products(user, stored))
+    assert rows < stored.count() / 5
+
+
 def test_a_large_batch_filters_a_layered_table_before_its_shuffle(spark, shop, location):
     table = LayeredTable(spark, location, schemas.LIVE_RECS, ["user_id"])
     for _ in range(2):
         table.upsert(shop.read(schemas.LIVE_RECS))
-    users = shop.ratings().select("user_id").union(spark.range(1000)).distinct()
-    plan = final_plan(table.read(only=BatchKeys(users).rows_of))
+    many = spark.range(keyed.MAX_LISTED_KEYS)
+    users = materialize(shop.ratings().select("user_id").union(many).distinct())
+    plan = final_plan(table.read(only=Keys(users).rows_of))
     assert re.search("Window .*Exchange hashpartitioning.*BroadcastHashJoin", plan, re.DOTALL)
 
 
@@ -109,7 +159,7 @@ def test_a_half_sweep_shuffles_vectors_but_not_ratings(shop):
     with RatingBlocks(shop.ratings(), als.vector_bytes(4), block_rows=500) as blocks:
         solver = als.Solver(blocks, [0.1])
         products = materialize(solver.random_vectors(PRODUCT, rank=4, seed=1))
-        plan = final_plan(solver.solve(USER, products))
+        plan = final_plan(solver.solve_blocks(USER, products))
     above_the_cached_ratings = plan.split("InMemoryTableScan")[0]
     assert "FlatMapCoGroupsInArrow" in above_the_cached_ratings
     assert "Exchange" not in above_the_cached_ratings

@@ -16,12 +16,15 @@ from shelfwise.queries import loading, realtime, streams
 from shelfwise.queries.shop import Shop
 from shelfwise.schemas import APP_LOGS, RATING_MESSAGES
 from shelfwise.settings import ModelSettings
+from shelfwise.sources import keyed
 from shelfwise.sources.layered import LayeredTable
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import ExternalTable, read_table
 from shelfwise.sources.topics import FileTopic, KafkaTopic, topic_at
-from shelfwise.streaming import histories, ingest, keys, relay, scorer, statistics
+from shelfwise.streaming import histories, ingest, relay, statistics
 from shelfwise.streaming.job import CATCH_UP, Pace, follow
-from shelfwise.streaming.live import LiveRecsStream, ScoringInputs
+from shelfwise.streaming.live import ExportingLiveRecsStream, LiveRecsStream, ScoringInputs
+from shelfwise.streaming.lookups import LookupReportStream
+from shelfwise.streaming.loop import LiveLoop
 from tests.support import Stopped, assert_matches_sql, frame, rows_of, stop
 
 NOON = datetime(2024, 2, 1, 12, tzinfo=timezone.utc)
@@ -80,6 +83,18 @@ def online_recs(spark, shop, location):
     return job, lambda: realtime.list_entries(lists)
 
 
+def live_loop(spark, shop, location):
+    lists = serving.live_lists(spark, f"{location}/lists", shop.read(schemas.LIVE_RECS))
+    job = LiveLoop(spark, location, lists, shop.similarity_lists())
+    job.start_from(shop.ratings(), shop.recent_lists())
+    return job, lambda: realtime.list_entries(lists)
+
+
+def lookup_report(spark, shop, location):
+    job = LookupReportStream(spark, location, shop.scoring_inputs())
+    return job, job.read
+
+
 JOBS = {
     log_relay: (APP_LOGS, streams.RELAYED_MESSAGES_SQL),
     relay_health: (APP_LOGS, streams.RELAY_HEALTH_SQL),
@@ -91,6 +106,8 @@ JOBS = {
     recent_ratings: (RATING_MESSAGES, streams.CURRENT_HISTORIES_SQL),
     stateful_recs: (RATING_MESSAGES, streams.NEWEST_REPLAYED_LISTS_SQL),
     online_recs: (RATING_MESSAGES, realtime.LIVE_LISTS_SQL),
+    live_loop: (RATING_MESSAGES, streams.LOOPED_LISTS_SQL),
+    lookup_report: (RATING_MESSAGES, streams.LOOKUP_COUNTS_SQL),
 }
 
 
@@ -124,14 +141,14 @@ def test_shuffled_deliveries_restarts_and_a_replay_change_nothing(
     assert_matches_sql(read(), statement, odd_shop)
 
 
-@pytest.mark.parametrize("broadcast_limit", [10, 1000])
+@pytest.mark.parametrize("listed_keys", [3, 1000])
 @pytest.mark.parametrize("make_job", [online_recs, stateful_recs])
 def test_large_batches_and_snapshots_give_the_same_lists(
-    spark, odd_shop, location, monkeypatch, make_job, broadcast_limit
+    spark, odd_shop, location, monkeypatch, make_job, listed_keys
 ):
-    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 3)
-    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
-    monkeypatch.setattr(scorer, "SMALL_SNAPSHOT_ENTRIES", 0)
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", listed_keys)
+    monkeypatch.setattr(keyed, "KEYS_PER_FILTER", 7)
+    monkeypatch.setattr(keyed, "bucket_count", lambda rows: 3)
     shop = Shop(spark, odd_shop)
     job, read = make_job(spark, shop, location)
     job.catch_up(shop.topic(RATING_MESSAGES))
@@ -150,6 +167,35 @@ def test_a_stop_between_histories_and_lists_doubles_no_message(
     assert_matches_sql(read(), streams.NEWEST_REPLAYED_LISTS_SQL, odd_shop)
 
 
+def test_a_stop_inside_the_loop_stores_each_rating_once(spark, odd_shop, location, monkeypatch):
+    shop = Shop(spark, odd_shop)
+    job, read = live_loop(spark, shop, location)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(histories.RecentCache, "add", stop)
+        job.catch_up(shop.topic(RATING_MESSAGES))
+    job.catch_up(shop.topic(RATING_MESSAGES))
+    assert rows_of(job.ratings.read().drop("score")) == rows_of(
+        shop.ratings().union(shop.events().drop("message_id")).drop("score")
+    )
+    assert_matches_sql(read(), streams.LOOPED_LISTS_SQL, odd_shop)
+
+
+def test_stops_around_sending_neither_lose_nor_repeat_a_list(spark, odd_shop, monkeypatch):
+    send, catch_up = ExternalTable.send, ExportingLiveRecsStream.catch_up
+    failures = [stop, lambda *arguments: stop(send(*arguments))]
+
+    def with_a_stop(job, topic):
+        if failures:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(ExternalTable, "send", failures.pop())
+                catch_up(job, topic)
+        catch_up(job, topic)
+
+    monkeypatch.setattr(ExportingLiveRecsStream, "catch_up", with_a_stop)
+    received = streams.export_live_recs_stream(spark, odd_shop)
+    assert_matches_sql(received, streams.SENT_LISTS_SQL, odd_shop)
+
+
 def test_malformed_messages_are_counted_and_quarantined(spark, tmp_path, location):
     topic = FileTopic(f"{tmp_path}/topic", RATING_MESSAGES)
     # The damaged payloads are made up for the test.
