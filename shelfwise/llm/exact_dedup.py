@@ -55,7 +55,7 @@ def drop_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
 
 
 def heavy_winners(digests: DataFrame, counters: int | None = None) -> DataFrame:
-    """``(digest, heavy_id, heavy_size)`` of all copied texts in over ``1 / (counters + 1)`` of rows.
+    """``(digest, heavy_id, heavy_size)`` of all groups larger than ``rows / (counters + 1)``.
 
     Summaries merge by adding counts and keeping the largest, without losing that guarantee (Agarwal
     et al., "Mergeable Summaries", 2012).

@@ -177,8 +177,7 @@ class _Scanner:
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         """One without a dictionary and one per template. They cannot travel, so tasks make them."""
-        dictionaries = [
-            zstandard.ZstdCompressionDict(b" %b " % b" ".join(words), zstandard.DICT_TYPE_RAWCONTENT)
-            for words in self._wordings
-        ]
+        contents = [b" %b " % b" ".join(words) for words in self._wordings]
+        raw = zstandard.DICT_TYPE_RAWCONTENT
+        dictionaries = [zstandard.ZstdCompressionDict(content, raw) for content in contents]
         return [zstandard.ZstdCompressor(6, dictionary) for dictionary in [None, *dictionaries]]

@@ -105,14 +105,14 @@ class MinHash:
     def _sets(self, words: Words, per_word: np.ndarray) -> list[np.ndarray]:
         """Each text's distinct values among the words that begin one of its shingles."""
         counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
-        sets = []
-        for run in np.split(per_word[places(counts, words.offsets[:-1])], run_offsets(counts)[1:-1]):
+        values, sets = per_word[places(counts, words.offsets[:-1])], []
+        for run in np.split(values, run_offsets(counts)[1:-1]):
             run.sort()
             sets.append(np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]))
         return sets
 
     def _minima(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Multiplying by an odd number permutes odd 32-bit values, and is one vector instruction."""
+        """Multiplying by an odd number permutes odd 32-bit values, in one vector instruction."""
         values = (hashes >> np.uint64(32)).astype(np.uint32) | 1
         multipliers = mix(np.arange(1, self.samples + 1, dtype=np.uint64)).astype(np.uint32) | 1
         permuted = np.empty_like(values)

@@ -195,7 +195,8 @@ class _Passages:
                 *(np.bincount(passage[again], minlength=len(self.rows)) for again in repeats),
             ]
         )
-        shares = [self._characters(), per_word / self.n_words[:, None], self.n_words / PASSAGE_WORDS]
+        fullness = self.n_words / PASSAGE_WORDS
+        shares = [self._characters(), per_word / self.n_words[:, None], fullness]
         return np.sqrt(np.column_stack(shares), dtype=np.float32)
 
     def _characters(self) -> np.ndarray:

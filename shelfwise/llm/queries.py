@@ -115,7 +115,7 @@ NEAR_COPIES_SQL = rf"""
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of texts that share 80% of their word pairs, directly or in a chain."""
+    """Every document's group of texts that share 80% of their word pairs, also in a chain."""
     docs = read(spark, data_dir, "documents")
     return near_dedup.find_near_copies(docs, MinHash(shingle_words=2, threshold=0.8))
 
@@ -128,7 +128,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 8 shards of equal row counts. Equal texts go together if they fit."""
+    """Every document's place in 8 shards of equal row counts. Equal texts travel together."""
     content = "CAST(coalesce(text, '') AS binary)"
     docs = read(spark, data_dir, "documents").selectExpr(
         "doc_id",

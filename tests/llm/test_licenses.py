@@ -19,7 +19,8 @@ def notices_in(spark, texts, **options):
 def test_every_template_is_told_from_all_others_however_it_is_wrapped(spark):
     wrapped = [textwrap.fill(t.text.upper(), 30, subsequent_indent=" * ") for t in TEMPLATES]
     texts = [f"{prose(n)}\n“{notice}”\n{prose(-n)}" for n, notice in enumerate(wrapped)]
-    for template, notice, text, (found,) in zip(TEMPLATES, wrapped, texts, notices_in(spark, texts)):
+    scanned = notices_in(spark, texts)
+    for template, notice, text, (found,) in zip(TEMPLATES, wrapped, texts, scanned):
         assert (found.license, found.exact) == (template.license, True)
         assert text[found.start : found.end] == notice.rstrip(".")
         assert found.saved_bytes > 0 or len(template.text) < 20
@@ -27,7 +28,7 @@ def test_every_template_is_told_from_all_others_however_it_is_wrapped(spark):
 
 def test_changed_wording_is_reported_word_for_word(spark):
     altered = MIT_GRANT.replace("hereby granted", "hereby not granted").replace("sublicense, ", "")
-    (found,), unrelated = notices_in(spark, [altered, "It lies under the MIT campus, free of charge."])
+    (found,), unrelated = notices_in(spark, [altered, "Under the MIT campus, free of charge."])
     assert (found.license, found.exact) == ("MIT", False)
     assert (found.missing, found.added) == (["sublicense"], ["not"])
     assert not any(notice.exact for notice in unrelated)

@@ -36,7 +36,8 @@ def unpacked(sequences, settings):
         for piece in sequence.pieces:
             assert piece.offset == filled
             filled += piece.length
-            found[piece.doc_id, piece.start, tuple(ids[piece.offset : filled]), piece.doc_tokens] += 1
+            content = tuple(ids[piece.offset : filled])
+            found[piece.doc_id, piece.start, content, piece.doc_tokens] += 1
         assert filled == sequence.n_tokens
         assert ids[filled:] == [settings.pad_id] * (settings.window - filled)
     return found

@@ -45,7 +45,8 @@ def tables(tmp_path_factory):
 
 
 def test_each_filter_removes_its_own_cases_and_changes_no_column(spark, tables):
-    docs = with_clashes(read(spark, tables, "documents"), "toxicity", "digest", "component", "n_hit")
+    clashes = ("toxicity", "digest", "component", "n_hit")
+    docs = with_clashes(read(spark, tables, "documents"), *clashes)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, tables))
         assert kept.dtypes == docs.dtypes

@@ -38,10 +38,11 @@ def test_both_kinds_of_held_out_documents_are_recognised(spark, data_root, query
 
 def test_license_notices_are_those_that_a_plain_search_finds(spark, sample_corpus, texts):
     wording = r"All rights reserved|under (the MIT|the Apache|the GNU|CC BY)"
-    expected = sorted((n, m.start()) for n, text in texts.items() for m in re.finditer(wording, text))
+    expected = [(n, m.start()) for n, text in texts.items() for m in re.finditer(wording, text)]
     notices = queries.license_notices(spark, sample_corpus).collect()
     assert {row.doc_id for row in notices} == texts.keys()
-    assert expected and sorted((row.doc_id, row.start) for row in notices if row.license) == expected
+    found = [(row.doc_id, row.start) for row in notices if row.license]
+    assert expected and sorted(found) == sorted(expected)
 
 
 def test_shard_placements_describe_every_text(spark, sample_corpus, texts):

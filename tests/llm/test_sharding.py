@@ -55,8 +55,8 @@ def test_a_hot_key_overflows_while_small_groups_stay_together(spark, location):
     assert [text for text, shards in homes.items() if shards > 1] == ["hot"]
 
     write_shards(result, location)
-    columns = ("doc_id", "shard", "slot")
-    assert rows_of(spark.read.parquet(location).select(*columns)) == rows_of(result.select(*columns))
+    columns = ["doc_id", "shard", "slot"]
+    assert rows_of(spark.read.parquet(location).select(columns)) == rows_of(result.select(columns))
 
 
 @pytest.mark.parametrize("count", [0, 2])

@@ -13,7 +13,8 @@ from shelfwise.llm.texts import ALPHANUMERIC, NON_BLANK, HashIndex, Words, chunk
 from shelfwise.llm.tokens import Vocabulary
 
 PIECES = [*"aB7 \n\t.'é漢🙂\x00\x85\xa0 　", "  ", "'s", "<|endoftext|>", "abcdefgh"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join) | st.text(), min_size=1)
+AWKWARD_TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(AWKWARD_TEXT | st.text(), min_size=1)
 WORD_PATTERNS = {NON_BLANK: rb"[^\x20\x09-\x0D]+", ALPHANUMERIC: rb"[0-9a-z\x80-\xff]+"}
 
 
