@@ -49,7 +49,7 @@ def find_near_copies(
     """
     corpus = _Corpus.sign(docs, minhash, block_documents)
     return (
-        corpus.signatures.join(corpus.components(), "doc_id", "left")
+        _merge(corpus.signatures, corpus.components(), "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
         .selectExpr("*", "doc_id <=> component_id AS kept")
     )
@@ -75,36 +75,19 @@ class _Corpus:
     @classmethod
     def sign(cls, docs: DataFrame, minhash: MinHash, block_documents: int) -> _Corpus:
         rows = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-        rows = rows.selectExpr("*", "unhex(sha2(text, 256)) AS digest")
         size_class = f"int(log2(greatest(octet_length(text) / {_SHORT_TEXT_BYTES}, 1)))"
-        signed = with_findings(rows, minhash.sign, SIGNATURE)
-        signatures = materialize(signed.selectExpr("* EXCEPT (text)", f"{size_class} AS size_class"))
+        rows = rows.selectExpr("*", "unhex(sha2(text, 256)) digest", f"{size_class} AS size_class")
+        signatures = materialize(with_findings(rows, minhash.sign, SIGNATURE).drop("text"))
         return cls(rows.select("digest", "text"), signatures, minhash, block_documents)
 
     def components(self) -> DataFrame:
         """``(doc_id, component)`` for each document that reaches a smaller id."""
-        originals, links = self._split_copies()
-        members = self._bucket_members(originals)
-        crowds = members.where(f"size > {self.block_documents}")
-        if not crowds.isEmpty():
-            joined = _components(self._confirm(self._meet_pivots(crowds)))
-            members, links = _undecided(members, joined), links.union(joined)
-        return _components(links.union(self._confirm(self._meet_bucket_mates(members))))
-
-    def _split_copies(self) -> tuple[DataFrame, DataFrame]:
-        """The signatures of each text's first document, and the links to it from the others."""
         usable = self.signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        ids = usable.groupBy("digest").agg(F.expr("min(doc_id) first"), F.expr("max(doc_id) last"))
-        known = usable.join(materialize(ids.where("first < last").drop("last")), "digest", "left")
-        is_copy = F.expr("(first < doc_id) IS TRUE")
-        return known.where(~is_copy), materialize(known.where(is_copy).select("doc_id", "first"))
-
-    def _bucket_members(self, originals: DataFrame) -> DataFrame:
-        """A row per document and shared bucket, each document still a component of its own."""
-        entries = originals.selectExpr("doc_id", "size_class", "explode(bands) AS bucket")
-        shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = materialize(lookup(entries, shared, ["bucket"]))
-        return members.selectExpr("*", "doc_id AS component", "true AS is_stray")
+        members = _bucket_members(first_per_key(usable, ["digest"], "doc_id"))
+        crowds = members.where(f"size > {self.block_documents}")
+        joined = _components(self._confirm(self._meet_pivots(crowds)))
+        further = self._confirm(self._meet_bucket_mates(_undecided(members, joined)))
+        return _components(_copy_links(usable).union(joined).union(further))
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Give each document a block, sorted by its largest bucket and then by its component."""
@@ -120,7 +103,7 @@ class _Corpus:
         """One tile per block, which the same few members of each of its buckets also visit."""
         draws = ", ".join(f"min_by(doc_id, xxhash64(doc_id, {draw}))" for draw in range(_PIVOTS))
         pivots = crowds.groupBy("bucket").agg(F.expr(f"array({draws}) AS pivots"))
-        blocks = self._blocks(crowds)
+        blocks = self._blocks(crowds.selectExpr("*", "doc_id AS component"))
         visitors = lookup(blocks.select("block", "bucket").distinct(), pivots, ["bucket"])
         return (
             blocks.select("block", "doc_id")
@@ -130,7 +113,7 @@ class _Corpus:
 
     def _meet_bucket_mates(self, members: DataFrame) -> DataFrame:
         """Send each document to the tiles in which a stray meets the rest of one of its buckets."""
-        placed = members.join(self._blocks(members).select("doc_id", "block"), "doc_id")
+        placed = _merge(members, self._blocks(members).select("doc_id", "block"), "doc_id")
         cells = materialize(
             placed.groupBy("bucket", "block").agg(
                 F.expr("collect_set(struct(doc_id, component)) AS documents"),
@@ -138,10 +121,8 @@ class _Corpus:
             )
         )
         hosts = cells.selectExpr("bucket", "block AS other", "has_stray AS other_has_stray")
-        visits = (
-            cells.where("has_stray")
-            .join(hosts, "bucket")
-            .union(cells.where("NOT has_stray").join(hosts.where("other_has_stray"), "bucket"))
+        visits = _merge(cells.where("has_stray"), hosts, "bucket").union(
+            _merge(cells.where("NOT has_stray"), hosts.where("other_has_stray"), "bucket")
         )
         return (
             visits.groupBy("block", "other")
@@ -155,9 +136,9 @@ class _Corpus:
         )
 
     def _confirm(self, routes: DataFrame) -> DataFrame:
-        """Links between the components of the routed documents, enough to connect all true pairs."""
+        """Links between the routed documents' components, enough to connect all true pairs."""
         minhash = self.minhash
-        sketched = routes.join(self.signatures.where("n_shingles > 0"), "doc_id").select(
+        sketched = _merge(routes, self.signatures.where("n_shingles > 0"), "doc_id").select(
             *_TILE, "block", "component", "digest", "sketch"
         )
         screened = materialize(
@@ -169,19 +150,39 @@ class _Corpus:
         probed = BlockedBloomFilter(screened.select("digest")).probe(self.texts, "digest", "wanted")
         texts = first_per_key(probed.where("wanted").drop("wanted"), ["digest"], "digest")
         return materialize(
-            _by_tile(screened.join(texts, "digest")).applyInArrow(
+            _by_tile(_merge(screened, texts, "digest")).applyInArrow(
                 lambda tile: _link_tile(tile, minhash), "doc_id long, component long"
             )
         )
 
 
+def _merge(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, so that neither is ever broadcast."""
+    return left.join(right.hint("merge"), key, how)
+
+
+def _copy_links(signatures: DataFrame) -> DataFrame:
+    """From each further document of a text to its first."""
+    ids = signatures.groupBy("digest").agg(F.expr("min(doc_id) first"), F.expr("max(doc_id) last"))
+    copied = materialize(ids.where("first < last"))
+    return materialize(_merge(signatures, copied, "digest").select("doc_id", "first"))
+
+
+def _bucket_members(originals: DataFrame) -> DataFrame:
+    """A row per document and bucket that it shares with others, with the bucket's ``size``."""
+    entries = originals.selectExpr("doc_id", "size_class", "explode(bands) AS bucket")
+    # Counting this column gives both uses of the entries one plan, and so one shuffle of the bands.
+    shared = entries.groupBy("bucket").agg(F.count("size_class").alias("size")).where("size > 1")
+    return materialize(lookup(entries, shared.hint("merge"), ["bucket"]))
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("doc_id", "component")
 
 
 def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
     """The members of buckets with several components. Those outside the largest one are strays."""
-    labelled = members.select("bucket", "size", "doc_id", "size_class").join(joined, "doc_id", "left")
+    labelled = _merge(members, joined, "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     divided = (
         labelled.groupBy("bucket", "component")
@@ -190,7 +191,7 @@ def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(count, component)) AS largest"), F.expr("count(*) AS components"))
         .where("components > 1")
     )
-    marked = lookup(labelled, divided, ["bucket"])
+    marked = lookup(labelled, divided.hint("merge"), ["bucket"])
     return materialize(
         marked.selectExpr(*labelled.columns, "component <> largest.component AS is_stray")
     )
