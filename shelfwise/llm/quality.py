@@ -44,7 +44,7 @@ _CLASS_OF_BYTE = bytes(
 _WORD_LENGTHS, _WORD_BUCKETS = 12, 64
 FEATURES = len(_BYTE_CLASSES) + _WORD_LENGTHS + _WORD_BUCKETS + 3
 _ENCODING, _ATTENTION = 32, 16
-_STEPS, _BATCH_DOCUMENTS, _RATE, _DECAY = 600, 64, 0.01, 1e-3
+_STEPS, _BATCH_DOCUMENTS, _RATE, _DECAY = 600, 64, 0.01, 1e-4
 
 
 @dataclass(frozen=True)
