@@ -86,14 +86,11 @@ class _Corpus:
         members = _bucket_members(first_per_key(usable, ["digest"], "doc_id"))
         crowds = members.where(f"size > {self.block_documents}")
         joined = _components(self._confirm(self._meet_pivots(crowds)))
-        further = self._confirm(self._meet_bucket_mates(_undecided(members, joined)))
+        further = self._confirm(self._meet_bucket_mates(_undecided(members, joined), joined))
         return _components(_copy_links(usable).union(joined).union(further))
 
-    def _blocks(self, members: DataFrame) -> DataFrame:
-        """Give each document a block, sorted by its largest bucket and then by its component."""
-        homes = members.groupBy("size_class", "component", "doc_id").agg(
-            F.expr("max(struct(size, bucket)) AS home")
-        )
+    def _blocks(self, homes: DataFrame) -> DataFrame:
+        """Give each document a block, sorted by its home and then by its component."""
         ordered = numbered(homes, ["size_class", "home", "component", "doc_id"], "number")
         capacity = f"greatest(shiftright({self.block_documents}, size_class), 1)"
         block = f"(number DIV {capacity}) * 32 + size_class AS block"
@@ -103,7 +100,7 @@ class _Corpus:
         """One tile per block, which the same few members of each of its buckets also visit."""
         draws = ", ".join(f"min_by(doc_id, xxhash64(doc_id, {draw}))" for draw in range(_PIVOTS))
         pivots = crowds.groupBy("bucket").agg(F.expr(f"array({draws}) AS pivots"))
-        blocks = self._blocks(crowds.selectExpr("*", "doc_id AS component"))
+        blocks = self._blocks(_homes(crowds).selectExpr("*", "doc_id AS component"))
         visitors = lookup(blocks.select("block", "bucket").distinct(), pivots, ["bucket"])
         return (
             blocks.select("block", "doc_id")
@@ -111,13 +108,15 @@ class _Corpus:
             .selectExpr("block AS low", "block AS high", "block", "doc_id", "doc_id AS component")
         )
 
-    def _meet_bucket_mates(self, members: DataFrame) -> DataFrame:
+    def _meet_bucket_mates(self, members: DataFrame, joined: DataFrame) -> DataFrame:
         """Send each document to the tiles in which a stray meets the rest of one of its buckets."""
-        placed = _merge(members, self._blocks(members).select("doc_id", "block"), "doc_id")
+        homes = _merge(_homes(members), joined, "doc_id", "left")
+        blocks = self._blocks(homes.withColumn("component", F.coalesce("component", "doc_id")))
+        placed = _merge(members, blocks.drop("bucket"), "doc_id")
         cells = materialize(
             placed.groupBy("bucket", "block").agg(
                 F.expr("collect_set(struct(doc_id, component)) AS documents"),
-                F.expr("bool_or(is_stray) AS has_stray"),
+                F.expr("bool_or(NOT component <=> largest.component) AS has_stray"),
             )
         )
         hosts = cells.selectExpr("bucket", "block AS other", "has_stray AS other_has_stray")
@@ -180,21 +179,26 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("doc_id", "component")
 
 
+def _homes(members: DataFrame) -> DataFrame:
+    """Each document with its largest bucket."""
+    return members.groupBy("size_class", "doc_id").agg(F.expr("max(struct(size, bucket)) AS home"))
+
+
 def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """The members of buckets with several components. Those outside the largest one are strays."""
-    labelled = _merge(members, joined, "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    divided = (
-        labelled.groupBy("bucket", "component")
+    """The members of the buckets that no one component fills, with their ``largest``, if any.
+
+    Those outside that component are the bucket's strays.
+    """
+    with_roots = joined.union(joined.select("component", "component").distinct())
+    largest = (
+        _merge(members, with_roots, "doc_id")
+        .groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, component)) AS largest"), F.expr("count(*) AS components"))
-        .where("components > 1")
-    )
-    marked = lookup(labelled, divided.hint("merge"), ["bucket"])
-    return materialize(
-        marked.selectExpr(*labelled.columns, "component <> largest.component AS is_stray")
+        .agg(F.expr("max(struct(count, component)) AS largest"))
     )
+    marked = lookup(members, largest.hint("merge"), ["bucket"], "left")
+    return materialize(marked.where("NOT size <=> largest.count"))
 
 
 def _by_tile(rows: DataFrame):
