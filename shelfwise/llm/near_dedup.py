@@ -94,17 +94,17 @@ class _Corpus:
         ordered = numbered(homes, ["size_class", "home", "component", "doc_id"], "number")
         capacity = f"greatest(shiftright({self.block_documents}, size_class), 1)"
         block = f"(number DIV {capacity}) * 32 + size_class AS block"
-        return ordered.selectExpr("doc_id", "component", "home.bucket", block)
+        return ordered.selectExpr("doc_id", "component", "bucket", block)
 
     def _meet_pivots(self, crowds: DataFrame) -> DataFrame:
-        """One tile per block, which the same few members of each of its buckets also visit."""
+        """One tile per block, visited by the same few members of each document's drawn bucket."""
         draws = ", ".join(f"min_by(doc_id, xxhash64(doc_id, {draw}))" for draw in range(_PIVOTS))
         pivots = crowds.groupBy("bucket").agg(F.expr(f"array({draws}) AS pivots"))
         blocks = self._blocks(_homes(crowds).selectExpr("*", "doc_id AS component"))
         visitors = lookup(blocks.select("block", "bucket").distinct(), pivots, ["bucket"])
         return (
             blocks.select("block", "doc_id")
-            .union(visitors.selectExpr("block", "explode(pivots)"))
+            .union(visitors.selectExpr("block", "explode(pivots)").distinct())
             .selectExpr("block AS low", "block AS high", "block", "doc_id", "doc_id AS component")
         )
 
@@ -180,8 +180,14 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _homes(members: DataFrame) -> DataFrame:
-    """Each document with its largest bucket."""
-    return members.groupBy("size_class", "doc_id").agg(F.expr("max(struct(size, bucket)) AS home"))
+    """Each document with its largest bucket as ``home``, and one ``bucket`` drawn by lot.
+
+    The largest may stem from boilerplate, so that its pivots would be unlike the document.
+    """
+    return members.groupBy("size_class", "doc_id").agg(
+        F.expr("max(struct(size, bucket)) AS home"),
+        F.expr("min_by(bucket, xxhash64(doc_id, bucket)) AS bucket"),
+    )
 
 
 def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:

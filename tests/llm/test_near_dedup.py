@@ -71,6 +71,16 @@ def test_a_huge_group_meets_in_a_linear_number_of_bounded_tiles(spark, monkeypat
     assert sum(tiles) < 2 * 1500 and max(tiles) <= 4 * 32
 
 
+def test_a_group_inside_a_larger_bucket_of_strangers_meets_its_own_pivots(spark):
+    members = spark.range(3000).selectExpr(
+        "id AS doc_id", "0 AS size_class", "explode(sequence(0L, if(id % 10 = 0, 30, 0))) AS bucket"
+    )
+    crowds = members.selectExpr("*", "if(bucket = 0, 3000L, 300L) AS size")
+    routes = near_dedup._Corpus(None, None, MinHash(), 100)._meet_pivots(crowds)
+    visits = routes.where("doc_id % 10 = 0").groupBy("doc_id").count()
+    assert visits.selectExpr("max(count)").first()[0] >= 30
+
+
 def test_dropping_treats_an_id_as_one_document_and_keeps_all_columns(spark):
     a, b = prose("a", 100), prose("b", 100)
     rows = [(1, a), (1, a), (2, edited(a, 1, 0)), (2, b), (3, b), (None, a), (4, None), (5, "")]
