@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.runtime import materialize
@@ -106,5 +106,5 @@ def _digest() -> Column:
     return F.expr("unhex(sha2(coalesce(CAST(text AS string), ''), 256)) AS digest")
 
 
-def _ranking():
+def _ranking() -> WindowSpec:
     return Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))

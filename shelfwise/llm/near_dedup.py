@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bloom import BlockedBloomFilter
@@ -207,7 +207,7 @@ def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
     return materialize(marked.where("NOT size <=> largest.count"))
 
 
-def _by_tile(rows: DataFrame):
+def _by_tile(rows: DataFrame) -> GroupedData:
     return spread(rows, *_TILE).groupBy(*_TILE)
 
 

@@ -32,6 +32,17 @@ from shelfwise.llm.tokens import Vocabulary
 QUALITY_THRESHOLD = 0.3
 SHARDS = 8
 
+_AUDIT = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -235,15 +246,3 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     digests = (digest(*conversation) for conversation in groupby(parts, lambda p: p["conv_id"]))
     while rows := list(islice(digests, 1000)):
         yield pa.RecordBatch.from_pylist(rows, _AUDIT)
-
-
-_AUDIT = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-    }
-)

@@ -102,19 +102,21 @@ def canonical_url(url: Column) -> Column:
     and dot segments of the path, tracking parameters and the fragment. Parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), r"(?s)^(.*@)?(www\.)?|\.?(:80|:443)?\z", "")
-    segments = F.aggregate(
-        F.filter(F.split(url_path(url), "/"), lambda segment: ~segment.isin("", ".")),
-        F.array().cast("array<string>"),
-        lambda kept, segment: F.when(
-            segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
-        ).otherwise(F.array_append(kept, segment)),
-    )
+    path = url_path(url)
+    steps = F.filter(F.split(path, "/"), lambda step: ~step.isin("", "."))
+    resolved = F.aggregate(steps, F.array().cast("array<string>"), _follow)
+    segments = F.when(path.contains("/.."), resolved).otherwise(steps)
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.array_sort(parameters), "&"), F.lit(""))
     page = F.concat_ws("?", F.array_join(segments, "/"), query)
     return F.concat(F.nullif(host, F.lit("")), F.lit("/"), page)
 
 
+def _follow(segments: Column, step: Column) -> Column:
+    parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
+    return F.when(step == "..", parent).otherwise(F.array_append(segments, step))
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)\??([^#]*)", group)
 
