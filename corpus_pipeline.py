@@ -22,7 +22,7 @@ from shelfwise.llm import decontamination, exact_dedup, near_dedup, packing, tox
 from shelfwise.llm.minhash import MinHash
 from shelfwise.llm.queries import read, training_labels
 from shelfwise.llm.tokens import Vocabulary
-from shelfwise.runtime import materialize
+from shelfwise.runtime import Scratch
 from shelfwise.session import build_session
 
 
@@ -62,10 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet, read by the next stage, and freed once that one is stored.
+    """
+    docs, previous = read(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        current = Scratch()
+        docs = current.store(stage(spark, docs, sf_dir))
+        previous.free()
+        previous = current
     return docs
 
 
