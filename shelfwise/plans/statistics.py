@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from shelfwise import schemas
 from shelfwise.operators import statistics
+from shelfwise.runtime import cached
 from shelfwise.sources.versions import Version, VersionedFolder
 
+_BY_MONTH = (schemas.MONTHLY_TOTALS, schemas.MONTHLY_POPULAR_PRODUCTS)
+
 
 def rebuild_statistics(
     ratings: DataFrame, location: str, zone: str = "UTC", run_id: str | None = None
@@ -22,42 +26,58 @@ def rebuild_statistics(
     target = VersionedFolder(ratings.sparkSession, location)
     if done := target.finished(run_id, zone=zone):
         return done
-    totals = statistics.monthly_totals(ratings, zone)
-    return _publish(target, totals, run_id=run_id, zone=zone, deliveries=[])
+    with target.publish(run_id=run_id, zone=zone, deliveries=[]) as version:
+        _write(version, statistics.monthly_totals(ratings, zone))
+    return version
 
 
 def add_delivery(new_ratings: DataFrame, location: str, delivery: str) -> Version:
     """Add ratings to the published statistics without reading the earlier ratings.
 
     ``delivery`` names them, and is published together with their effect, so a delivery that is
-    applied again changes nothing.
+    applied again changes nothing. Of the monthly tables, only the delivered months are rewritten.
     """
     target = VersionedFolder(new_ratings.sparkSession, location)
     current = target.current()
     if delivery in current.note["deliveries"]:
         return current
-    added = statistics.monthly_totals(new_ratings, current.note["zone"])
-    totals = statistics.add_totals(
-        current.read(schemas.MONTHLY_TOTALS).unionByName(added), "product_id", "year_month"
-    )
-    note = {**current.note, "deliveries": [*current.note["deliveries"], delivery]}
-    return _publish(target, totals, **note)
-
-
-def _publish(target: VersionedFolder, totals: DataFrame, **note: Any) -> Version:
-    with target.publish(**note) as version:
-        version.write(schemas.MONTHLY_TOTALS, totals)
-        stored = version.read(schemas.MONTHLY_TOTALS)
-        version.write_all(
-            {
-                schemas.POPULAR_PRODUCTS: statistics.popular_products(stored),
-                schemas.MONTHLY_POPULAR_PRODUCTS: statistics.monthly_popular_products(stored),
-                schemas.AVERAGE_SCORES: statistics.average_scores(stored),
-            }
-        )
+    note = {"whole": current.number, "replaced": {}, **current.note}
+    note["deliveries"] = [*note["deliveries"], delivery]
+    with (
+        cached(statistics.monthly_totals(new_ratings, note["zone"])) as added,
+        target.publish(**note) as version,
+    ):
+        listed = added.selectExpr("coalesce(string(year_month), 'NULL')").distinct()
+        months = [row[0] for row in listed.collect()]
+        replaced = note["replaced"] | dict.fromkeys(months, version.number)
+        borrowed = [(note["whole"], f"NOT ({_is_among(replaced)})")] + [
+            (home, _is_among(month for month in replaced if replaced[month] == home))
+            for home in sorted(set(replaced.values()) - {version.number})
+        ]
+        version.note.update(replaced=replaced, borrowed={t.name: borrowed for t in _BY_MONTH})
+        earlier = current.read(schemas.MONTHLY_TOTALS).where(_is_among(months))
+        totals = statistics.add_totals(earlier.unionByName(added), "product_id", "year_month")
+        _write(version, totals)
     return version
 
 
+def _is_among(months: Iterable[str]) -> str:
+    return " OR ".join(f"year_month <=> {month}" for month in months) or "false"
+
+
+def _write(version: Version, totals: DataFrame) -> None:
+    version.write(schemas.MONTHLY_TOTALS, totals)
+    written = replace(version, note={}).read(schemas.MONTHLY_TOTALS)
+    all_months = version.read(schemas.MONTHLY_TOTALS)
+    version.write_all(
+        {
+            schemas.POPULAR_PRODUCTS: statistics.popular_products(all_months),
+            schemas.MONTHLY_POPULAR_PRODUCTS: statistics.monthly_popular_products(written),
+            schemas.AVERAGE_SCORES: statistics.average_scores(all_months),
+        }
+    )
+
+
 def read_overview(version: Version) -> DataFrame:
     """The three published rankings joined: one row per product and month."""
     overall = version.read(schemas.POPULAR_PRODUCTS).join(

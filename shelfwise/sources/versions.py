@@ -58,7 +58,13 @@ class Version:
         return (self.folder / table.name).path
 
     def read(self, table: Table) -> DataFrame:
-        return read_table(self.folder.spark, self.path(table), table)
+        """The table, with the rows that the note says are ``borrowed`` from earlier versions."""
+        spark = self.folder.spark
+        rows = read_table(spark, self.path(table), table)
+        earlier = VersionedFolder(spark, self.folder.path.rpartition("/")[0])
+        for number, condition in self.note.get("borrowed", {}).get(table.name, []):
+            rows = rows.union(earlier.read(table, [number]).where(condition))
+        return rows
 
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = table.conform(rows).write.options(**page_options(table.lookup_key))

@@ -65,6 +65,17 @@ def test_deliveries_add_up_to_a_rebuild_and_count_once(spark, tmp_path):
     assert rows_of(rankings.read_overview(refreshed)) == rows_of(rankings.read_overview(whole))
 
 
+def test_a_delivery_rewrites_only_its_own_months(spark, location):
+    january, undated = (1, 10, 1.0, 1_577_900_000), (1, 10, 1.0, None)
+    rankings.rebuild_statistics(frame(spark, schemas.RATINGS, [*RATINGS, undated]), location)
+    for name, rows in enumerate([[undated], [], [january]]):
+        refreshed = rankings.add_delivery(frame(spark, schemas.RATINGS, rows), location, str(name))
+    assert in_stored_order(refreshed, schemas.MONTHLY_POPULAR_PRODUCTS) == [(10, 3, 202001)]
+    monthly = refreshed.read(schemas.MONTHLY_POPULAR_PRODUCTS).where("product_id = 10")
+    assert rows_of(monthly) == [(10, 1, 202002), (10, 2, None), (10, 3, 202001)]
+    assert (10, 6) in rows_of(refreshed.read(schemas.POPULAR_PRODUCTS))
+
+
 def test_a_restart_between_loading_and_statistics_does_not_reload(spark, location, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(statistics, "average_scores", stop)
