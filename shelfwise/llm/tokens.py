@@ -59,18 +59,33 @@ class Vocabulary:
         No token reaches across the space before a word. So each distinct word is tokenized only
         once, which gives the same ids in a fraction of the time.
         """
-        texts = Texts(column)
-        words, bounds = texts.cut(np.flatnonzero(self._is_word_break(texts)))
-        first_words = bounds.searchsorted(texts.offsets)
-        words = words.dictionary_encode()
-        encoded = self._encode_words(Texts(words.dictionary)).take(words.indices)
-        return encoded.values.to_numpy(), np.diff(encoded.offsets.to_numpy()[first_words])
+        if not len(Texts(column).data):
+            return np.zeros(0, np.int32), np.zeros(len(column), np.int32)
+        pieces, first_words = zip(*(self._split(Texts(column[rows])) for rows in chunks(column)))
+        numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        del pieces
+        # Arrow would keep the hash table's memory, beside what the tokenizer and NumPy take next.
+        pa.default_memory_pool().release_unused()
+        known = self._encode_words(Texts(numbered.dictionary))
+
+        ids, counts, start = [], [], 0
+        for firsts in first_words:
+            encoded = known.take(numbered.indices[start : start + firsts[-1]])
+            ids.append(np.array(encoded.values))
+            counts.append(np.diff(encoded.offsets.to_numpy()[firsts]))
+            start += firsts[-1]
+        return np.concatenate(ids), np.concatenate(counts)
 
     def decode(self, segments: list[np.ndarray]) -> list[str]:
         """The text of each array of ids."""
         ids = [segment.tolist() for segment in segments]
         return self._tokenizer().decode_batch(ids, skip_special_tokens=False)
 
+    def _split(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The words, each with its leading space, and where those of each text begin."""
+        words, bounds = texts.cut(np.flatnonzero(self._is_word_break(texts)))
+        return words, bounds.searchsorted(texts.offsets)
+
     def _encode_words(self, words: Texts) -> pa.ListArray:
         """Tokenize many words per string, and tell them apart by the lengths of their tokens."""
         starts = words.offsets[:-1]
