@@ -30,7 +30,9 @@ def find_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     ``counters`` bounds each summary and the broadcast. By default it is 4,096, or four per shuffle
     partition if that is more. Other columns are ignored, and no rows give no rows.
     """
-    digests = materialize(docs.select("doc_id", _digest()))
+    # Its stored place tells a row from its repeats, so only one row of a heavy group is shuffled.
+    unique_id = F.struct("doc_id", F.monotonically_increasing_id().alias("place"))
+    digests = materialize(docs.select(unique_id.alias("doc_id"), _digest()))
     beaten, contenders = _split(digests, heavy_winners(digests, counters))
     settled = beaten.selectExpr(
         "doc_id", "heavy_id AS keep_id", "heavy_size AS group_size", "false AS kept", "digest"
@@ -43,7 +45,8 @@ def find_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
         (F.row_number().over(_ranking()) == 1).alias("kept"),
         "digest",
     )
-    return shuffled.unionByName(settled)
+    plain_ids = {name: F.col(name)["doc_id"] for name in ("doc_id", "keep_id")}
+    return shuffled.unionByName(settled).withColumns(plain_ids)
 
 
 def drop_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:

@@ -1,12 +1,15 @@
 """Made-up documents for the tests."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 
 _SYLLABLES = "ka lo mi ren to ça ü sha pe dru nos vi el qua zo".split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Ünï cödé 漢字 🙂\x00!", "x" * 70_000]
+# Under this setting, small shuffle partitions stay apart as large ones would.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def prose(seed, words=60):
@@ -46,3 +49,7 @@ def with_clashes(rows, *names):
 
 def by_id(result, key="doc_id"):
     return {row[key]: row for row in result.collect()}
+
+
+def largest_partition(rows):
+    return max(Counter(rows.selectExpr("spark_partition_id()").collect()).values())

@@ -1,6 +1,7 @@
 """Exact copies, whether their group is settled by broadcast or by the shuffle."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -9,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwise.llm.exact_dedup import drop_copies, find_copies, heavy_winners, misra_gries
-from tests.llm.support import ODD_TEXTS, documents, with_clashes
-from tests.support import rows_of
+from tests.llm.support import ODD_TEXTS, UNMERGED, documents, largest_partition, with_clashes
+from tests.support import final_plan, rows_of, session_settings
 
 TEXTS = [*["hot"] * 100, *ODD_TEXTS * 2, "Hot", "hot ", *(f"text {n // 2}" for n in range(180))]
 ROWS = [*enumerate(TEXTS), (99, "hot"), (5, "hot"), (None, "hot"), (None, "alone"), (120, "text 3")]
@@ -48,6 +49,20 @@ def test_only_verified_heavy_digests_are_broadcast(spark):
     assert heavy_winners(digests.repartition(7), counters=8).collect() == [(b"hot", 99, 103)]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_repeats_of_one_row_never_meet_in_one_task(spark, doc_id):
+    rows = [(doc_id, "hot") if n % 3 == 0 else (n, f"text {n}") for n in range(10, 3010)]
+    docs = documents(spark, rows).repartition(8)
+    with session_settings(spark, UNMERGED):
+        repeats = find_copies(docs).where("group_size = 1000")
+        assert largest_partition(repeats) < 700
+    assert rows_of(repeats.groupBy("keep_id", "kept").count()) == [
+        (doc_id, False, 999),
+        (doc_id, True, 1),
+    ]
+    assert re.search("WindowGroupLimit.*Partial", final_plan(drop_copies(docs)))
+
+
 def test_dropping_copies_leaves_the_other_columns_alone(spark):
     rows = [(1, "a"), (3, "a"), (3, "a"), (2, None), (0, ""), (None, "b")]
     docs = with_clashes(documents(spark, rows), "digest", "rank", "heavy_size")
