@@ -65,7 +65,11 @@ def drop_near_copies(
 
 @dataclass(frozen=True)
 class _Corpus:
-    """The ``texts`` by digest, and the stored ``signatures`` of all rows."""
+    """The ``texts`` by digest, and the stored ``signatures`` of all rows.
+
+    Texts are compared under a ``row_id`` of their own, so that a tile stays bounded however many
+    rows share a ``doc_id``.
+    """
 
     texts: DataFrame
     signatures: DataFrame
@@ -77,7 +81,8 @@ class _Corpus:
         rows = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
         size_class = f"int(log2(greatest(octet_length(text) / {_SHORT_TEXT_BYTES}, 1)))"
         rows = rows.selectExpr("*", "unhex(sha2(text, 256)) digest", f"{size_class} AS size_class")
-        signatures = materialize(with_findings(rows, minhash.sign, SIGNATURE).drop("text"))
+        signed = with_findings(rows, minhash.sign, SIGNATURE).drop("text")
+        signatures = materialize(signed.withColumn("row_id", F.monotonically_increasing_id()))
         return cls(rows.select("digest", "text"), signatures, minhash, block_documents)
 
     def components(self) -> DataFrame:
@@ -85,37 +90,38 @@ class _Corpus:
         usable = self.signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
         members = _bucket_members(first_per_key(usable, ["digest"], "doc_id"))
         crowds = members.where(f"size > {self.block_documents}")
-        joined = _components(self._confirm(self._meet_pivots(crowds)))
+        joined = _components(self._confirm(self._meet_pivots(crowds)), "row_id")
         further = self._confirm(self._meet_bucket_mates(_undecided(members, joined), joined))
-        return _components(_copy_links(usable).union(joined).union(further))
+        links = _document_links(joined.union(further), usable).union(_copy_links(usable))
+        return _components(links, "doc_id")
 
     def _blocks(self, homes: DataFrame) -> DataFrame:
         """Give each document a block, sorted by its home and then by its component."""
-        ordered = numbered(homes, ["size_class", "home", "component", "doc_id"], "number")
+        ordered = numbered(homes, ["size_class", "home", "component", "row_id"], "number")
         capacity = f"greatest(shiftright({self.block_documents}, size_class), 1)"
         block = f"(number DIV {capacity}) * 32 + size_class AS block"
-        return ordered.selectExpr("doc_id", "component", "bucket", block)
+        return ordered.selectExpr("row_id", "component", "bucket", block)
 
     def _meet_pivots(self, crowds: DataFrame) -> DataFrame:
         """One tile per block, visited by the same few members of each document's drawn bucket."""
-        draws = ", ".join(f"min_by(doc_id, xxhash64(doc_id, {draw}))" for draw in range(_PIVOTS))
+        draws = ", ".join(f"min_by(row_id, xxhash64(row_id, {draw}))" for draw in range(_PIVOTS))
         pivots = crowds.groupBy("bucket").agg(F.expr(f"array({draws}) AS pivots"))
-        blocks = self._blocks(_homes(crowds).selectExpr("*", "doc_id AS component"))
+        blocks = self._blocks(_homes(crowds).selectExpr("*", "row_id AS component"))
         visitors = lookup(blocks.select("block", "bucket").distinct(), pivots, ["bucket"])
         return (
-            blocks.select("block", "doc_id")
+            blocks.select("block", "row_id")
             .union(visitors.selectExpr("block", "explode(pivots)").distinct())
-            .selectExpr("block AS low", "block AS high", "block", "doc_id", "doc_id AS component")
+            .selectExpr("block AS low", "block AS high", "block", "row_id", "row_id AS component")
         )
 
     def _meet_bucket_mates(self, members: DataFrame, joined: DataFrame) -> DataFrame:
         """Send each document to the tiles in which a stray meets the rest of one of its buckets."""
-        homes = _merge(_homes(members), joined, "doc_id", "left")
-        blocks = self._blocks(homes.withColumn("component", F.coalesce("component", "doc_id")))
-        placed = _merge(members, blocks.drop("bucket"), "doc_id")
+        homes = _merge(_homes(members), joined, "row_id", "left")
+        blocks = self._blocks(homes.withColumn("component", F.coalesce("component", "row_id")))
+        placed = _merge(members, blocks.drop("bucket"), "row_id")
         cells = materialize(
             placed.groupBy("bucket", "block").agg(
-                F.expr("collect_set(struct(doc_id, component)) AS documents"),
+                F.expr("collect_set(struct(row_id, component)) AS documents"),
                 F.expr("bool_or(NOT component <=> largest.component) AS has_stray"),
             )
         )
@@ -137,7 +143,7 @@ class _Corpus:
     def _confirm(self, routes: DataFrame) -> DataFrame:
         """Links between the routed documents' components, enough to connect all true pairs."""
         minhash = self.minhash
-        sketched = _merge(routes, self.signatures.where("n_shingles > 0"), "doc_id").select(
+        sketched = _merge(routes, self.signatures, "row_id").select(
             *_TILE, "block", "component", "digest", "sketch"
         )
         screened = materialize(
@@ -150,7 +156,7 @@ class _Corpus:
         texts = first_per_key(probed.where("wanted").drop("wanted"), ["digest"], "digest")
         return materialize(
             _by_tile(_merge(screened, texts, "digest")).applyInArrow(
-                lambda tile: _link_tile(tile, minhash), "doc_id long, component long"
+                lambda tile: _link_tile(tile, minhash), "row_id long, component long"
             )
         )
 
@@ -160,6 +166,14 @@ def _merge(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> D
     return left.join(right.hint("merge"), key, how)
 
 
+def _document_links(row_links: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The same links, with the ``doc_id`` of the row at either end."""
+    ids = signatures.select("row_id", "doc_id")
+    far_ids = ids.toDF("component", "other").hint("merge")
+    both = lookup(_merge(row_links, ids, "row_id"), far_ids, ["component"])
+    return materialize(both.select("doc_id", "other"))
+
+
 def _copy_links(signatures: DataFrame) -> DataFrame:
     """From each further document of a text to its first."""
     ids = signatures.groupBy("digest").agg(F.expr("min(doc_id) first"), F.expr("max(doc_id) last"))
@@ -169,14 +183,14 @@ def _copy_links(signatures: DataFrame) -> DataFrame:
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """A row per document and bucket that it shares with others, with the bucket's ``size``."""
-    entries = originals.selectExpr("doc_id", "size_class", "explode(bands) AS bucket")
+    entries = originals.selectExpr("row_id", "size_class", "explode(bands) AS bucket")
     # Counting this column gives both uses of the entries one plan, and so one shuffle of the bands.
     shared = entries.groupBy("bucket").agg(F.count("size_class").alias("size")).where("size > 1")
     return materialize(lookup(entries, shared.hint("merge"), ["bucket"]))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).toDF("doc_id", "component")
+def _components(links: DataFrame, node: str) -> DataFrame:
+    return connected_components(links).toDF(node, "component")
 
 
 def _homes(members: DataFrame) -> DataFrame:
@@ -184,9 +198,9 @@ def _homes(members: DataFrame) -> DataFrame:
 
     The largest may stem from boilerplate, so that its pivots would be unlike the document.
     """
-    return members.groupBy("size_class", "doc_id").agg(
+    return members.groupBy("size_class", "row_id").agg(
         F.expr("max(struct(size, bucket)) AS home"),
-        F.expr("min_by(bucket, xxhash64(doc_id, bucket)) AS bucket"),
+        F.expr("min_by(bucket, xxhash64(row_id, bucket)) AS bucket"),
     )
 
 
@@ -197,7 +211,7 @@ def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
     """
     with_roots = joined.union(joined.select("component", "component").distinct())
     largest = (
-        _merge(members, with_roots, "doc_id")
+        _merge(members, with_roots, "row_id")
         .groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
@@ -248,4 +262,4 @@ def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
         merged = np.append(after[linked], after[row])
         after[np.isin(after, merged)] = merged.min()
     links = np.unique(np.column_stack([before, after])[before != after], axis=0)
-    return pa.table({"doc_id": links[:, 0], "component": links[:, 1]})
+    return pa.table({"row_id": links[:, 0], "component": links[:, 1]})

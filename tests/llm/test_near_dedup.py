@@ -56,6 +56,22 @@ def test_components_equal_brute_force(spark, width, block_documents):
     assert rows_of(found) == brute_force(texts, width)
 
 
+def test_many_rows_of_one_id_do_not_swell_a_tile(spark, monkeypatch):
+    by_tile, sizes = near_dedup._by_tile, []
+
+    def counting(rows):
+        sizes.extend(row["count"] for row in by_tile(rows).count().collect())
+        return by_tile(rows)
+
+    monkeypatch.setattr(near_dedup, "_by_tile", counting)
+    original = prose(0, 150)
+    rows = [*[(7, original)] * 300, *((7, edited(original, 1, n)) for n in range(300))]
+    docs = documents(spark, [*rows, (3, edited(original, 2, "other")), (9, prose(1))])
+    found = find_near_copies(docs, MinHash(2), block_documents=16)
+    assert rows_of(found.groupBy("component_id").count()) == [(3, 601), (9, 1)]
+    assert max(sizes) <= 4 * 16
+
+
 def test_a_huge_group_meets_in_a_linear_number_of_bounded_tiles(spark, monkeypatch):
     confirm, tiles = near_dedup._Corpus._confirm, []
 
@@ -73,11 +89,11 @@ def test_a_huge_group_meets_in_a_linear_number_of_bounded_tiles(spark, monkeypat
 
 def test_a_group_inside_a_larger_bucket_of_strangers_meets_its_own_pivots(spark):
     members = spark.range(3000).selectExpr(
-        "id AS doc_id", "0 AS size_class", "explode(sequence(0L, if(id % 10 = 0, 30, 0))) AS bucket"
+        "id AS row_id", "0 AS size_class", "explode(sequence(0L, if(id % 10 = 0, 30, 0))) AS bucket"
     )
     crowds = members.selectExpr("*", "if(bucket = 0, 3000L, 300L) AS size")
     routes = near_dedup._Corpus(None, None, MinHash(), 100)._meet_pivots(crowds)
-    visits = routes.where("doc_id % 10 = 0").groupBy("doc_id").count()
+    visits = routes.where("row_id % 10 = 0").groupBy("row_id").count()
     assert visits.selectExpr("max(count)").first()[0] >= 30
 
 
