@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions import numbers
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.similarity import MIN_SIMILARITY, similarity_edges
-from shelfwise.runtime import materialize
+from shelfwise.runtime import Scratch, materialize, materialized
 
 
+@materialized
 def similar_product_groups(lists: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Each product of the similarity lists with its group's smallest id and size.
 
@@ -40,8 +41,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         .where("a <> b")
         .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     )
+    passes = Scratch()
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
         if _are_stars(links):
             return links.toDF("node", "root")
 

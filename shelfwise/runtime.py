@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from typing import TypeVar
 
@@ -17,6 +19,8 @@ from shelfwise.sources.files import Location, OwnFolder
 
 T = TypeVar("T")
 
+_scope: ContextVar[Scratch | None] = ContextVar("scratch scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -47,9 +51,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     The result survives the loss of any executor, has no lineage, and has a known size from which
-    Spark decides whether it is small enough to broadcast.
+    Spark decides whether it is small enough to broadcast. It lasts until the innermost running
+    ``materialized`` function of this thread returns, or else until the application ends.
     """
-    return Scratch().store(rows)
+    return (_scope.get() or Scratch()).store(rows)
+
+
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize a function's result, and then free the tables that it materialized on the way."""
+
+    @wraps(build)
+    def scoped(*args, **kwargs) -> DataFrame:
+        with Scratch() as steps:
+            outer = _scope.set(steps)
+            try:
+                rows = build(*args, **kwargs)
+            finally:
+                _scope.reset(outer)
+            return materialize(rows)
+
+    return scoped
 
 
 class Scratch(AbstractContextManager):
@@ -66,6 +87,13 @@ class Scratch(AbstractContextManager):
         rows.write.parquet(f"{folder.path}/rows")
         return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next step of an iteration, and then free all earlier ones."""
+        stored = self.store(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return stored
+
     def free(self) -> None:
         while self._folders:
             self._folders.pop().remove()

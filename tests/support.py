@@ -3,12 +3,14 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfwise import schemas
+from shelfwise.runtime import scratch_folder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -116,3 +118,8 @@ def final_plan(result):
     """The physical plan after running ``result``, with all adaptive changes."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scratch_tables(spark):
+    """The folders of all intermediate tables that the session has not freed."""
+    return set(Path(urlparse(scratch_folder(spark)).path).parent.glob("*/rows"))

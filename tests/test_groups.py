@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 
 from shelfwise.operators import groups
-from tests.support import EDGES, frame
+from tests.support import EDGES, frame, scratch_tables
 
 
 def smallest_reachable(links):
@@ -34,8 +34,10 @@ def graphs():
 
 @pytest.mark.parametrize("name", graphs())
 def test_components_are_found_in_few_passes(spark, monkeypatch, name):
-    links, passes, materialize = graphs()[name], [], groups.materialize
-    monkeypatch.setattr(groups, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    links, passes, large_star = graphs()[name], [], groups._large_star
+    monkeypatch.setattr(groups, "_large_star", lambda rows: passes.append(1) or large_star(rows))
     pairs = frame(spark, EDGES, [(*link, 1.0) for link in links]).drop("similarity")
+    earlier = scratch_tables(spark)
     assert dict(groups.connected_components(pairs).collect()) == smallest_reachable(links)
     assert len(passes) <= 12
+    assert len(scratch_tables(spark) - earlier) == 1
