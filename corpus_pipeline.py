@@ -66,12 +66,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is stored as Parquet, read by the next stage, and freed once that one is stored.
     """
-    docs, previous = read(spark, sf_dir, "documents"), Scratch()
+    docs, results = read(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
-        current = Scratch()
-        docs = current.store(stage(spark, docs, sf_dir))
-        previous.free()
-        previous = current
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs
 
 

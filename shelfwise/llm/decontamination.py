@@ -36,7 +36,7 @@ from shelfwise.llm.texts import (
     text_of,
 )
 from shelfwise.operators.arrow import to_lists
-from shelfwise.runtime import materialize
+from shelfwise.runtime import Scratch, materialize
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 128 << 20
@@ -67,10 +67,10 @@ def find_contamination(
     names are replaced, and either table may be empty.
     """
     nothing = {"item_ids": F.array().cast("array<string>"), "passages": F.array().cast(_PASSAGES)}
-    searched = docs.withColumns(nothing)
+    searched, passes = docs.withColumns(nothing), Scratch()
     for number, patterns in enumerate(_pattern_blocks(benchmark, window, block_bytes)):
         if number:
-            searched = materialize(searched)
+            searched = passes.advance(searched)
         found = chunked_udf(partial(_search, patterns), _FINDINGS)(text_of(), "passages")
         searched = searched.withColumns(
             {name: found[name] for name in ("n_words", "n_hit", "passages")}

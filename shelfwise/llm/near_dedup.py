@@ -26,7 +26,7 @@ from shelfwise.operators.arrow import to_matrix, to_packed
 from shelfwise.operators.groups import connected_components
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import first_per_key, numbered
-from shelfwise.runtime import materialize, spread
+from shelfwise.runtime import materialize, materialized, prompt_shuffle_cleanup, spread
 
 BLOCK_DOCUMENTS = 256
 _PIVOTS = 3
@@ -59,10 +59,15 @@ def drop_near_copies(
     docs: DataFrame, minhash: MinHash = MinHash(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns unchanged."""
-    dropped = _Corpus.sign(docs, minhash, block_documents).components()
+    dropped = _dropped_ids(docs, minhash, block_documents)
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
+@materialized
+def _dropped_ids(docs: DataFrame, minhash: MinHash, block_documents: int) -> DataFrame:
+    return _Corpus.sign(docs, minhash, block_documents).components().select("doc_id")
+
+
 @dataclass(frozen=True)
 class _Corpus:
     """The ``texts`` by digest, and the stored ``signatures`` of all rows.
@@ -88,12 +93,17 @@ class _Corpus:
     def components(self) -> DataFrame:
         """``(doc_id, component)`` for each document that reaches a smaller id."""
         usable = self.signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        members = _bucket_members(first_per_key(usable, ["digest"], "doc_id"))
+        with prompt_shuffle_cleanup(usable.sparkSession):
+            return _components(self._near_links(usable).union(_copy_links(usable)), "doc_id")
+
+    @materialized
+    def _near_links(self, signatures: DataFrame) -> DataFrame:
+        """Links between the first documents of similar texts, enough to connect them all."""
+        members = _bucket_members(first_per_key(signatures, ["digest"], "doc_id"))
         crowds = members.where(f"size > {self.block_documents}")
         joined = _components(self._confirm(self._meet_pivots(crowds)), "row_id")
         further = self._confirm(self._meet_bucket_mates(_undecided(members, joined), joined))
-        links = _document_links(joined.union(further), usable).union(_copy_links(usable))
-        return _components(links, "doc_id")
+        return _document_links(joined.union(further), signatures)
 
     def _blocks(self, homes: DataFrame) -> DataFrame:
         """Give each document a block, sorted by its home and then by its component."""
@@ -140,6 +150,7 @@ class _Corpus:
             )
         )
 
+    @materialized
     def _confirm(self, routes: DataFrame) -> DataFrame:
         """Links between the routed documents' components, enough to connect all true pairs."""
         minhash = self.minhash
@@ -154,10 +165,8 @@ class _Corpus:
         )
         probed = BlockedBloomFilter(screened.select("digest")).probe(self.texts, "digest", "wanted")
         texts = first_per_key(probed.where("wanted").drop("wanted"), ["digest"], "digest")
-        return materialize(
-            _by_tile(_merge(screened, texts, "digest")).applyInArrow(
-                lambda tile: _link_tile(tile, minhash), "row_id long, component long"
-            )
+        return _by_tile(_merge(screened, texts, "digest")).applyInArrow(
+            lambda tile: _link_tile(tile, minhash), "row_id long, component long"
         )
 
 
@@ -171,14 +180,15 @@ def _document_links(row_links: DataFrame, signatures: DataFrame) -> DataFrame:
     ids = signatures.select("row_id", "doc_id")
     far_ids = ids.toDF("component", "other").hint("merge")
     both = lookup(_merge(row_links, ids, "row_id"), far_ids, ["component"])
-    return materialize(both.select("doc_id", "other"))
+    return both.select("doc_id", "other")
 
 
+@materialized
 def _copy_links(signatures: DataFrame) -> DataFrame:
     """From each further document of a text to its first."""
     ids = signatures.groupBy("digest").agg(F.expr("min(doc_id) first"), F.expr("max(doc_id) last"))
     copied = materialize(ids.where("first < last"))
-    return materialize(_merge(signatures, copied, "digest").select("doc_id", "first"))
+    return _merge(signatures, copied, "digest").select("doc_id", "first")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
