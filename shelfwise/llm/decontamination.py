@@ -35,6 +35,7 @@ from shelfwise.llm.texts import (
     run_offsets,
     text_of,
 )
+from shelfwise.llm.workers import limit_batches
 from shelfwise.operators.arrow import to_lists
 from shelfwise.runtime import Scratch, materialize
 
@@ -66,6 +67,7 @@ def find_contamination(
     repeated one is listed once. Every document row is searched on its own, columns with the added
     names are replaced, and either table may be empty.
     """
+    limit_batches(docs.sparkSession)
     nothing = {"item_ids": F.array().cast("array<string>"), "passages": F.array().cast(_PASSAGES)}
     searched, passes = docs.withColumns(nothing), Scratch()
     for number, patterns in enumerate(_pattern_blocks(benchmark, window, block_bytes)):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.texts import ROW_BYTES, owners, places, records, run_offsets, text_of
 from shelfwise.llm.tokens import Vocabulary
+from shelfwise.llm.workers import limit_batches, release_memory
 from shelfwise.operators.arrow import to_lists
 
 SEQUENCES = """
@@ -70,6 +71,7 @@ def pack_documents(
     repeated rows is packed. Pieces of equal length are placed by ascending ``doc_id``. Other
     columns are ignored, and no documents give no sequences.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     tasks = min(math.ceil(total / (_PLANNED_FILL * packing.pool_bytes)), _MAX_TASKS)
@@ -82,6 +84,7 @@ def pack_documents(
                 numbers = made + np.arange(len(sequences))
                 made += len(sequences)
                 yield sequences.add_column(0, "sequence_id", pa.array(numbers * tasks + task))
+            release_memory()
 
     return (
         texts.withColumn("task", F.pmod(F.xxhash64("doc_id", "text"), F.lit(tasks)).cast("int"))

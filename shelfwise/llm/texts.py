@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from shelfwise.llm.workers import limit_batches, release_memory
+
 CHUNK_BYTES = 1 << 19
 # What a row counts for besides its text, so that very many empty texts also fill a chunk.
 ROW_BYTES = 256
@@ -43,15 +45,20 @@ def chunked_udf(
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [kernel(*(column[rows] for column in columns)) for rows in chunks(columns[0], size)]
-        )
+        found = [kernel(*(column[rows] for column in columns)) for rows in chunks(columns[0], size)]
+        release_memory()
+        return pa.concat_arrays(found)
 
     return F.arrow_udf(apply, result)
 
 
 def with_findings(docs: DataFrame, kernel: Callable[..., pa.Array], fields: str) -> DataFrame:
-    """``docs`` with the ``fields`` that ``kernel`` finds in each text. Only texts leave the JVM."""
+    """``docs`` with the ``fields`` that ``kernel`` finds in each text. Only texts leave the JVM.
+
+    If a plan both filters on a field and returns one, Spark runs the kernel twice, in two workers.
+    A plain ``explode`` implies such a filter.
+    """
+    limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     found = chunked_udf(kernel, schema)(text_of())
     return docs.withColumns({name: found[name] for name in schema.names})

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfwise.llm.texts import SPACE, Texts, chunks, run_offsets
+from shelfwise.llm.workers import release_memory
 from shelfwise.operators.arrow import to_lists
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -64,8 +65,7 @@ class Vocabulary:
         pieces, first_words = zip(*(self._split(Texts(column[rows])) for rows in chunks(column)))
         numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
         del pieces
-        # Arrow would keep the hash table's memory, beside what the tokenizer and NumPy take next.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         known = self._encode_words(Texts(numbered.dictionary))
 
         ids, counts, start = [], [], 0

@@ -33,6 +33,7 @@ from shelfwise.llm.texts import (
     records,
     with_findings,
 )
+from shelfwise.llm.workers import release_memory
 from shelfwise.operators.arrow import to_lists
 from shelfwise.runtime import materialize
 
@@ -76,7 +77,7 @@ def fit_toxicity(
         return ToxicityModel(hashes, np.zeros(0), bias=-30.0)
     encode = partial(_encode, HashIndex(hashes))
     bags = with_findings(sample, encode, "n_sentences long, marked array<array<int>>")
-    bags = bags.drop("text").where("n_sentences > 0").toArrow().sort_by("draw")
+    bags = bags.drop("text").toArrow().filter(pc.field("n_sentences") > 0).sort_by("draw")
     weights, bias = _maximise_likelihood(bags, telling["log_ratio"].to_numpy()[order])
     used = weights > 0
     return ToxicityModel(hashes[order][used], weights[used], bias)
@@ -136,7 +137,7 @@ def _independent(sample: DataFrame) -> DataFrame:
     """Thin out a bounded sample's similar texts, whose rare words would all seem telling."""
     rough = MinHash(shingle_words=3, threshold=0.5, samples=32, miss_rate=0.02)
     buckets = with_findings(sample, rough.sign, SIGNATURE).selectExpr(
-        "draw", "label", "explode(bands) AS bucket"
+        "draw", "label", "explode_outer(bands) AS bucket"
     )
     firsts = buckets.selectExpr("draw", "min(draw) OVER (PARTITION BY label, bucket) AS first")
     echoes = firsts.where("first < draw").select("draw").distinct()
@@ -185,6 +186,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_term = pa.table({"term": seen["term"], **added}).group_by("term", use_threads=False)
             sums = by_term.aggregate([(name, "sum") for name in added])
             yield from sums.rename_columns(["term", *added]).to_batches()
+        release_memory()
 
 
 def _encode(index: HashIndex, texts: pa.Array) -> pa.StructArray:
