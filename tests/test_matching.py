@@ -90,6 +90,14 @@ def test_cosine_results_do_not_depend_on_the_tiling(shop):
     assert {row.bucket: row.pair_count for row in histogram} == buckets
 
 
+@pytest.mark.parametrize("threshold", [0.6, -0.5])
+def test_lists_joined_from_pieces_equal_those_built_from_edges(shop, threshold):
+    factors = shop.model().product_factors
+    edges = similarity.rounded(similarity.similar_pairs(factors, threshold), threshold)
+    joined = similarity.rounded_lists(factors, threshold, SMALL_BLOCKS)
+    assert rows_of(joined) == rows_of(similarity.similarity_lists(edges))
+
+
 def test_popular_unseen_products_are_found_deep_in_the_ranking(spark):
     gaps = [0, 63, 64, 127, 128, 299]
     rated = {1: range(300), 2: set(range(300)) - set(gaps), 3: gaps}
