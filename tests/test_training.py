@@ -62,6 +62,20 @@ def test_dividing_hot_ids_among_blocks_changes_neither_vectors_nor_loss(spark, s
     assert rmse == pytest.approx(brute_force.rmse(rows, users, products))
 
 
+def test_a_half_sweep_of_many_blocks_is_solved_in_passes(spark, shop, warm_start, monkeypatch):
+    monkeypatch.setattr("shelfwise.operators.blocks.cores", lambda spark: 1)
+    rows, start = warm_start
+    ratings = frame(spark, schemas.RATINGS, [(*row, 0) for row in rows])
+    block_rows = math.ceil(len({row[:2] for row in rows}) / 5)
+    with RatingBlocks(ratings, als.vector_bytes(50), block_rows) as blocks:
+        assert blocks.passes(USER) == [range(0, 2), range(2, 4), range(4, 5)]
+        solver = als.Solver(blocks, [0.01])
+        solved = solver.solve(USER, solver.given_vectors(PRODUCT, shop.model().product_factors))
+    expected = brute_force.best_users(rows, start, 0.01)
+    assert solved.count() == len(expected)
+    assert_same_vectors(vectors_of(solver.factors(USER, solved)), expected)
+
+
 def test_losing_the_cached_blocks_between_sweeps_changes_nothing(spark, shop, warm_start):
     factors = shop.model().product_factors
     with als.blocks_covered_by(PRODUCT, shop.ratings(), factors) as blocks:
