@@ -21,7 +21,7 @@ from shelfwise.settings import ModelSettings, TuningSettings
 from shelfwise.sources.published import open_table
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, vectors_by_kind, vectors_of
-from tests.support import Stopped, assert_same_rows, frame, rows_of, stop
+from tests.support import Stopped, assert_same_rows, frame, rows_of, scratch_tables, stop
 
 SMALL_MODEL = ModelSettings(rank=4, sweeps=2, reg_param=0.1)
 SMALL_GRID = TuningSettings(ranks=(2, 30), reg_params=(1.0, 0.05), sweeps=2)
@@ -330,6 +330,13 @@ def test_each_trial_equals_a_fit_of_its_own_on_the_training_rows(shop, location)
     assert tuned.note["best"] == min(trials, key=lambda trial: trial.rmse).asDict()
 
 
+def test_the_tuner_keeps_no_vectors_of_finished_trials(spark, shop, location):
+    earlier = scratch_tables(spark)
+    tuning.tune(shop.ratings(), location, replace(SMALL_GRID, sweeps=1))
+    left = scratch_tables(spark) - earlier
+    assert not any("features" in spark.read.parquet(str(path)).columns for path in left)
+
+
 def test_the_default_grid_finds_a_model_that_beats_the_mean(spark, sample_shop):
     trials = sorted(queries.tuner_job(spark, sample_shop).collect())
     grid = [(rank, reg_param) for rank in (100, 200, 250) for reg_param in (1, 0.1, 0.01, 0.001)]
