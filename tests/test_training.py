@@ -337,6 +337,17 @@ def test_the_tuner_keeps_no_vectors_of_finished_trials(spark, shop, location):
     assert not any("features" in spark.read.parquet(str(path)).columns for path in left)
 
 
+def test_predicting_share_by_share_gives_each_pair_once(shop, monkeypatch):
+    monkeypatch.setattr(RatingBlocks, "pass_count", lambda blocks, copies: 3)
+    solver, model = als.Solver(RatingBlocks(shop.ratings(), 400), [0.1]), shop.model()
+    sides = [side.toDF("id", "features") for side in (model.user_factors, model.product_factors)]
+    users, products = map(vectors_of, sides)
+    pairs = solver.blocks.pairs.select("user_id", "product_id")
+    known = [(u, p) for u, p in pairs.collect() if u in users and p in products]
+    expected = [(u, p, [users[u] @ products[p]]) for u, p in known]
+    assert_same_rows(solver.predict(pairs, *sides).collect(), expected)
+
+
 def test_the_default_grid_finds_a_model_that_beats_the_mean(spark, sample_shop):
     trials = sorted(queries.tuner_job(spark, sample_shop).collect())
     grid = [(rank, reg_param) for rank in (100, 200, 250) for reg_param in (1, 0.1, 0.01, 0.001)]
