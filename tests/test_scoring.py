@@ -1,14 +1,15 @@
 import pytest
 
 from shelfwise import schemas
-from shelfwise.operators import history, scoring
+from shelfwise.operators import history, neighbours, scoring
 from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.similarity import similarity_lists
 from shelfwise.plans import serving
 from shelfwise.queries import realtime
 from shelfwise.queries.shop import Shop
 from shelfwise.settings import ScoringSettings
-from tests.support import EDGES, assert_matches_sql, frame, session_settings
+from shelfwise.sources import keyed
+from tests.support import EDGES, assert_matches_sql, frame, rows_of, session_settings
 
 
 def list_for_product_one(spark, edges, entries, rated=(), settings=ScoringSettings()):
@@ -62,6 +63,15 @@ def test_candidates_are_cut_after_rated_ones_are_removed(spark, rated_count):
     assert [entry[0] for entry in recs] == list(neighbours[rated_count : rated_count + 20])
 
 
+def test_a_snapshot_stored_in_passes_holds_every_edge_once(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 20)
+    monkeypatch.setattr(neighbours, "_ENTRIES_PER_PASS", 50)
+    edges = [(a, b, 0.5 + b / 16) for a in range(30) for b in range(3)]
+    snapshot = Neighbours.from_lists(similarity_lists(frame(spark, EDGES, edges)))
+    assert rows_of(snapshot.ranked.select("product_id", "candidate_id", "similarity")) == edges
+    assert rows_of(snapshot.by_id.selectExpr("product_id", "explode(similarities)")) == edges
+
+
 def test_histories_reach_across_partitions(spark, odd_shop):
     shop = Shop(spark, odd_shop)
     many_partitions = {
