@@ -31,3 +31,12 @@ def test_a_bestseller_is_solved_without_holding_all_its_equations():
     system = VECTORS.T @ VECTORS + 0.1 * len(VECTORS) * np.eye(50)
     assert np.allclose(to_matrix(solved["features"]), np.linalg.solve(system, scores @ VECTORS))
     assert peak < 2.5 * VECTORS.nbytes
+
+
+def test_packed_vectors_are_copied_only_once():
+    packed = to_packed(VECTORS)
+    chunks = pa.chunked_array([packed[:7], packed[7:7], packed[7:]])
+    matrix, peak = with_peak_bytes(lambda: to_matrix(chunks))
+    assert np.array_equal(matrix, VECTORS)
+    assert np.array_equal(to_matrix(packed.cast(pa.large_binary())[3:9]), VECTORS[3:9])
+    assert peak < 1.1 * VECTORS.nbytes
