@@ -71,3 +71,10 @@ def test_pairs_at_the_very_threshold_are_decided_in_double_precision(seed):
     scores = all_scores(tile, cosine=True)
     expected = [(r, tile.targets.ids[c], scores[r, c]) for r, c in np.argwhere(scores > 0.6)]
     assert matches(screening.close_pairs(tile, 0.6, unordered=False)) == expected
+
+
+def test_only_the_exclusions_within_a_patch_are_struck_out():
+    scores, rows, columns = np.zeros((2, 3)), np.array([4, 5]), np.array([10, 12, 15])
+    excluded = np.array([(4, 9), (4, 10), (5, 11), (5, 15), (4, 16)])
+    screening._strike_out(scores, rows, columns, *excluded.T)
+    assert np.argwhere(scores < 0).tolist() == [[0, 0], [1, 2]]
