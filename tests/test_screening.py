@@ -78,3 +78,13 @@ def test_only_the_exclusions_within_a_patch_are_struck_out():
     excluded = np.array([(4, 9), (4, 10), (5, 11), (5, 15), (4, 16)])
     screening._strike_out(scores, rows, columns, *excluded.T)
     assert np.argwhere(scores < 0).tolist() == [[0, 0], [1, 2]]
+
+
+def test_cutoffs_are_raised_only_when_the_targets_seen_have_doubled(monkeypatch):
+    rises, raised = [], screening._Screen._raised
+    monkeypatch.setattr(screening._Screen, "_raised", lambda *a: rises.append(1) or raised(*a))
+    targets = np.linspace([1.0, 1.0], [9.0, 9.0], 32 * 4 * 150)
+    tile = tile_of(np.ones((1, 2)), targets, excluded=np.zeros((1, len(targets))))
+    best = matches(screening.best_matches(tile, 3, False, 0.0))
+    assert [match[1] for match in best] == list(tile.targets.ids[-3:])
+    assert len(rises) == 7
