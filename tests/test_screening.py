@@ -88,3 +88,20 @@ def test_cutoffs_are_raised_only_when_the_targets_seen_have_doubled(monkeypatch)
     best = matches(screening.best_matches(tile, 3, False, 0.0))
     assert [match[1] for match in best] == list(tile.targets.ids[-3:])
     assert len(rises) == 7
+
+
+@pytest.mark.parametrize("above", [0.0, 3.0, -2.0])
+def test_score_ranges_are_exact_although_few_patches_need_double_precision(above):
+    rng = np.random.default_rng(0)
+    queries, targets = rng.normal(size=(16, 5)), rng.normal(size=(6000, 5))
+    queries[0] = targets[::100] = 0
+    queries[1] = [1, 0, 0, 0, 0]
+    targets[[7, 207, 407, 607, 807], 0] = above, above + 1e-12, above - 1e-12, 9, 9 + 1e-9
+    tile = tile_of(queries, targets, excluded=np.zeros((16, 6000)))
+    (ranges,), scores = screening.score_ranges(tile, above), all_scores(tile, cosine=False)
+    assert np.array_equal(ranges["above"], (scores > above).sum(axis=1))
+    assert ranges["lowest"] == pytest.approx(scores.min(axis=1), rel=1e-13)
+    assert ranges["highest"] == pytest.approx(scores.max(axis=1), rel=1e-13)
+
+    patches, zeros = list(tile.patches(np.arange(16))), ~targets.any(axis=1) & (above == 0)
+    assert screening._Screen(tile, False, above).rough_counts(patches, zeros)[1].mean() < 0.2
