@@ -5,8 +5,8 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from shelfwise.operators import least_squares
-from shelfwise.operators.arrow import to_matrix, to_packed
+from shelfwise.operators import least_squares, tiles
+from shelfwise.operators.arrow import to_matrix, to_packed, to_vectors
 
 VECTORS = np.random.default_rng(0).normal(size=(60_000, 50))
 
@@ -40,3 +40,10 @@ def test_packed_vectors_are_copied_only_once():
     assert np.array_equal(matrix, VECTORS)
     assert np.array_equal(to_matrix(packed.cast(pa.large_binary())[3:9]), VECTORS[3:9])
     assert peak < 1.1 * VECTORS.nbytes
+
+
+def test_a_tile_holds_its_vectors_only_once():
+    rows = pa.table({"id": -np.arange(len(VECTORS)), "features": to_vectors(VECTORS)})
+    side, peak = with_peak_bytes(lambda: tiles.Vectors(rows))
+    assert np.array_equal(side.matrix, VECTORS[::-1])
+    assert peak + side.rows.nbytes < 1.3 * VECTORS.nbytes
