@@ -330,6 +330,17 @@ def test_each_trial_equals_a_fit_of_its_own_on_the_training_rows(shop, location)
     assert tuned.note["best"] == min(trials, key=lambda trial: trial.rmse).asDict()
 
 
+def test_large_fits_take_turns_and_give_the_same_trials(shop, tmp_path, monkeypatch):
+    grid = replace(SMALL_GRID, ranks=(3,), sweeps=1)
+    shared = tuning.tune(shop.ratings(), f"{tmp_path}/shared", grid).read(schemas.TRIALS)
+    fitted, fit = [], als.Solver.fit
+    monkeypatch.setattr(als.Solver, "fit", lambda *a: fitted.append(a[0].reg_params) or fit(*a))
+    monkeypatch.setattr(tuning, "_SHARED_FIT_BYTES", 1)
+    in_turns = tuning.tune(shop.ratings(), f"{tmp_path}/turns", grid).read(schemas.TRIALS)
+    assert fitted == [(1.0,), (0.05,)]
+    assert_same_rows(in_turns.collect(), shared.collect())
+
+
 def test_the_tuner_keeps_no_vectors_of_finished_trials(spark, shop, location):
     earlier = scratch_tables(spark)
     tuning.tune(shop.ratings(), location, replace(SMALL_GRID, sweeps=1))
