@@ -47,3 +47,11 @@ def test_a_tile_holds_its_vectors_only_once():
     side, peak = with_peak_bytes(lambda: tiles.Vectors(rows))
     assert np.array_equal(side.matrix, VECTORS[::-1])
     assert peak + side.rows.nbytes < 1.3 * VECTORS.nbytes
+
+
+def test_systems_are_shifted_and_solved_without_a_copy():
+    matrices, right = np.tile(np.eye(50), (400, 1, 1, 1)), np.ones((400, 1, 50, 1))
+    ridge = np.ones((400, 1, 1, 1))
+    solved, peak = with_peak_bytes(lambda: least_squares._solve_shifted(matrices, ridge, right))
+    assert np.array_equal(solved[0], right / 2)
+    assert peak < 0.2 * matrices.nbytes
