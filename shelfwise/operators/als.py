@@ -60,18 +60,20 @@ def fold_in(side: str, ratings: DataFrame, peer_factors: DataFrame, reg_param: f
 
     Ratings of unknown peers are skipped; ``observation_count`` says how many were used.
     """
-    with blocks_covered_by(PEER[side], ratings, peer_factors) as blocks:
+    with blocks_covered_by(PEER[side], ratings, peer_factors, solved=[side]) as blocks:
         solver = Solver(blocks, [reg_param])
         solved = solver.solve(side, solver.given_vectors(PEER[side], peer_factors))
     return solver.factors(side, solved, "weight AS observation_count")
 
 
-def blocks_covered_by(side: str, ratings: DataFrame, factors: DataFrame) -> RatingBlocks:
+def blocks_covered_by(
+    side: str, ratings: DataFrame, factors: DataFrame, solved: Sequence[str] = (USER, PRODUCT)
+) -> RatingBlocks:
     """Blocks of the ratings whose id on ``side`` has a vector among the ``factors``."""
     key = f"{side}_id"
     sample = factors.selectExpr("size(features) AS rank").first()
     covered = lookup(ratings, factors.select(key), [key], "left_semi")
-    return RatingBlocks(covered, vector_bytes(sample.rank if sample else 1))
+    return RatingBlocks(covered, vector_bytes(sample.rank if sample else 1), sides=solved)
 
 
 def vector_bytes(rank: int, models: int = 1, precision: str = "float64") -> int:

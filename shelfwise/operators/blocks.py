@@ -7,6 +7,7 @@ ratings for one block is divided into shares that go to different blocks.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame
@@ -48,10 +49,17 @@ def rating_pairs(ratings: DataFrame, *further_keys: str) -> DataFrame:
 
 
 class RatingBlocks(AbstractContextManager):
-    """Blocks sized for vectors of ``vector_bytes``. Inside a ``with`` block they stay cached."""
+    """Blocks sized for vectors of ``vector_bytes``. Inside a ``with`` block they stay cached.
+
+    They are built only for the ``sides`` that are to be solved.
+    """
 
     def __init__(
-        self, ratings: DataFrame, vector_bytes: int, block_rows: int | None = None
+        self,
+        ratings: DataFrame,
+        vector_bytes: int,
+        block_rows: int | None = None,
+        sides: Sequence[str] = (USER, PRODUCT),
     ) -> None:
         self._spark = ratings.sparkSession
         self._held = ExitStack()
@@ -65,7 +73,7 @@ class RatingBlocks(AbstractContextManager):
         unshared_rows = block_rows or _MAX_BLOCK_BYTES // (vector_bytes + _BYTES_PER_RATING)
         self._shares = self._shares_of_hot_ids(share_rows=max(1, unshared_rows // 2))
         placed = self._with_block(self._with_block(self.pairs, USER), PRODUCT)
-        self._sides = {side: self._blocks_by(placed, side) for side in PEER}
+        self._sides = {side: self._blocks_by(placed, side) for side in sides}
 
     def __enter__(self) -> RatingBlocks:
         with ExitStack() as held:
