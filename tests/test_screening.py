@@ -7,6 +7,7 @@ import pytest
 from shelfwise.operators import screening
 from shelfwise.operators.arrow import to_vectors
 from shelfwise.operators.tiles import Tile
+from tests.test_task_memory import VECTORS, with_peak_bytes
 
 
 def hostile_vectors(rng, count, base):
@@ -105,3 +106,9 @@ def test_score_ranges_are_exact_although_few_patches_need_double_precision(above
 
     patches, zeros = list(tile.patches(np.arange(16))), ~targets.any(axis=1) & (above == 0)
     assert screening._Screen(tile, False, above).rough_counts(patches, zeros)[1].mean() < 0.2
+
+
+def test_a_screen_makes_no_copy_in_double_precision():
+    tile = tile_of(VECTORS[:1], VECTORS, excluded=np.zeros((1, 0)))
+    _, peak = with_peak_bytes(lambda: screening._Screen(tile, cosine=True, above=0.6))
+    assert peak < 0.6 * VECTORS.nbytes
