@@ -1,7 +1,7 @@
 import pytest
 
 from shelfwise import schemas
-from shelfwise.operators import history, neighbours, scoring
+from shelfwise.operators import history, neighbours, scoring, shelves
 from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.similarity import similarity_lists
 from shelfwise.plans import serving
@@ -83,6 +83,26 @@ def test_histories_reach_across_partitions(spark, odd_shop):
     assert_matches_sql(history.event_histories(timeline), realtime.EVENT_HISTORIES_SQL, odd_shop)
 
 
+def test_a_replay_does_not_depend_on_shelves_or_on_who_is_very_active(spark, odd_shop, monkeypatch):
+    shop = Shop(spark, odd_shop)
+    counts = history.timelines(shop.events(), shop.ratings()).groupBy("user_id").count()
+    (median,) = counts.selectExpr("int(median(count))").first()
+    monkeypatch.setattr(scoring, "_MAX_ITEMS_PER_ROW", median)
+    monkeypatch.setattr(neighbours, "_ENTRIES_PER_BUCKET", 8)
+    monkeypatch.setattr(shelves, "_PIECES_PER_SHELF", 16)
+    monkeypatch.setattr(shelves, "_VISITS_PER_COPY", 10)
+    replayed = realtime.replay_event_recs(spark, odd_shop)
+    assert_matches_sql(replayed, realtime.REPLAYED_LISTS_SQL, odd_shop)
+
+
+def test_mutual_neighbours_share_one_shelf(spark):
+    edges = [(a, b, 0.7) for a in range(60) for b in range(60) if a != b and a % 3 == b % 3]
+    snapshot = Neighbours.from_lists(similarity_lists(frame(spark, EDGES, edges)))
+    rankings = shelves.Shelves(snapshot, spark.range(1).toDF("product_id"), 20).rankings.collect()
+    assert {len(set(row.shelves)) for row in rankings} == {1}
+    assert len({row.shelves[0] for row in rankings}) == 3
+
+
 def test_pruning_twice_equals_pruning_once(spark, odd_shop, location):
     shop = Shop(spark, odd_shop)
     for _ in range(2):
