@@ -15,24 +15,41 @@ from shelfwise.operators.neighbours import Neighbours, bucket, tier
 from shelfwise.runtime import materialize, spread
 from shelfwise.sources.keyed import all_rows
 
-_PIECES_PER_SHELF = 256
+# A list takes room by its own length, so a few very long ones do not shrink the others' shelves.
+_PIECES_PER_SHELF, _ENTRIES_PER_PIECE = 1024, 128
 _VISITS_PER_COPY = 20_000
 
 
 class Shelves:
     """The lists that ``requests`` need if they look at most ``depth`` places into a ranking.
 
-    ``rankings`` has a row per product: ``ranked_ids`` by descending similarity, and their
-    ``shelves``. A much visited shelf is copied, so that no task gets all visits to a bestseller.
+    The depth may be an SQL expression on a request. ``rankings`` has a row per product:
+    ``ranked_ids`` by descending similarity, and their ``shelves``. A much visited shelf is copied,
+    so that no task gets all visits to a bestseller.
     """
 
-    def __init__(self, neighbours: Neighbours, requests: DataFrame, depth: int) -> None:
+    def __init__(self, neighbours: Neighbours, requests: DataFrame, depth: int | str) -> None:
         self._pieces = all_rows(neighbours.by_id)
         self._bucket_count = neighbours.bucket_count
         self._places = materialize(self._shelved_products())
-        self.rankings = materialize(self._rankings(all_rows(neighbours.ranked), depth))
+        wanted = _within_depth(all_rows(neighbours.ranked), requests, depth)
+        self.rankings = materialize(self.in_order(wanted, "product_id"))
         self._copies = materialize(self._copies_of_busy_shelves(requests))
 
+    def in_order(self, candidates: DataFrame, *keys: str) -> DataFrame:
+        """Per key, its ``candidates`` as ``ranked_ids``, and their ``shelves``.
+
+        A neighbour without a list of its own is on no shelf, so it may be sought on any.
+        """
+        places = self._places.toDF("candidate_id", "shelf")
+        shelved = spread(lookup(candidates, places, ["candidate_id"], "left"), *keys)
+        entry = "struct(-similarity AS negated, candidate_id, coalesce(shelf, 0) AS shelf)"
+        return (
+            shelved.groupBy(*keys)
+            .agg(F.expr(f"sort_array(collect_list({entry})) AS best"))
+            .selectExpr(*keys, "best.candidate_id AS ranked_ids", "best.shelf AS shelves")
+        )
+
     def similarities(self, requests: DataFrame) -> DataFrame:
         """The ``similarity`` of each of a request's ``candidate_ids`` to each of its ``rated_ids``.
 
@@ -66,24 +83,15 @@ class Shelves:
     def _shelved_products(self) -> DataFrame:
         """``(product_id, shelf)``. Too many products with one hash are divided among shelves."""
         hashes = "transform(array_append(map_keys(similarities), product_id), x -> xxhash64(x))"
-        marked = self._pieces.groupBy("product_id").agg(F.expr(f"min(array_min({hashes})) AS mark"))
-        parts = f"ceil(count(*) * {self._bucket_count} / {_PIECES_PER_SHELF}) AS parts"
+        marked = self._pieces.groupBy("product_id").agg(
+            F.expr(f"min(array_min({hashes})) AS mark"),
+            F.expr(f"ceil(sum(size(similarities)) / {_ENTRIES_PER_PIECE}) AS room"),
+        )
+        parts = f"ceil(sum(room) / {_PIECES_PER_SHELF}) AS parts"
         return lookup(marked, marked.groupBy("mark").agg(F.expr(parts)), ["mark"]).selectExpr(
             "product_id", "hash(mark, pmod(xxhash64(product_id), parts)) AS shelf"
         )
 
-    def _rankings(self, ranked: DataFrame, depth: int) -> DataFrame:
-        """A neighbour without a list of its own is on no shelf, so it may be sought on any."""
-        within_depth = ranked.where(f"tier <= {tier(str(depth))}").drop("tier")
-        places = self._places.toDF("candidate_id", "shelf")
-        shelved = spread(lookup(within_depth, places, ["candidate_id"], "left"), "product_id")
-        entry = "struct(-similarity AS negated, candidate_id, coalesce(shelf, 0) AS shelf)"
-        return (
-            shelved.groupBy("product_id")
-            .agg(F.expr(f"sort_array(collect_list({entry})) AS best"))
-            .selectExpr("product_id", "best.candidate_id AS ranked_ids", "best.shelf AS shelves")
-        )
-
     def _copies_of_busy_shelves(self, requests: DataFrame) -> DataFrame:
         reach = self.rankings.selectExpr("product_id", "explode(array_distinct(shelves)) AS shelf")
         return (
@@ -95,13 +103,24 @@ class Shelves:
 
     def _contents(self) -> DataFrame:
         """Per copy of a shelf, its ``lists``: by product, then by bucket, then by neighbour."""
-        shelved = spread(self._pieces.join(self._places, "product_id"), "shelf")
-        contents = (
-            shelved.groupBy("shelf", "product_id")
+        places = materialize(self._places.join(self._copies, "shelf", "left"))
+        shelved = self._pieces.join(places, "product_id").selectExpr(
+            "* EXCEPT (copies)", "explode(sequence(0, coalesce(copies, 1) - 1)) AS copy"
+        )
+        return (
+            spread(shelved, "shelf", "copy")
+            .groupBy("shelf", "copy", "product_id")
             .agg(F.expr("map_from_entries(collect_list(struct(bucket, similarities))) AS pieces"))
-            .groupBy("shelf")
+            .groupBy("shelf", "copy")
             .agg(F.expr("map_from_entries(collect_list(struct(product_id, pieces))) AS lists"))
         )
-        return contents.join(self._copies, "shelf", "left").selectExpr(
-            "shelf", "lists", "explode(sequence(0, coalesce(copies, 1) - 1)) AS copy"
-        )
+
+
+def _within_depth(ranked: DataFrame, requests: DataFrame, depth: int | str) -> DataFrame:
+    """The first tier of every ranking, and the later ones that a request may reach."""
+    reach = requests.groupBy("product_id").agg(F.expr(f"max({tier(str(depth))}) AS last_tier"))
+    reach = materialize(reach.where("last_tier > 0"))
+    (deepest,) = reach.selectExpr("coalesce(max(last_tier), 0)").first()
+    later = ranked.where(f"tier BETWEEN 1 AND {deepest}")
+    reached = lookup(later, reach, ["product_id"], "left_semi", also="tier <= last_tier")
+    return ranked.where("tier = 0").unionByName(reached)

@@ -9,7 +9,7 @@ from shelfwise.queries import realtime
 from shelfwise.queries.shop import Shop
 from shelfwise.settings import ScoringSettings
 from shelfwise.sources import keyed
-from tests.support import EDGES, assert_matches_sql, frame, rows_of, session_settings
+from tests.support import EDGES, assert_matches_sql, final_plan, frame, rows_of, session_settings
 
 
 def list_for_product_one(spark, edges, entries, rated=(), settings=ScoringSettings()):
@@ -103,6 +103,40 @@ def test_mutual_neighbours_share_one_shelf(spark):
     assert len({row.shelves[0] for row in rankings}) == 3
 
 
+def test_a_very_long_list_does_not_scatter_the_others_over_more_shelves(spark):
+    edges = [(a, b, 0.7) for a in range(30) for b in range(30) if a != b]
+    long_list = spark.range(100, 20_000).selectExpr("99L", "id", "0.7D")
+    snapshot = Neighbours.from_lists(similarity_lists(frame(spark, EDGES, edges).union(long_list)))
+    rankings = shelves.Shelves(snapshot, spark.range(1).toDF("product_id"), 20).rankings
+    assert len(set(rankings.where("product_id = 0").first().shelves)) == 1
+
+
+def test_a_ranking_is_kept_only_as_deep_as_its_own_requests_look(spark):
+    edges = [(a, b, 1 - b / 2000) for a in range(3) for b in range(10, 1000)]
+    snapshot = Neighbours.from_lists(similarity_lists(frame(spark, EDGES, edges)))
+    requests = spark.createDataFrame([(0, 64), (1, 65), (2, 20), (2, 193)], ["product_id", "n"])
+    rankings = shelves.Shelves(snapshot, requests, "n").rankings.select("product_id", "ranked_ids")
+    lengths = {0: 64, 1: 192, 2: 448}
+    assert dict(rankings.collect()) == {a: list(range(10, 10 + n)) for a, n in lengths.items()}
+
+
+def test_a_snapshot_in_many_folders_is_not_shuffled_again_for_writing(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 20)
+    recs = "array(struct(-id AS product_id, 1D AS score)) AS recs"
+    lists, plans = spark.range(90).selectExpr("id AS product_id", recs), []
+    sort = type(lists).sortWithinPartitions
+
+    def watched_sort(rows, *order):
+        plans.append(final_plan(rows))
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(lists), "sortWithinPartitions", watched_sort)
+    snapshot = Neighbours.from_lists(lists)
+    assert snapshot.ranked.count() == 90
+    assert keyed.all_rows(snapshot.by_id).columns == ["product_id", "bucket", "similarities"]
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
 def test_pruning_twice_equals_pruning_once(spark, odd_shop, location):
     shop = Shop(spark, odd_shop)
     for _ in range(2):
