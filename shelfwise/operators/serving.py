@@ -10,7 +10,7 @@ from shelfwise.operators.joins import lookup
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.neighbours import Neighbours
 from shelfwise.operators.ranking import flatten, nest
-from shelfwise.operators.recommend import rated_pairs, user_top_k
+from shelfwise.operators.recommend import rated_pairs, user_recs, user_top_k
 from shelfwise.operators.statistics import most_rated, rating_counts
 from shelfwise.runtime import materialize
 from shelfwise.settings import ListSettings, ScoringSettings
@@ -52,23 +52,39 @@ def product_exposure(
     ratings: DataFrame,
     settings: ListSettings = ListSettings(),
 ) -> DataFrame:
-    """Per known product: on how many users' model and real-time lists it stands, and unrated."""
-    modelled = user_top_k(model, settings).selectExpr("user_id", "product_id", "false AS is_live")
-    live = live_recs.selectExpr("user_id", "explode(recs.product_id) AS product_id", "true")
-    shown = (
-        modelled.union(live.where("product_id IS NOT NULL"))
-        .groupBy("user_id", "product_id")
-        .agg(F.expr("bool_or(NOT is_live) AS by_model"), F.expr("bool_or(is_live) AS by_live"))
+    """Per known product: on how many users' model and real-time lists it stands, and unrated.
+
+    Lists stay whole until they are counted, and only the few ratings on them are made distinct.
+    """
+    ids, none = "recs.product_id", "CAST(array() AS array<bigint>)"
+    modelled = user_recs(model, settings).selectExpr("user_id", f"{ids} model", f"{none} live")
+    shown = materialize(
+        modelled.union(live_recs.selectExpr("user_id", none, ids))
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(
+            *(
+                F.array_distinct(F.flatten(F.collect_list(source))).alias(source)
+                for source in ("model", "live")
+            )
+        )
+    ).selectExpr("*", "array_union(model, live) AS reached")
+    is_reached = "array_contains(reached, product_id)"
+    rated = rated_pairs(
+        lookup(ratings, shown.select("user_id", "reached"), ["user_id"], "left_semi", is_reached)
     )
-    rated = rated_pairs(ratings).selectExpr("*", "true AS is_rated")
+    lists = "stack(3, 'model', model, 'live', live, 'reached', reached) AS (kind, ids)"
     reach = (
-        shown.join(rated, ["user_id", "product_id"], "left")
+        shown.selectExpr(lists)
+        .selectExpr("kind", "explode(ids) AS product_id")
+        .where("product_id IS NOT NULL")
+        .union(rated.selectExpr("'rated'", "product_id"))
         .groupBy("product_id")
         .agg(
-            F.expr("count_if(by_model) AS model_users"),
-            F.expr("count_if(by_live) AS live_users"),
-            F.expr("count(*) AS reached_users"),
-            F.expr("count_if(is_rated IS NULL) AS unrated_users"),
+            F.expr("count_if(kind = 'model') AS model_users"),
+            F.expr("count_if(kind = 'live') AS live_users"),
+            F.expr("count_if(kind = 'reached') AS reached_users"),
+            F.expr("count_if(kind = 'reached') - count_if(kind = 'rated') AS unrated_users"),
         )
     )
     with_vector = model.product_factors.select("product_id")
